@@ -2,10 +2,10 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import or_zero
+from rillwork.functions.numbers import or_zero, sum_where
 from rillwork.functions.times import HOUR_MS, MINUTE_MS
 from rillwork.jobs.quarantine import FEED_TRACE, Quarantine
 from rillwork.operators.lateness import DEFAULT_WINDOWS, EventWindows
@@ -14,10 +14,11 @@ from rillwork.operators.sketches import quantile_sketch, quantiles
 from rillwork.operators.windows import aggregate_windows
 from rillwork.paths import PathLike
 from rillwork.reports.feed import FEED_ORDER, delivery_delay, valid_lines, window_totals
-from rillwork.scratch import cached, materialize, materialize_and_measure
+from rillwork.scratch import materialize, materialize_and_measure
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sinks.tables import UpsertTable, publish
-from rillwork.streaming.job import Delivery, StreamJob
+from rillwork.streaming.deliveries import Delivery
+from rillwork.streaming.job import StreamJob
 from rillwork.streaming.windows import tumbling, watermarked
 
 SUM_SCHEMA = "window_start_ms bigint, line_count bigint, total bigint"
@@ -27,47 +28,37 @@ DELAY_LEVELS = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 class _LineWatermarkJob(StreamJob, ABC):
     """Sums on-time lines under a watermark that moves with every line, however the stream is cut.
 
-    The state is the open windows and, in their note, the newest event time.
+    The state is the open windows. The newest event always lies in one of them.
     """
 
     def __init__(self, lines: DataFrame, folder: PathLike, definition: EventWindows, strict: bool):
         super().__init__(lines.sparkSession, folder)
         self._definition = definition
-        self.open_windows = self.state_table("open_windows", f"{SUM_SCHEMA}, value_text string")
-        parsed = parse_feed(lines.select(*FEED_TRACE))
-        self.quarantine = Quarantine(self, parsed, FEED_TRACE, strict)
-        self.route_in_order("windows", parsed, "arrived_at", self._advance)
+        self.open_windows = self.state_table("open_windows", f"{SUM_SCHEMA}, value_text string, event_ms bigint")
+        self.quarantine = Quarantine(self, lines, FEED_TRACE, strict)
+        self.route_in_order("windows", lines.select(*FEED_TRACE), "arrived_at", self._advance)
 
     @abstractmethod
     def _advance(self, delivery: Delivery) -> None:
         """Process one micro-batch."""
 
-    def _audit(self, delivery: Delivery) -> tuple[DataFrame, int | None]:
-        """The valid lines with the watermark that each met, and the newest event time after them."""
-        before = self.open_windows.note(before=delivery.number).get("newest_ms")
-        valid = self.quarantine.screen(delivery.rows, delivery.number)
-        (after,) = valid.agg(F.greatest(F.max("event_ms"), F.lit(before).cast("bigint"))).first()
-        as_read = valid.withColumn("_read_no", F.monotonically_increasing_id())
-        return self._definition.audit(as_read, [*FEED_ORDER, "_read_no"], before), after
-
-    def _close_windows(self, audited: DataFrame, newest_ms: int | None, delivery: Delivery) -> DataFrame:
-        """Add the on-time lines to the open windows, store those that stay open, and return the others."""
-        on_time = audited.where(~F.col("late")).select(
-            "window_start_ms", F.lit(1).alias("line_count"), F.col("value_number").alias("total"), "value_text"
+    def _audit(self, delivery: Delivery) -> DataFrame:
+        """The valid lines, each as a sum of one line and with the watermark that it met."""
+        (newest_ms,) = self.open_windows.read(before=delivery.number).agg(F.max("event_ms")).first()
+        valid = self.quarantine.screen(parse_feed(delivery.rows), delivery.number)
+        as_read = valid.withColumns(
+            {"line_count": F.lit(1), "total": F.col("value_number"), "_read_no": F.monotonically_increasing_id()}
         )
-        sums = (
-            on_time.unionByName(self.open_windows.read(before=delivery.number))
-            .groupBy("window_start_ms")
-            .agg(
-                F.sum("line_count").alias("line_count"),
-                F.sum("total").alias("total"),
-                F.max("value_text").alias("value_text"),
-            )
+        return self._definition.audit(as_read, [*FEED_ORDER, "_read_no"], newest_ms)
+
+    def _close_windows(self, on_time: DataFrame, delivery: Delivery) -> DataFrame:
+        """Add partial sums to the open windows, store those that stay open, and return the others."""
+        held = self.open_windows.read(before=delivery.number)
+        return delivery.close(
+            _add_up(on_time.select(*held.columns).unionByName(held)),
+            self.open_windows,
+            lambda sums: self._definition.is_closed(sums.agg(F.max("event_ms")).scalar()),
         )
-        sums = materialize(sums, "window-sums")
-        closed = F.lit(True) if delivery.is_last else self._definition.is_closed(F.lit(newest_ms))
-        self.open_windows.replace(sums.where(~closed), delivery.number, newest_ms=newest_ms)
-        return sums.where(closed)
 
 
 class EventTimeSumJob(_LineWatermarkJob):
@@ -91,7 +82,7 @@ class EventTimeSumJob(_LineWatermarkJob):
         self._sink = sink or self.printed_lines("printed_value")
 
     def _advance(self, delivery: Delivery) -> None:
-        closed = self._close_windows(*self._audit(delivery), delivery)
+        closed = self._close_windows(self._audit(delivery).where(~F.col("late")), delivery)
         printed = F.when(F.col("line_count") == 1, F.col("value_text")).otherwise(F.col("total").cast("string"))
         results = closed.withColumns({"printed_value": printed, "emitted_at": F.current_timestamp()})
         self._sink(self.windows.append(results, delivery.number), delivery.number)
@@ -123,22 +114,24 @@ class CorrectedSumJob(_LineWatermarkJob):
         )
 
     def _advance(self, delivery: Delivery) -> None:
-        audited, newest_ms = self._audit(delivery)
+        # One ordered pass serves all three outputs: lines to drop stay apart, the others are added up.
         too_late = self._definition.is_closed("newest_ms", self._lateness_ms)
-        with cached(audited):
-            self.dropped.append(audited.where(too_late), delivery.number)
-            closed = self._close_windows(audited, newest_ms, delivery)
-            corrections = audited.where(F.col("late") & ~too_late).select("window_start_ms", "value_number")
-            changes = (
-                closed.unionByName(corrections, allowMissingColumns=True)
-                .groupBy("window_start_ms")
-                .agg(
-                    or_zero(F.sum("line_count")).alias("on_time_lines"),
-                    F.count("value_number").alias("correction_lines"),
-                    F.sum(F.coalesce("total", "value_number")).alias("total"),
-                )
+        raw = F.when(too_late, F.struct(*FEED_TRACE, "_read_no")).alias("raw")
+        parts = materialize(_add_up(self._audit(delivery), "late", raw), "audited-sums")
+        self.dropped.append(parts.where(F.isnotnull("raw")).select("raw.*"), delivery.number)
+
+        closed = self._close_windows(parts.where(~F.col("late")), delivery).withColumn("late", F.lit(False))
+        corrections = parts.where(F.col("late") & F.isnull("raw")).drop("raw")
+        changes = (
+            closed.unionByName(corrections)
+            .groupBy("window_start_ms")
+            .agg(
+                sum_where(~F.col("late"), "line_count").alias("on_time_lines"),
+                sum_where(F.col("late"), "line_count").alias("correction_lines"),
+                F.sum("total").alias("total"),
             )
-            self.sums.upsert(changes, delivery.number)
+        )
+        self.sums.upsert(changes, delivery.number)
 
 
 class MicroBatchSumJob(StreamJob):
@@ -151,10 +144,9 @@ class MicroBatchSumJob(StreamJob):
         super().__init__(lines.sparkSession, folder)
         self.windows = self.append_table("windows", SUM_SCHEMA)
         timed = watermarked(self.clock.attach(valid_lines(lines), F.col("event_ms")), windows.delay_ms)
-        self.route_results(
-            "windows",
+        self.route_closed(
             tumbling(timed, [], windows.window_ms, window_totals()),
-            self.windows.append,
+            self.windows,
             # By default Spark judges lateness by a watermark that is one micro-batch older still.
             settings={"spark.sql.streaming.statefulOperator.allowMultiple": "false"},
             drops_late_rows=True,
@@ -172,7 +164,7 @@ class DelayMonitorJob(StreamJob):
         hours = aggregate_windows(valid_lines(lines), [], "arrived_at", summary, HOUR_MS).select(
             F.col("window_start_ms").alias("hour_start_ms"), "line_count", *quantiles("delays", DELAY_LEVELS)
         )
-        self.route_results("hours", hours, self.hours.upsert, mode="update")
+        self.route_updates(hours, self.hours)
 
 
 def audit_late_lines(lines: DataFrame, folder: PathLike, windows: EventWindows = DEFAULT_WINDOWS) -> DataFrame:
@@ -211,3 +203,13 @@ def repair_window_sums(published: UpsertTable, lines: DataFrame, windows: EventW
         repairs = compared.where(differs).select("window_start_ms", "full_count", "full_total")
         published.upsert(repairs.toDF(*published.schema.names))
     return compared
+
+
+def _add_up(sums: DataFrame, *kept_apart: Column | str) -> DataFrame:
+    """Merge partial sums per window. `event_ms` is the newest; `value_text` matters only for a single line."""
+    return sums.groupBy("window_start_ms", *kept_apart).agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum("total").alias("total"),
+        F.max("value_text").alias("value_text"),
+        F.max("event_ms").alias("event_ms"),
+    )

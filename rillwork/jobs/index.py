@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rillwork.functions.numbers import or_zero
 from rillwork.jobs.quarantine import MESSAGE_TRACE, Quarantine
 from rillwork.operators.basics import fingerprint
-from rillwork.operators.parsing import OK, parse_readings
+from rillwork.operators.parsing import OK, accepted, accepted_or_fail, parse_readings
 from rillwork.operators.readings import (
     DEFAULT_RULES,
     SESSION_KEYS,
@@ -16,14 +16,14 @@ from rillwork.operators.readings import (
     SessionRules,
     intensity_average,
     session_summary,
-    strong_readings,
 )
 from rillwork.paths import PathLike
-from rillwork.scratch import cached, materialize
+from rillwork.scratch import materialize
 from rillwork.sinks.index import DEFAULT_INDEX_NAME, INDEX_SCHEMA, Index, bulk_requests, document_source, documents
 from rillwork.sinks.tables import LINE_SCHEMA, SnapshotTable
 from rillwork.sources.topics import Subscription
-from rillwork.streaming.job import Delivery, StreamJob
+from rillwork.streaming.deliveries import Delivery
+from rillwork.streaming.job import StreamJob
 from rillwork.streaming.windows import SESSION_SETTINGS, sessions, watermarked
 
 RAW_COLUMNS = (*MESSAGE_TRACE, "arrived_at")
@@ -44,10 +44,6 @@ class IndexJob(StreamJob):
         """The job of one consumer group, in that group's folder below `root`."""
         return cls(subscription.open(spark, root), subscription.folder(spark, root), index, **options)
 
-    def _write_sessions(self, closed: DataFrame, rules: SessionRules, number: int) -> None:
-        reported = closed.where(rules.is_reported())
-        self._write(documents(reported, session_summary(), F.timestamp_millis("end_ms")), number)
-
 
 class TopicToIndexJob(IndexJob):
     """Upserts every message, unparsed, under itself as id. Null payloads are quarantined."""
@@ -68,7 +64,8 @@ class SessionsToIndexJob(IndexJob):
 
     Every message is also copied to `raw`. If `strict`, a malformed message stops the job instead
     of being quarantined. Only sessions that are still open are kept as state, so a backlog of any
-    size passes through as a plain aggregation.
+    size passes through as a plain aggregation. With `wall_clock`, sessions follow the real clock
+    instead and close after the gap even if the topic falls silent.
     """
 
     def __init__(
@@ -79,43 +76,44 @@ class SessionsToIndexJob(IndexJob):
         *,
         rules: SessionRules = DEFAULT_RULES,
         strict: bool = False,
+        wall_clock: bool = False,
     ):
-        super().__init__(messages, folder, index)
+        super().__init__(messages, folder, index, wall_clock=wall_clock)
         self._rules = rules
         raw = messages.select(*RAW_COLUMNS)
-        parsed = parse_readings(raw)
         self.raw = self.append_table("raw", raw.schema)
-        self.quarantine = Quarantine(self, parsed, MESSAGE_TRACE, strict)
-        self.open_sessions = self.state_table("open_sessions", SESSION_SCHEMA)
-        self.route_in_order("sessions", parsed, "arrived_at", self._advance)
+        self.quarantine = Quarantine(self, raw, MESSAGE_TRACE, strict)
+        if wall_clock:
+            self._declare_live_sessions(raw, strict)
+        else:
+            self.open_sessions = self.state_table("open_sessions", SESSION_SCHEMA)
+            self.route_in_order("sessions", raw, "arrived_at", self._advance)
+
+    def _declare_live_sessions(self, raw: DataFrame, strict: bool) -> None:
+        self.route("raw", raw, self._copy_and_screen)
+        parsed = parse_readings(raw)
+        valid = accepted_or_fail(parsed, MESSAGE_TRACE) if strict else accepted(parsed)
+        timed = watermarked(self.clock.attach(valid, F.unix_millis("arrived_at"), counts=self._rules.is_strong()))
+        closed = sessions(timed, SESSION_KEYS, self._rules.gap_ms, intensity_average())
+        self.route_closed(closed, self.append_table("sessions", closed.schema), self._index, settings=SESSION_SETTINGS)
 
     def _advance(self, delivery: Delivery) -> None:
-        self.raw.append(delivery.rows, delivery.number)
-        strong = self.quarantine.screen(delivery.rows, delivery.number).where(self._rules.is_strong())
+        strong = self._copy_and_screen(delivery.rows, delivery.number).where(self._rules.is_strong())
         definition = self._rules.sessions()
         pieces = definition.pieces(strong.withColumn("arrived_ms", F.unix_millis("arrived_at")), "arrived_ms")
-        closed = F.col("last_ms") + self._rules.gap_ms < delivery.clock_ms
-        with cached(definition.merge(pieces.unionByName(self.open_sessions.read(before=delivery.number)))) as merged:
-            self._write_sessions(definition.finish(merged.where(closed)), self._rules, delivery.number)
-            self.open_sessions.replace(merged.where(~closed), delivery.number)
-
-
-class LiveSessionsJob(IndexJob):
-    """Like `SessionsToIndexJob` on the real clock: a session closes after the gap even if the topic falls silent."""
+        closed = delivery.close(
+            definition.merge(pieces.unionByName(self.open_sessions.read(before=delivery.number))),
+            self.open_sessions,
+            lambda merged: merged["last_ms"] + self._rules.gap_ms < delivery.clock_ms,
+        )
+        self._index(definition.finish(closed), delivery.number)
 
-    def __init__(self, messages: DataFrame, folder: PathLike, index: Index, *, rules: SessionRules = DEFAULT_RULES):
-        super().__init__(messages, folder, index, wall_clock=True)
-        self._rules = rules
-        self.sessions = self.append_table("sessions", f"{SESSION_SCHEMA}, end_ms bigint, average_intensity bigint")
-        checked = parse_readings(messages).select(*MESSAGE_TRACE, "status")
-        self.quarantine = Quarantine(self, checked, MESSAGE_TRACE)
-        self.route("quarantine", checked, self.quarantine.screen)
-        timed = watermarked(self.clock.attach(strong_readings(messages, rules), F.col("arrived_ms")))
-        closed = sessions(timed, SESSION_KEYS, rules.gap_ms, intensity_average())
-        self.route_results("sessions", closed, self._publish, settings=SESSION_SETTINGS)
+    def _copy_and_screen(self, batch: DataFrame, number: int) -> DataFrame:
+        return self.quarantine.screen(parse_readings(self.raw.append(batch, number)), number)
 
-    def _publish(self, closed: DataFrame, number: int) -> None:
-        self._write_sessions(self.sessions.append(closed, number), self._rules, number)
+    def _index(self, closed: DataFrame, number: int) -> None:
+        reported = closed.where(self._rules.is_reported())
+        self._write(documents(reported, session_summary(), F.timestamp_millis("end_ms")), number)
 
 
 class SharedIndexJob(IndexJob):

@@ -13,7 +13,8 @@ from rillwork.paths import PathLike
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sources.lines import watch_folder
 from rillwork.sources.tables import LOG_SCHEMA
-from rillwork.streaming.job import Delivery, StreamJob
+from rillwork.streaming.deliveries import Delivery
+from rillwork.streaming.job import DEFAULT_POLL_MS, StreamJob
 from rillwork.streaming.windows import tumbling, watermarked
 
 
@@ -38,20 +39,15 @@ class LogWindowCountJob(StreamJob):
         self.windows = self.append_table(
             "windows", "word string, window_start_ms bigint, line_count bigint, printed string"
         )
-        self._sink = sink or self.printed_lines("printed")
-        self._window_ms = window_ms
-
         parsed = parse_log(lines)
         self.quarantine = Quarantine(self, parsed, LOG_TRACE)
         if not strict:
             self.route("quarantine", parsed.select(*LOG_TRACE, "status"), self.quarantine.screen)
         entries = accepted_or_fail(parsed, LOG_TRACE) if strict else accepted(parsed)
         timed = watermarked(self.clock.attach(entries, F.unix_millis("found_at")))
-        self.route_results("windows", tumbling(timed, ["word"], window_ms, {"line_count": F.count("*")}), self._publish)
-
-    def _publish(self, closed: DataFrame, number: int) -> None:
-        printed = window_count_text("window_start_ms", self._window_ms, "line_count")
-        self._sink(self.windows.append(closed.withColumn("printed", printed), number), number)
+        closed = tumbling(timed, ["word"], window_ms, {"line_count": F.count("*")})
+        printed = window_count_text("window_start_ms", window_ms, "line_count")
+        self.route_closed(closed.withColumn("printed", printed), self.windows, sink or self.printed_lines("printed"))
 
 
 def watch_and_count(
@@ -59,7 +55,7 @@ def watch_and_count(
     watched: PathLike,
     folder: PathLike,
     *,
-    poll_ms: int = 1000,
+    poll_ms: int = DEFAULT_POLL_MS,
     window_ms: int = DEFAULT_WINDOW_MS,
     strict: bool = False,
 ) -> LogWindowCountJob:

@@ -14,10 +14,11 @@ from rillwork.jobs.quarantine import Quarantine
 from rillwork.operators.count_windows import CountWindows
 from rillwork.operators.parsing import OK
 from rillwork.paths import PathLike
-from rillwork.scratch import cached
+from rillwork.scratch import materialize
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sinks.tables import publish
-from rillwork.streaming.job import Delivery, StreamJob
+from rillwork.streaming.deliveries import Delivery
+from rillwork.streaming.job import StreamJob
 
 PAIR_COLUMNS = ("arrived_at", "pair_id", "pair_key", "pair_value")
 _BEFORE_FIRST_BATCH = -1
@@ -26,6 +27,7 @@ _BEFORE_FIRST_BATCH = -1
 class CountAverageJob(StreamJob):
     """Emits the truncated average of every `size` successive values of a key; the rest wait in state.
 
+    Complete windows are appended to `windows` and handed to `sink`, which by default prints `(count,average)`.
     `initial_state` is a table from `export_pending`, to go on where another deployment stopped.
     """
 
@@ -40,7 +42,7 @@ class CountAverageJob(StreamJob):
     ):
         super().__init__(pairs.sparkSession, folder)
         self._definition = CountWindows(["pair_key"], "arrived_ms", "pair_id", "pair_value", size)
-        self._sink = sink
+        self._sink = sink or self.printed_lines("printed")
         self.windows = self.append_table("windows", "pair_key bigint, window_no bigint, average bigint, printed string")
         self._held = self.upsert_table(
             "state/held",
@@ -77,11 +79,10 @@ class CountAverageJob(StreamJob):
             "value_count": F.when(complete, 0).otherwise(F.col("value_count")),
             "value_sum": F.when(complete, 0).otherwise(F.col("value_sum")),
         }
-        with cached(self._definition.numbered(pairs, held)) as windows:
-            emitted = self.windows.append(windows.where(complete).withColumns(results), delivery.number)
-            self._held.upsert(windows.where("is_last").withColumns(left_over), delivery.number)
-        if self._sink:
-            self._sink(emitted, delivery.number)
+        windows = materialize(self._definition.numbered(pairs, held), "count-windows")
+        emitted = self.windows.append(windows.where(complete).withColumns(results), delivery.number)
+        self._held.upsert(windows.where("is_last").withColumns(left_over), delivery.number)
+        self._sink(emitted, delivery.number)
 
 
 class CountTimeoutJob(StreamJob):
@@ -105,15 +106,17 @@ class CountTimeoutJob(StreamJob):
         pairs = self.quarantine.screen(delivery.rows, delivery.number)
         held = self.open_windows.read(before=delivery.number)
         complete = F.col("value_count") == self._definition.size
-        closed = complete | (F.col("arrived_ms") + self._idle_ms < delivery.clock_ms)
+        closed = delivery.close(
+            self._definition.with_timeout(pairs, self._idle_ms, held),
+            self.open_windows,
+            lambda windows: complete | (windows["arrived_ms"] + self._idle_ms < delivery.clock_ms),
+        )
         results = {
             "first_pair_id": F.col("pair_id"),
             "average": integer_quotient("value_sum", "value_count"),
             "closed_by": F.when(complete, "count").otherwise("idle"),
         }
-        with cached(self._definition.with_timeout(pairs, self._idle_ms, held)) as windows:
-            self.windows.append(windows.where(closed).withColumns(results), delivery.number)
-            self.open_windows.replace(windows.where(~closed), delivery.number)
+        self.windows.append(closed.withColumns(results), delivery.number)
 
 
 def _checked(pairs: DataFrame) -> DataFrame:

@@ -27,10 +27,10 @@ LOG_TRACE = ("file_path", "line_no", "line_text")
 
 
 class Quarantine:
-    """The subfolder `quarantine` of a stream job, for rows of `parsed` whose `status` is not ok."""
+    """The subfolder `quarantine` of a stream job: the `trace` columns and `status` of rejected rows of `stream`."""
 
-    def __init__(self, job: StreamJob, parsed: DataFrame, trace: Sequence[str], strict: bool = False):
-        self._table = job.append_table("quarantine", parsed.select(*trace, "status").schema)
+    def __init__(self, job: StreamJob, stream: DataFrame, trace: Sequence[str], strict: bool = False):
+        self._table = job.append_table("quarantine", stream.select(*trace).schema.add("status", "string"))
         self._trace = trace
         self._strict = strict
 
@@ -38,7 +38,7 @@ class Quarantine:
         """Store the rejected rows of a micro-batch, or raise if strict, and return the others."""
         if self._strict:
             require_well_formed(batch, self._trace)
-        elif not rejected(batch).isEmpty():
+        else:
             self._table.append(rejected(batch), number)
         return accepted(batch)
 

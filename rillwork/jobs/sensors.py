@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import or_zero
-from rillwork.functions.times import HOUR_MS, MINUTE_MS
-from rillwork.operators.aggregates import Aggregate, integer_average
+from rillwork.functions.numbers import integer_quotient, or_zero
+from rillwork.functions.times import HOUR_MS, MINUTE_MS, has_passed
+from rillwork.operators.aggregates import EXACT_SUM_TYPE, Aggregate
 from rillwork.operators.parsing import is_ok, parse_feed, parse_readings
 from rillwork.operators.readings import DEFAULT_RULES, SessionRules, readings
+from rillwork.operators.windows import with_window
 from rillwork.paths import PathLike
+from rillwork.scratch import materialize
+from rillwork.streaming.deliveries import Delivery
 from rillwork.streaming.job import StreamJob
-from rillwork.streaming.windows import SESSION_SETTINGS, sessions, tumbling, watermarked
+from rillwork.streaming.windows import SESSION_SETTINGS, sessions, watermarked
 
 
 class LatestStateJob(StreamJob):
@@ -26,8 +29,7 @@ class LatestStateJob(StreamJob):
         reading_ms = F.unix_millis(F.coalesce("sent_at", "arrived_at")).alias("reading_ms")
         latest = F.max(F.struct(reading_ms, "topic_partition", "topic_offset", "location", "intensity"))
         users = readings(messages).groupBy("user_id").agg(latest.alias("latest"), F.count("*").alias("reading_count"))
-        changed = users.select("user_id", "latest.*", "reading_count")
-        self.route_results("users", changed, self.users.upsert, mode="update")
+        self.route_updates(users.select("user_id", "latest.*", "reading_count"), self.users)
 
 
 class SilenceAlertJob(StreamJob):
@@ -46,14 +48,14 @@ class SilenceAlertJob(StreamJob):
         # A reading exactly at the deadline is in time, so the clock must be 1 ms past it.
         silences = sessions(watermarked(clocked, delay_ms=1), ["user_id"], silence_ms, Aggregate())
         alerts = silences.select("user_id", F.col("last_ms").alias("last_seen_ms"), F.col("end_ms").alias("alert_ms"))
-        self.route_results("alerts", alerts, self.alerts.append, settings=SESSION_SETTINGS)
+        self.route_closed(alerts, self.alerts, settings=SESSION_SETTINGS)
 
 
 class SensorFeedJoinJob(StreamJob):
     """Appends to `windows` each location's strong readings beside the feed's level in the same window.
 
-    Both streams feed one aggregation whose watermark is the slower of the two. The two sides of a
-    window therefore close in the same micro-batch and are joined there, without buffering rows.
+    Both streams feed one aggregation that follows the slower of the two. The two sides of a window
+    therefore close in the same micro-batch and are joined there, without buffering rows.
     `clock` belongs to the messages and `feed_clock` to the feed; either can be ended on its own.
     """
 
@@ -67,29 +69,48 @@ class SensorFeedJoinJob(StreamJob):
         rules: SessionRules = DEFAULT_RULES,
     ):
         super().__init__(messages.sparkSession, folder)
+        self._window_ms, self._rules = window_ms, rules
         self.feed_clock = self.extra_clock("feed")
-        self.feed_levels = self.append_table("feed_levels", "window_start_ms bigint, feed_count bigint, feed_total bigint")
         self.windows = self.append_table(
             "windows",
             "location string, window_start_ms bigint, reading_count bigint, average_intensity bigint, "
             "feed_count bigint, feed_total bigint",
         )
-        arrived_ms = F.unix_millis("arrived_at")
-        strong = parse_readings(messages).select(
-            "arrived_at", "location", F.col("intensity").alias("value"), (is_ok() & rules.is_strong()).alias("counts")
+        self.open_windows = self.state_table(
+            "open_windows", f"location string, window_start_ms bigint, value_count bigint, total {EXACT_SUM_TYPE}"
         )
-        # A reading's location is never null, so null marks the feed.
-        feed = parse_feed(lines).select("arrived_at", F.col("value_number").alias("value"), is_ok().alias("counts"))
-        both = watermarked(self.clock.attach(strong, arrived_ms, F.col("counts"))).unionByName(
-            watermarked(self.feed_clock.attach(feed, arrived_ms, F.col("counts"))), allowMissingColumns=True
+        inputs = {
+            self.clock: messages.select("arrived_at", "payload"),
+            self.feed_clock: lines.select("arrived_at", "line_text"),
+        }
+        self.route_together("windows", inputs, "arrived_at", self._advance)
+
+    def _advance(self, delivery: Delivery) -> None:
+        closed = delivery.close(
+            self._sums(delivery),
+            self.open_windows,
+            lambda sums: has_passed(F.lit(delivery.clock_ms), sums["window_start_ms"], self._window_ms),
         )
-        average = integer_average("value", count="reading_count", total="total", average="average_intensity")
-        closed = tumbling(both, ["location"], window_ms, average.summarise).withColumns(average.finish)
-        slower_stream = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
-        self.route_results("windows", closed, self._join, settings=slower_stream)
+        closed = materialize(closed, "closed-windows")
+        feed = closed.where(F.isnull("location")).drop("location").toDF("window_start_ms", "feed_count", "feed_total")
+        joined = closed.where(F.isnotnull("location")).join(feed, "window_start_ms", "left")
+        results = {
+            "reading_count": F.col("value_count"),
+            "average_intensity": integer_quotient("total", "value_count"),
+            "feed_count": or_zero("feed_count"),
+            "feed_total": or_zero("feed_total"),
+        }
+        self.windows.append(joined.withColumns(results), delivery.number)
 
-    def _join(self, closed: DataFrame, number: int) -> None:
-        feed = closed.where(F.isnull("location")).select("window_start_ms", "reading_count", "total")
-        levels = self.feed_levels.append(feed.toDF(*self.feed_levels.schema.names), number)
-        joined = closed.where(F.isnotnull("location")).join(levels, "window_start_ms", "left")
-        self.windows.append(joined.withColumns({name: or_zero(name) for name in ("feed_count", "feed_total")}), number)
+    def _sums(self, delivery: Delivery) -> DataFrame:
+        """Both sides of all windows not yet published. A reading's location is never null, so null marks the feed."""
+        parsed = parse_feed(parse_readings(delivery.rows).drop("status"))
+        value = F.coalesce(F.when(self._rules.is_strong(), F.col("intensity")), "value_number")
+        added = with_window(parsed.where(value.isNotNull()), "arrived_at", self._window_ms).select(
+            "location", "window_start_ms", F.lit(1).alias("value_count"), value.alias("total")
+        )
+        return (
+            added.unionByName(self.open_windows.read(before=delivery.number))
+            .groupBy("location", "window_start_ms")
+            .agg(F.sum("value_count").alias("value_count"), F.sum("total").alias("total"))
+        )

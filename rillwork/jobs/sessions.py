@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import DAY_MS
 from rillwork.jobs.quarantine import MESSAGE_TRACE, Quarantine
-from rillwork.operators.aggregates import Aggregate
+from rillwork.operators.aggregates import Aggregate, named
 from rillwork.operators.parsing import is_ok, parse_readings
 from rillwork.operators.readings import (
     DEFAULT_RULES,
@@ -21,7 +21,7 @@ from rillwork.operators.readings import (
     strong_readings,
 )
 from rillwork.paths import PathLike
-from rillwork.scratch import cached
+from rillwork.scratch import materialize_and_measure
 from rillwork.sinks.tables import UpsertTable, publish
 from rillwork.streaming.job import StreamJob
 
@@ -71,12 +71,13 @@ class SessionTable:
 
     def add(self, strong: DataFrame, time_ms: str, number: int) -> None:
         """Add a micro-batch of strong readings with times of any age."""
-        with cached(self._definition.pieces(strong, time_ms)) as pieces:
-            first_ms, last_ms = pieces.agg(F.min("start_ms"), F.max("last_ms")).first()
-            if first_ms is None:
-                return
-            keys, touching = pieces.select(*SESSION_KEYS).distinct(), self._touches(first_ms, last_ms)
-            self._absorb(pieces, number, lambda stored: stored.where(touching).join(keys, keys.columns, "left_semi"))
+        pieces, span = materialize_and_measure(
+            self._definition.pieces(strong, time_ms), "pieces", first_ms=F.min("start_ms"), last_ms=F.max("last_ms")
+        )
+        if span["first_ms"] is None:
+            return
+        keys, touching = pieces.select(*SESSION_KEYS).distinct(), self._touches(**span)
+        self._absorb(pieces, number, lambda stored: stored.where(touching).join(keys, keys.columns, "left_semi"))
 
     def _touches(self, first_ms: int, last_ms: int) -> Column:
         """Sessions only grow, so if this holds for a stored version it holds for all later ones."""
@@ -86,10 +87,17 @@ class SessionTable:
         self, pieces: DataFrame, number: int | None, nearby: Callable[[DataFrame], DataFrame], **note: Any
     ) -> None:
         stored = self._table.read(before=number, narrow=nearby).withColumn("is_new", F.lit(False))
-        both = pieces.unionByName(stored)
-        changed = self._definition.merge(both).where("is_new")
-        absorbed = self._definition.label(both).where(~F.col("is_new") & (F.col("start_ms") != F.col("session_ms")))
-        self._table.upsert(changed.unionByName(absorbed.drop("session_ms")), number, removed=~F.col("is_new"), **note)
+        # A stored session that now starts earlier counts twice: in that session, and to remove its old key.
+        is_absorbed = ~F.col("is_new") & (F.col("start_ms") != F.col("session_ms"))
+        starts = F.when(is_absorbed, F.array("session_ms", "start_ms")).otherwise(F.array("session_ms"))
+        sessions = (
+            self._definition.label(pieces.unionByName(stored))
+            .withColumn("start_ms", F.explode(starts))
+            .groupBy(*SESSION_KEYS, "start_ms", "session_ms")
+            .agg(F.max("last_ms").alias("last_ms"), *named(self._definition.aggregate.merge))
+        )
+        superseded = F.col("start_ms") != F.col("session_ms")
+        self._table.upsert(sessions.where(F.col("is_new") | superseded), number, removed=superseded, **note)
 
 
 class EventTimeSessionsJob(StreamJob):

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.text import tuple_text
-from rillwork.operators.words import running_word_counts, word_counts, word_occurrences
+from rillwork.operators.words import running_word_counts, word_occurrences
 from rillwork.paths import PathLike
-from rillwork.scratch import cached, materialize
+from rillwork.scratch import materialize
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sinks.tables import LINE_SCHEMA, SnapshotTable
 from rillwork.sources.lines import literal_lines
-from rillwork.streaming.job import Delivery, StreamJob
+from rillwork.streaming.deliveries import Delivery
+from rillwork.streaming.job import StreamJob
 
 LINE_ORDER = ("arrived_at", "line_id")
 
@@ -42,16 +43,15 @@ class RunningWordCountJob(StreamJob):
     def __init__(self, lines: DataFrame, folder: PathLike, *, sink: BatchSink | None = None):
         super().__init__(lines.sparkSession, folder)
         self.updates = self.append_table("updates", "line_id bigint, word_no int, word string, running_count bigint")
-        self._counts = self.upsert_table("state/counts", "word string, word_count bigint", ["word"], {"word_count": F.sum})
+        self._counts = self.upsert_table("state/counts", "word string, word_count bigint", ["word"])
         self._sink = sink or self.printed_lines("printed")
         self.route_in_order("updates", lines.select(*LINE_ORDER, "line_text"), "arrived_at", self._count)
 
     def _count(self, delivery: Delivery) -> None:
-        with cached(word_counts(delivery.rows, "line_text")) as added:
-            earlier = self._counts.lookup(added.select("word"), before=delivery.number)
-            counted = running_word_counts(delivery.rows, "line_text", LINE_ORDER, earlier)
-            updates = self.updates.append(counted, delivery.number)
-            self._counts.upsert(added, delivery.number)
+        earlier = self._counts.lookup(word_occurrences(delivery.rows, "line_text").select("word"), delivery.number)
+        counted = running_word_counts(delivery.rows, "line_text", LINE_ORDER, earlier)
+        updates = self.updates.append(counted, delivery.number)
+        self._counts.upsert(updates.groupBy("word").agg(F.max("running_count").alias("word_count")), delivery.number)
         self._sink(updates.withColumn("printed", tuple_text("word", "running_count")), delivery.number)
 
 
@@ -66,4 +66,4 @@ class WordCountTableJob(StreamJob):
             .groupBy("word")
             .agg(F.count("*").alias("word_count"), F.unix_millis(F.max("arrived_at")).alias("last_seen_ms"))
         )
-        self.route_results("counts", counted, self.counts.upsert, mode="update")
+        self.route_updates(counted, self.counts)

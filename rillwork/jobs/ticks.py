@@ -39,12 +39,9 @@ class KeyedWindowSumJob(StreamJob):
     ):
         super().__init__(ticks.sparkSession, folder, wall_clock=wall_clock)
         self.windows = self.append_table("windows", WINDOW_SCHEMA)
-        self._sink = sink or self.printed_lines("total")
         timed = watermarked(self.clock.attach(ticks, F.unix_millis("arrived_at")))
-        self.route_results("windows", tumbling(timed, ["tick_key"], window_ms, tick_totals().summarise), self._publish)
-
-    def _publish(self, closed: DataFrame, number: int) -> None:
-        self._sink(self.windows.append(closed, number), number)
+        closed = tumbling(timed, ["tick_key"], window_ms, tick_totals().summarise)
+        self.route_closed(closed, self.windows, sink or self.printed_lines("total"))
 
 
 class SlidingSumJob(StreamJob):
@@ -54,8 +51,7 @@ class SlidingSumJob(StreamJob):
         super().__init__(ticks.sparkSession, folder)
         self.windows = self.append_table("windows", f"{WINDOW_SCHEMA}, average bigint")
         timed = watermarked(self.clock.attach(ticks, F.unix_millis("arrived_at")))
-        closed = sliding(timed, ["tick_key"], window_ms, slide_ms, tick_totals())
-        self.route_results("windows", closed, self.windows.append)
+        self.route_closed(sliding(timed, ["tick_key"], window_ms, slide_ms, tick_totals()), self.windows)
 
 
 class SourceAccountJob(StreamJob):
@@ -75,4 +71,4 @@ class SourceAccountJob(StreamJob):
             last["tick_id"].alias("last_tick_id"),
             F.unix_millis(last["arrived_at"]).alias("last_seen_ms"),
         )
-        self.route_results("accounts", accounts, self.accounts.upsert, mode="update")
+        self.route_updates(accounts, self.accounts)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import as_column
-from rillwork.operators.basics import join_null_safe, with_columns_once
+from rillwork.operators.basics import estimated_bytes, join_null_safe, with_columns_once
 from rillwork.session import parallelism
 
 BLOCK = "_block"
@@ -26,6 +26,8 @@ MIN_CUTS_PER_KEY = 4
 # One row in this many is a candidate for a cut, so blocks are on average no smaller.
 MIN_BLOCK_ROWS = 4096
 MAX_CANDIDATE_TASKS = 256
+# A table up to this size is a small fraction of one task's usual input, so no key of it needs cutting.
+MAX_UNCUT_BYTES = 8 * 2**20
 
 _THROUGH_ROW = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_ROW = (Window.unboundedPreceding, -1)
@@ -87,11 +89,13 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Map
 
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
     """Add `BLOCK`, which rises with `order` within a key, and `IS_CUT`; also tell whether any key was cut."""
+    if estimated_bytes(rows) <= MAX_UNCUT_BYTES:
+        return _uncut(rows, keys), False
     chosen = _choose_cuts(rows, keys, order)
     fixed = chosen.toArrow()
     cut_count = len(fixed["cuts"][0])
     if cut_count == 0:
-        return with_columns_once(rows, **{BLOCK: F.lit(0), IS_CUT: F.lit(False)}), False
+        return _uncut(rows, keys), False
 
     key_hashes = ", ".join(f"{key_hash}L" for key_hash in fixed["key_hashes"][0].as_py())
     blocks = rows.withColumn("_key_hash", _key_hash(keys)).select(
@@ -106,6 +110,12 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return with_columns_once(blocks, **{BLOCK: F.col(BLOCK)}), True
 
 
+def _uncut(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One block per key. Catalyst drops plain constants from a partitioning, so later steps can reuse it."""
+    constants = {BLOCK: F.lit(0), IS_CUT: F.lit(False)}
+    return rows.withColumns(constants) if keys else with_columns_once(rows, **constants)
+
+
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row: the sorted positions of randomly drawn rows, so a key is cut in proportion to its size."""
     tasks = parallelism(rows.sparkSession)

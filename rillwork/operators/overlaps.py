@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from rillwork.functions.numbers import LONG_MIN, sum_where
 from rillwork.functions.times import window_start
 from rillwork.operators.graphs import connected_components
-from rillwork.operators.ordered import max_before, running_sum, scan
+from rillwork.operators.ordered import max_before, running_max, running_sum, scan
 from rillwork.scratch import materialize, materialize_and_measure
 from rillwork.session import parallelism
 
 CELL = ["location", "cell_ms"]
+GATHERING = ["location", "gathering_ms"]
 # The contacts of a cell are shared out so that each share pairs the cell with about this many stays.
 STAYS_PER_SHARE = 256
 
@@ -84,52 +85,61 @@ def contact_groups(stays: DataFrame) -> DataFrame:
     return members.join(groups, "component").select("user_id", "group_id", "group_size")
 
 
-def earliest_reach(stays: DataFrame, origins: DataFrame, shortest_stay_ms: int) -> DataFrame:
+def earliest_reach(stays: DataFrame, origins: DataFrame) -> DataFrame:
     """The users reachable from the `user_id`s in `origins` by contacts in time order, with `reached_ms`.
 
-    Each iteration follows one more contact from the users whose time has just improved.
+    A *gathering* is a stretch of time in which a location is never empty. Whoever enters meets all
+    who are there, so once an entry involves a reached user, those present are reached at that
+    moment and all later visitors as they enter. An iteration therefore crosses whole gatherings,
+    however many contacts that takes, starting from the users whose time has just improved.
     """
-    cells = _shared_cells(stays, shortest_stay_ms)
+    visits = _gatherings(stays)
     reached = origins.select("user_id", F.lit(LONG_MIN).alias("reached_ms"), F.lit(True).alias("improved"))
     while True:
         reached, totals = materialize_and_measure(reached, "reached", improved=F.count_if("improved"))
         if totals["improved"] == 0:
             return reached.where(F.col("reached_ms") > LONG_MIN).drop("improved")
-        carriers = cells.join(reached.where("improved"), "user_id")
-        offers = _first_contacts(cells, carriers, shortest_stay_ms)
         known, offered = F.min("reached_ms"), F.min("contact_ms")
         reached = (
-            reached.unionByName(offers, allowMissingColumns=True)
+            reached.unionByName(_first_contacts(visits, reached.where("improved")), allowMissingColumns=True)
             .groupBy("user_id")
             .agg(F.least(known, offered).alias("reached_ms"), (known.isNull() | (offered < known)).alias("improved"))
         )
 
 
-def _first_contacts(cells: DataFrame, carriers: DataFrame, cell_ms: int) -> DataFrame:
-    """For stays that meet a carrier at or after the carrier's `reached_ms`: `user_id` and `contact_ms`.
-
-    A contact begins when a stay starts while a carrier is there, or when a carrier walks in on a
-    stay. So a cell's carriers come down to the spans in which one is there and the first entry.
-    """
-    cell_end = F.col("cell_ms") + cell_ms
-    carrying_from = F.greatest("start_ms", "reached_ms", "cell_ms")
-    spans = (
-        carriers.where(carrying_from < F.least("end_ms", cell_end))
-        .groupBy(*CELL, carrying_from.alias("from_ms"))
-        .agg(F.max("end_ms").alias("until_ms"), F.bool_or(carrying_from == F.col("start_ms")).alias("is_entry"))
-    )
-    # A cell has at most one span per millisecond. Those after the first that outlasts the cell add nothing.
-    exposure = spans.groupBy(*CELL).agg(
-        F.collect_list(F.struct("from_ms", "until_ms")).alias("spans"),
-        F.min(F.when(F.col("until_ms") >= cell_end, F.col("from_ms")).otherwise(cell_end)).alias("covered_ms"),
-        F.min(F.when(F.col("is_entry"), F.col("from_ms"))).alias("entry_ms"),
+def _gatherings(stays: DataFrame) -> DataFrame:
+    """The stays with a contact: their gathering, and `last_entry_ms`, the last entry that they witness."""
+    leave = F.struct(F.col("end_ms").alias("at_ms"), F.lit(-1).alias("change"))
+    entry = F.struct(F.col("start_ms").alias("at_ms"), F.lit(1).alias("change"))
+    events = stays.select("location", "user_id", "start_ms", F.inline(F.array(leave, entry)))
+    entry_ms = F.when(F.col("change") > 0, F.col("at_ms"))
+    swept = scan(
+        events,
+        ["location"],
+        ["at_ms", "change", "user_id"],
+        {"present": running_sum("change")},
+        {
+            "gathering_ms": running_max(F.when(F.col("present") == 1, entry_ms)),
+            "last_entry_ms": running_max(F.when(F.col("present") > 1, entry_ms)),
+        },
     )
-    exposure = exposure.withColumn("spans", F.filter("spans", lambda span: span["from_ms"] <= F.col("covered_ms")))
+    in_company = swept.where((F.col("change") < 0) & (F.col("last_entry_ms") >= F.col("start_ms")))
+    return materialize(in_company.select(*GATHERING, "user_id", "start_ms", "last_entry_ms"), "gatherings")
+
 
-    start, entry = F.col("start_ms"), F.col("entry_ms")
-    walks_in = F.exists("spans", lambda span: (span["from_ms"] <= start) & (start < span["until_ms"]))
-    contact = F.when(walks_in, start).when((start <= entry) & (entry < F.col("end_ms")), entry)
-    return cells.join(exposure, CELL).select("user_id", contact.alias("contact_ms")).dropna()
+def _first_contacts(visits: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Per stay that the `carriers` reach within its gathering: `user_id` and the earliest `contact_ms`."""
+    exposure = (
+        visits.join(carriers, "user_id")
+        .where(F.col("reached_ms") <= F.col("last_entry_ms"))
+        .groupBy(*GATHERING)
+        .agg(F.min(F.greatest("start_ms", "reached_ms")).alias("exposed_ms"))
+    )
+    exposed = visits.join(exposure, GATHERING).where(F.col("last_entry_ms") >= F.col("exposed_ms"))
+    entering = exposed.where(F.col("start_ms") >= F.col("exposed_ms"))
+    first_entries = entering.groupBy(*GATHERING).agg(F.min("start_ms").alias("entry_ms"))
+    contact = F.greatest("start_ms", "entry_ms")
+    return exposed.join(first_entries, GATHERING).select("user_id", contact.alias("contact_ms"))
 
 
 def _shared_cells(stays: DataFrame, cell_ms: int) -> DataFrame:

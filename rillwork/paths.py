@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 from functools import cached_property
+from pathlib import PurePath
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,10 @@ class SharedPath:
         """The number of segments in the absolute path."""
         return self._system.makeQualified(self._path).depth()
 
+    def is_mounted(self) -> bool:
+        """Whether the path lies on a file system that the machines mount, rather than on HDFS or an object store."""
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -96,4 +101,4 @@ class OwnFolder(SharedPath):
         self._system.deleteOnExit(self._path)
 
 
-PathLike = str | SharedPath
+PathLike = str | PurePath | SharedPath

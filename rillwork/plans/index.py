@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.jobs.index import (
-    LiveSessionsJob,
-    SessionsToIndexJob,
-    SharedIndexJob,
-    TopicToIndexJob,
-    export_bulk_requests,
-    merge_backlog,
-)
+from rillwork.jobs.index import SessionsToIndexJob, SharedIndexJob, TopicToIndexJob, export_bulk_requests, merge_backlog
 from rillwork.models.summaries import IndexMembership
 from rillwork.reports.index import activity_by_location, deliveries_per_payload, reconcile
 from rillwork.scratch import output_folder
@@ -38,7 +31,8 @@ def live_sensor_sessions(spark: SparkSession, tables: str, output: str | None =
     """The index after sessions on the real clock have closed through silence alone."""
     folder = output_folder(spark, output)
     index = StoredIndex(spark, folder / "index")
-    LiveSessionsJob(stream_table(spark, tables, "topic_messages"), folder, index).start(poll_ms=0).drain()
+    job = SessionsToIndexJob(stream_table(spark, tables, "topic_messages"), folder, index, wall_clock=True)
+    job.start(poll_ms=0).drain()
     return _content(index)
 
 

@@ -43,7 +43,8 @@ def window_firing(lines: DataFrame, windows: EventWindows = DEFAULT_WINDOWS) ->
     A line closes all windows up to some start. So the first line per such start is enough, and a
     running minimum from the latest start backwards gives every window its closing line.
     """
-    closes_up_to = window_start(F.try_subtract("event_ms", F.lit(windows.window_ms + windows.delay_ms)), windows.window_ms)
+    open_for_ms = windows.window_ms + windows.delay_ms
+    closes_up_to = window_start(F.try_subtract("event_ms", F.lit(open_for_ms)), windows.window_ms)
     firsts = (
         valid_lines(lines)
         .groupBy(windows.start().alias("own_ms"), closes_up_to.alias("closes_ms"))

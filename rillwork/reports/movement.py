@@ -48,9 +48,8 @@ def location_scores(stays: DataFrame, damping: float = 0.85) -> DataFrame:
     return page_rank(stays.select(F.col("location").alias("node")).distinct(), links, damping).toDF("location", "score")
 
 
-def spread_from_busiest(stays: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+def spread_from_busiest(stays: DataFrame) -> DataFrame:
     """Whom the user with the most strong readings can reach through contacts in time order, and how early."""
     volumes = stays.groupBy("user_id").agg(F.sum("reading_count").alias("readings"))
     origin = materialize(volumes.orderBy(F.desc("readings"), "user_id").limit(1).select("user_id"), "origin")
-    reached = earliest_reach(stays, origin, shortest_stay_ms=rules.gap_ms)
-    return reached.select("user_id", origin.scalar().alias("origin_id"), "reached_ms")
+    return earliest_reach(stays, origin).select("user_id", origin.scalar().alias("origin_id"), "reached_ms")

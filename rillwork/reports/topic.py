@@ -52,9 +52,13 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
             F.posexplode(F.array("topic_offset", F.try_add("topic_offset", F.lit(1)))).alias("side", "edge"),
         )
         .groupBy("topic_partition", "edge")
-        .agg(F.max(F.when(is_lower, arrived_ms)).alias("after_ms"), F.max(F.when(~is_lower, arrived_ms)).alias("before_ms"))
+        .agg(
+            F.max(F.when(is_lower, arrived_ms)).alias("after_ms"),
+            F.max(F.when(~is_lower, arrived_ms)).alias("before_ms"),
+        )
     )
-    run_ends = materialize(edges.where(F.isnotnull("edge") & (F.isnull("after_ms") | F.isnull("before_ms"))), "run-ends")
+    is_unshared = F.isnull("after_ms") | F.isnull("before_ms")
+    run_ends = materialize(edges.where(F.isnotnull("edge") & is_unshared), "run-ends")
     paired = scan(run_ends, ["topic_partition"], ["edge"], {"gap": max_before(F.struct("edge", "before_ms"))})
     return paired.where(F.isnotnull("after_ms") & F.isnotnull("gap")).select(
         "topic_partition",

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Stream handlers build their plans anew for every micro-batch; recording call sites slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unlike the default INT96, these timestamps have statistics by which a reader can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

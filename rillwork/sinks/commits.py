@@ -9,7 +9,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,25 +54,29 @@ class Commits:
         rows: DataFrame | None,
         note: Mapping[str, Any] | None = None,
         partition_by: Sequence[str] = (),
+        skip_empty: bool = False,
     ) -> None:
-        """Write commit `number` unless it exists."""
+        """Write commit `number` unless it exists. With `skip_empty`, no rows make no commit."""
         if number in self:
             return
+        if skip_empty:
+            written = Observation()
+            rows = rows.observe(written, F.count("*").alias("rows"))
         attempt = self.path.new_folder("_attempt")
         try:
             if rows is not None:
                 rows.write.format(self.file_format).mode("append").partitionBy(*partition_by).save(str(attempt))
             if note is not None:
                 (attempt / NOTE_FILE).write_text(json.dumps(note))
-            self._written[number] = attempt.move_to(self.folder(number))
-        except Exception:
+            if not skip_empty or written.get["rows"]:
+                self._written[number] = attempt.move_to(self.folder(number))
+        finally:
             attempt.discard()
-            raise
 
     def read(self, numbers: Iterable[int], schema: StructType) -> DataFrame:
         folders = [str(self.folder(number)) for number in numbers]
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
         return self.spark.read.load(folders, self.file_format, schema, recursiveFileLookup=True)
 
     def expire(self, keep: Iterable[int]) -> None:

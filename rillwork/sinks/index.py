@@ -68,10 +68,14 @@ class StoredIndex:
         return self._part(quote(name, safe="")).upsert
 
     def read(self) -> DataFrame:
-        parts = [self._part(name).changes() for name in self._writers.names()]
+        """The documents in `INDEX_SCHEMA`."""
+        parts = [self._part(name) for name in self._writers.names()]
         if not parts:
             return self._initial.read()
-        return apply_writes(self._initial.read(), _gathered(reduce(DataFrame.unionByName, parts)))
+        if len(parts) == 1:
+            return apply_writes(self._initial.read(), parts[0].read())
+        writes = _gathered(reduce(DataFrame.unionByName, (part.changes() for part in parts)))
+        return apply_writes(self._initial.read(), writes)
 
     def _part(self, name: str) -> UpsertTable:
         merge = {"doc_version": F.sum, "indexed_at": F.max}

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rillwork.operators.basics import fingerprint
+from rillwork.operators.basics import fingerprint, join_null_safe
 from rillwork.paths import PathLike, SharedPath
 from rillwork.sinks.commits import Commits
 
@@ -25,7 +25,8 @@ PARTS_PER_FOLD = 8
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    """The columns of `schema`, in its order and types."""
+    return rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema))
 
 
 class AppendTable:
@@ -37,8 +38,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Add `rows` and return them as stored, which on a replay is what the first attempt wrote."""
-        self.commits.add(number, conform(rows, self.schema))
-        return self.commits.read([number], self.schema)
+        self.commits.add(number, conform(rows, self.schema), skip_empty=True)
+        return self.commits.read([number] if number in self.commits else [], self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.commits.read(self.commits.numbers(before), self.schema)
@@ -150,7 +151,8 @@ class UpsertTable:
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that match one of `wanted`, which has some or all of the key columns."""
-        return self.read(before, lambda versions: versions.join(wanted.distinct(), wanted.columns, "left_semi"))
+        keys = wanted.distinct()
+        return self.read(before, lambda versions: join_null_safe(versions, keys, keys.columns, "left_semi"))
 
     def changes(self) -> DataFrame:
         """The stored rows before merging, for readers that aggregate them anyway."""

@@ -16,7 +16,8 @@ MAX_FILE_AGE = "36500d"
 def literal_lines(spark: SparkSession, lines: Sequence[str | None]) -> DataFrame:
     """A list of strings in `TEXT_SCHEMA`; `line_id` keeps their order."""
     table = pa.table({"line_id": pa.array(range(len(lines)), pa.int64()), "line_text": pa.array(lines, pa.string())})
-    return spark.createDataFrame(table).select("line_id", F.timestamp_millis("line_id").alias("arrived_at"), "line_text")
+    numbered = spark.createDataFrame(table)
+    return numbered.select("line_id", F.timestamp_millis("line_id").alias("arrived_at"), "line_text")
 
 
 def literal_pairs(spark: SparkSession, pairs: Sequence[tuple[int, int]]) -> DataFrame:

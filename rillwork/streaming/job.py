@@ -1,5 +1,6 @@
 """The life cycle that all stream jobs share."""
 
+import threading
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -13,13 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rillwork.paths import PathLike, SharedPath
-from rillwork.scratch import cached, scratch_scope
+from rillwork.scratch import scratch_scope
 from rillwork.session import parallelism, temporary_settings
 from rillwork.sinks.callbacks import BatchSink, line_sink
 from rillwork.sinks.commits import Commits
-from rillwork.sinks.tables import VERSIONS_KEPT, AppendTable, SnapshotTable, UpsertTable
-from rillwork.streaming.clock import CLOCK_MS, END_OF_TIME_MS, IS_BEAT, Clock
+from rillwork.sinks.tables import AppendTable, SnapshotTable, UpsertTable
+from rillwork.streaming.clock import Clock
+from rillwork.streaming.deliveries import Delivery, OutOfOrderInput, deliver_to, merge_inputs
 
+DEFAULT_POLL_MS = 1000
 STATUS_POLL_SECONDS = 0.05
 
 # Used for stream queries unless the session sets them: state on disk rather than on the heap.
@@ -29,23 +32,14 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-
-
-class OutOfOrderInput(RuntimeError):
-    """Rows reached a job after its clock had passed their arrival time."""
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """A micro-batch of a stream that comes in arrival order. No later row arrives before `clock_ms`."""
-
-    rows: DataFrame
-    number: int
-    clock_ms: int
-
-    @property
-    def is_last(self) -> bool:
-        return self.clock_ms == END_OF_TIME_MS
+# On a mounted file system the default manager starts several processes per rename. This one renames directly.
+MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+# A query takes its own copy of the session's settings as it starts, so queries start one at a time.
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -84,7 +78,7 @@ class StreamJob:
         identity.add(0, None, {"job_id": uuid.uuid4().hex})
         return identity.latest_note()["job_id"]
 
-    def start(self, poll_ms: int = 1000, after_batch: Callable[[], object] | None = None) -> Self:
+    def start(self, poll_ms: int = DEFAULT_POLL_MS, after_batch: Callable[[], object] | None = None) -> Self:
         """Look for input every `poll_ms`, in the background, and call `after_batch` after each micro-batch."""
         if self.clock.has_ended():
             raise RuntimeError(f"the job in {self.folder} has finished; new input needs a new folder")
@@ -138,48 +132,46 @@ class StreamJob:
         """Declare a query without state in Spark that hands every micro-batch to `sink`."""
         self._routes.append(_Route(stream, sink, self.folder / "checkpoints" / name))
 
-    def route_results(
+    def route_in_order(self, name: str, stream: DataFrame, arrival: str, step: Callable[[Delivery], object]) -> None:
+        """Declare a query whose `step` keeps its own state and relies on micro-batches following `arrival`."""
+        self.route_together(name, {self.clock: stream}, arrival, step)
+
+    def route_together(
+        self, name: str, inputs: Mapping[Clock, DataFrame], arrival: str, step: Callable[[Delivery], object]
+    ) -> None:
+        """Like `route_in_order` for several inputs. Unlike Spark's watermarks, each one's clock outlasts a restart."""
+        merged = merge_inputs([clock.attach(stream, F.unix_millis(arrival)) for clock, stream in inputs.items()])
+        clock_log = Commits(self.spark, self.folder / "state" / f"{name}_clock")
+        self.route(name, merged, deliver_to(step, clock_log, len(inputs)))
+
+    def route_closed(
         self,
-        name: str,
-        stream: DataFrame,
-        sink: BatchSink,
+        windows: DataFrame,
+        table: AppendTable,
+        sink: BatchSink | None = None,
         *,
-        mode: str = "append",
         settings: Mapping[str, str] | None = None,
         drops_late_rows: bool = False,
     ) -> None:
-        """Declare a stateful query. `sink` gets its non-empty results."""
+        """Declare a windowed query. Windows are appended to `table` as they close, then handed to `sink`."""
 
         def handle(batch: DataFrame, number: int) -> None:
-            # Spark saves state only as the batch is computed, so compute it even if the sink has it already.
-            with cached(batch):
-                if batch.count():
-                    sink(batch, number)
-
-        checkpoint = self.folder / "checkpoints" / name
-        self._routes.append(_Route(stream, handle, checkpoint, mode, settings or {}, drops_late_rows))
+            _recompute_if_stored(batch, number, table.commits)
+            stored = table.append(batch, number)
+            if sink and number in table.commits:
+                sink(stored, number)
 
-    def route_in_order(self, name: str, stream: DataFrame, arrival: str, step: Callable[[Delivery], object]) -> None:
-        """Declare a query whose `step` keeps its own state and relies on micro-batches following `arrival`.
+        checkpoint = self.folder / "checkpoints" / table.commits.path.name
+        self._routes.append(_Route(windows, handle, checkpoint, "append", settings or {}, drops_late_rows))
 
-        Rows may come in any order within a micro-batch. One that reaches back before an earlier
-        micro-batch fails the job with `OutOfOrderInput`, before anything of it is written.
-        """
-        clock_log = Commits(self.spark, self.folder / "state" / f"{name}_clock")
+    def route_updates(self, aggregated: DataFrame, table: UpsertTable) -> None:
+        """Declare a running aggregation. The keys that a micro-batch changes are upserted into `table`."""
 
         def handle(batch: DataFrame, number: int) -> None:
-            with cached(batch):
-                first_ms, last_ms = batch.agg(F.min(CLOCK_MS), F.max(CLOCK_MS)).first()
-                if first_ms is None:
-                    return
-                reached_ms = clock_log.latest_note(number).get("clock_ms", first_ms)
-                if first_ms < reached_ms:
-                    raise OutOfOrderInput(f"micro-batch {number} starts at {first_ms}, the clock is at {reached_ms}")
-                step(Delivery(batch.where(~F.col(IS_BEAT)).drop(IS_BEAT, CLOCK_MS), number, last_ms))
-            clock_log.add(number, None, {"clock_ms": last_ms})
-            clock_log.expire(keep=clock_log.numbers()[-VERSIONS_KEPT:])
-
-        self.route(name, self.clock.attach(stream, F.unix_millis(arrival)), handle)
+            _recompute_if_stored(batch, number, table.commits)
+            table.upsert(batch, number)
+
+        self._routes.append(_Route(aggregated, handle, self.folder / "checkpoints" / table.commits.path.name, "update"))
 
     def include(self, job: "StreamJob") -> None:
         """Start, stop and finish `job` together with this one."""
@@ -210,13 +202,14 @@ class StreamJob:
         if self._running:
             raise RuntimeError(f"the job in {self.folder} is already running")
         defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+        if self.folder.is_mounted():
+            defaults |= MOUNTED_SETTINGS
         unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         try:
             for route in self._routes:
                 writer = route.stream.writeStream.foreachBatch(self._handler(route, after_batch))
                 writer = writer.outputMode(route.mode).option("checkpointLocation", str(route.checkpoint))
-                # A query takes its own copy of the settings as it starts.
-                with temporary_settings(self.spark, {**unset, **route.settings}):
+                with _starting, temporary_settings(self.spark, {**unset, **route.settings}):
                     self._running.append((route, writer.trigger(**trigger).start()))
         except Exception:
             self.stop()
@@ -243,6 +236,12 @@ class StreamJob:
         return active
 
 
+def _recompute_if_stored(batch: DataFrame, number: int, commits: Commits) -> None:
+    """Spark saves state only as a micro-batch is computed, so a replay must compute it even if it writes nothing."""
+    if number in commits:
+        batch.write.format("noop").mode("append").save()
+
+
 def _last_batch(query: StreamingQuery) -> int | None:
     progress = query.lastProgress
     return progress.batchId if progress else None

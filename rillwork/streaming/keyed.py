@@ -1,0 +1,70 @@
+"""A caller's rule with state per key, for logic that no window or aggregate expresses."""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rillwork.operators.folds import map_in_order
+from rillwork.paths import PathLike
+from rillwork.scratch import materialize
+from rillwork.streaming.deliveries import Delivery
+from rillwork.streaming.job import StreamJob
+
+Record = Mapping[str, Any]
+StateRule = Callable[[Record | None, Record], tuple[Record | None, Iterable[Record]]]
+
+
+class KeyedRuleJob(StreamJob):
+    """Calls `rule(state, row)` for each key's rows in `order`, which starts with their arrival time.
+
+    The rule returns the key's new state and any number of results, which are appended to
+    `results` beside the key. A state of None, as at first, takes no space. An arbitrary rule is
+    sequential, so one task walks a key's rows of a micro-batch, sorted by Spark and never held in
+    memory. The ready-made jobs spread a busy key and are the better choice where they fit.
+    """
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        folder: PathLike,
+        *,
+        keys: Sequence[str],
+        order: Sequence[str],
+        rule: StateRule,
+        state_schema: str,
+        result_schema: str,
+    ):
+        super().__init__(stream.sparkSession, folder)
+        self._keys, self._order, self._rule = list(keys), list(order), rule
+        key_schema = stream.select(*keys).schema.toNullable().toDDL()
+        state, result = (StructType.fromDDL(schema).simpleString() for schema in (state_schema, result_schema))
+        self._step_schema = f"state {state}, result {result}"
+        self.states = self.upsert_table("state/keys", f"{key_schema}, state {state}", keys)
+        self.results = self.append_table("results", f"{key_schema}, {result_schema}")
+        self.route_in_order("results", stream, order[0], self._advance)
+
+    def _advance(self, delivery: Delivery) -> None:
+        held = self.states.lookup(delivery.rows.select(*self._keys), before=delivery.number)
+        rows = delivery.rows.select(*self._keys, *self._order, F.struct("*").alias("row"))
+        # A held state has no place in the order, so it sorts before the key's rows.
+        steps = rows.unionByName(held, allowMissingColumns=True).withColumn("step", F.struct("state", "row"))
+        walked = map_in_order(steps, self._keys, self._order, "step", partial(_walk, self._rule), self._step_schema)
+        walked = materialize(walked, "rule-steps")
+        self.results.append(walked.where(F.isnotnull("result")).select(*self._keys, "result.*"), delivery.number)
+        self.states.upsert(walked.where(F.isnull("result")), delivery.number, removed=F.isnull("state"))
+
+
+def _walk(rule: StateRule, key: Record, steps: Iterator[Record]) -> Iterator[Record]:
+    """A key's results, then its final state."""
+    state = None
+    for step in steps:
+        if step["row"] is None:
+            state = step["state"]
+        else:
+            state, results = rule(state, step["row"])
+            yield from ({"result": result} for result in results)
+    yield {"state": state}
