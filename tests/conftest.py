@@ -1,5 +1,7 @@
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,19 +11,29 @@ from rillwork.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+SETTINGS = {
+    # Tests are short, so the optimising compiler would only take cores away from them.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.memory": "6g",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.ui.showConsoleProgress": "false",
+}
+CASES_AT_ONCE = min(6, os.cpu_count() or 1)
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("rillwork-tests", "local[*]", settings)
+    session = build_session("rillwork-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
+def recorded() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(autouse=True)
@@ -34,3 +46,40 @@ def scratch_per_test() -> Iterator[None]:
 def tiny_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     """Cut keys of a few rows into blocks, as happens to keys of many thousands."""
     monkeypatch.setattr("rillwork.operators.ordered.MIN_BLOCK_ROWS", 2)
+    monkeypatch.setattr("rillwork.operators.ordered.MAX_UNCUT_BYTES", 0)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run tests marked `side_by_side` together, as one alone leaves most cores idle.
+
+    When the first is due, all of its module that take the same fixtures run. Each then reports its own outcome.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        marked = (item for item in pyfuncitem.session.items if item.get_closest_marker("side_by_side"))
+        cases = [item for item in marked if _needs(item) == _needs(pyfuncitem)]
+        with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+            for number, case in enumerate(cases):
+                case.stash[OUTCOME] = pool.submit(_run_case, case, pyfuncitem.funcargs, number)
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
+
+def _parameters(case: pytest.Function) -> dict:
+    return case.callspec.params if hasattr(case, "callspec") else {}
+
+
+def _needs(case: pytest.Function) -> tuple:
+    return case.module, set(case.fixturenames) - set(_parameters(case))
+
+
+def _run_case(case: pytest.Function, fixtures: dict, number: int) -> None:
+    """Cases share their fixtures, but for a session and a folder of their own."""
+    given = {**fixtures, **_parameters(case), "spark": fixtures["spark"].newSession()}
+    if "tmp_path" in given:
+        given["tmp_path"] /= str(number)
+        given["tmp_path"].mkdir()
+    with scratch_scope():
+        case.function(**{name: given[name] for name in inspect.signature(case.function).parameters})

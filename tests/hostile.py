@@ -1,18 +1,19 @@
 """Small tables, made up for the tests, that are dense in ties, boundaries, copies and corrupted text."""
 
 import random
+from pathlib import Path
 
 from rillwork.functions.times import DAY_MS, HOUR_MS
-from tests.support import MONDAY_MS
+from tests.support import MONDAY_MS, write_tables
 
 STEPS_MS = [0, 0, 0, 1, 400, 999, 1000, 1001, 2500, 4999, 5000, 5001]
 LOCATIONS = ["hall", "hall", "hall", "Hall", "hall ", "", "café", "café", "～", "\U0001f600", "a\nb"]
-USERS = ["7", "7", "7", "+7", "007", "-3", "0", "-0", "11", "12", "13", "14", str(2**53 + 1), str(2**53), str(2**63 - 1)]
+USERS = ["7", "7", "7", "+7", "007", "-3", "0", "-0", "11", "12", "13", "14", *map(str, [2**53 + 1, 2**53, 2**63 - 1])]
 INTENSITIES = ["6", "6", "7", "8", "9", "10", "11", "+12", "030", "5", "1", "0", "-9", str(2**53 + 1)]
 BAD_PAYLOADS = [
-    None, "", ",", ",,,", "7,hall", "7,hall,", "7,hall,,9", ",hall,9", "x,hall,9", "7,hall,6.5", "7,hall, 9", "7,hall,9\r",
-    "7,hall,9\n", "﻿7,hall,9", f"7,hall,{2**63}", "7;hall;9", '{"u":"\\"}', "7,hall,٩", "+,hall,9", "\x00\t",
-    "(7,hall,6,2)",
+    None, "", ",", ",,,", "7,hall", "7,hall,", "7,hall,,9", ",hall,9", "x,hall,9", "7,hall,6.5", "7,hall, 9",
+    "7,hall,9\r", "7,hall,9\n", "﻿7,hall,9", f"7,hall,{2**63}", "7;hall;9", '{"u":"\\"}', "7,hall,٩",
+    "+,hall,9", "\x00\t", "(7,hall,6,2)",
 ]
 BAD_FEED_LINES = ["", ",", "5", "5,", "5,,", ",5", "5,,1", "x,1", "5.0,1", "5,1.5", "5, 1", "5,1\n", f"5,{2**31}"]
 BAD_LOG_LINES = ["", " ", "12", "12 ", "12   ", " 12 up", "12\tup", "up 12", f"{2**63} up", "1.5 up", "12\n up"]
@@ -43,6 +44,11 @@ def hostile_tables(seed: int, start_ms: int = MONDAY_MS) -> dict[str, list[tuple
     }
 
 
+def write_hostile_tables(folder: Path, seed: int) -> str:
+    """The same rows as a folder of tables. They are stored newest first, since row order must not matter."""
+    return write_tables(folder, {name: rows[::-1] for name, rows in hostile_tables(seed).items()})
+
+
 def _arrivals(draw: random.Random, start_ms: int, count: int, steps: list[int] = STEPS_MS) -> list[int]:
     """Three bursts: two that run over a midnight, and one that starts six hours after the second ends."""
     times = []
@@ -88,8 +94,9 @@ def _index(draw: random.Random, topic: list[tuple], start_ms: int) -> list[tuple
         "(7,hall,6,2)\n", "(7,hall,6)", "(7,hall,6,2,1)", "(7,hall,6, 2)", f"({2**63},hall,6,2)", "()", "(",
         f"(9,big,{2**62},3)",
     }
+    damaged = [None, {"data": None}, {"data": "edited"}]
     return [
-        (doc_id, draw.choice([{"data": doc_id}] * 4 + [None, {"data": None}, {"data": "edited"}]), version, start_ms - 1)
+        (doc_id, draw.choice([{"data": doc_id}] * 4 + damaged), version, start_ms - 1)
         for version, doc_id in enumerate(sorted(ids), 1)
     ]
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rillwork.plans.catalog import all_plans
 from rillwork.sources.tables import SCHEMAS, stream_parquet
 
 # 2024-03-04 00:00 UTC.
@@ -41,6 +43,11 @@ def messages(*timed_payloads: tuple[int, str | None], first_offset: int = 0) ->
     return [(0, offset, None, at, at, payload) for offset, (at, payload) in enumerate(timed_payloads, first_offset)]
 
 
+def expected_sql(plan_name: str) -> str | None:
+    """The SQL that states a plan's result, if SQL can."""
+    return getattr(import_module(f"{all_plans()[plan_name].__module__}_sql"), plan_name.upper(), None)
+
+
 def query(tables: str, sql: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for name in SCHEMAS:
@@ -63,17 +70,20 @@ def assert_matches_sql(result: DataFrame, tables: str, sql: str) -> None:
 
 
 def text_lines(folder: Path) -> list[str]:
-    """The lines of all text files below `folder`, as a reader that knows nothing of commits finds them."""
-    return [line for file in sorted(folder.rglob("part-*.txt")) for line in file.read_bytes().decode().split("\n")[:-1]]
+    """The lines of all committed text files below `folder`."""
+    files = sorted(file for file in folder.rglob("part-*.txt") if file.parent.name.startswith("commit="))
+    return [line for file in files for line in file.read_bytes().decode().split("\n")[:-1]]
 
 
 class Inbox:
     """A folder to which a test delivers rows, and the stream that reads it."""
 
-    def __init__(self, spark: SparkSession, folder: Path, schema: str):
+    def __init__(self, spark: SparkSession, folder: Path, schema: str, rows: Sequence[Sequence] = ()):
         folder.mkdir(parents=True)
         self._folder, self._schema, self._deliveries = folder, schema, 0
-        self.stream = stream_parquet(spark, str(folder), schema)
+        self.stream = stream_parquet(spark, folder, schema)
+        if rows:
+            self.deliver(rows)
 
     def deliver(self, rows: Iterable[Sequence]) -> None:
         self._deliveries += 1

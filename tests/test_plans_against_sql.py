@@ -1,35 +1,42 @@
 """Every plan that has an expected result in SQL gives exactly that result."""
 
-from importlib import import_module
-
 import pytest
 
 from rillwork.plans.catalog import all_plans
-from rillwork.session import temporary_settings
-from tests.hostile import hostile_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.hostile import write_hostile_tables
+from tests.support import assert_matches_sql, expected_sql, write_tables
+
+PLANS = all_plans()
+EXACT = [name for name in PLANS if expected_sql(name)]
 
-CASES = [
-    pytest.param(plan, sql, id=name)
-    for name, plan in all_plans().items()
-    if (sql := getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None))
-]
+pytestmark = pytest.mark.side_by_side
 
 
 @pytest.fixture(scope="module")
 def hostile(spark, tmp_path_factory):
-    """Stored newest first, since row order must not matter."""
-    tables = {name: rows[::-1] for name, rows in hostile_tables(seed=1).items()}
-    return write_tables(tmp_path_factory.mktemp("hostile"), tables)
+    return write_hostile_tables(tmp_path_factory.mktemp("hostile"), seed=1)
+
+
+@pytest.fixture(scope="module")
+def empty(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_on_recorded_tables(spark, recorded, name):
+    assert_matches_sql(PLANS[name](spark, recorded), recorded, expected_sql(name))
 
 
-@pytest.mark.parametrize(("plan", "sql"), CASES)
-def test_on_recorded_tables(spark, data_dir, plan, sql):
-    tables = f"{data_dir}/sf0.01"
-    assert_matches_sql(plan(spark, tables), tables, sql)
+@pytest.mark.parametrize("name", EXACT)
+def test_on_hostile_tables_in_another_time_zone(spark, hostile, tiny_blocks, name):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    assert_matches_sql(PLANS[name](spark, hostile), hostile, expected_sql(name))
 
 
-@pytest.mark.parametrize(("plan", "sql"), CASES)
-def test_on_hostile_tables_in_another_time_zone(spark, hostile, tiny_blocks, plan, sql):
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_matches_sql(plan(spark, hostile), hostile, sql)
+@pytest.mark.parametrize("name", PLANS)
+def test_on_empty_tables(spark, empty, name):
+    result = PLANS[name](spark, empty)
+    if name in EXACT:
+        assert_matches_sql(result, empty, expected_sql(name))
+    else:
+        assert result.collect() == []
