@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import or_zero, sum_where
+from rillwork.functions.text import tuple_text
 from rillwork.functions.times import HOUR_MS, MINUTE_MS
 from rillwork.jobs.quarantine import FEED_TRACE, Quarantine
 from rillwork.operators.lateness import DEFAULT_WINDOWS, EventWindows
@@ -42,14 +43,19 @@ class _LineWatermarkJob(StreamJob, ABC):
     def _advance(self, delivery: Delivery) -> None:
         """Process one micro-batch."""
 
-    def _audit(self, delivery: Delivery) -> DataFrame:
-        """The valid lines, each as a sum of one line and with the watermark that it met."""
-        (newest_ms,) = self.open_windows.read(before=delivery.number).agg(F.max("event_ms")).first()
+    def _mark_late(self, delivery: Delivery, **graces_ms: int) -> DataFrame:
+        """The valid lines, each as a sum of one line and with the flags of `EventWindows.mark_late`."""
         valid = self.quarantine.screen(parse_feed(delivery.rows), delivery.number)
         as_read = valid.withColumns(
             {"line_count": F.lit(1), "total": F.col("value_number"), "_read_no": F.monotonically_increasing_id()}
         )
-        return self._definition.audit(as_read, [*FEED_ORDER, "_read_no"], newest_ms)
+        return self._definition.mark_late(as_read, [*FEED_ORDER, "_read_no"], graces_ms, self._newest_event(delivery))
+
+    def _newest_event(self, delivery: Delivery) -> int | None:
+        """The greatest event time of all earlier deliveries."""
+        if not self.open_windows.exists(before=delivery.number):
+            return None
+        return self.open_windows.read(before=delivery.number).agg(F.max("event_ms")).first()[0]
 
     def _close_windows(self, on_time: DataFrame, delivery: Delivery) -> DataFrame:
         """Add partial sums to the open windows, store those that stay open, and return the others."""
@@ -64,8 +70,9 @@ class _LineWatermarkJob(StreamJob, ABC):
 class EventTimeSumJob(_LineWatermarkJob):
     """Appends each window's sum to `windows` once, when it closes, and drops lines that come after that.
 
-    `printed_value` is the total, except that a window of one line keeps that line's spelling.
-    It also goes to `sink`. If `strict`, a malformed line stops the job instead of being quarantined.
+    Closed windows also go to `sink`, which by default prints `(time,value)`: the moment of emission
+    and the total. A window of one line passes through with that line's own time and spelling.
+    If `strict`, a malformed line stops the job instead of being quarantined.
     """
 
     def __init__(
@@ -78,13 +85,15 @@ class EventTimeSumJob(_LineWatermarkJob):
         sink: BatchSink | None = None,
     ):
         super().__init__(lines, folder, windows, strict)
-        self.windows = self.append_table("windows", f"{SUM_SCHEMA}, printed_value string, emitted_at timestamp")
-        self._sink = sink or self.printed_lines("printed_value")
+        self.windows = self.append_table("windows", f"{SUM_SCHEMA}, printed_value string, printed string")
+        self._sink = sink or self.printed_lines("printed")
 
     def _advance(self, delivery: Delivery) -> None:
-        closed = self._close_windows(self._audit(delivery).where(~F.col("late")), delivery)
-        printed = F.when(F.col("line_count") == 1, F.col("value_text")).otherwise(F.col("total").cast("string"))
-        results = closed.withColumns({"printed_value": printed, "emitted_at": F.current_timestamp()})
+        closed = self._close_windows(self._mark_late(delivery, late=0).where(~F.col("late")), delivery)
+        is_single = F.col("line_count") == 1
+        time_ms = F.when(is_single, F.col("event_ms")).otherwise(F.unix_millis(F.current_timestamp()))
+        value = F.when(is_single, F.col("value_text")).otherwise(F.col("total").cast("string"))
+        results = closed.withColumns({"printed_value": value, "printed": tuple_text(time_ms, value)})
         self._sink(self.windows.append(results, delivery.number), delivery.number)
 
 
@@ -114,10 +123,10 @@ class CorrectedSumJob(_LineWatermarkJob):
         )
 
     def _advance(self, delivery: Delivery) -> None:
-        # One ordered pass serves all three outputs: lines to drop stay apart, the others are added up.
-        too_late = self._definition.is_closed("newest_ms", self._lateness_ms)
-        raw = F.when(too_late, F.struct(*FEED_TRACE, "_read_no")).alias("raw")
-        parts = materialize(_add_up(self._audit(delivery), "late", raw), "audited-sums")
+        # One pass serves all three outputs: lines to drop stay apart, the others are added up.
+        marked = self._mark_late(delivery, late=0, too_late=self._lateness_ms)
+        raw = F.when(F.col("too_late"), F.struct(*FEED_TRACE, "_read_no")).alias("raw")
+        parts = materialize(_add_up(marked, "late", raw), "marked-sums")
         self.dropped.append(parts.where(F.isnotnull("raw")).select("raw.*"), delivery.number)
 
         closed = self._close_windows(parts.where(~F.col("late")), delivery).withColumn("late", F.lit(False))

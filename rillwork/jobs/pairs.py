@@ -49,7 +49,7 @@ class CountAverageJob(StreamJob):
             "pair_key bigint, windows_done bigint, value_count bigint, value_sum bigint, arrived_ms bigint",
             ["pair_key"],
         )
-        if initial_state is not None and self._held.commits.latest() is None:
+        if initial_state is not None and not self._held.exists():
             self._held.upsert(self._as_held(initial_state), _BEFORE_FIRST_BATCH)
         checked = _checked(pairs)
         self.quarantine = Quarantine(self, checked, PAIR_COLUMNS)

@@ -3,9 +3,12 @@
 Spark's own watermark moves only between micro-batches, so what it drops depends on how the stream
 was cut. Here a row meets the greatest event time of all rows before it, which makes the outcome a
 property of the data alone.
+
+Telling late rows from the others takes no sort of the rows: a row is late exactly if it comes after
+the row that closed its window, and those closing rows are found by an aggregation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,37 +16,94 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import saturating_difference
 from rillwork.functions.times import has_passed, window_start
-from rillwork.operators.ordered import max_before, scan
+from rillwork.operators.aggregates import named
+from rillwork.operators.ordered import is_small, max_before, running_min, scan
+from rillwork.scratch import materialize
 
 
 @dataclass(frozen=True)
 class EventWindows:
-    """Tumbling windows of `window_ms` over `event_ms`; the watermark trails the newest event by `delay_ms`."""
+    """Tumbling windows of `window_ms` over `event_ms`; the watermark trails the newest event by `delay_ms`.
+
+    In every method, `order` names the columns that give the order of arrival. They must not hold nulls.
+    """
 
     window_ms: int = 5000
     delay_ms: int = 1000
 
+    def __post_init__(self) -> None:
+        if self.window_ms < 1 or self.delay_ms < 0:
+            raise ValueError(f"the window must be positive and the delay not negative, unlike in {self}")
+
     def start(self) -> Column:
         return window_start("event_ms", self.window_ms)
 
     def is_closed(self, newest_ms: Column | str, grace_ms: int = 0) -> Column:
         """Whether an event at `newest_ms` puts the watermark `grace_ms` or more past the end of the row's window."""
-        return has_passed(newest_ms, "window_start_ms", self.window_ms + self.delay_ms + grace_ms)
+        return has_passed(newest_ms, "window_start_ms", self._open_for(grace_ms))
 
-    def audit(self, rows: DataFrame, order: Sequence[str], newest_so_far: int | None = None) -> DataFrame:
+    def audit(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add `window_start_ms`, `newest_ms` and `watermark_ms` as the row met them, and `late`.
 
-        `newest_so_far` is the greatest event time of input before `rows`. A row behind the
-        watermark is not late as long as its window is open.
+        A row behind the watermark is not late as long as its window is open. This sorts all rows,
+        so prefer `mark_late` where the watermark itself is not needed.
         """
         scanned = scan(rows, [], order, {"newest_ms": max_before("event_ms")})
-        newest = F.greatest("newest_ms", F.lit(newest_so_far).cast("bigint"))
-        return scanned.withColumns({"window_start_ms": self.start(), "newest_ms": newest}).withColumns(
+        return scanned.withColumn("window_start_ms", self.start()).withColumns(
             {
                 "watermark_ms": saturating_difference(F.col("newest_ms"), F.lit(self.delay_ms)),
                 "late": self.is_closed("newest_ms"),
             }
         )
 
+    def mark_late(
+        self, rows: DataFrame, order: Sequence[str], graces_ms: Mapping[str, int], newest_so_far: int | None = None
+    ) -> DataFrame:
+        """Add `window_start_ms` and a flag per named grace: whether the row missed its window by that much or more.
+
+        A grace of 0 flags every late row. `newest_so_far` is the greatest event time of input before `rows`.
+        """
+        if is_small(rows):
+            placed = self.audit(rows, order)
+            missed = {name: self.is_closed("newest_ms", grace_ms) for name, grace_ms in graces_ms.items()}
+        else:
+            # The join has a key of its own. No later step can rely on its partitioning, so a busy window may be split.
+            closing = self.closing_rows(rows, order, graces_ms).withColumnRenamed("window_start_ms", "_window")
+            placed = rows.withColumn("_window", self.start()).join(closing, "_window", "left")
+            placed = placed.withColumn("window_start_ms", self.start())
+            missed = {name: F.coalesce(F.col(name) < F.struct(*order), F.lit(False)) for name in graces_ms}
+        earlier = F.lit(newest_so_far).cast("bigint")
+        flags = {name: missed[name] | self.is_closed(earlier, grace_ms) for name, grace_ms in graces_ms.items()}
+        return placed.select(*rows.columns, "window_start_ms", *named(flags))
+
+    def closing_rows(self, rows: DataFrame, order: Sequence[str], graces_ms: Mapping[str, int]) -> DataFrame:
+        """One row per window of `rows`: `window_start_ms` and, per named grace, the row that ends that grace.
+
+        That row is given as a struct of its `order` columns, or null if there is none. A row closes
+        all windows up to some start. So only the first row per such start matters, and a running
+        minimum from the latest start backwards gives every window its own.
+        """
+        closes_up_to = {
+            name: window_start(F.try_subtract("event_ms", F.lit(self._open_for(grace_ms))), self.window_ms)
+            for name, grace_ms in graces_ms.items()
+        }
+        starts = {"_own": self.start(), **closes_up_to}
+        firsts = rows.groupBy(*named(starts)).agg(F.min(F.struct(*order)).alias("first"))
+        candidates = {name: F.min(F.when(F.col("role") == name, F.col("first"))) for name in graces_ms}
+        per_start = (
+            firsts.unpivot("first", list(starts), "role", "window_start_ms")
+            .dropna(subset="window_start_ms")
+            .groupBy("window_start_ms")
+            .agg(F.bool_or(F.col("role") == "_own").alias("has_rows"), *named(candidates))
+            .withColumn("backwards", F.bitwise_not("window_start_ms"))
+        )
+        earliest = {name: running_min(name) for name in graces_ms}
+        closed = scan(materialize(per_start, "window-starts"), [], ["backwards"], earliest)
+        return closed.where("has_rows").select("window_start_ms", *graces_ms)
+
+    def _open_for(self, grace_ms: int) -> int:
+        """How far event time gets past a window's start before its grace ends."""
+        return self.window_ms + self.delay_ms + grace_ms
+
 
 DEFAULT_WINDOWS = EventWindows()

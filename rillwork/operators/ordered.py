@@ -87,9 +87,14 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Map
     return blocks.drop(BLOCK, IS_CUT)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` is known to be so small that sorting it in one piece is quicker than any preparation."""
+    return estimated_bytes(rows) <= MAX_UNCUT_BYTES
+
+
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
     """Add `BLOCK`, which rises with `order` within a key, and `IS_CUT`; also tell whether any key was cut."""
-    if estimated_bytes(rows) <= MAX_UNCUT_BYTES:
+    if is_small(rows):
         return _uncut(rows, keys), False
     chosen = _choose_cuts(rows, keys, order)
     fixed = chosen.toArrow()

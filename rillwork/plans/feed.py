@@ -21,7 +21,7 @@ from rillwork.sources.tables import read_table, stream_table
 def event_time_sum_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The feed's sum per five seconds of event time, without the lines that came after their window closed."""
     job = EventTimeSumJob(stream_table(spark, tables, "feed_lines"), output_folder(spark, output))
-    return job.finish(one_delivery=True).windows.read().drop("emitted_at")
+    return job.finish(one_delivery=True).windows.read().drop("printed")
 
 
 def feed_allowed_lateness(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

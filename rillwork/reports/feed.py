@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import or_zero, saturating_difference, sum_where
-from rillwork.functions.times import window_start
 from rillwork.operators.aggregates import named
 from rillwork.operators.lateness import DEFAULT_WINDOWS, EventWindows
-from rillwork.operators.ordered import max_before, running_max, running_min, scan
+from rillwork.operators.ordered import max_before, running_max, scan
 from rillwork.operators.parsing import accepted, parse_feed
 from rillwork.operators.windows import DEFAULT_WINDOW_MS
-from rillwork.scratch import materialize
 
 FEED_ORDER = ("arrived_at", "line_id")
 CANDIDATE_DELAYS_MS = (0, 1000, 5000, 30_000, 600_000, 3_600_000)
@@ -33,34 +31,14 @@ def window_totals() -> dict[str, Column]:
 
 def on_time_sums(lines: DataFrame, windows: EventWindows = DEFAULT_WINDOWS) -> DataFrame:
     """What the event-time job would have published for recorded `lines`."""
-    on_time = windows.audit(valid_lines(lines), FEED_ORDER).where(~F.col("late"))
+    on_time = windows.mark_late(valid_lines(lines), FEED_ORDER, {"late": 0}).where(~F.col("late"))
     return on_time.groupBy("window_start_ms").agg(*named(window_totals()))
 
 
 def window_firing(lines: DataFrame, windows: EventWindows = DEFAULT_WINDOWS) -> DataFrame:
-    """Per window: the line that closes it, when that arrived, and how long after the window's end.
-
-    A line closes all windows up to some start. So the first line per such start is enough, and a
-    running minimum from the latest start backwards gives every window its closing line.
-    """
-    open_for_ms = windows.window_ms + windows.delay_ms
-    closes_up_to = window_start(F.try_subtract("event_ms", F.lit(open_for_ms)), windows.window_ms)
-    firsts = (
-        valid_lines(lines)
-        .groupBy(windows.start().alias("own_ms"), closes_up_to.alias("closes_ms"))
-        .agg(F.min(F.struct(*FEED_ORDER)).alias("line"))
-    )
-    is_own = F.col("window_start_ms") == F.col("own_ms")
-    starts = (
-        firsts.withColumn("window_start_ms", F.explode(F.array("own_ms", "closes_ms")))
-        .dropna(subset="window_start_ms")
-        .groupBy("window_start_ms")
-        .agg(F.bool_or(is_own).alias("has_lines"), F.min(F.when(~is_own, F.col("line"))).alias("line"))
-        .withColumn("backwards", F.bitwise_not("window_start_ms"))
-    )
-    fired = scan(materialize(starts, "window-starts"), [], ["backwards"], {"closer": running_min("line")})
+    """Per window: the line that closes it, when that arrived, and how long after the window's end."""
     closed_ms = F.unix_millis("closer.arrived_at")
-    return fired.where("has_lines").select(
+    return windows.closing_rows(valid_lines(lines), FEED_ORDER, {"closer": 0}).select(
         "window_start_ms",
         F.col("closer.line_id").alias("closing_line_id"),
         closed_ms.alias("closed_ms"),
@@ -71,14 +49,13 @@ def window_firing(lines: DataFrame, windows: EventWindows = DEFAULT_WINDOWS) ->
 def delay_sweep(
     lines: DataFrame, delays_ms: Sequence[int] = CANDIDATE_DELAYS_MS, window_ms: int = DEFAULT_WINDOW_MS
 ) -> DataFrame:
-    """Per candidate watermark delay, what it would drop. All candidates share one ordered pass."""
-    undelayed = EventWindows(window_ms, delay_ms=0)
-    audited = undelayed.audit(valid_lines(lines), FEED_ORDER)
-    is_late = [undelayed.is_closed("newest_ms", delay_ms) for delay_ms in delays_ms]
-    per_window = audited.groupBy("window_start_ms").agg(
+    """Per candidate watermark delay, what it would drop. All candidates are judged together."""
+    flags = {f"late_by_{delay_ms}": delay_ms for delay_ms in delays_ms}
+    marked = EventWindows(window_ms, delay_ms=0).mark_late(valid_lines(lines), FEED_ORDER, flags)
+    per_window = marked.groupBy("window_start_ms").agg(
         F.count("*").alias("lines"),
-        F.array(*(F.count_if(late) for late in is_late)).alias("late_lines"),
-        F.array(*(sum_where(late, "value_number") for late in is_late)).alias("late_totals"),
+        F.array(*(F.count_if(flag) for flag in flags)).alias("late_lines"),
+        F.array(*(sum_where(F.col(flag), "value_number") for flag in flags)).alias("late_totals"),
     )
     outcomes = [
         F.struct(
@@ -88,7 +65,7 @@ def delay_sweep(
             or_zero(F.sum(F.get("late_totals", place))).alias("late_total"),
             F.count_if(F.get("late_lines", place) > 0).alias("windows_hit"),
         )
-        for place, delay_ms in enumerate(delays_ms)
+        for place, delay_ms in enumerate(flags.values())
     ]
     return per_window.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 

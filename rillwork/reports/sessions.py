@@ -85,6 +85,7 @@ def labelled_readings(messages: DataFrame, rules: SessionRules = DEFAULT_RULES)
         {"opening": running_max(F.when(opens, opening))},
     )
     reading_no = F.col("place") - F.col("opening.place") + 1
+    session_total = (F.col("total") - F.col("opening.total_before")).cast("bigint")
     return scanned.select(
         *SESSION_KEYS,
         F.col("opening.arrived_ms").alias("start_ms"),
@@ -92,7 +93,7 @@ def labelled_readings(messages: DataFrame, rules: SessionRules = DEFAULT_RULES)
         "topic_partition",
         "topic_offset",
         "intensity",
-        integer_quotient(F.col("total") - F.col("opening.total_before"), reading_no).alias("running_average"),
+        integer_quotient(session_total, reading_no).alias("running_average"),
     )
 
 

@@ -6,6 +6,7 @@ folder and then renamed, so this needs atomic renames, as Spark's stream checkpo
 """
 
 import json
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from rillwork.paths import OwnFolder, PathLike, SharedPath
 
+logger = logging.getLogger(__name__)
+
 PREFIX = "commit="
 NOTE_FILE = "_note.json"
 
@@ -58,6 +61,7 @@ class Commits:
     ) -> None:
         """Write commit `number` unless it exists. With `skip_empty`, no rows make no commit."""
         if number in self:
+            logger.debug("%s is already there", self.folder(number))
             return
         if skip_empty:
             written = Observation()
@@ -72,6 +76,8 @@ class Commits:
                 self._written[number] = attempt.move_to(self.folder(number))
         finally:
             attempt.discard()
+        if skip_empty and written.get["rows"]:
+            logger.info("%d rows appended in %s", written.get["rows"], self.folder(number))
 
     def read(self, numbers: Iterable[int], schema: StructType) -> DataFrame:
         folders = [str(self.folder(number)) for number in numbers]

@@ -70,8 +70,12 @@ class SnapshotTable:
         unchanged = self.exists() and fingerprint(self.read()) == fingerprint(rows)
         return self.read() if unchanged else self.replace(rows)
 
-    def exists(self) -> bool:
-        return self.commits.latest() is not None
+    def clear(self, number: int) -> None:
+        """Store an empty version of a table with a declared schema, without running a Spark job."""
+        self.commits.add(number, None, {"schema": self.schema.jsonValue()})
+
+    def exists(self, before: int | None = None) -> bool:
+        return self.commits.latest(before) is not None
 
     def note(self, before: int | None = None) -> dict[str, Any]:
         return self.commits.latest_note(before)
@@ -130,6 +134,8 @@ class UpsertTable:
         kept, folded, level = _plan_fold(previous.get("parts", []))
         if folded:
             changes = self._merged(changes.unionByName(self.commits.read(folded, self._stored_schema)))
+            # Sorted files let a reader skip to a range of keys.
+            changes = changes.sortWithinPartitions(*self.keys)
         if not kept:
             changes = changes.where(~F.col("_removed"))
         parts = [*kept, (number, level)]
@@ -137,6 +143,9 @@ class UpsertTable:
         self._recent_parts.append([part for part, _ in parts])
         self.commits.expire(keep=chain.from_iterable(self._recent_parts))
 
+    def exists(self, before: int | None = None) -> bool:
+        return self.commits.latest(before) is not None
+
     def note(self, before: int | None = None) -> dict[str, Any]:
         """The notes of all writes so far; later ones override earlier ones."""
         return self.commits.latest_note(before)

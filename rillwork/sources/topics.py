@@ -12,6 +12,7 @@ from rillwork.sources.tables import MESSAGE_SCHEMA, stream_parquet
 
 EARLIEST = "earliest"
 LATEST = "latest"
+START_SCHEMA = "topic_partition bigint, after_offset bigint"
 
 
 @dataclass(frozen=True)
@@ -41,31 +42,37 @@ class Subscription:
         return SharedPath(spark, root) / quote(self.topic, safe="") / quote(self.group, safe="")
 
     def open(self, spark: SparkSession, root: PathLike) -> DataFrame:
+        """The group's stream. For a stored topic, the first call fixes the start positions below `root`."""
         if self.servers is not None:
             return broker_messages(spark.readStream.format("kafka").options(**self.broker_options()).load())
         path = f"{self.tables}/{self.topic}.parquet"
-        skipped = SnapshotTable(spark, self.folder(spark, root) / "start_positions")
-        if not skipped.exists():
-            skipped.replace(self._skipped_offsets(spark.read.schema(MESSAGE_SCHEMA).parquet(path)))
+        skipped = SnapshotTable(spark, self.folder(spark, root) / "start_positions", START_SCHEMA)
+        if self.start == EARLIEST:
+            skipped.clear(0)
+        elif not skipped.exists():
+            skipped.replace(self._skipped_offsets(spark.read.schema(MESSAGE_SCHEMA).parquet(path)), 0, start=self.start)
         messages = stream_parquet(spark, path, MESSAGE_SCHEMA)
-        if skipped.read().isEmpty():
+        if skipped.note().get("start", EARLIEST) == EARLIEST:
             return messages
         placed = messages.join(skipped.read(), "topic_partition", "left")
         is_new = F.coalesce(F.col("topic_offset") > F.col("after_offset"), F.lit(True))
         return placed.where(is_new).drop("after_offset")
 
     def broker_options(self) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "kafka.group.id": self.group}
+        """The connector's options.
+
+        The group only prefixes the id that the broker sees. A job may read its stream with several
+        queries, and under one id the broker would give each of them only some of the partitions.
+        """
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "groupIdPrefix": self.group}
         if isinstance(self.start, str):
             return {**options, "startingOffsets": self.start}
         return {**options, "startingTimestamp": str(self.start + 1), "startingOffsetsByTimestampStrategy": LATEST}
 
     def _skipped_offsets(self, stored: DataFrame) -> DataFrame:
         if isinstance(self.start, int):
-            is_before_start = F.col("arrived_at") < F.timestamp_millis(F.lit(self.start + 1))
-        else:
-            is_before_start = F.lit(self.start == LATEST)
-        return stored.where(is_before_start).groupBy("topic_partition").agg(F.max("topic_offset").alias("after_offset"))
+            stored = stored.where(F.col("arrived_at") < F.timestamp_millis(F.lit(self.start + 1)))
+        return stored.groupBy("topic_partition").agg(F.max("topic_offset").alias("after_offset"))
 
 
 def broker_messages(records: DataFrame) -> DataFrame:

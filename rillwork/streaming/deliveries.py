@@ -36,7 +36,7 @@ class Delivery:
     def close(self, windows: DataFrame, state: SnapshotTable, is_closed: Callable[[DataFrame], Column]) -> DataFrame:
         """Return the `windows` that have closed and store the others as the new `state`. The end closes all."""
         if self.clock_ms == END_OF_TIME_MS:
-            state.replace(windows.limit(0), self.number)
+            state.clear(self.number)
             return windows
         stored = materialize(windows, "windows")
         state.replace(stored.where(~is_closed(stored)), self.number)

@@ -1,5 +1,6 @@
 """The life cycle that all stream jobs share."""
 
+import logging
 import threading
 import time
 import uuid
@@ -22,6 +23,8 @@ from rillwork.sinks.tables import AppendTable, SnapshotTable, UpsertTable
 from rillwork.streaming.clock import Clock
 from rillwork.streaming.deliveries import Delivery, OutOfOrderInput, deliver_to, merge_inputs
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_POLL_MS = 1000
 STATUS_POLL_SECONDS = 0.05
 
@@ -220,8 +223,10 @@ class StreamJob:
             for other, query in self._running:
                 if other is route:
                     _check_none_dropped(route, query, only_last=True)
+            started = time.monotonic()
             with scratch_scope():
                 route.sink(batch, number)
+            logger.info("micro-batch %d of %s took %.1f s", number, route.checkpoint, time.monotonic() - started)
             if after_batch:
                 after_batch()
 

@@ -32,7 +32,10 @@ def run(spark, tmp_path, command):
     [
         ("word-count --lines Hola Hola,Mundo", ["(hola,1)", "(hola,2)", "(mundo,1)"]),
         ("count-average --input {tables}/keyed_pairs.parquet --size 3 --until caught-up", ["(3,5)"]),
-        ("event-time-sum --input {tables}/feed_lines.parquet --window-ms 1000 --delay-ms 200 --until end", ["1", "2"]),
+        (
+            "event-time-sum --input {tables}/feed_lines.parquet --window-ms 1000 --delay-ms 200 --until end",
+            ["(100,1)", "(1200,2)"],
+        ),
         ("keyed-window-sum --input {tables}/keyed_ticks.parquet --window-ms 1000 --until caught-up", ["7"]),
     ],
 )

@@ -72,11 +72,20 @@ def test_a_group_starts_where_asked_and_restarts_from_its_own_position(spark, tm
     assert rows_of(consumed, "payload") == [(f"m{offset}",) for offset in range(first_offset, 3)]
 
 
+def test_a_saved_position_outranks_a_later_request_for_the_latest(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "readings.parquet", MESSAGE_SCHEMA)
+    for offset, start in enumerate(["earliest", "latest"]):
+        inbox.deliver(messages((offset, start), first_offset=offset))
+        job = ConsumeJob(spark, Subscription("readings", "audit", start, tables=str(tmp_path)), tmp_path / "jobs")
+        job.catch_up()
+    assert rows_of(job.messages.read(), "payload") == [("earliest",), ("latest",)]
+
+
 def test_broker_options_and_records(spark):
     assert Subscription("readings", "audit", servers="broker.invalid:9092").broker_options() == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "readings",
-        "kafka.group.id": "audit",
+        "groupIdPrefix": "audit",
         "startingOffsets": "latest",
     }
     with pytest.raises(ValueError, match="either servers or tables"):

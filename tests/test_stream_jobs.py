@@ -1,5 +1,8 @@
 """What the stream jobs emit, and when, on small worked examples. Malformed lines are made up for the tests."""
 
+import time
+from ast import literal_eval
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -89,6 +92,7 @@ def test_a_delivery_that_goes_back_in_time_fails_before_it_is_written(spark, tmp
 
 
 def test_event_time_sum_emits_a_window_as_it_closes_and_keeps_a_single_spelling(spark, tmp_path):
+    started_ms = time.time() * 1000
     inbox = Inbox(spark, tmp_path / "in", FEED_SCHEMA, feed("1000,007", "5999,3", "4999,1", "6000,4", "4000,9", "x"))
     job = EventTimeSumJob(inbox.stream, tmp_path / "job").catch_up()
     assert rows_of(job.windows.read(), "window_start_ms", "printed_value") == [(0, "8")]
@@ -96,7 +100,11 @@ def test_event_time_sum_emits_a_window_as_it_closes_and_keeps_a_single_spelling(
 
     inbox.deliver(feed("4500,1000", "12000,+05", first=6))
     job.finish()
-    assert sorted(text_lines(tmp_path / "job/printed")) == ["+05", "7", "8"]
+    single, *summed = sorted(text_lines(tmp_path / "job/printed"))
+    assert single == "(12000,+05)"
+    (first_ms, first_total), (second_ms, second_total) = map(literal_eval, summed)
+    assert (first_total, second_total) == (8, 7)
+    assert started_ms <= first_ms < second_ms <= time.time() * 1000
     with pytest.raises(RuntimeError, match="has finished"):
         job.start()
 
