@@ -4,7 +4,7 @@ import math
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from rillwork.streaming.job import StreamJob
 
 POSITION = ["topic_partition", "topic_offset"]
 ASSIGNMENT = ["group_name", "topic_partition"]
+_WORD = ["topic_partition", "word_no"]
 # Redeliveries are looked for in at most this many ranges of offsets, which Parquet can skip to.
 OFFSET_RANGES = 64
 PARTITIONS_PER_SHARD = 10_000
@@ -67,26 +68,26 @@ class ArchiveJob(StreamJob):
 class DedupJob(StreamJob):
     """Appends each message's first delivery to `messages`.
 
-    A redelivery may come at any distance, so no watermark could bound a state store. The table
-    itself is the memory: a micro-batch is checked against the stored offsets in its own range.
+    A redelivery may come at any distance, so no watermark could bound a state store. The job
+    instead keeps a table with one bit per offset, of which a micro-batch reads only its own range.
     """
 
     def __init__(self, messages: DataFrame, folder: PathLike):
         super().__init__(messages.sparkSession, folder)
         self.messages = self.append_table("messages", MESSAGE_SCHEMA)
+        self._seen = self.upsert_table(
+            "state/seen", "topic_partition bigint, word_no bigint, bits bigint", _WORD, merge={"bits": F.bit_or}
+        )
         self.route("messages", messages, self._append_new)
 
     def _append_new(self, batch: DataFrame, number: int) -> None:
-        if self.messages.commits.latest(before=number) is None:
-            self.messages.append(batch.distinct(), number)
-            return
-        lanes = batch.groupBy(F.pmod("topic_partition", F.lit(OFFSET_RANGES)))
-        ranges = lanes.agg(F.min("topic_offset"), F.max("topic_offset")).collect()
-        in_range = reduce(or_, (F.col("topic_offset").between(low, high) for _, low, high in ranges), F.lit(False))
-        seen = self.messages.read(before=number).where(in_range).select(*POSITION)
-        # Unlike an anti join, an outer join is not moved below the step that collapses a flood of copies.
-        marked = batch.distinct().join(seen.withColumn("seen", F.lit(True)), POSITION, "left")
-        self.messages.append(marked.where(F.isnull("seen")), number)
+        fresh = _with_offset_bit(batch.distinct())
+        if self._seen.exists(before=number):
+            in_range = _in_ranges_of(_with_offset_bit(batch))
+            seen = self._seen.read(before=number, narrow=lambda words: words.where(in_range))
+            fresh = fresh.join(seen, _WORD, "left").where(or_zero("bits").bitwiseAND(F.col("bit")) == 0)
+        stored = _with_offset_bit(self.messages.append(fresh, number))
+        self._seen.upsert(stored.groupBy(*_WORD).agg(F.bit_or("bit").alias("bits")), number)
 
 
 class GroupCatchUp:
@@ -145,6 +146,20 @@ class GroupCatchUp:
         )
 
 
+def _with_offset_bit(messages: DataFrame) -> DataFrame:
+    """Add `word_no` and `bit`, the place of a message's offset in a bitmap of 64-bit words."""
+    place = F.col("topic_offset").bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    return messages.withColumns({"word_no": F.shiftright("topic_offset", 6), "bit": bit})
+
+
+def _in_ranges_of(words: DataFrame) -> Column:
+    """A filter on `word_no` that all of `words` pass, made of at most `OFFSET_RANGES` ranges."""
+    lanes = words.groupBy(F.pmod("topic_partition", F.lit(OFFSET_RANGES)))
+    ranges = lanes.agg(F.min("word_no"), F.max("word_no")).collect()
+    return reduce(or_, (F.col("word_no").between(low, high) for _, low, high in ranges), F.lit(False))
+
+
 def _assign_partitions(groups: DataFrame, partitions: DataFrame) -> DataFrame:
     """Every group reads every partition. Partitions are dealt into shards, so neither side has to fit in memory."""
     partitions, counts = materialize_and_measure(partitions, "partitions", partitions=F.count("*"))
