@@ -1,6 +1,6 @@
 """Flagging readings that are unusual for their location, by median and median absolute deviation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import widened
@@ -43,5 +43,5 @@ class IntensityModel:
         return known.where(_deviation() > spreads * widened("usual_spread"))
 
 
-def _deviation():
+def _deviation() -> Column:
     return F.abs(widened("intensity") - widened("usual_intensity"))

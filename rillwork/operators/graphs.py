@@ -1,20 +1,24 @@
 """Connected components and PageRank over edge tables. Every iteration is stored, which cuts its lineage."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import sum_where
+from rillwork.functions.numbers import or_zero
 from rillwork.scratch import materialize, materialize_and_measure
 
 # Once contraction has left no more edges than this, one task finishes sooner than further shuffles would.
 REMAINDER_EDGES = 100_000
 
-RANK_STEPS_PER_PASS = 5
-MAX_RANK_PASSES = 200
+RANK_STEPS_PER_PASS = 8
+# Extrapolation is not sure to converge. After this many passes the flows are simply added, which is.
+EXTRAPOLATED_PASSES = 25
+_FLOWS = [f"flow_{step}" for step in range(RANK_STEPS_PER_PASS + 1)]
 
 
 def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
@@ -44,44 +48,58 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 
     `links` has one row per `source` and `target`, with a `weight`. With probability `damping` the
     walk follows a link; otherwise, and always from a node without one, it jumps to any node.
-    Iterates until a pass moves the scores by less than `tolerance` in total.
+
+    Up to their scale, the scores solve `score = 1 + inflow(score)`. Once no node misses that equation
+    by more than half the `tolerance`, no score has a relative error above it, however large the graph.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"the damping must lie in [0, 1), not at {damping}")
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = materialize(links.join(outflow, "source").select("source", "target", share), "link-shares")
-    leaving = shares.select(F.col("source").alias("node"), F.lit(True).alias("has_links")).distinct()
-    # Scores are scaled to average 1 while iterating.
-    ranks = nodes.join(leaving, "node", "left").withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
-
-    for _ in range(MAX_RANK_PASSES):
-        ranks, totals = materialize_and_measure(
-            ranks,
-            "ranks",
-            nodes=F.count("*"),
-            mass=F.sum("score"),
-            stranded=sum_where(F.col("has_links").isNull(), "score"),
-            moved=F.sum(F.abs(F.col("score") - F.col("before"))),
-        )
-        if totals["nodes"] == 0 or totals["moved"] < tolerance * totals["mass"]:
-            return ranks.select("node", (F.col("score") / F.lit(totals["mass"])).alias("score"))
-        jump = 1 - damping + damping * totals["stranded"] / totals["mass"]
-        scaled = ranks.withColumn("score", F.col("score") * (totals["nodes"] / totals["mass"]))
-        ranks = _walk(scaled, shares, jump)
-    raise ArithmeticError(f"PageRank did not settle within {MAX_RANK_PASSES * RANK_STEPS_PER_PASS} steps")
-
-
-def _walk(ranks: DataFrame, shares: DataFrame, jump: float) -> DataFrame:
-    """Several steps in one plan. Holding `jump` fixed meanwhile does not change the limit."""
-    jumps = ranks.select("node", "has_links", F.col("score").alias("before"), F.lit(jump).alias("score"))
-    for _ in range(RANK_STEPS_PER_PASS):
-        followed = shares.join(ranks.select(F.col("node").alias("source"), "score"), "source")
-        inflow = followed.select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score"))
-        ranks = (
-            jumps.unionByName(inflow, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("has_links").alias("has_links"), F.max("before").alias("before"), F.sum("score").alias("score"))
-        )
-    return ranks
+    shares = links.join(outflow, "source").select("source", "target", share)
+    # A link to itself without a share carries a node's own columns through a step.
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+    shares = materialize(shares.unionByName(loops, allowMissingColumns=True), "link-shares")
+
+    ranks = shares.where(F.isnull("share")).selectExpr("source AS node", "0.0D AS score", "1.0D AS residual")
+    for pass_no in count():
+        ranks = _reduce_residual(ranks, shares, extrapolate=pass_no < EXTRAPOLATED_PASSES)
+        worst, mass = ranks.agg(F.max(F.abs("residual")), F.sum("score")).first()
+        if worst is None or worst <= tolerance / 2:
+            return ranks.select("node", (F.col("score") / F.lit(mass)).alias("score"))
+        if not math.isfinite(worst):
+            raise ArithmeticError("the scores diverge; link weights must be positive and finite")
+
+
+def _reduce_residual(ranks: DataFrame, shares: DataFrame, extrapolate: bool) -> DataFrame:
+    """Let the residual flow along the links for several steps, and move a weighted sum of the flows into the scores."""
+    flows = ranks.withColumnRenamed("residual", _FLOWS[0])
+    for last, following in pairwise(_FLOWS):
+        kept = (F.expr(f"sum(if(share IS NULL, {name}, 0)) AS {name}") for name in flows.columns[1:])
+        inflow = or_zero(F.sum(F.col(last) * F.col("share"))).alias(following)
+        followed = shares.join(flows.withColumnRenamed("node", "source"), "source")
+        flows = followed.groupBy(F.col("target").alias("node")).agg(*kept, inflow)
+    flows = materialize(flows, "rank-flows")
+
+    weights = _best_weights(flows) if extrapolate else np.ones(RANK_STEPS_PER_PASS)
+    # Moving a flow into the scores takes it out of the residual and puts the following flow in.
+    left = np.append(1, weights) - np.append(weights, 0)
+    score = F.col("score") + _weighted_flows(weights)
+    return flows.select("node", score.alias("score"), _weighted_flows(left).alias("residual"))
+
+
+def _best_weights(flows: DataFrame) -> np.ndarray:
+    """The weights that leave the least squared residual: reduced rank extrapolation (Eddy, 1979)."""
+    upper = np.triu_indices(len(_FLOWS))
+    products = np.zeros((len(_FLOWS), len(_FLOWS)))
+    sums = flows.selectExpr(*(f"coalesce(sum({_FLOWS[a]} * {_FLOWS[b]}), 0)" for a, b in zip(*upper))).first()
+    products[upper] = products.T[upper] = sums
+    steps = np.diff(np.eye(len(_FLOWS)), axis=0)
+    return np.linalg.lstsq(steps @ products @ steps.T, -steps @ products[0])[0]
+
+
+def _weighted_flows(weights: Sequence[float]) -> Column:
+    return sum(F.col(name) * float(weight) for name, weight in zip(_FLOWS, weights))
 
 
 def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -91,7 +109,7 @@ def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _leaders(links: DataFrame, level: int) -> DataFrame:
-    def lot(node: str):
+    def lot(node: str) -> Column:
         return F.xxhash64(F.lit(level), node)
 
     winner = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))

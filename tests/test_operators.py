@@ -147,6 +147,17 @@ def test_page_rank_with_a_closed_cycle_a_dead_end_and_an_isolated_node(spark):
     assert dict(scores.collect()) == pytest.approx(brute.page_rank("abcde", links), rel=1e-7)
 
 
+@pytest.mark.parametrize(("extrapolated_passes", "damping"), [(25, 0.85), (0, 0.3)], ids=["extrapolated", "plain"])
+def test_page_rank_bounds_the_error_of_every_score(spark, monkeypatch, extrapolated_passes, damping):
+    monkeypatch.setattr("rillwork.operators.graphs.EXTRAPOLATED_PASSES", extrapolated_passes)
+    draw, nodes = random.Random(5), range(400)
+    links = [(node, draw.choice([0, draw.randrange(390)])) for node in range(380) for _ in range(3)]
+    links += [(7, 395), (395, 396), (396, 397), (397, 395)]
+    weighted = frame(spark, "source bigint, target bigint, weight int", [(*k, n) for k, n in Counter(links).items()])
+    scores = page_rank(spark.range(len(nodes)).toDF("node"), weighted, damping, tolerance=1e-9)
+    assert dict(scores.collect()) == pytest.approx(brute.page_rank(nodes, links, damping), rel=1e-9, abs=0)
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("seed", range(3))
 def test_contacts_in_crowded_cells(spark, monkeypatch, seed):
