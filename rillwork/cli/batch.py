@@ -10,7 +10,7 @@ from rillwork.cli.options import OUTPUT, SESSION_RULES, STRICT, Command, one_of,
 from rillwork.jobs.quarantine import load_readings
 from rillwork.jobs.sessions import SessionTable
 from rillwork.jobs.text import echo_lines, write_word_count_updates
-from rillwork.plans.catalog import all_plans
+from rillwork.plans.catalog import all_plans, describe_plans
 from rillwork.sinks.tables import publish
 from rillwork.sources.lines import literal_lines
 from rillwork.sources.tables import MESSAGE_SCHEMA, TEXT_SCHEMA
@@ -73,10 +73,11 @@ COMMANDS = (
         "plan",
         run_plan,
         [
-            option("name", "one of: %(choices)s", choices=sorted(all_plans()), metavar="NAME"),
+            option("name", "one of the plans below", choices=sorted(all_plans()), metavar="NAME"),
             option("--tables", "folder of the recorded tables", required=True),
             option("--output", "shared folder in which to keep the result and all that the plan writes"),
             _SHOW,
         ],
+        epilog=describe_plans(),
     ),
 )

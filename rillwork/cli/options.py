@@ -12,11 +12,12 @@ Option = Callable[[ArgumentParser], object]
 
 
 class Command(NamedTuple):
-    """The docstring of `run` is the command's help text."""
+    """The docstring of `run` is the command's help text, and `epilog` follows its options."""
 
     name: str
     run: Callable[[SparkSession, Namespace], None]
     options: Sequence[Option]
+    epilog: str | None = None
 
 
 def option(flag: str, purpose: str, **details: Any) -> Option:
@@ -35,8 +36,9 @@ def one_of(*alternatives: Option) -> Option:
 
 OUTPUT = option("--output", "shared folder for results, state and checkpoints", required=True)
 STRICT = option("--strict", "stop at a malformed line instead of quarantining it", action="store_true")
+THRESHOLD = option("--threshold", "readings above this intensity count", type=int, default=DEFAULT_RULES.threshold)
 SESSION_RULES = (
-    option("--threshold", "readings above this intensity count", type=int, default=DEFAULT_RULES.threshold),
+    THRESHOLD,
     option("--gap-ms", "a longer silence ends a session", type=int, default=DEFAULT_RULES.gap_ms),
     option("--least-count", "readings that a reported session needs", type=int, default=DEFAULT_RULES.least_count),
 )

@@ -1,29 +1,34 @@
-"""Commands that run stream jobs. Run again with the same `--output`, each goes on where it stopped."""
+"""Commands for the stream jobs over text, keyed numbers, ticks, the feed and log files."""
 
-import signal
-import threading
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillwork.cli.options import OUTPUT, SESSION_RULES, STRICT, Command, one_of, option, session_rules
-from rillwork.jobs.feed import EventTimeSumJob
-from rillwork.jobs.index import SessionsToIndexJob, SharedIndexJob, TopicToIndexJob
-from rillwork.jobs.logs import LogWindowCountJob
-from rillwork.jobs.pairs import CountAverageJob
-from rillwork.jobs.ticks import KeyedWindowSumJob
+from rillwork.cli.options import STRICT, Command, one_of, option
+from rillwork.cli.running import RUN, WALL_CLOCK, run_job
+from rillwork.jobs.feed import DEFAULT_LATENESS_MS, CorrectedSumJob, DelayMonitorJob, EventTimeSumJob, MicroBatchSumJob
+from rillwork.jobs.logs import FolderIngestJob, LogWindowCountJob
+from rillwork.jobs.pairs import DEFAULT_IDLE_MS, DEFAULT_SIZE, DEFAULT_TIMEOUT_SIZE, CountAverageJob, CountTimeoutJob
+from rillwork.jobs.text import RunningWordCountJob, WordCountTableJob
+from rillwork.jobs.ticks import DEFAULT_SLIDING_MS, KeyedWindowSumJob, SlidingSumJob
 from rillwork.operators.lateness import DEFAULT_WINDOWS, EventWindows
 from rillwork.operators.windows import DEFAULT_WINDOW_MS
 from rillwork.sinks.callbacks import BatchSink, print_sink
-from rillwork.sinks.index import DEFAULT_INDEX_NAME, INDEX_SCHEMA, ClusterIndex, Index, StoredIndex
 from rillwork.sinks.tables import SnapshotTable
 from rillwork.sources.generators import generated_feed, generated_ticks, live_counter
 from rillwork.sources.lines import feed_from_folder, feed_from_socket, watch_folder
-from rillwork.sources.tables import FEED_SCHEMA, PAIR_SCHEMA, TICK_SCHEMA, stream_parquet
-from rillwork.sources.topics import EARLIEST, LATEST, Subscription
-from rillwork.streaming.job import DEFAULT_POLL_MS, StreamJob
+from rillwork.sources.tables import FEED_SCHEMA, LOG_SCHEMA, PAIR_SCHEMA, TEXT_SCHEMA, TICK_SCHEMA, stream_parquet
 
-STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
+
+def running_word_count(spark: SparkSession, options: Namespace) -> None:
+    """Emit a word's new count at each of its occurrences in a stream of text."""
+    lines = stream_parquet(spark, options.input, TEXT_SCHEMA)
+    run_job(RunningWordCountJob(lines, options.output, sink=_printer(options)), options)
+
+
+def word_count_table(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table of word counts current while text arrives."""
+    run_job(WordCountTableJob(stream_parquet(spark, options.input, TEXT_SCHEMA), options.output), options)
 
 
 def count_average(spark: SparkSession, options: Namespace) -> None:
@@ -33,35 +38,64 @@ def count_average(spark: SparkSession, options: Namespace) -> None:
         options.output,
         size=options.size,
         initial_state=SnapshotTable(spark, options.initial_state).read() if options.initial_state else None,
-        sink=_printer(options, "printed"),
+        sink=_printer(options),
     )
-    _run(job, options)
+    run_job(job, options)
     job.export_pending()
 
 
+def count_timeout(spark: SparkSession, options: Namespace) -> None:
+    """Average every few values of a key, flushing a partial window when the key goes idle."""
+    pairs = stream_parquet(spark, options.input, PAIR_SCHEMA)
+    run_job(CountTimeoutJob(pairs, options.output, size=options.size, idle_ms=options.idle_ms), options)
+
+
 def event_time_sum(spark: SparkSession, options: Namespace) -> None:
     """Sum a feed of timestamped values in event-time windows, dropping late lines."""
     job = EventTimeSumJob(
+        _feed(spark, options), options.output, windows=_windows(options), strict=options.strict, sink=_printer(options)
+    )
+    run_job(job, options)
+
+
+def corrected_sum(spark: SparkSession, options: Namespace) -> None:
+    """Sum the feed in event-time windows and correct published sums with lines that are not too late."""
+    job = CorrectedSumJob(
         _feed(spark, options),
         options.output,
-        windows=EventWindows(options.window_ms, options.delay_ms),
+        windows=_windows(options),
+        lateness_ms=options.lateness_ms,
         strict=options.strict,
-        sink=_printer(options, "printed"),
     )
-    _run(job, options)
+    run_job(job, options)
+
+
+def micro_batch_sum(spark: SparkSession, options: Namespace) -> None:
+    """Sum the feed in event-time windows under a watermark that moves only between micro-batches."""
+    run_job(MicroBatchSumJob(_feed(spark, options), options.output, windows=_windows(options)), options)
+
+
+def delay_monitor(spark: SparkSession, options: Namespace) -> None:
+    """Keep hourly quantiles of the feed's delivery delay."""
+    run_job(DelayMonitorJob(_feed(spark, options), options.output), options)
 
 
 def keyed_window_sum(spark: SparkSession, options: Namespace) -> None:
     """Sum ticks per key in tumbling windows."""
-    if options.input:
-        ticks = stream_parquet(spark, options.input, TICK_SCHEMA)
-    else:
-        ticks = generated_ticks(live_counter(spark, options.generate))
-    sink = _printer(options, "total")
     job = KeyedWindowSumJob(
-        ticks, options.output, window_ms=options.window_ms, wall_clock=options.wall_clock, sink=sink
+        _ticks(spark, options),
+        options.output,
+        window_ms=options.window_ms,
+        wall_clock=options.wall_clock,
+        sink=_printer(options, "total"),
     )
-    _run(job, options)
+    run_job(job, options)
+
+
+def sliding_sum(spark: SparkSession, options: Namespace) -> None:
+    """Sum and average ticks per key in overlapping windows."""
+    job = SlidingSumJob(_ticks(spark, options), options.output, window_ms=options.window_ms, slide_ms=options.slide_ms)
+    run_job(job, options)
 
 
 def log_window_count(spark: SparkSession, options: Namespace) -> None:
@@ -72,53 +106,29 @@ def log_window_count(spark: SparkSession, options: Namespace) -> None:
         window_ms=options.window_ms,
         wall_clock=True,
         strict=options.strict,
-        sink=_printer(options, "printed"),
+        sink=_printer(options),
     )
-    _run(job, options)
-
-
-def topic_to_index(spark: SparkSession, options: Namespace) -> None:
-    """Upsert every message of a topic into a search index."""
-    _run(TopicToIndexJob.subscribe(spark, _subscription(options), options.output, _index(spark, options)), options)
+    run_job(job, options)
 
 
-def sessions_to_index(spark: SparkSession, options: Namespace) -> None:
-    """Turn strong sensor readings into sessions and upsert their summaries into a search index."""
-    job = SessionsToIndexJob.subscribe(
-        spark,
-        _subscription(options),
-        options.output,
-        _index(spark, options),
-        rules=session_rules(options),
-        strict=options.strict,
-        wall_clock=options.wall_clock,
-    )
-    _run(job, options)
+def log_ingest(spark: SparkSession, options: Namespace) -> None:
+    """Load log files into a raw table, each visible file once."""
+    polled = watch_folder(spark, options.watch) if options.watch else stream_parquet(spark, options.input, LOG_SCHEMA)
+    run_job(FolderIngestJob(polled, options.output), options)
 
 
-def shared_index(spark: SparkSession, options: Namespace) -> None:
-    """Run the message writer and the session writer together on one topic and one index."""
-    index, rules = _index(spark, options), session_rules(options)
-    _run(SharedIndexJob.subscribe(spark, _subscription(options), options.output, index, rules=rules), options)
+def _printer(options: Namespace, column: str = "printed") -> BatchSink | None:
+    return print_sink(column) if options.print else None
 
 
-def _run(job: StreamJob, options: Namespace) -> None:
-    if options.until == "end":
-        job.finish()
-    elif options.until == "caught-up":
-        job.catch_up()
-    else:
-        requested = threading.Event()
-        handlers = {number: signal.signal(number, lambda *_: requested.set()) for number in STOP_SIGNALS}
-        try:
-            job.start(options.poll_ms).wait(until=requested.is_set)
-        finally:
-            for number, handler in handlers.items():
-                signal.signal(number, handler)
+def _windows(options: Namespace) -> EventWindows:
+    return EventWindows(options.window_ms, options.delay_ms)
 
 
-def _printer(options: Namespace, column: str) -> BatchSink | None:
-    return print_sink(column) if options.print else None
+def _ticks(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.input:
+        return stream_parquet(spark, options.input, TICK_SCHEMA)
+    return generated_ticks(live_counter(spark, options.generate))
 
 
 def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -132,89 +142,79 @@ def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
     return generated_feed(live_counter(spark, options.generate))
 
 
-def _subscription(options: Namespace) -> Subscription:
-    return Subscription(options.topic, options.group, options.start, options.servers, options.tables)
-
-
-def _start_position(text: str) -> str | int:
-    return text if text in (EARLIEST, LATEST) else int(text)
-
-
-def _index(spark: SparkSession, options: Namespace) -> Index:
-    if options.index_nodes:
-        if options.existing:
-            raise SystemExit("--existing applies only to an index that is kept in a folder")
-        return ClusterIndex(options.index_nodes, options.index_name)
-    index = StoredIndex(spark, options.index_folder, options.index_name)
-    if options.existing:
-        index.load(spark.read.schema(INDEX_SCHEMA).parquet(options.existing))
-    return index
-
-
-_RUN = (
-    OUTPUT,
-    option(
-        "--until",
-        "run until stopped by a signal, until caught up with the input, or to its end, which closes all windows",
-        choices=["stopped", "caught-up", "end"],
-        default="stopped",
-    ),
-    option("--poll-ms", "how often to look for input", type=int, default=DEFAULT_POLL_MS),
-)
 _PRINT = option("--print", "print results to the executors' logs instead of to text files", action="store_true")
 _WINDOW = option("--window-ms", "length of a window", type=int, default=DEFAULT_WINDOW_MS)
-_WALL_CLOCK = option("--wall-clock", "follow the real clock instead of recorded arrival times", action="store_true")
+_DELAY = option("--delay-ms", "how far the watermark trails", type=int, default=DEFAULT_WINDOWS.delay_ms)
 _GENERATE = option("--generate", "make up this many rows per second", type=int)
-_TOPIC_AND_INDEX = (
-    option("--topic", "name of the topic", required=True),
-    option("--group", "consumer group", required=True),
-    option("--start", "for a new group: earliest, latest or epoch milliseconds", type=_start_position, default=LATEST),
-    one_of(option("--servers", "Kafka brokers"), option("--tables", "folder that holds the topic as TOPIC.parquet")),
-    one_of(option("--index-folder", "shared folder that keeps the index"), option("--index-nodes", "search cluster")),
-    option("--index-name", "name of the index", default=DEFAULT_INDEX_NAME),
-    option("--existing", "Parquet table of documents from which a new stored index starts"),
+_TEXT = option("--input", "Parquet folder of text lines", required=True)
+_PAIRS = option("--input", "Parquet folder of keyed pairs", required=True)
+_TICKS = one_of(option("--input", "Parquet folder of ticks"), _GENERATE)
+_FEED = one_of(
+    option("--input", "Parquet folder of recorded feed lines"),
+    option("--spool", "folder of text files"),
+    option("--socket", "HOST:PORT of a line server"),
+    _GENERATE,
 )
+_WATCHED = "folder in which log files turn up"
 
 COMMANDS = (
+    Command("running-word-count", running_word_count, [_TEXT, _PRINT, *RUN]),
+    Command("word-count-table", word_count_table, [_TEXT, *RUN]),
     Command(
         "count-average",
         count_average,
         [
-            option("--input", "Parquet folder of keyed pairs", required=True),
-            option("--size", "values per window", type=int, default=2),
+            _PAIRS,
+            option("--size", "values per window", type=int, default=DEFAULT_SIZE),
             option("--initial-state", "the folder `pending` of an earlier deployment"),
             _PRINT,
-            *_RUN,
+            *RUN,
+        ],
+    ),
+    Command(
+        "count-timeout",
+        count_timeout,
+        [
+            _PAIRS,
+            option("--size", "values per window", type=int, default=DEFAULT_TIMEOUT_SIZE),
+            option("--idle-ms", "a longer pause flushes a key's window", type=int, default=DEFAULT_IDLE_MS),
+            *RUN,
         ],
     ),
+    Command("event-time-sum", event_time_sum, [_FEED, _WINDOW, _DELAY, STRICT, _PRINT, *RUN]),
     Command(
-        "event-time-sum",
-        event_time_sum,
+        "corrected-sum",
+        corrected_sum,
         [
-            one_of(
-                option("--input", "Parquet folder of recorded feed lines"),
-                option("--spool", "folder of text files"),
-                option("--socket", "HOST:PORT of a line server"),
-                _GENERATE,
-            ),
+            _FEED,
             _WINDOW,
-            option("--delay-ms", "how far the watermark trails", type=int, default=DEFAULT_WINDOWS.delay_ms),
+            _DELAY,
+            option("--lateness-ms", "how long a sum can be corrected", type=int, default=DEFAULT_LATENESS_MS),
             STRICT,
-            _PRINT,
-            *_RUN,
+            *RUN,
         ],
     ),
+    Command("micro-batch-sum", micro_batch_sum, [_FEED, _WINDOW, _DELAY, *RUN]),
+    Command("delay-monitor", delay_monitor, [_FEED, *RUN]),
+    Command("keyed-window-sum", keyed_window_sum, [_TICKS, _WINDOW, WALL_CLOCK, _PRINT, *RUN]),
     Command(
-        "keyed-window-sum",
-        keyed_window_sum,
-        [one_of(option("--input", "Parquet folder of ticks"), _GENERATE), _WINDOW, _WALL_CLOCK, _PRINT, *_RUN],
+        "sliding-sum",
+        sliding_sum,
+        [
+            _TICKS,
+            option("--window-ms", "length of a window", type=int, default=DEFAULT_SLIDING_MS),
+            option("--slide-ms", "step from one window to the next", type=int, default=DEFAULT_WINDOW_MS),
+            *RUN,
+        ],
     ),
     Command(
         "log-window-count",
         log_window_count,
-        [option("--watch", "folder in which log files turn up", required=True), _WINDOW, STRICT, _PRINT, *_RUN],
+        [option("--watch", _WATCHED, required=True), _WINDOW, STRICT, _PRINT, *RUN],
+    ),
+    Command(
+        "log-ingest",
+        log_ingest,
+        [one_of(option("--watch", _WATCHED), option("--input", "Parquet folder of recorded polls")), *RUN],
     ),
-    Command("topic-to-index", topic_to_index, [*_TOPIC_AND_INDEX, *_RUN]),
-    Command("sessions-to-index", sessions_to_index, [*_TOPIC_AND_INDEX, *SESSION_RULES, STRICT, _WALL_CLOCK, *_RUN]),
-    Command("shared-index", shared_index, [*_TOPIC_AND_INDEX, *SESSION_RULES, *_RUN]),
 )

@@ -23,6 +23,7 @@ from rillwork.streaming.job import StreamJob
 from rillwork.streaming.windows import tumbling, watermarked
 
 SUM_SCHEMA = "window_start_ms bigint, line_count bigint, total bigint"
+DEFAULT_LATENESS_MS = MINUTE_MS
 DELAY_LEVELS = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
@@ -109,7 +110,7 @@ class CorrectedSumJob(_LineWatermarkJob):
         folder: PathLike,
         *,
         windows: EventWindows = DEFAULT_WINDOWS,
-        lateness_ms: int = MINUTE_MS,
+        lateness_ms: int = DEFAULT_LATENESS_MS,
         strict: bool = False,
     ):
         super().__init__(lines, folder, windows, strict)

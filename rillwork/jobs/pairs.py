@@ -21,6 +21,9 @@ from rillwork.streaming.deliveries import Delivery
 from rillwork.streaming.job import StreamJob
 
 PAIR_COLUMNS = ("arrived_at", "pair_id", "pair_key", "pair_value")
+DEFAULT_SIZE = 2
+DEFAULT_TIMEOUT_SIZE = 5
+DEFAULT_IDLE_MS = MINUTE_MS
 _BEFORE_FIRST_BATCH = -1
 
 
@@ -36,7 +39,7 @@ class CountAverageJob(StreamJob):
         pairs: DataFrame,
         folder: PathLike,
         *,
-        size: int = 2,
+        size: int = DEFAULT_SIZE,
         initial_state: DataFrame | None = None,
         sink: BatchSink | None = None,
     ):
@@ -88,7 +91,9 @@ class CountAverageJob(StreamJob):
 class CountTimeoutJob(StreamJob):
     """Averages every `size` values of a key, and flushes a partial window once the key has idled for `idle_ms`."""
 
-    def __init__(self, pairs: DataFrame, folder: PathLike, *, size: int = 5, idle_ms: int = MINUTE_MS):
+    def __init__(
+        self, pairs: DataFrame, folder: PathLike, *, size: int = DEFAULT_TIMEOUT_SIZE, idle_ms: int = DEFAULT_IDLE_MS
+    ):
         super().__init__(pairs.sparkSession, folder)
         self._definition = CountWindows(["pair_key"], "arrived_ms", "pair_id", "pair_value", size)
         self._idle_ms = idle_ms

@@ -11,10 +11,14 @@ from rillwork.operators.readings import DEFAULT_RULES, SessionRules, readings
 from rillwork.operators.windows import with_window
 from rillwork.paths import PathLike
 from rillwork.scratch import materialize
+from rillwork.streaming.clock import CLOCK_MS, END_OF_TIME_MS
 from rillwork.streaming.deliveries import Delivery
 from rillwork.streaming.job import StreamJob
 from rillwork.streaming.windows import SESSION_SETTINGS, sessions, watermarked
 
+DEFAULT_SILENCE_MS = 6 * HOUR_MS
+DEFAULT_JOIN_WINDOW_MS = 10 * MINUTE_MS
+
 
 class LatestStateJob(StreamJob):
     """Keeps `users`: each user's latest reading by the device's clock, which a late message cannot set back."""
@@ -36,15 +40,16 @@ class SilenceAlertJob(StreamJob):
     """Appends to `alerts` when the topic's clock passes `silence_ms` after a user's last reading.
 
     A silence is the end of a session with that gap, so each raises one alert however long it lasts.
-    Every message moves the clock, malformed ones too.
+    Every message moves the clock, malformed ones too. The end of input does not: it proves no silence.
     """
 
     def __init__(
-        self, messages: DataFrame, folder: PathLike, *, silence_ms: int = 6 * HOUR_MS, wall_clock: bool = False
+        self, messages: DataFrame, folder: PathLike, *, silence_ms: int = DEFAULT_SILENCE_MS, wall_clock: bool = False
     ):
         super().__init__(messages.sparkSession, folder, wall_clock=wall_clock)
         self.alerts = self.append_table("alerts", "user_id bigint, last_seen_ms bigint, alert_ms bigint")
         clocked = self.clock.attach(parse_readings(messages), F.unix_millis("arrived_at"), counts=is_ok())
+        clocked = clocked.where(F.col(CLOCK_MS) != END_OF_TIME_MS)
         # A reading exactly at the deadline is in time, so the clock must be 1 ms past it.
         silences = sessions(watermarked(clocked, delay_ms=1), ["user_id"], silence_ms, Aggregate())
         alerts = silences.select("user_id", F.col("last_ms").alias("last_seen_ms"), F.col("end_ms").alias("alert_ms"))
@@ -65,7 +70,7 @@ class SensorFeedJoinJob(StreamJob):
         lines: DataFrame,
         folder: PathLike,
         *,
-        window_ms: int = 10 * MINUTE_MS,
+        window_ms: int = DEFAULT_JOIN_WINDOW_MS,
         rules: SessionRules = DEFAULT_RULES,
     ):
         super().__init__(messages.sparkSession, folder)

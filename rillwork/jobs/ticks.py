@@ -12,6 +12,7 @@ from rillwork.streaming.job import StreamJob
 from rillwork.streaming.windows import sliding, tumbling, watermarked
 
 WINDOW_SCHEMA = "tick_key string, window_start_ms bigint, tick_count bigint, total bigint"
+DEFAULT_SLIDING_MS = 30_000
 
 
 def tick_totals() -> Aggregate:
@@ -47,7 +48,14 @@ class KeyedWindowSumJob(StreamJob):
 class SlidingSumJob(StreamJob):
     """Appends each key's count, sum and truncated average over the last `window_ms`, every `slide_ms`."""
 
-    def __init__(self, ticks: DataFrame, folder: PathLike, *, window_ms: int = 30_000, slide_ms: int = 5000):
+    def __init__(
+        self,
+        ticks: DataFrame,
+        folder: PathLike,
+        *,
+        window_ms: int = DEFAULT_SLIDING_MS,
+        slide_ms: int = DEFAULT_WINDOW_MS,
+    ):
         super().__init__(ticks.sparkSession, folder)
         self.windows = self.append_table("windows", f"{WINDOW_SCHEMA}, average bigint")
         timed = watermarked(self.clock.attach(ticks, F.unix_millis("arrived_at")))

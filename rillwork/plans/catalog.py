@@ -18,3 +18,10 @@ def all_plans() -> dict[str, Plan]:
         for name, plan in inspect.getmembers(module, inspect.isfunction)
         if plan.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def describe_plans() -> str:
+    """A line per plan: its name and the first line of its docstring."""
+    plans = all_plans()
+    width = max(map(len, plans))
+    return "\n".join(f"{name:{width}}  {plan.__doc__.splitlines()[0]}" for name, plan in plans.items())

@@ -16,9 +16,14 @@ TABLES = {
     "index_docs": [("1,a,4", {"data": "1,a,4"}, 2, 0)],
     "feed_lines": [(1, 1, 1, "100,1"), (2, 1, 2, "1200,2"), (3, 1, 3, "900,4")],
     "keyed_pairs": [(place, place, 1, value) for place, value in enumerate([3, 5, 7, 4])],
+    "text_lines": [(1, 0, "up"), (2, 1, "Up down")],
+    "log_lines": [("a", 0, 1, "1 up"), ("_b", 0, 1, "2 up"), ("a", 1000, 1, "3 up")],
     "keyed_ticks": [(1, 0, 0, "K0", 3), (2, 0, 999, "K0", 4), (3, 0, 1000, "K0", 5)],
 }
-TOPIC = "--tables {tables} --topic topic_messages --group g --start earliest --index-folder {out}/index --until end"
+GROUP = "--tables {tables} --topic topic_messages --group g --start earliest"
+TOPIC = GROUP + " --index-folder {out}/index --until end"
+FEED = "--input {tables}/feed_lines.parquet"
+TICKS = "--input {tables}/keyed_ticks.parquet"
 
 
 def run(spark, tmp_path, command):
@@ -31,6 +36,7 @@ def run(spark, tmp_path, command):
     ("command", "printed"),
     [
         ("word-count --lines Hola Hola,Mundo", ["(hola,1)", "(hola,2)", "(mundo,1)"]),
+        ("running-word-count --input {tables}/text_lines.parquet --until end", ["(down,1)", "(up,1)", "(up,2)"]),
         ("count-average --input {tables}/keyed_pairs.parquet --size 3 --until caught-up", ["(3,5)"]),
         (
             "event-time-sum --input {tables}/feed_lines.parquet --window-ms 1000 --delay-ms 200 --until end",
@@ -59,6 +65,35 @@ def test_commands_that_index(spark, tmp_path, command, documents):
     assert rows_of(StoredIndex(spark, out / "index", "readings").read(), "doc_id", "doc_version") == documents
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "column", "values"),
+    [
+        ("word-count-table --input {tables}/text_lines.parquet", "counts", "word_count", [1, 2]),
+        ("count-timeout --input {tables}/keyed_pairs.parquet --size 3 --idle-ms 9", "windows", "average", [4, 5]),
+        (f"corrected-sum {FEED} --window-ms 1000 --delay-ms 200 --lateness-ms 1", "sums", "total", [2, 5]),
+        (f"micro-batch-sum {FEED} --window-ms 1000", "windows", "total", [2, 5]),
+        (f"delay-monitor {FEED}", "hours", "p50_ms", [-897]),
+        (f"sliding-sum {TICKS} --window-ms 3 --slide-ms 2", "windows", "total", [3, 3, 5, 9]),
+        ("log-ingest --input {tables}/log_lines.parquet", "lines", "line_text", ["1 up"]),
+        (f"consume {GROUP}", "topic_messages/g/messages", "topic_offset", [0, 1, 2]),
+        (f"dedup {GROUP}", "topic_messages/g/messages", "topic_offset", [0, 1, 2]),
+        (f"archive {GROUP} --threshold 3", "topic_messages/g/strong", "intensity", [4, 8]),
+        (f"latest-state {GROUP}", "topic_messages/g/users", "intensity", [8]),
+        (f"silence-alerts {GROUP} --silence-ms 7000", "topic_messages/g/alerts", "alert_ms", [7000]),
+        (f"event-time-sessions {GROUP} --threshold 3 --gap-ms 8000", "topic_messages/g/sessions", "reading_count", [2]),
+        (
+            f"sensor-feed-join {GROUP} --feed {{tables}}/feed_lines.parquet --window-ms 9000",
+            "topic_messages/g/windows",
+            "feed_total",
+            [7],
+        ),
+    ],
+)
+def test_commands_that_keep_a_table(spark, tmp_path, command, table, column, values):
+    out = run(spark, tmp_path, f"{command} --until end")
+    assert rows_of(spark.read.parquet(str(out / table)), column) == [(value,) for value in values]
+
+
 def test_echo(spark, tmp_path):
     out = run(spark, tmp_path, "echo --lines uno dos tres")
     assert rows_of(spark.read.json(str(out / "lines")), "line_id", "printed") == [(0, "uno"), (1, "dos"), (2, "tres")]
