@@ -1,4 +1,9 @@
-"""Plans over the feed of timestamped values."""
+"""Plans over the feed of `epoch_millis,value` lines.
+
+Lines of all connections count in one order, by `arrived_at`, then `line_id`. The *watermark* trails
+the newest event time seen by a second. A five-second window closes when the watermark reaches its
+end, and a line that comes after that is *late*.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,19 +24,31 @@ from rillwork.sources.tables import read_table, stream_table
 
 
 def event_time_sum_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The feed's sum per five seconds of event time, without the lines that came after their window closed."""
+    """The feed's sum per five seconds of event time, without the lines that came after their window closed.
+
+    One row per `window_start_ms`. `printed_value` is the `total` as text, except that a window of one
+    line keeps that line's spelling, such as `007`.
+    """
     job = EventTimeSumJob(stream_table(spark, tables, "feed_lines"), output_folder(spark, output))
     return job.finish(one_delivery=True).windows.read().drop("printed")
 
 
 def feed_allowed_lateness(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The window sums, corrected by lines up to a minute late."""
+    """The window sums, corrected by lines up to a minute late.
+
+    One row per `window_start_ms`, telling `on_time_lines` from `correction_lines`. Later lines go, raw,
+    to the side table `dropped`.
+    """
     job = CorrectedSumJob(stream_table(spark, tables, "feed_lines"), output_folder(spark, output))
     return job.finish(one_delivery=True).sums.read()
 
 
 def feed_micro_batch_sum(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The closed windows when the feed is delivered day by day and the watermark moves only in between."""
+    """The closed windows when the feed is delivered day by day and the watermark moves only in between.
+
+    One row per `window_start_ms`. This drops fewer lines than `event_time_sum_job` and costs less, but
+    holds results back for longer: the newest windows are still open and do not appear.
+    """
     replay = Replay(read_table(spark, tables, "feed_lines").select("arrived_at", "line_text"), "arrived_at")
     job = MicroBatchSumJob(replay.stream, output_folder(spark, output))
     replay.feed(job)
@@ -39,18 +56,30 @@ def feed_micro_batch_sum(spark: SparkSession, tables: str, output: str | None =
 
 
 def feed_parse_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Every feed line with its typed fields, or the reason why it was set aside."""
+    """Every feed line with its typed fields, or the reason why it was set aside.
+
+    One row per `line_id`, read back from the tables `accepted` and `quarantine`. `status` is `ok`,
+    `too_few_fields`, `bad_time` or `bad_value`.
+    """
     loaded = load_feed(read_table(spark, tables, "feed_lines"), output_folder(spark, output))
     return loaded.all_rows().select("line_id", "status", "event_ms", "value_text", "value_number")
 
 
 def feed_late_line_audit(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The watermark that each line met, and whether that made it late."""
+    """The watermark that each line met, and whether that made it late.
+
+    One row per valid `line_id`, to explain why a sum lacks a line. The late lines are also written, raw,
+    to the table `late_lines`.
+    """
     return audit_late_lines(read_table(spark, tables, "feed_lines"), output_folder(spark, output))
 
 
 def feed_backfill_reconcile(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Publish the on-time sums, then compare them with the sums of all lines and repair them."""
+    """Publish the on-time sums, then compare them with the sums of all lines and repair them.
+
+    One row per `window_start_ms`, as it stood before the repair. `status` is `complete`, `short` if some
+    of its lines were late, or `missing` if all were.
+    """
     lines = read_table(spark, tables, "feed_lines")
     published = window_sum_table(spark, output_folder(spark, output) / "sums")
     published.upsert(on_time_sums(lines), number=0)
@@ -58,21 +87,36 @@ def feed_backfill_reconcile(spark: SparkSession, tables: str, output: str | None
 
 
 def feed_window_firing(spark: SparkSession, tables: str) -> DataFrame:
-    """When each window closes, and how long its result is held back."""
+    """When each window closes, and how long its result is held back.
+
+    One row per `window_start_ms`, with the `closing_line_id`. A long `wait_ms` points to a quiet feed, a
+    negative one to a clock that runs ahead, and null to a window that never closes.
+    """
     return window_firing(read_table(spark, tables, "feed_lines"))
 
 
 def feed_delay_sweep(spark: SparkSession, tables: str) -> DataFrame:
-    """How much of the feed each candidate watermark delay would drop."""
+    """How much of the feed each candidate watermark delay would drop.
+
+    One row per `delay_ms`, from none to an hour, to weigh lost lines against later results.
+    """
     return delay_sweep(read_table(spark, tables, "feed_lines"))
 
 
 def feed_disorder_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Each connection's disorder, stalls and clock offset."""
+    """Each connection's disorder, stalls and clock offset.
+
+    One row per `conn_id`, to find the senders behind late data. A negative `min_delay_ms` means that the
+    sender's clock runs ahead, which makes the lines of all others late.
+    """
     return disorder_profile(read_table(spark, tables, "feed_lines"))
 
 
 def approx_feed_delay_quantiles(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Estimated quantiles of the delivery delay per hour."""
+    """Estimated quantiles of the delivery delay per hour.
+
+    One row per `hour_start_ms` of arrival, with the median and the 95th and 99th percentile. The job
+    keeps one small sketch per hour, so it can monitor a feed of any volume.
+    """
     job = DelayMonitorJob(stream_table(spark, tables, "feed_lines"), output_folder(spark, output))
     return job.catch_up().hours.read()

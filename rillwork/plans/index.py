@@ -1,4 +1,8 @@
-"""Plans that fill and check the search index."""
+"""Plans that fill and check the search index.
+
+The index holds raw messages and session summaries, `(user,location,average,count)`. Each text is its
+own id, so writing it again adds no document but raises `doc_version`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,70 +12,111 @@ from rillwork.models.summaries import IndexMembership
 from rillwork.reports.index import activity_by_location, deliveries_per_payload, reconcile
 from rillwork.scratch import output_folder
 from rillwork.sinks.index import StoredIndex
-from rillwork.sources.tables import read_table, stream_table
+from rillwork.sources.tables import read_table
+from rillwork.sources.topics import EARLIEST, Subscription
 
 
 def topic_to_index_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The index after every message has been upserted under itself as id."""
+    """The index after every message has been upserted under itself as id.
+
+    One row per `doc_id`. Messages are not parsed, so malformed ones can be searched too; only null
+    payloads are quarantined.
+    """
     folder = output_folder(spark, output)
     index = StoredIndex(spark, folder / "index")
-    TopicToIndexJob(stream_table(spark, tables, "topic_messages"), folder, index).catch_up()
+    TopicToIndexJob.subscribe(spark, _whole_topic(tables), folder, index).catch_up()
     return _content(index)
 
 
 def sensor_sessions_to_index_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The index after a summary of every session with several strong readings has been upserted."""
+    """The index after a summary of every session with several strong readings has been upserted.
+
+    One row per `doc_id`; `doc_version` counts the sessions with that summary. The job also copies every
+    message to `raw` and sets malformed ones aside in `quarantine`.
+    """
     folder = output_folder(spark, output)
     index = StoredIndex(spark, folder / "index")
-    SessionsToIndexJob(stream_table(spark, tables, "topic_messages"), folder, index).finish(one_delivery=True)
+    SessionsToIndexJob.subscribe(spark, _whole_topic(tables), folder, index).finish(one_delivery=True)
     return _content(index)
 
 
 def live_sensor_sessions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The index after sessions on the real clock have closed through silence alone."""
+    """The index after sessions on the real clock have closed through silence alone.
+
+    One row per `doc_id`. Recorded arrival times play no part: readings that the job processes together
+    fall into one session.
+    """
     folder = output_folder(spark, output)
     index = StoredIndex(spark, folder / "index")
-    job = SessionsToIndexJob(stream_table(spark, tables, "topic_messages"), folder, index, wall_clock=True)
+    job = SessionsToIndexJob.subscribe(spark, _whole_topic(tables), folder, index, wall_clock=True)
     job.start(poll_ms=0).drain()
     return _content(index)
 
 
 def shared_index_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The existing index after both the message writer and the session writer have run on it."""
+    """The existing index after both the message writer and the session writer have run on it.
+
+    One row per old or new `doc_id`. Its `doc_version` adds the writes of both to the old version, so
+    neither writer undoes the other's work.
+    """
     folder = output_folder(spark, output)
     index = StoredIndex(spark, folder / "index")
     index.load(read_table(spark, tables, "index_docs"))
-    SharedIndexJob(stream_table(spark, tables, "topic_messages"), folder, index).finish(one_delivery=True)
+    SharedIndexJob.subscribe(spark, _whole_topic(tables), folder, index).finish(one_delivery=True)
     return _content(index)
 
 
 def index_merge_changes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Merge the topic's backlog into the existing index, and list the documents created or overwritten."""
+    """Merge the topic's backlog into the existing index, and list the documents created or overwritten.
+
+    One row per written `doc_id`, with its old and new version. The merged index replaces the old one in a
+    single step, and the same backlog is never merged twice.
+    """
     existing, backlog = read_table(spark, tables, "index_docs"), read_table(spark, tables, "topic_messages")
     return merge_backlog(existing, backlog, output_folder(spark, output))
 
 
 def index_bulk_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """A bulk-load request for every distinct message."""
+    """A bulk-load request for every distinct message.
+
+    One row per `doc_id`, with its two JSON lines. They are also written as text files, from which a new
+    search cluster is filled faster than message by message.
+    """
     return export_bulk_requests(read_table(spark, tables, "topic_messages"), output_folder(spark, output))
 
 
 def index_topic_reconcile(spark: SparkSession, tables: str) -> DataFrame:
-    """Messages not yet indexed, damaged documents, and documents without a message."""
+    """Messages not yet indexed, damaged documents, and documents without a message.
+
+    One row per `doc_id` in the index or the topic. `status` is `missing`, `damaged`, `index_only` or
+    `ok`; the first two call for writing the document again.
+    """
     return reconcile(read_table(spark, tables, "index_docs"), read_table(spark, tables, "topic_messages"))
 
 
 def index_session_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Activity per location, from the session summaries in the index."""
+    """Activity per location, from the session summaries in the index.
+
+    One row per `location`, for when the topic's messages are no longer kept. A summary counts once per
+    version, and `mean_intensity` is weighted by readings.
+    """
     return activity_by_location(read_table(spark, tables, "index_docs"))
 
 
 def approx_index_membership(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Which messages are surely new to the index, judged from a compact summary of it."""
+    """Which messages are surely new to the index, judged from a compact summary of it.
+
+    One row per distinct `payload`. Where `maybe_indexed` is false, no lookup is needed. It is wrongly
+    true for about one new message in a hundred.
+    """
     membership = IndexMembership(spark, output_folder(spark, output) / "membership")
     membership.build(read_table(spark, tables, "index_docs"))
     return membership.probe(deliveries_per_payload(read_table(spark, tables, "topic_messages")), "payload")
 
 
+def _whole_topic(tables: str) -> Subscription:
+    return Subscription("topic_messages", group="indexer", start=EARLIEST, tables=tables)
+
+
 def _content(index: StoredIndex) -> DataFrame:
     return index.read().select("doc_id", F.col("doc_source.data").alias("doc_data"), "doc_version")

@@ -1,4 +1,8 @@
-"""Plans over the recorded polls of a watched log folder."""
+"""Plans over the recorded polls of a watched folder of `number word` log files.
+
+A file counts as the first poll saw it, even if it grew later. Files and folders whose names start
+with a dot or an underscore are hidden. Windows follow `found_at`, the time of that poll.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +18,31 @@ from rillwork.sources.tables import read_table, stream_table
 
 
 def log_folder_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Load each visible file once, and account per path for what was loaded and ignored."""
+    """Load each visible file once, and account per path for what was loaded and ignored.
+
+    One row per `file_path`. `lines_ignored` reveals hidden files and files that were seen again, often
+    because they were still being written when first found.
+    """
     return _ingested(spark, tables, output_folder(spark, output)).files()
 
 
 def log_window_count_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """How often each word is logged per five seconds."""
+    """How often each word is logged per five seconds.
+
+    One row per `word` and `window_start_ms`, with the line `printed` for it. `jobs.logs.watch_and_count`
+    runs the same job on a live folder.
+    """
     folder = output_folder(spark, output)
     job = LogWindowCountJob(_ingested(spark, tables, folder).lines.stream(), folder / "counts")
     return job.finish(one_delivery=True).windows.read()
 
 
 def live_log_window_count(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Count logged words on the real clock until the last window closes, and total what was written per word."""
+    """Count logged words on the real clock until the last window closes, and total what was written per word.
+
+    One row per `word`. `line_count` shows that nothing was lost; the number of `windows` depends on when
+    the job ran.
+    """
     folder = output_folder(spark, output)
     job = LogWindowCountJob(_ingested(spark, tables, folder).lines.stream(), folder / "counts", wall_clock=True)
     written = job.start(poll_ms=0).drain().windows.read()
@@ -34,23 +50,39 @@ def live_log_window_count(spark: SparkSession, tables: str, output: str | None =
 
 
 def log_parse_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Every log line read with its number and word, or the reason why it was set aside."""
+    """Every log line read with its number and word, or the reason why it was set aside.
+
+    One row per `file_path` and `line_no`, read back from the tables `accepted` and `quarantine`. `status`
+    is `ok`, `too_few_fields` or `bad_number`.
+    """
     loaded = load_log(read_table(spark, tables, "log_lines"), output_folder(spark, output))
     return loaded.all_rows().select("file_path", "line_no", "status", "log_number", "word")
 
 
 def log_top_words_per_window(spark: SparkSession, tables: str) -> DataFrame:
-    """The three most logged words of every five seconds."""
+    """The three most logged words of every five seconds.
+
+    One row per `window_start_ms` and `place`. `window_lines` counts the lines of all words, to show how
+    dominant the leaders are.
+    """
     return top_words(log_entries(read_table(spark, tables, "log_lines")))
 
 
 def log_word_bursts(spark: SparkSession, tables: str) -> DataFrame:
-    """The minutes in which a word is logged far more often than in the hour before."""
+    """The minutes in which a word is logged far more often than in the hour before.
+
+    One row per `word` and `minute_start_ms` with at least ten lines and more than five times the past
+    hour's rate, as a signal of incidents.
+    """
     return word_bursts(log_entries(read_table(spark, tables, "log_lines")))
 
 
 def window_custom_process(spark: SparkSession, tables: str) -> DataFrame:
-    """The median and distinct count of each word's numbers per window, from a rule over the whole window."""
+    """The median and distinct count of each word's numbers per window, from a rule over the whole window.
+
+    One row per `word` and `window_start_ms`. Neither figure can be merged from partial results, which is
+    what `process_windows` is for. An even count takes the lower middle.
+    """
     entries = log_entries(read_table(spark, tables, "log_lines"))
     return process_windows(entries, ["word"], "found_at", number_profile).drop("window_end_ms")
 

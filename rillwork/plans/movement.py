@@ -1,4 +1,9 @@
-"""Plans about where users are, where they go and whom they meet."""
+"""Plans about where users are, where they go and whom they meet.
+
+A session places its user at its location from the first reading until five seconds after the last.
+A user's successive sessions in different locations make a *move*, and two users whose sessions
+overlap at one location have a *contact*.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +18,36 @@ from rillwork.sources.tables import read_table
 
 
 def location_peak_occupancy(spark: SparkSession, tables: str) -> DataFrame:
-    """How many users each location held at once, and for how long it was in use."""
+    """How many users each location held at once, and for how long it was in use.
+
+    One row per `location`, for sizing it. `peak_ms` is the first moment at which it held `peak_users`.
+    """
     return overlaps.peak_occupancy(_stays(spark, tables))
 
 
 def location_moves(spark: SparkSession, tables: str) -> DataFrame:
-    """How users move between locations from one session to the next."""
+    """How users move between locations from one session to the next.
+
+    One row per `from_location` and `to_location`, with the moves, the distinct users and the median
+    pause, which is negative where the sessions overlap.
+    """
     return routes(moves(_stays(spark, tables)))
 
 
 def location_rank(spark: SparkSession, tables: str) -> DataFrame:
-    """How central each location is in the movement of users."""
+    """How central each location is in the movement of users.
+
+    One row per `location`. The `score` is its PageRank in the graph of moves; scores add up to 1.
+    """
     return location_scores(_stays(spark, tables))
 
 
 def next_location_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The newest day's moves beside the destinations learned from the days before."""
+    """The newest day's moves beside the destinations learned from the days before.
+
+    One row per move. `predicted_location` is the user's own commonest destination from there, else
+    everybody's. The share of right predictions is stored in `accuracy`.
+    """
     messages = read_table(spark, tables, "topic_messages")
     all_moves = moves(stays(messages)).select("user_id", "start_ms", "to_location", "from_location")
     is_earlier = F.col("start_ms") < newest_day_start(messages)
@@ -38,17 +57,29 @@ def next_location_model(spark: SparkSession, tables: str, output: str | None = N
 
 
 def session_contacts(spark: SparkSession, tables: str) -> DataFrame:
-    """The pairs of users whose sessions overlap at a location, and for how long."""
+    """The pairs of users whose sessions overlap at a location, and for how long.
+
+    One row per `user_a`, `user_b` and `location`. The result grows with the square of a crowd;
+    `contact_groups` and `contact_spread` answer their questions without listing it.
+    """
     return overlaps.contacts(_stays(spark, tables), shortest_stay_ms=DEFAULT_RULES.gap_ms)
 
 
 def contact_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """The groups of users that contacts link, directly or through others."""
+    """The groups of users that contacts link, directly or through others.
+
+    One row per `user_id`; a group is named after its smallest. The order of contacts in time plays no
+    part, so a group is the furthest that anything could spread.
+    """
     return overlaps.contact_groups(_stays(spark, tables))
 
 
 def contact_spread(spark: SparkSession, tables: str) -> DataFrame:
-    """Who can be reached from the busiest user through contacts in time order, and how early."""
+    """Who can be reached from the busiest user through contacts in time order, and how early.
+
+    One row per reached `user_id`, with `reached_ms`, the earliest end of a chain of contacts from
+    `origin_id`, the user with the most strong readings.
+    """
     return spread_from_busiest(_stays(spark, tables))
 
 

@@ -1,4 +1,8 @@
-"""Plans over keyed numbers."""
+"""Plans over keyed numbers.
+
+A key's values count in order of `arrived_at`, then `pair_id`. Pairs with a null key or value take no
+part. Averages are integers, truncated toward zero.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,23 +13,38 @@ from rillwork.sources.tables import read_table, stream_table
 
 
 def keyed_running_sum(spark: SparkSession, tables: str) -> DataFrame:
-    """A key's running count and sum after each of its values."""
+    """A key's running count and sum after each of its values.
+
+    One row per `pair_id`. A key that holds much of the input is summed by many tasks.
+    """
     return running_pair_totals(read_table(spark, tables, "keyed_pairs"))
 
 
 def count_window_average_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The integer average of every two successive values of a key."""
+    """The integer average of every two successive values of a key.
+
+    One row per `pair_key` and `window_no`. `printed` reads `(count,average)` and does not name the key. A
+    key's unpaired last value gives no row; it waits in the job's state.
+    """
     job = CountAverageJob(stream_table(spark, tables, "keyed_pairs"), output_folder(spark, output))
     return job.catch_up().windows.read()
 
 
 def count_window_pending_state(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The unpaired values that the averaging job holds when it stops, exported for its successor."""
+    """The unpaired values that the averaging job holds when it stops, exported for its successor.
+
+    One row per `pair_key` with an odd number of values. A new deployment takes this table as its
+    `initial_state`.
+    """
     job = CountAverageJob(stream_table(spark, tables, "keyed_pairs"), output_folder(spark, output))
     return job.catch_up().export_pending()
 
 
 def count_window_timeout(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Averages of five values of a key, or of fewer where the key idled for a minute."""
+    """Averages of five values of a key, or of fewer where the key idled for a minute.
+
+    One row per window, named by `first_pair_id`; `closed_by` is `count` or `idle`. Flushing idle keys
+    keeps the state from growing with every key ever seen.
+    """
     job = CountTimeoutJob(stream_table(spark, tables, "keyed_pairs"), output_folder(spark, output))
     return job.finish(one_delivery=True).windows.read()

@@ -1,4 +1,7 @@
-"""Plans over single sensor readings."""
+"""Plans over single sensor readings.
+
+A *reading* is a well-formed `user,location,intensity` message. It is *strong* if its intensity is above 5.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,36 +19,60 @@ from rillwork.sources.tables import read_table, stream_table
 
 
 def sensor_parse_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Every message as a typed reading, or with the reason why it was set aside."""
+    """Every message as a typed reading, or with the reason why it was set aside.
+
+    One row per delivery, read back from the tables `accepted` and `quarantine`. `status` is `ok`,
+    `null_payload`, `too_few_fields`, `bad_user` or `bad_intensity`.
+    """
     loaded = load_readings(read_table(spark, tables, "topic_messages"), output_folder(spark, output))
     return loaded.all_rows().select("topic_partition", "topic_offset", "status", "user_id", "location", "intensity")
 
 
 def sensor_strict_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """Where each partition would stop a strict load, that is, `load_readings` with `strict=True`."""
+    """Where each partition would stop a strict load, that is, `load_readings` with `strict=True`.
+
+    One row per `topic_partition`: its first malformed message, if any, and how many rows that would
+    block. Run it before turning strict mode on.
+    """
     return strict_stops(read_table(spark, tables, "topic_messages"))
 
 
 def sensor_latest_state(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Each user's latest location and intensity."""
+    """Each user's latest location and intensity.
+
+    One row per `user_id`. Readings are ranked by the device's clock, or by arrival where that is missing,
+    so a delayed message cannot set a user back.
+    """
     job = LatestStateJob(stream_table(spark, tables, "topic_messages"), output_folder(spark, output))
     return job.catch_up().users.read()
 
 
 def sensor_silence_alerts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """An alert for each time a user's device sent nothing for six hours."""
+    """An alert for each time a user's device sent nothing for six hours.
+
+    One row per `user_id` and `last_seen_ms`. An alert is due as soon as other traffic shows that the
+    deadline has passed, so it also catches devices that never return.
+    """
     job = SilenceAlertJob(stream_table(spark, tables, "topic_messages"), output_folder(spark, output))
     return job.catch_up().alerts.read()
 
 
 def sensor_feed_window_join(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Each location's strong readings per ten minutes, beside the feed's level at the time."""
+    """Each location's strong readings per ten minutes, beside the feed's level at the time.
+
+    One row per `location` and `window_start_ms` of arrival, to compare the two sources. A window is
+    published once both streams have passed it.
+    """
     messages, lines = stream_table(spark, tables, "topic_messages"), stream_table(spark, tables, "feed_lines")
     return SensorFeedJoinJob(messages, lines, output_folder(spark, output)).finish(one_delivery=True).windows.read()
 
 
 def approx_distinct_users(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Estimated distinct users per location, for each day and for the period `all`."""
+    """Estimated distinct users per location, for each day and for the period `all`.
+
+    One row per `location` and `period`. The stored daily sketches can be merged, so any other range of
+    days is answered without the messages.
+    """
     users = DistinctUsers(spark, output_folder(spark, output) / "user_sketches")
     users.build(readings(read_table(spark, tables, "topic_messages")))
     periods = users.by_day().unionByName(users.between(), allowMissingColumns=True)
@@ -54,12 +81,20 @@ def approx_distinct_users(spark: SparkSession, tables: str, output: str | None =
 
 
 def approx_intensity_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimated quantiles of intensity per location, to judge the threshold by."""
+    """Estimated quantiles of intensity per location, to judge the threshold by.
+
+    One row per `location`, with exact counts of all and of strong readings. Each estimate is an intensity
+    that occurred there.
+    """
     return intensity_quantiles(read_table(spark, tables, "topic_messages"))
 
 
 def intensity_anomaly_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The newest day's readings that lie far from what the earlier days show as usual for their location."""
+    """The newest day's readings that lie far from what the earlier days show as usual for their location.
+
+    One row per reading more than five `usual_spread`s from the `usual_intensity`. Both figures are
+    medians, so earlier outliers do not blunt the model.
+    """
     earlier, newest = split_off_newest_day(read_table(spark, tables, "topic_messages"))
     model = IntensityModel(spark, output_folder(spark, output) / "figures")
     model.train(readings(earlier))

@@ -1,4 +1,8 @@
-"""Plans over sensor sessions."""
+"""Plans over sensor sessions.
+
+A *session* is a run of one user's strong readings at one location with no pause of more than five
+seconds. It is *reported*, that is, summarised in the index, if it has at least two readings.
+"""
 
 import datetime
 
@@ -25,12 +29,20 @@ from rillwork.sources.tables import read_table, stream_table
 
 
 def sensor_session_backfill(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The table of all sessions, rebuilt from the stored topic."""
+    """The table of all sessions, rebuilt from the stored topic.
+
+    One row per `user_id`, `location` and `start_ms`. Unlike the index, it keeps each session's bounds and
+    includes those that are not `reported`.
+    """
     return backfill_sessions(read_table(spark, tables, "topic_messages"), output_folder(spark, output))
 
 
 def session_daily_merge(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Load the session table one day at a time, and report it per day and location."""
+    """Load the session table one day at a time, and report it per day and location.
+
+    One row per `start_day` and `location` with reported sessions. A session that runs over midnight is
+    joined up by the next load, so the outcome equals a full rebuild.
+    """
     messages = read_table(spark, tables, "topic_messages").select("arrived_at", "payload")
     sessions = SessionTable(spark, output_folder(spark, output) / "sessions")
     for start_ms, folder in split_by_period(messages, "arrived_at").items():
@@ -40,19 +52,30 @@ def session_daily_merge(spark: SparkSession, tables: str, output: str | None = N
 
 
 def sensor_event_time_sessions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Sessions by the devices' own clocks, however late their readings arrived."""
+    """Sessions by the devices' own clocks, however late their readings arrived.
+
+    One row per reported session. A late reading may extend a published session or join two, and the
+    sessions that it supersedes are removed.
+    """
     job = EventTimeSessionsJob(stream_table(spark, tables, "topic_messages"), output_folder(spark, output))
     sessions = job.catch_up().sessions.read()
     return sessions.select(*SESSION_KEYS, "start_ms", "end_ms", "reading_count", "average_intensity")
 
 
 def sessions_open_at_stop(spark: SparkSession, tables: str) -> DataFrame:
-    """The unfinished sessions that a stop at each midnight hands over."""
+    """The unfinished sessions that a stop at each midnight hands over.
+
+    One row per `stop_ms` and session, with the count and sum seen by then: what would be lost if the
+    job's state were not kept.
+    """
     return open_at_stops(read_table(spark, tables, "topic_messages"))
 
 
 def session_custom_aggregate(spark: SparkSession, tables: str) -> DataFrame:
-    """The range and the first and last intensity of each session, from a supplied mergeable aggregate."""
+    """The range and the first and last intensity of each session, from a supplied mergeable aggregate.
+
+    One row per session of several readings. It shows how an `Aggregate` of your own replaces the average.
+    """
     messages = read_table(spark, tables, "topic_messages")
     sessions = sensor_sessions(messages, aggregate=intensity_range(), having=F.col("reading_count") > 1)
     intensities = ["min_intensity", "max_intensity", "first_intensity", "last_intensity"]
@@ -60,27 +83,46 @@ def session_custom_aggregate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sensor_session_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """Every strong reading with its session and the session's average so far."""
+    """Every strong reading with its session and the session's average so far.
+
+    One row per session and `reading_no`, with the message's partition and offset, to trace a summary in
+    the index back to the topic.
+    """
     return labelled_readings(read_table(spark, tables, "topic_messages"))
 
 
 def session_parameter_sweep(spark: SparkSession, tables: str) -> DataFrame:
-    """The sessions that other thresholds and gaps would give."""
+    """The sessions that other thresholds and gaps would give.
+
+    One row per candidate `threshold` and `gap_ms`, to see the effect of a setting before deploying it.
+    """
     return parameter_sweep(read_table(spark, tables, "topic_messages"))
 
 
 def sensor_stage_funnel(spark: SparkSession, tables: str) -> DataFrame:
-    """What survives each stage of the sensor job, per day."""
+    """What survives each stage of the sensor job, per day.
+
+    One row per `arrival_day`, from messages `received` to `new_documents`. A drop between two stages
+    shows where data is being lost.
+    """
     return stage_funnel(read_table(spark, tables, "topic_messages"))
 
 
 def session_index_collisions(spark: SparkSession, tables: str) -> DataFrame:
-    """Separate sessions that overwrite each other in the index."""
+    """Separate sessions that overwrite each other in the index.
+
+    One row per `doc_id` that several sessions share, since a summary holds no time. `hidden_readings` is
+    what a reader who ignores versions would miss.
+    """
     return index_collisions(read_table(spark, tables, "topic_messages"))
 
 
 def session_clusters(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Each reported session assigned to one of up to four learned kinds."""
+    """Each reported session assigned to one of up to four learned kinds.
+
+    One row per session, with its `cluster_no` and that cluster's centre: the logarithms of a typical size
+    (`centre_x`) and mean intensity (`centre_y`).
+    """
     messages = read_table(spark, tables, "topic_messages")
     points = session_points(sensor_sessions(messages, having=DEFAULT_RULES.is_reported()))
     model = SessionClusters(spark, output_folder(spark, output) / "centres")
@@ -89,7 +131,11 @@ def session_clusters(spark: SparkSession, tables: str, output: str | None = None
 
 
 def session_repeat_classifier(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """For the newest day's sessions, the probability of a second reading, learned from the days before."""
+    """For the newest day's sessions, the probability of a second reading, learned from the days before.
+
+    One row per session, with the `probability` beside whether it was in fact `repeated`. It tells early
+    which sessions are likely to reach the index.
+    """
     messages = read_table(spark, tables, "topic_messages")
     examples, is_earlier = session_examples(messages), F.col("start_ms") < newest_day_start(messages)
     model = RepeatClassifier(spark, output_folder(spark, output) / "coefficients")

@@ -1,4 +1,8 @@
-"""Plans over free text."""
+"""Plans over free text.
+
+A *word* is a run of ASCII letters, digits and underscores in the lower-cased text. Lines count in
+order of `arrived_at`, then `line_id`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,34 +16,57 @@ from rillwork.sources.tables import read_table, stream_table
 
 
 def line_echo_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Pass every line unchanged through the line sink, to test a deployment from end to end."""
+    """Pass every line unchanged through the line sink, to test a deployment from end to end.
+
+    Returns `line_id` and `printed` as read back from the sink. Null lines are left out; empty ones are
+    kept.
+    """
     return echo_lines(spark, read_table(spark, tables, "text_lines"), output_folder(spark, output))
 
 
 def word_count_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """A word's running count at each of its occurrences."""
+    """A word's running count at each of its occurrences.
+
+    One row per `line_id` and `word_no`. Every update is also written as a text line `(word,count)`, for
+    consumers that follow the counts as they change.
+    """
     return write_word_count_updates(read_table(spark, tables, "text_lines"), output_folder(spark, output))
 
 
 def word_count_running_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """A word's running count at each of its occurrences, from a stream job that can stop and resume."""
+    """A word's running count at each of its occurrences, from a stream job that can stop and resume.
+
+    Gives the rows of `word_count_job`, for text that keeps arriving.
+    """
     job = RunningWordCountJob(stream_table(spark, tables, "text_lines"), output_folder(spark, output))
     return job.catch_up().updates.read()
 
 
 def word_count_final(spark: SparkSession, tables: str) -> DataFrame:
-    """The final count of every word in the documents."""
+    """The final count of every word in the documents.
+
+    One row per `word`. Far cheaper than the running counts, since words are counted before they are
+    shuffled.
+    """
     return word_counts(read_table(spark, tables, "documents"), "text")
 
 
 def word_count_stream_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The table of word counts that a stream job keeps current."""
+    """The table of word counts that a stream job keeps current.
+
+    One row per `word`, with `word_count` and `last_seen_ms`. A micro-batch rewrites only the words that
+    it holds.
+    """
     job = WordCountTableJob(stream_table(spark, tables, "text_lines"), output_folder(spark, output))
     return job.catch_up().counts.read()
 
 
 def approx_heavy_words(spark: SparkSession, tables: str) -> DataFrame:
-    """The words that make up 0.2% of a day's text, found with a fixed number of counters per day."""
+    """The words that make up 0.2% of a day's text, found with a fixed number of counters per day.
+
+    One row per `arrival_day` and `word`. `estimated_count` is off by at most 0.1% of `day_words`, the
+    day's exact total. Use it where the vocabulary is too large to count in full.
+    """
     lines = read_table(spark, tables, "text_lines").withColumn("arrival_day", utc_day(F.unix_millis("arrived_at")))
     occurrences = word_occurrences(lines, "line_text", "arrival_day")
     heavy = frequent_items(occurrences, ["arrival_day"], "word", share=0.002, error=0.001)

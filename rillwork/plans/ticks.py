@@ -1,4 +1,7 @@
-"""Plans over the ticks of parallel sources."""
+"""Plans over the ticks of parallel sources.
+
+Windows are aligned to the epoch and follow `arrived_at`, so no tick is ever late.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +17,20 @@ from rillwork.sources.tables import TICK_SCHEMA, read_table, stream_table
 
 
 def keyed_window_sum_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Each key's sum per five seconds of arrival time."""
+    """Each key's sum per five seconds of arrival time.
+
+    One row per `tick_key` and `window_start_ms`. As a window closes, its `total` alone is also printed.
+    """
     job = KeyedWindowSumJob(stream_table(spark, tables, "keyed_ticks"), output_folder(spark, output))
     return job.finish(one_delivery=True).windows.read().drop("tick_count")
 
 
 def live_keyed_window_sum(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Run the keyed sums on the real clock until the last window closes, and total what was written per key."""
+    """Run the keyed sums on the real clock until the last window closes, and total what was written per key.
+
+    One row per `tick_key`. `tick_count` and `total` show that nothing was lost; the number of `windows`
+    depends on when the job ran.
+    """
     job = KeyedWindowSumJob(stream_table(spark, tables, "keyed_ticks"), output_folder(spark, output), wall_clock=True)
     written = job.start(poll_ms=0).drain().windows.read()
     return written.groupBy("tick_key").agg(
@@ -29,25 +39,41 @@ def live_keyed_window_sum(spark: SparkSession, tables: str, output: str | None =
 
 
 def tick_sliding_sum(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Each key's sum and average over the last thirty seconds, every five seconds."""
+    """Each key's sum and average over the last thirty seconds, every five seconds.
+
+    One row per `tick_key` and `window_start_ms`. Each tick lies in six windows, which smooths the
+    five-second sums.
+    """
     job = SlidingSumJob(stream_table(spark, tables, "keyed_ticks"), output_folder(spark, output))
     return job.finish(one_delivery=True).windows.read()
 
 
 def tick_window_rollup(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The keyed sums per five seconds, minute, hour and day, as one table for dashboards."""
+    """The keyed sums per five seconds, minute, hour and day, as one table for dashboards.
+
+    One row per `window_ms`, `tick_key` and `window_start_ms`. `peak_total` is the largest five-second sum
+    inside the window, so that spikes stay visible when zoomed out.
+    """
     return publish(tick_rollup(read_table(spark, tables, "keyed_ticks")), output_folder(spark, output) / "rollup")
 
 
 def window_custom_reduce(spark: SparkSession, tables: str) -> DataFrame:
-    """A score per key and window from a pairwise rule that favours recent values."""
+    """A score per key and window from a pairwise rule that favours recent values.
+
+    One row per `tick_key` and `window_start_ms`. Each value is added to half the `score` so far. The
+    order matters, which shows `reduce_windows` on a rule that no built-in aggregate can express.
+    """
     ticks = read_table(spark, tables, "keyed_ticks").withColumn("tick_value", F.col("tick_value").cast("bigint"))
     scores = reduce_windows(ticks, ["tick_key"], "arrived_at", "tick_id", "tick_value", recency_score)
     return scores.withColumnsRenamed({"value_count": "tick_count", "result": "score"})
 
 
 def custom_parallel_source(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Replay the ticks through a supplied parallel source, and account for each instance's output."""
+    """Replay the ticks through a supplied parallel source, and account for each instance's output.
+
+    One row per `source_id`, with its `tick_count`, `total` and last tick, to spot instances that have
+    stalled.
+    """
     folder = output_folder(spark, output)
     order = ["source_id", "arrived_at", "tick_id"]
     source = RecordedSource.record(read_table(spark, tables, "keyed_ticks"), order, folder / "recording")

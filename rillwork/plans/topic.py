@@ -1,4 +1,8 @@
-"""Plans that consume and inspect the message topic."""
+"""Plans that consume and inspect the message topic.
+
+A message is identified by its partition and offset. The topic delivers at least once, so the same
+message may appear in several rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +18,11 @@ from rillwork.sources.topics import Subscription
 def topic_start_from_latest(
     spark: SparkSession, tables: str, output: str | None = None, joined_ms: int | None = None
 ) -> DataFrame:
-    """What a new consumer reads if it joins at the latest offsets at `joined_ms`, by default halfway through."""
+    """What a new consumer reads if it joins at the latest offsets at `joined_ms`, by default halfway through.
+
+    One row per delivery after the start positions. These are stored once, so a restart does not skip what
+    arrived while the consumer was down.
+    """
     if joined_ms is None:
         arrived_ms = F.unix_millis("arrived_at")
         (both_ends,) = read_table(spark, tables, "topic_messages").agg(F.min(arrived_ms) + F.max(arrived_ms)).first()
@@ -25,35 +33,59 @@ def topic_start_from_latest(
 
 
 def topic_resume_from_commits(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Let every stopped consumer group catch up from its saved positions."""
+    """Let every stopped consumer group catch up from its saved positions.
+
+    One row per `group_name` and `topic_partition`: where it resumed, how many messages it read, and its
+    `new_offset`. Without a commit, a group starts at the end of the partition.
+    """
     groups = GroupCatchUp(spark, output_folder(spark, output))
     return groups.run(read_table(spark, tables, "topic_messages"), read_table(spark, tables, "topic_commits"))
 
 
 def topic_archive_tee(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Feed a raw archive and a table of strong readings from the topic, and total both per day."""
+    """Feed a raw archive and a table of strong readings from the topic, and total both per day.
+
+    One row per `arrival_day`, counted from what the two tables hold. The archive lets the readings be
+    rebuilt under other rules later.
+    """
     job = ArchiveJob(stream_table(spark, tables, "topic_messages"), output_folder(spark, output))
     return job.catch_up().daily_totals()
 
 
 def topic_dedup_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Each message exactly once, however often it was delivered."""
+    """Each message exactly once, however often it was delivered.
+
+    One row per `topic_partition` and `topic_offset`. Equal payloads at different offsets are different
+    messages and all stay.
+    """
     job = DedupJob(stream_table(spark, tables, "topic_messages"), output_folder(spark, output))
     return job.catch_up().messages.read().select(*POSITION, F.unix_millis("arrived_at").alias("arrived_ms"), "payload")
 
 
 def topic_consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
-    """How far each group was behind at every commit, and where it went back."""
+    """How far each group was behind at every commit, and where it went back.
+
+    One row per `commit_id`. `offset_lag` is the distance to the partition's head at that moment;
+    `rewound` marks a commit below the group's previous one, after which messages are read twice.
+    """
     return consumer_lag(read_table(spark, tables, "topic_messages"), read_table(spark, tables, "topic_commits"))
 
 
 def topic_offset_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """The stretches of offsets that were never delivered."""
+    """The stretches of offsets that were never delivered.
+
+    One row per `topic_partition` and `first_missing`. `before_ms` and `after_ms` bracket the time in
+    which the messages went missing.
+    """
     return offset_gaps(read_table(spark, tables, "topic_messages"))
 
 
 def topic_load_forecast(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Each partition's expected volume in the next 24 hours."""
+    """Each partition's expected volume in the next 24 hours.
+
+    One row per `topic_partition` and `hour_start_ms`, for planning capacity. The `forecast` comes from a
+    stored least-squares fit of a trend and a daily rhythm.
+    """
     model = LoadForecast(spark, output_folder(spark, output) / "coefficients")
     model.train(read_table(spark, tables, "topic_messages"))
     return model.predict()
