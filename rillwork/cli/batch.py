@@ -7,13 +7,15 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.cli.options import OUTPUT, SESSION_RULES, STRICT, Command, one_of, option, session_rules
+from rillwork.jobs.pairs import DEFAULT_SIZE
 from rillwork.jobs.quarantine import load_readings
 from rillwork.jobs.sessions import SessionTable
 from rillwork.jobs.text import echo_lines, write_word_count_updates
 from rillwork.plans.catalog import all_plans, describe_plans
+from rillwork.reports.totals import pair_averages
 from rillwork.sinks.tables import publish
-from rillwork.sources.lines import literal_lines
-from rillwork.sources.tables import MESSAGE_SCHEMA, TEXT_SCHEMA
+from rillwork.sources.lines import literal_lines, literal_pairs
+from rillwork.sources.tables import MESSAGE_SCHEMA, PAIR_SCHEMA, TEXT_SCHEMA
 
 _LINES = one_of(option("--input", "Parquet table of text lines"), option("--lines", "the lines themselves", nargs="+"))
 _MESSAGES = option("--input", "Parquet table of topic messages", required=True)
@@ -30,6 +32,15 @@ def word_count(spark: SparkSession, options: Namespace) -> None:
     write_word_count_updates(_lines(spark, options), options.output).show(options.show, truncate=False)
 
 
+def average_pairs(spark: SparkSession, options: Namespace) -> None:
+    """Average every few successive values of a key in a table or a list of pairs."""
+    if options.pairs:
+        pairs = literal_pairs(spark, options.pairs)
+    else:
+        pairs = spark.read.schema(PAIR_SCHEMA).parquet(options.input)
+    publish(pair_averages(pairs, options.size), f"{options.output}/windows").show(options.show, truncate=False)
+
+
 def load_topic(spark: SparkSession, options: Namespace) -> None:
     """Parse a stored topic into a table of readings and a quarantine."""
     load_readings(spark.read.schema(MESSAGE_SCHEMA).parquet(options.input), options.output, options.strict)
@@ -49,6 +60,11 @@ def run_plan(spark: SparkSession, options: Namespace) -> None:
     (publish(result, f"{options.output}/result") if options.output else result).show(options.show, truncate=False)
 
 
+def _pair(text: str) -> tuple[int, int]:
+    key, value = text.split(",")
+    return int(key), int(value)
+
+
 def _lines(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.lines:
         return literal_lines(spark, options.lines)
@@ -58,6 +74,19 @@ def _lines(spark: SparkSession, options: Namespace) -> DataFrame:
 COMMANDS = (
     Command("echo", echo, [_LINES, OUTPUT, _SHOW]),
     Command("word-count", word_count, [_LINES, OUTPUT, _SHOW]),
+    Command(
+        "average-pairs",
+        average_pairs,
+        [
+            one_of(
+                option("--input", "Parquet table of keyed pairs"),
+                option("--pairs", "the pairs themselves, each as KEY,VALUE", type=_pair, nargs="+"),
+            ),
+            option("--size", "values per window", type=int, default=DEFAULT_SIZE),
+            OUTPUT,
+            _SHOW,
+        ],
+    ),
     Command("load-readings", load_topic, [_MESSAGES, OUTPUT, STRICT]),
     Command(
         "load-day",

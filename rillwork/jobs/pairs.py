@@ -7,13 +7,11 @@ in a micro-batch to one Python worker.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import integer_quotient
-from rillwork.functions.text import tuple_text
 from rillwork.functions.times import MINUTE_MS
 from rillwork.jobs.quarantine import Quarantine
-from rillwork.operators.count_windows import CountWindows
 from rillwork.operators.parsing import OK
 from rillwork.paths import PathLike
+from rillwork.reports.totals import pair_windows, window_average
 from rillwork.scratch import materialize
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sinks.tables import publish
@@ -44,7 +42,7 @@ class CountAverageJob(StreamJob):
         sink: BatchSink | None = None,
     ):
         super().__init__(pairs.sparkSession, folder)
-        self._definition = CountWindows(["pair_key"], "arrived_ms", "pair_id", "pair_value", size)
+        self._definition = pair_windows(size)
         self._sink = sink or self.printed_lines("printed")
         self.windows = self.append_table("windows", "pair_key bigint, window_no bigint, average bigint, printed string")
         self._held = self.upsert_table(
@@ -75,15 +73,13 @@ class CountAverageJob(StreamJob):
         pairs = self.quarantine.screen(delivery.rows, delivery.number)
         held = self._held.lookup(pairs.select("pair_key"), before=delivery.number)
         complete = F.col("value_count") == self._definition.size
-        average = integer_quotient("value_sum", "value_count")
-        results = {"average": average, "printed": tuple_text("value_count", average)}
         left_over = {
             "windows_done": F.when(complete, F.col("window_no")).otherwise(F.col("window_no") - 1),
             "value_count": F.when(complete, 0).otherwise(F.col("value_count")),
             "value_sum": F.when(complete, 0).otherwise(F.col("value_sum")),
         }
         windows = materialize(self._definition.numbered(pairs, held), "count-windows")
-        emitted = self.windows.append(windows.where(complete).withColumns(results), delivery.number)
+        emitted = self.windows.append(windows.where(complete).withColumns(window_average()), delivery.number)
         self._held.upsert(windows.where("is_last").withColumns(left_over), delivery.number)
         self._sink(emitted, delivery.number)
 
@@ -95,7 +91,7 @@ class CountTimeoutJob(StreamJob):
         self, pairs: DataFrame, folder: PathLike, *, size: int = DEFAULT_TIMEOUT_SIZE, idle_ms: int = DEFAULT_IDLE_MS
     ):
         super().__init__(pairs.sparkSession, folder)
-        self._definition = CountWindows(["pair_key"], "arrived_ms", "pair_id", "pair_value", size)
+        self._definition = pair_windows(size)
         self._idle_ms = idle_ms
         self.windows = self.append_table(
             "windows", "pair_key bigint, first_pair_id bigint, value_count bigint, average bigint, closed_by string"
@@ -118,8 +114,8 @@ class CountTimeoutJob(StreamJob):
         )
         results = {
             "first_pair_id": F.col("pair_id"),
-            "average": integer_quotient("value_sum", "value_count"),
             "closed_by": F.when(complete, "count").otherwise("idle"),
+            **window_average(),
         }
         self.windows.append(closed.withColumns(results), delivery.number)
 

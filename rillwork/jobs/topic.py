@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from rillwork.functions.numbers import or_zero
 from rillwork.functions.times import utc_day
+from rillwork.operators.basics import join_splittable
 from rillwork.operators.readings import DEFAULT_RULES, SessionRules, strong_readings
 from rillwork.paths import PathLike, SharedPath
 from rillwork.scratch import materialize_and_measure
@@ -115,7 +116,8 @@ class GroupCatchUp:
         number = self.positions.commits.next_number()
         ranges = self._ranges.replace(self._plan(messages, commits), number)
         is_due = F.col("topic_offset").between(F.col("resume_offset"), F.col("new_offset") - 1)
-        due = messages.join(ranges, "topic_partition").where(is_due).select(*self._consumed_schema.names).distinct()
+        offered = join_splittable(messages, ranges, ["topic_partition"])
+        due = offered.where(is_due).select(*self._consumed_schema.names).distinct()
         self._consumed.add(number, due.withColumn("group", F.url_encode("group_name")), partition_by=["group"])
         self.positions.replace(ranges.withColumnRenamed("new_offset", "next_offset"), number)
 

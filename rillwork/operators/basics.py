@@ -25,6 +25,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_splittable(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on non-null `keys`, one of which may hold much of `left`, so that Spark can spread that key.
+
+    Adaptive execution splits a skewed join only if it shares its partitioning with no step before
+    or after it, such as an aggregation on the same keys. Null-safe keys partition it in a way of its own.
+    """
+    return join_null_safe(left, right, keys, how)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that the planner expects, as it uses it to choose broadcast joins; huge if it has no idea."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import or_zero
+from rillwork.operators.basics import join_splittable
 from rillwork.scratch import materialize, materialize_and_measure
 
 # Once contraction has left no more edges than this, one task finishes sooner than further shuffles would.
@@ -56,7 +57,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         raise ValueError(f"the damping must lie in [0, 1), not at {damping}")
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = links.join(outflow, "source").select("source", "target", share)
+    shares = join_splittable(links, outflow, ["source"]).select("source", "target", share)
     # A link to itself without a share carries a node's own columns through a step.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
     shares = materialize(shares.unionByName(loops, allowMissingColumns=True), "link-shares")
@@ -77,7 +78,7 @@ def _reduce_residual(ranks: DataFrame, shares: DataFrame, extrapolate: bool) ->
     for last, following in pairwise(_FLOWS):
         kept = (F.expr(f"sum(if(share IS NULL, {name}, 0)) AS {name}") for name in flows.columns[1:])
         inflow = or_zero(F.sum(F.col(last) * F.col("share"))).alias(following)
-        followed = shares.join(flows.withColumnRenamed("node", "source"), "source")
+        followed = join_splittable(shares, flows.withColumnRenamed("node", "source"), ["source"])
         flows = followed.groupBy(F.col("target").alias("node")).agg(*kept, inflow)
     flows = materialize(flows, "rank-flows")
 

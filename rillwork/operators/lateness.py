@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rillwork.functions.numbers import saturating_difference
 from rillwork.functions.times import has_passed, window_start
 from rillwork.operators.aggregates import named
+from rillwork.operators.basics import join_splittable
 from rillwork.operators.ordered import is_small, max_before, running_min, scan
 from rillwork.scratch import materialize
 
@@ -67,10 +68,8 @@ class EventWindows:
             placed = self.audit(rows, order)
             missed = {name: self.is_closed("newest_ms", grace_ms) for name, grace_ms in graces_ms.items()}
         else:
-            # The join has a key of its own. No later step can rely on its partitioning, so a busy window may be split.
-            closing = self.closing_rows(rows, order, graces_ms).withColumnRenamed("window_start_ms", "_window")
-            placed = rows.withColumn("_window", self.start()).join(closing, "_window", "left")
-            placed = placed.withColumn("window_start_ms", self.start())
+            windowed = rows.withColumn("window_start_ms", self.start())
+            placed = join_splittable(windowed, self.closing_rows(rows, order, graces_ms), ["window_start_ms"], "left")
             missed = {name: F.coalesce(F.col(name) < F.struct(*order), F.lit(False)) for name in graces_ms}
         earlier = F.lit(newest_so_far).cast("bigint")
         flags = {name: missed[name] | self.is_closed(earlier, grace_ms) for name, grace_ms in graces_ms.items()}

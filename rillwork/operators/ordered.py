@@ -103,16 +103,21 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         return _uncut(rows, keys), False
 
     key_hashes = ", ".join(f"{key_hash}L" for key_hash in fixed["key_hashes"][0].as_py())
-    blocks = rows.withColumn("_key_hash", _key_hash(keys)).select(
-        *rows.columns, F.expr(f"_key_hash IN ({key_hashes})").alias(IS_CUT), F.lit(0).alias(BLOCK)
-    )
-    # A row's block is the number of cuts at or before it: a binary search, unrolled to stay in generated code.
+    marked = rows.withColumn(IS_CUT, _key_hash(keys)).withColumn(IS_CUT, F.expr(f"{IS_CUT} IN ({key_hashes})"))
     cuts = rows.sparkSession.createDataFrame(fixed, chosen.schema).select("cuts").scalar()
+    return _with_block(marked, F.when(F.col(IS_CUT), F.struct(*keys, *order)), cuts, cut_count), True
+
+
+def _with_block(rows: DataFrame, position: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Add `BLOCK`, the number of sorted `cuts` at or before `position`; 0 where that is null.
+
+    This is a binary search, unrolled to stay in generated code, where higher-order functions do not run.
+    """
+    blocks = rows.withColumns({"_position": position, BLOCK: F.lit(0)})
     for bit in reversed(range(cut_count.bit_length())):
-        further = F.col(BLOCK) + 2**bit
-        reached = F.col(IS_CUT) & (F.get(cuts, further - 1) <= F.struct(*keys, *order))
-        blocks = blocks.withColumn(BLOCK, F.when(reached, further).otherwise(F.col(BLOCK)))
-    return with_columns_once(blocks, **{BLOCK: F.col(BLOCK)}), True
+        reached = F.col("_position") >= F.get(cuts, F.col(BLOCK).bitwiseOR(2**bit - 1))
+        blocks = blocks.withColumn(BLOCK, F.when(reached, F.col(BLOCK).bitwiseOR(2**bit)).otherwise(F.col(BLOCK)))
+    return with_columns_once(blocks.drop("_position"), **{BLOCK: F.col(BLOCK)})
 
 
 def _uncut(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

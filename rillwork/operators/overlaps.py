@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import LONG_MIN, sum_where
 from rillwork.functions.times import window_start
+from rillwork.operators.basics import join_splittable
 from rillwork.operators.graphs import connected_components
 from rillwork.operators.ordered import max_before, running_max, running_sum, scan
 from rillwork.scratch import materialize, materialize_and_measure
@@ -82,7 +83,7 @@ def contact_groups(stays: DataFrame) -> DataFrame:
     users = stays.select("user_id").distinct().join(components, "user_id", "left")
     members = materialize(users.withColumn("component", F.coalesce("component", "user_id")), "group-members")
     groups = members.groupBy("component").agg(F.min("user_id").alias("group_id"), F.count("*").alias("group_size"))
-    return members.join(groups, "component").select("user_id", "group_id", "group_size")
+    return join_splittable(members, groups, ["component"]).select("user_id", "group_id", "group_size")
 
 
 def earliest_reach(stays: DataFrame, origins: DataFrame) -> DataFrame:
@@ -135,11 +136,11 @@ def _first_contacts(visits: DataFrame, carriers: DataFrame) -> DataFrame:
         .groupBy(*GATHERING)
         .agg(F.min(F.greatest("start_ms", "reached_ms")).alias("exposed_ms"))
     )
-    exposed = visits.join(exposure, GATHERING).where(F.col("last_entry_ms") >= F.col("exposed_ms"))
+    exposed = join_splittable(visits, exposure, GATHERING).where(F.col("last_entry_ms") >= F.col("exposed_ms"))
     entering = exposed.where(F.col("start_ms") >= F.col("exposed_ms"))
     first_entries = entering.groupBy(*GATHERING).agg(F.min("start_ms").alias("entry_ms"))
     contact = F.greatest("start_ms", "entry_ms")
-    return exposed.join(first_entries, GATHERING).select("user_id", contact.alias("contact_ms"))
+    return join_splittable(exposed, first_entries, GATHERING).select("user_id", contact.alias("contact_ms"))
 
 
 def _shared_cells(stays: DataFrame, cell_ms: int) -> DataFrame:
@@ -150,4 +151,4 @@ def _shared_cells(stays: DataFrame, cell_ms: int) -> DataFrame:
     touched = F.sequence(window_start("start_ms", cell_ms), F.col("end_ms") - 1, F.lit(cell_ms).cast("bigint"))
     cells = stays.select("user_id", "location", "start_ms", "end_ms", F.explode(touched).alias("cell_ms"))
     crowds = cells.groupBy(*CELL).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    return materialize(cells.join(crowds, CELL), "shared-cells")
+    return materialize(join_splittable(cells, crowds, CELL), "shared-cells")

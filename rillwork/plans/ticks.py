@@ -6,14 +6,16 @@ Windows are aligned to the epoch and follow `arrived_at`, so no tick is ever lat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillwork.functions.times import MINUTE_MS
 from rillwork.jobs.ticks import KeyedWindowSumJob, SlidingSumJob, SourceAccountJob
 from rillwork.operators.windows import reduce_windows
-from rillwork.reports.totals import recency_score, tick_rollup
+from rillwork.reports.totals import recency_score, tick_median, tick_rollup
 from rillwork.scratch import output_folder
 from rillwork.session import parallelism
 from rillwork.sinks.tables import publish
 from rillwork.sources.parallel import RecordedSource, stream_from
 from rillwork.sources.tables import TICK_SCHEMA, read_table, stream_table
+from rillwork.streaming.rules import WindowRuleJob
 
 
 def keyed_window_sum_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -57,6 +59,24 @@ def tick_window_rollup(spark: SparkSession, tables: str, output: str | None = No
     return publish(tick_rollup(read_table(spark, tables, "keyed_ticks")), output_folder(spark, output) / "rollup")
 
 
+def tick_median_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Each key's median tick per minute, published as the minute closes.
+
+    One row per `tick_key` and `window_start_ms`. Unlike a sum, `median_value` shows a shift in the values
+    apart from their volume. It needs the window's whole content, which `WindowRuleJob` keeps until then.
+    """
+    job = WindowRuleJob(
+        stream_table(spark, tables, "keyed_ticks").select("tick_key", "arrived_at", "tick_value"),
+        output_folder(spark, output),
+        keys=["tick_key"],
+        time="arrived_at",
+        rule=tick_median,
+        result_schema="tick_key string, window_start_ms bigint, tick_count bigint, median_value int",
+        window_ms=MINUTE_MS,
+    )
+    return job.finish(one_delivery=True).windows.read()
+
+
 def window_custom_reduce(spark: SparkSession, tables: str) -> DataFrame:
     """A score per key and window from a pairwise rule that favours recent values.
 

@@ -1,6 +1,6 @@
 """Expected results of the tick plans, in DuckDB SQL."""
 
-from rillwork.plans.common_sql import floor_to
+from rillwork.plans.common_sql import floor_to, lower_median
 
 _TICKS = f"ticks AS (SELECT *, {floor_to('epoch_ms(arrived_at)', 5000)} AS pane_ms FROM keyed_ticks)"
 
@@ -21,6 +21,11 @@ SELECT window_ms, tick_key, {floor_to("pane_ms", "window_ms")} AS window_start_m
        sum(pane_total)::bigint AS total, max(pane_total) AS peak_total
 FROM (SELECT *, unnest([5000, 60000, 3600000, 86400000])::bigint AS window_ms FROM panes) GROUP BY ALL"""
 
+TICK_MEDIAN_STREAM = f"""
+SELECT tick_key, {floor_to("epoch_ms(arrived_at)", 60000)} AS window_start_ms, count(*) AS tick_count,
+       {lower_median("tick_value")} AS median_value
+FROM keyed_ticks GROUP BY 1, 2"""
+
 WINDOW_CUSTOM_REDUCE = f"""
 WITH {_TICKS}
 SELECT tick_key, pane_ms AS window_start_ms, count(*) AS tick_count,

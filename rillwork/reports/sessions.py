@@ -103,14 +103,14 @@ def open_at_stops(messages: DataFrame, rules: SessionRules = DEFAULT_RULES, peri
         raise ValueError("stops must be further apart than the session gap")
     arrived_ms = F.unix_millis("arrived_at")
     next_stop = window_start(arrived_ms, period_ms) + period_ms
-    # Only keys heard from just before a stop can be open at it, which spares shuffling nearly all readings.
+    definition = rules.sessions()
+    pieces = definition.pieces(strong_readings(messages, rules), "arrived_ms", next_stop.alias("stop_ms"))
+    # Only keys heard from just before a stop can be open at it. While they are few enough to broadcast,
+    # Catalyst applies them before the pieces are formed, which spares shuffling nearly all readings.
     last_heard = strong_readings(messages.where(arrived_ms + rules.gap_ms >= next_stop), rules)
     keys = materialize(last_heard.select(*SESSION_KEYS).distinct(), "keys-at-stops")
-    relevant = strong_readings(messages, rules).join(keys, keys.columns, "left_semi")
-
-    definition = rules.sessions()
     per_period = (
-        definition.label(definition.pieces(relevant, "arrived_ms", next_stop.alias("stop_ms")))
+        definition.label(pieces.join(keys, keys.columns, "left_semi"))
         .groupBy(*SESSION_KEYS, "session_ms", "stop_ms")
         .agg((F.max("last_ms") + rules.gap_ms).alias("closes_ms"), *named(definition.aggregate.merge))
     )

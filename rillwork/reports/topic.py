@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import or_zero
+from rillwork.operators.basics import join_splittable
 from rillwork.operators.ordered import max_before, running_max, scan
 from rillwork.operators.parsing import parse_readings, rejected
 from rillwork.scratch import materialize
@@ -24,7 +25,7 @@ def strict_stops(messages: DataFrame) -> DataFrame:
     stops = materialize(stops, "strict-stops")
     blocked = F.count_if(F.col("topic_offset") >= F.col("stop_offset"))
     counts = (
-        messages.join(stops.select("topic_partition", "stop_offset"), "topic_partition", "left")
+        join_splittable(messages, stops.select("topic_partition", "stop_offset"), ["topic_partition"], "left")
         .groupBy("topic_partition")
         .agg((F.count("*") - blocked).alias("rows_before"), blocked.alias("rows_blocked"))
     )

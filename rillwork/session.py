@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SPARK_SHUFFLE_PARTITIONS = 200
+
 DEFAULT_SETTINGS = {
     # ANSI arithmetic makes a sum beyond 64 bits fail the job instead of wrapping.
     "spark.sql.ansi.enabled": "true",
@@ -28,10 +30,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a shuffle should feed: the configured number, or else the cluster's cores."""
+    """How many tasks a shuffle should feed: the configured number, or else the cores.
+
+    A cluster may still be growing, and a stream keeps its first number for good, so there it is never
+    below Spark's default.
+    """
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured and configured.isdigit() else spark.sparkContext.defaultParallelism
+    if configured and configured.isdigit():
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, SPARK_SHUFFLE_PARTITIONS)
 
 
 @contextmanager

@@ -1,4 +1,4 @@
-"""A caller's rule with state per key, for logic that no window or aggregate expresses."""
+"""Stream jobs around a caller's rule, for logic that no mergeable aggregate expresses."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rillwork.functions.times import has_passed
 from rillwork.operators.folds import map_in_order
+from rillwork.operators.windows import DEFAULT_WINDOW_MS, WindowRule, process_windows, with_window
 from rillwork.paths import PathLike
 from rillwork.scratch import materialize
 from rillwork.streaming.deliveries import Delivery
@@ -18,6 +20,39 @@ Record = Mapping[str, Any]
 StateRule = Callable[[Record | None, Record], tuple[Record | None, Iterable[Record]]]
 
 
+class WindowRuleJob(StreamJob):
+    """Hands each tumbling window's whole content to `rule` once it closes, and appends the results to `windows`.
+
+    `time` is the column of arrival times. The rule is called as by `process_windows`, and may in turn
+    use `reduce_in_order` or `map_in_order`. Only the rows of the window that is still open are kept as state.
+    """
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        folder: PathLike,
+        *,
+        keys: Sequence[str],
+        time: str,
+        rule: WindowRule,
+        result_schema: str,
+        window_ms: int = DEFAULT_WINDOW_MS,
+    ):
+        super().__init__(stream.sparkSession, folder)
+        self._keys, self._time, self._rule, self._window_ms = list(keys), time, rule, window_ms
+        self.open_rows = self.state_table("open_rows", stream.schema.toNullable().toDDL())
+        self.windows = self.append_table("windows", result_schema)
+        self.route_in_order("windows", stream, time, self._advance)
+
+    def _advance(self, delivery: Delivery) -> None:
+        rows = delivery.rows.unionByName(self.open_rows.read(before=delivery.number))
+        rows = with_window(rows, self._time, self._window_ms)
+        is_closed = has_passed(F.lit(delivery.clock_ms), "window_start_ms", self._window_ms)
+        results = process_windows(rows.where(is_closed), self._keys, self._time, self._rule, self._window_ms)
+        self.windows.append(results, delivery.number)
+        self.open_rows.replace(rows.where(~is_closed), delivery.number)
+
+
 class KeyedRuleJob(StreamJob):
     """Calls `rule(state, row)` for each key's rows in `order`, which starts with their arrival time.
 

@@ -25,7 +25,8 @@ OUTCOME = pytest.StashKey[Future]()
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("rillwork-tests", "local[*]", SETTINGS)
+    """A local session that, like a cluster, tries a failed task again."""
+    session = build_session("rillwork-tests", "local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

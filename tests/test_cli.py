@@ -99,6 +99,11 @@ def test_echo(spark, tmp_path):
     assert rows_of(spark.read.json(str(out / "lines")), "line_id", "printed") == [(0, "uno"), (1, "dos"), (2, "tres")]
 
 
+def test_average_pairs(spark, tmp_path):
+    windows = SnapshotTable(spark, run(spark, tmp_path, "average-pairs --pairs 1,3 1,5 2,9 1,7 1,4 1,2") / "windows")
+    assert rows_of(windows.read()) == [(1, 1, 4, "(2,4)"), (1, 2, 5, "(2,5)")]
+
+
 def test_load_day(spark, tmp_path):
     command = "load-day --input {tables}/topic_messages.parquet --day 1970-01-01 --threshold 3 --gap-ms 8000"
     out = run(spark, tmp_path, command)

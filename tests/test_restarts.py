@@ -16,9 +16,11 @@ from rillwork.jobs.sessions import EventTimeSessionsJob
 from rillwork.jobs.text import RunningWordCountJob, WordCountTableJob
 from rillwork.jobs.ticks import KeyedWindowSumJob, SlidingSumJob, SourceAccountJob
 from rillwork.jobs.topic import ArchiveJob, DedupJob
+from rillwork.reports.totals import tick_median
 from rillwork.sinks.index import StoredIndex
 from rillwork.sources.tables import SCHEMAS
 from rillwork.streaming.job import StreamJob
+from rillwork.streaming.rules import WindowRuleJob
 from tests.hostile import hostile_tables
 from tests.support import Inbox, assert_matches_sql, expected_sql, query, write_tables
 
@@ -37,6 +39,13 @@ def with_index(job_class):
     return lambda stream, folder: job_class(stream, folder, StoredIndex(stream.sparkSession, f"{folder}/index"))
 
 
+def minute_medians(stream, folder):
+    schema = "tick_key string, window_start_ms bigint, tick_count bigint, median_value int"
+    return WindowRuleJob(
+        stream, folder, keys=["tick_key"], time="arrived_at", rule=tick_median, result_schema=schema, window_ms=60_000
+    )
+
+
 def windows(job):
     return job.windows.read()
 
@@ -61,6 +70,7 @@ CASES = [
     Case("word_count_stream_upsert", "text_lines", WordCountTableJob, lambda job: job.counts.read()),
     Case("keyed_window_sum_job", "keyed_ticks", KeyedWindowSumJob, windows, ends=True),
     Case("tick_sliding_sum", "keyed_ticks", SlidingSumJob, windows, ends=True),
+    Case("tick_median_stream", "keyed_ticks", minute_medians, windows, ends=True),
     Case("custom_parallel_source", "keyed_ticks", SourceAccountJob, lambda job: job.accounts.read()),
     Case("log_folder_ingest", "log_lines", FolderIngestJob, FolderIngestJob.files),
     Case("topic_to_index_job", "topic_messages", with_index(TopicToIndexJob), documents),

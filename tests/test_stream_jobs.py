@@ -14,11 +14,13 @@ from rillwork.jobs.sensors import SensorFeedJoinJob, SilenceAlertJob
 from rillwork.jobs.sessions import EventTimeSessionsJob
 from rillwork.jobs.ticks import KeyedWindowSumJob
 from rillwork.jobs.topic import ArchiveJob, DedupJob
+from rillwork.operators.folds import reduce_in_order
+from rillwork.reports.totals import recency_score
 from rillwork.sinks.index import StoredIndex
 from rillwork.sources.replay import Replay
 from rillwork.sources.tables import FEED_SCHEMA, LOG_SCHEMA, MESSAGE_SCHEMA, PAIR_SCHEMA, TICK_SCHEMA
 from rillwork.streaming.deliveries import OutOfOrderInput
-from rillwork.streaming.keyed import KeyedRuleJob
+from rillwork.streaming.rules import KeyedRuleJob, WindowRuleJob
 from tests.support import Inbox, frame, messages, rows_of, text_lines
 
 pytestmark = pytest.mark.side_by_side
@@ -82,6 +84,26 @@ def test_a_supplied_rule_keeps_and_clears_state_per_key(spark, tmp_path):
     assert rows_of(job.states.read(), "pair_key", "state.first") == [(1, 2)]
 
 
+def test_a_supplied_reduce_gets_a_window_whole_though_it_spans_deliveries(spark, tmp_path):
+    def score(rows, group):
+        return reduce_in_order(rows, group, ["arrived_at"], "pair_value", recency_score)
+
+    inbox = Inbox(spark, tmp_path / "in", PAIR_SCHEMA)
+    for delivery in (pairs(9, 2), pairs(5, 7, first=2)):
+        inbox.deliver(delivery)
+        job = WindowRuleJob(
+            inbox.stream,
+            tmp_path / "job",
+            keys=["pair_key"],
+            time="arrived_at",
+            rule=score,
+            result_schema="window_end_ms bigint, result bigint",
+            window_ms=3,
+        ).catch_up()
+    assert rows_of(job.windows.read()) == [(3, 8)]
+    assert rows_of(job.open_rows.read(), "pair_value") == [(7,)]
+
+
 def test_a_delivery_that_goes_back_in_time_fails_before_it_is_written(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", PAIR_SCHEMA, pairs(1, first=10))
     job = CountAverageJob(inbox.stream, tmp_path / "job").catch_up()
