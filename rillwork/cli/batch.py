@@ -13,9 +13,9 @@ from rillwork.jobs.sessions import SessionTable
 from rillwork.jobs.text import echo_lines, write_word_count_updates
 from rillwork.plans.catalog import all_plans, describe_plans
 from rillwork.reports.totals import pair_averages
+from rillwork.schemas import MESSAGE_SCHEMA, PAIR_SCHEMA, TEXT_SCHEMA
 from rillwork.sinks.tables import publish
 from rillwork.sources.lines import literal_lines, literal_pairs
-from rillwork.sources.tables import MESSAGE_SCHEMA, PAIR_SCHEMA, TEXT_SCHEMA
 
 _LINES = one_of(option("--input", "Parquet table of text lines"), option("--lines", "the lines themselves", nargs="+"))
 _MESSAGES = option("--input", "Parquet table of topic messages", required=True)

@@ -13,11 +13,12 @@ from rillwork.jobs.text import RunningWordCountJob, WordCountTableJob
 from rillwork.jobs.ticks import DEFAULT_SLIDING_MS, KeyedWindowSumJob, SlidingSumJob
 from rillwork.operators.lateness import DEFAULT_WINDOWS, EventWindows
 from rillwork.operators.windows import DEFAULT_WINDOW_MS
+from rillwork.schemas import FEED_SCHEMA, LOG_SCHEMA, PAIR_SCHEMA, TEXT_SCHEMA, TICK_SCHEMA
 from rillwork.sinks.callbacks import BatchSink, print_sink
 from rillwork.sinks.tables import SnapshotTable
 from rillwork.sources.generators import generated_feed, generated_ticks, live_counter
 from rillwork.sources.lines import feed_from_folder, feed_from_socket, watch_folder
-from rillwork.sources.tables import FEED_SCHEMA, LOG_SCHEMA, PAIR_SCHEMA, TEXT_SCHEMA, TICK_SCHEMA, stream_parquet
+from rillwork.sources.tables import stream_parquet
 
 
 def running_word_count(spark: SparkSession, options: Namespace) -> None:

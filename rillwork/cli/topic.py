@@ -18,8 +18,9 @@ from rillwork.jobs.sessions import EventTimeSessionsJob
 from rillwork.jobs.topic import ArchiveJob, ConsumeJob, DedupJob
 from rillwork.operators.readings import SessionRules
 from rillwork.paths import SharedPath
-from rillwork.sinks.index import DEFAULT_INDEX_NAME, INDEX_SCHEMA, ClusterIndex, Index, StoredIndex
-from rillwork.sources.tables import FEED_SCHEMA, stream_parquet
+from rillwork.schemas import FEED_SCHEMA, INDEX_SCHEMA
+from rillwork.sinks.index import DEFAULT_INDEX_NAME, ClusterIndex, Index, StoredIndex
+from rillwork.sources.tables import stream_parquet
 from rillwork.sources.topics import EARLIEST, LATEST, Subscription
 
 

@@ -1,6 +1,7 @@
 """Event-time sums over the `epoch_millis,value` feed, with three ways to treat late lines, and their upkeep."""
 
 from abc import ABC, abstractmethod
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,13 @@ from rillwork.functions.numbers import or_zero, sum_where
 from rillwork.functions.text import tuple_text
 from rillwork.functions.times import HOUR_MS, MINUTE_MS
 from rillwork.jobs.quarantine import FEED_TRACE, Quarantine
+from rillwork.operators.basics import in_few_files
+from rillwork.operators.feed import FEED_ORDER, delivery_delay, valid_lines, window_totals
 from rillwork.operators.lateness import DEFAULT_WINDOWS, EventWindows
 from rillwork.operators.parsing import parse_feed
 from rillwork.operators.sketches import quantile_sketch, quantiles
 from rillwork.operators.windows import aggregate_windows
 from rillwork.paths import PathLike
-from rillwork.reports.feed import FEED_ORDER, delivery_delay, valid_lines, window_totals
 from rillwork.scratch import materialize, materialize_and_measure
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sinks.tables import UpsertTable, publish
@@ -34,7 +36,7 @@ class _LineWatermarkJob(StreamJob, ABC):
     """
 
     def __init__(self, lines: DataFrame, folder: PathLike, definition: EventWindows, strict: bool):
-        super().__init__(lines.sparkSession, folder)
+        super().__init__(lines.sparkSession, folder, **asdict(definition))
         self._definition = definition
         self.open_windows = self.state_table("open_windows", f"{SUM_SCHEMA}, value_text string, event_ms bigint")
         self.quarantine = Quarantine(self, lines, FEED_TRACE, strict)
@@ -151,7 +153,7 @@ class MicroBatchSumJob(StreamJob):
     """
 
     def __init__(self, lines: DataFrame, folder: PathLike, *, windows: EventWindows = DEFAULT_WINDOWS):
-        super().__init__(lines.sparkSession, folder)
+        super().__init__(lines.sparkSession, folder, **asdict(windows))
         self.windows = self.append_table("windows", SUM_SCHEMA)
         timed = watermarked(self.clock.attach(valid_lines(lines), F.col("event_ms")), windows.delay_ms)
         self.route_closed(
@@ -183,7 +185,7 @@ def audit_late_lines(lines: DataFrame, folder: PathLike, windows: EventWindows =
     fate = ["line_id", "event_ms", "window_start_ms", "watermark_ms", "late"]
     raw = F.when(F.col("late"), F.struct(*lines.columns)).alias("raw")
     stored = materialize(audited.select(*fate, raw), "audited-lines")
-    publish(stored.where("late").select("raw.*"), f"{folder}/late_lines")
+    publish(in_few_files(stored.where("late").select("raw.*")), f"{folder}/late_lines")
     return stored.select(*fate)
 
 

@@ -18,8 +18,9 @@ from rillwork.operators.readings import (
     session_summary,
 )
 from rillwork.paths import PathLike
+from rillwork.schemas import INDEX_SCHEMA
 from rillwork.scratch import materialize
-from rillwork.sinks.index import DEFAULT_INDEX_NAME, INDEX_SCHEMA, Index, bulk_requests, document_source, documents
+from rillwork.sinks.index import DEFAULT_INDEX_NAME, Index, bulk_requests, document_source, documents
 from rillwork.sinks.tables import LINE_SCHEMA, SnapshotTable
 from rillwork.sources.topics import Subscription
 from rillwork.streaming.deliveries import Delivery
@@ -32,8 +33,8 @@ RAW_COLUMNS = (*MESSAGE_TRACE, "arrived_at")
 class IndexJob(StreamJob):
     """A stream job from a topic into `index`."""
 
-    def __init__(self, messages: DataFrame, folder: PathLike, index: Index, *, wall_clock: bool = False):
-        super().__init__(messages.sparkSession, folder, wall_clock=wall_clock)
+    def __init__(self, messages: DataFrame, folder: PathLike, index: Index, *, wall_clock: bool = False, **pinned: int):
+        super().__init__(messages.sparkSession, folder, wall_clock=wall_clock, **pinned)
         self.index = index
         self._write = index.writer(self.job_id)
 
@@ -78,7 +79,7 @@ class SessionsToIndexJob(IndexJob):
         strict: bool = False,
         wall_clock: bool = False,
     ):
-        super().__init__(messages, folder, index, wall_clock=wall_clock)
+        super().__init__(messages, folder, index, wall_clock=wall_clock, gap_ms=rules.gap_ms)
         self._rules = rules
         raw = messages.select(*RAW_COLUMNS)
         self.raw = self.append_table("raw", raw.schema)

@@ -10,9 +10,9 @@ from rillwork.operators.parsing import accepted, accepted_or_fail, parse_log
 from rillwork.operators.sightings import lines_read_once
 from rillwork.operators.windows import DEFAULT_WINDOW_MS
 from rillwork.paths import PathLike
+from rillwork.schemas import LOG_SCHEMA
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sources.lines import watch_folder
-from rillwork.sources.tables import LOG_SCHEMA
 from rillwork.streaming.deliveries import Delivery
 from rillwork.streaming.job import DEFAULT_POLL_MS, StreamJob
 from rillwork.streaming.windows import tumbling, watermarked
@@ -35,7 +35,7 @@ class LogWindowCountJob(StreamJob):
         strict: bool = False,
         sink: BatchSink | None = None,
     ):
-        super().__init__(lines.sparkSession, folder, wall_clock=wall_clock)
+        super().__init__(lines.sparkSession, folder, wall_clock=wall_clock, window_ms=window_ms)
         self.windows = self.append_table(
             "windows", "word string, window_start_ms bigint, line_count bigint, printed string"
         )

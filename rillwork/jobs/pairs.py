@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import MINUTE_MS
 from rillwork.jobs.quarantine import Quarantine
+from rillwork.operators.pairs import pair_windows, window_average
 from rillwork.operators.parsing import OK
 from rillwork.paths import PathLike
-from rillwork.reports.totals import pair_windows, window_average
 from rillwork.scratch import materialize
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sinks.tables import publish
@@ -41,7 +41,7 @@ class CountAverageJob(StreamJob):
         initial_state: DataFrame | None = None,
         sink: BatchSink | None = None,
     ):
-        super().__init__(pairs.sparkSession, folder)
+        super().__init__(pairs.sparkSession, folder, size=size)
         self._definition = pair_windows(size)
         self._sink = sink or self.printed_lines("printed")
         self.windows = self.append_table("windows", "pair_key bigint, window_no bigint, average bigint, printed string")
@@ -90,7 +90,7 @@ class CountTimeoutJob(StreamJob):
     def __init__(
         self, pairs: DataFrame, folder: PathLike, *, size: int = DEFAULT_TIMEOUT_SIZE, idle_ms: int = DEFAULT_IDLE_MS
     ):
-        super().__init__(pairs.sparkSession, folder)
+        super().__init__(pairs.sparkSession, folder, size=size)
         self._definition = pair_windows(size)
         self._idle_ms = idle_ms
         self.windows = self.append_table(

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.operators.basics import in_few_files
 from rillwork.operators.parsing import (
     OK,
     accepted,
@@ -39,7 +40,7 @@ class Quarantine:
         if self._strict:
             require_well_formed(batch, self._trace)
         else:
-            self._table.append(rejected(batch), number)
+            self._table.append(in_few_files(rejected(batch)), number)
         return accepted(batch)
 
     def read(self) -> DataFrame:
@@ -76,5 +77,5 @@ def load_log(lines: DataFrame, folder: PathLike, strict: bool = False) -> Loaded
 def _load(parsed: DataFrame, typed: Sequence[str], trace: Sequence[str], folder: PathLike, strict: bool) -> Loaded:
     if strict:
         require_well_formed(parsed, trace)
-    quarantine = publish(rejected(parsed).select(*trace, "status"), f"{folder}/quarantine")
+    quarantine = publish(in_few_files(rejected(parsed).select(*trace, "status")), f"{folder}/quarantine")
     return Loaded(publish(accepted(parsed).select(*typed), f"{folder}/accepted"), quarantine)

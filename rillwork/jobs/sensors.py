@@ -46,7 +46,7 @@ class SilenceAlertJob(StreamJob):
     def __init__(
         self, messages: DataFrame, folder: PathLike, *, silence_ms: int = DEFAULT_SILENCE_MS, wall_clock: bool = False
     ):
-        super().__init__(messages.sparkSession, folder, wall_clock=wall_clock)
+        super().__init__(messages.sparkSession, folder, wall_clock=wall_clock, silence_ms=silence_ms)
         self.alerts = self.append_table("alerts", "user_id bigint, last_seen_ms bigint, alert_ms bigint")
         clocked = self.clock.attach(parse_readings(messages), F.unix_millis("arrived_at"), counts=is_ok())
         clocked = clocked.where(F.col(CLOCK_MS) != END_OF_TIME_MS)
@@ -73,7 +73,7 @@ class SensorFeedJoinJob(StreamJob):
         window_ms: int = DEFAULT_JOIN_WINDOW_MS,
         rules: SessionRules = DEFAULT_RULES,
     ):
-        super().__init__(messages.sparkSession, folder)
+        super().__init__(messages.sparkSession, folder, window_ms=window_ms)
         self._window_ms, self._rules = window_ms, rules
         self.feed_clock = self.extra_clock("feed")
         self.windows = self.append_table(

@@ -22,6 +22,7 @@ from rillwork.operators.readings import (
 )
 from rillwork.paths import PathLike
 from rillwork.scratch import materialize_and_measure
+from rillwork.sinks.commits import pin_settings
 from rillwork.sinks.tables import UpsertTable, publish
 from rillwork.streaming.job import StreamJob
 
@@ -86,6 +87,7 @@ class SessionTable:
     def _absorb(
         self, pieces: DataFrame, number: int | None, nearby: Callable[[DataFrame], DataFrame], **note: Any
     ) -> None:
+        pin_settings(self._table.commits.path, gap_ms=self.rules.gap_ms)
         stored = self._table.read(before=number, narrow=nearby).withColumn("is_new", F.lit(False))
         # A stored session that now starts earlier counts twice: in that session, and to remove its old key.
         is_absorbed = ~F.col("is_new") & (F.col("start_ms") != F.col("session_ms"))

@@ -38,7 +38,7 @@ class KeyedWindowSumJob(StreamJob):
         wall_clock: bool = False,
         sink: BatchSink | None = None,
     ):
-        super().__init__(ticks.sparkSession, folder, wall_clock=wall_clock)
+        super().__init__(ticks.sparkSession, folder, wall_clock=wall_clock, window_ms=window_ms)
         self.windows = self.append_table("windows", WINDOW_SCHEMA)
         timed = watermarked(self.clock.attach(ticks, F.unix_millis("arrived_at")))
         closed = tumbling(timed, ["tick_key"], window_ms, tick_totals().summarise)
@@ -56,7 +56,7 @@ class SlidingSumJob(StreamJob):
         window_ms: int = DEFAULT_SLIDING_MS,
         slide_ms: int = DEFAULT_WINDOW_MS,
     ):
-        super().__init__(ticks.sparkSession, folder)
+        super().__init__(ticks.sparkSession, folder, window_ms=window_ms, slide_ms=slide_ms)
         self.windows = self.append_table("windows", f"{WINDOW_SCHEMA}, average bigint")
         timed = watermarked(self.clock.attach(ticks, F.unix_millis("arrived_at")))
         self.route_closed(sliding(timed, ["tick_key"], window_ms, slide_ms, tick_totals()), self.windows)

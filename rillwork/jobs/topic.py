@@ -13,10 +13,10 @@ from rillwork.functions.times import utc_day
 from rillwork.operators.basics import join_splittable
 from rillwork.operators.readings import DEFAULT_RULES, SessionRules, strong_readings
 from rillwork.paths import PathLike, SharedPath
+from rillwork.schemas import MESSAGE_SCHEMA
 from rillwork.scratch import materialize_and_measure
 from rillwork.sinks.commits import Commits
 from rillwork.sinks.tables import SnapshotTable
-from rillwork.sources.tables import MESSAGE_SCHEMA
 from rillwork.sources.topics import Subscription
 from rillwork.streaming.job import StreamJob
 

@@ -45,6 +45,11 @@ def spread_if_narrow(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Prepare a small share of a large scan for writing, which would otherwise leave a tiny file per task."""
+    return rows.hint("rebalance")
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A digest of a table's content that ignores row order but not repeats."""
     digest = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))

@@ -129,18 +129,23 @@ def _gatherings(stays: DataFrame) -> DataFrame:
 
 
 def _first_contacts(visits: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Per stay that the `carriers` reach within its gathering: `user_id` and the earliest `contact_ms`."""
+    """Per stay that the `carriers` reach within its gathering: `user_id` and the earliest `contact_ms`.
+
+    A stay is reached as it enters an exposed gathering, or else as a carrier enters during it.
+    """
     exposure = (
         visits.join(carriers, "user_id")
         .where(F.col("reached_ms") <= F.col("last_entry_ms"))
         .groupBy(*GATHERING)
-        .agg(F.min(F.greatest("start_ms", "reached_ms")).alias("exposed_ms"))
+        .agg(
+            F.min(F.greatest("start_ms", "reached_ms")).alias("exposed_ms"),
+            F.min(F.when(F.col("reached_ms") <= F.col("start_ms"), F.col("start_ms"))).alias("carried_in_ms"),
+        )
     )
-    exposed = join_splittable(visits, exposure, GATHERING).where(F.col("last_entry_ms") >= F.col("exposed_ms"))
-    entering = exposed.where(F.col("start_ms") >= F.col("exposed_ms"))
-    first_entries = entering.groupBy(*GATHERING).agg(F.min("start_ms").alias("entry_ms"))
-    contact = F.greatest("start_ms", "entry_ms")
-    return join_splittable(exposed, first_entries, GATHERING).select("user_id", contact.alias("contact_ms"))
+    enters_exposed = F.col("start_ms") >= F.col("exposed_ms")
+    contact = F.when(enters_exposed, F.col("start_ms")).otherwise(F.col("carried_in_ms"))
+    met = join_splittable(visits, exposure, GATHERING).where(contact <= F.col("last_entry_ms"))
+    return met.select("user_id", contact.alias("contact_ms"))
 
 
 def _shared_cells(stays: DataFrame, cell_ms: int) -> DataFrame:

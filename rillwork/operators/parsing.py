@@ -29,7 +29,7 @@ def parse_readings(messages: DataFrame, text: str = "payload") -> DataFrame:
     status = (
         F.when(valid, OK)
         .when(F.col(text).isNull(), "null_payload")
-        .when(_field_count(text, ",") < 3, "too_few_fields")
+        .when(~_has_fields(text, ",", 3), "too_few_fields")
         .when(F.col("_user").isNull(), "bad_user")
         .otherwise("bad_intensity")
     )
@@ -51,7 +51,7 @@ def parse_feed(lines: DataFrame, text: str = "line_text") -> DataFrame:
         lines, text, ",", _time=strict_integer(_field(0)), _text=_field(1), _value=strict_integer(_field(1), "int")
     )
     valid = F.col("_time").isNotNull() & F.col("_value").isNotNull()
-    too_few = _field_count(text, ",") < 2
+    too_few = ~_has_fields(text, ",", 2)
     timed = valid | (F.col("_time").isNotNull() & ~too_few)
     status = F.when(valid, OK).when(too_few, "too_few_fields").when(timed, "bad_value").otherwise("bad_time")
     return fields.select(
@@ -66,7 +66,7 @@ def parse_feed(lines: DataFrame, text: str = "line_text") -> DataFrame:
 def parse_log(lines: DataFrame, text: str = "line_text") -> DataFrame:
     """Parse `number word` into `log_number` and `word`, null unless ok. Two spaces enclose an empty word."""
     fields = _with_fields(lines, text, " ", _number=strict_integer(_field(0)), _word=_field(1))
-    has_word = F.when(F.col("_word") != "", True).otherwise(_field_count(text, " ") >= 2)
+    has_word = F.when(F.col("_word") != "", True).otherwise(_has_fields(text, " ", 2))
     valid = F.col("_number").isNotNull() & has_word
     status = F.when(valid, OK).when(has_word, "bad_number").otherwise("too_few_fields")
     return fields.select(
@@ -112,5 +112,6 @@ def _field(index: int) -> Column:
     return F.get("_fields", index)
 
 
-def _field_count(text: str, separator: str) -> Column:
-    return F.size(F.split(F.rtrim(text, F.lit(separator)), separator))
+def _has_fields(text: str, separator: str, count: int) -> Column:
+    """Whether field number `count`, or a later one, is not empty."""
+    return F.col(text).rlike(rf"\A(?:[^{separator}]*{separator}){{{count - 1}}}{separator}*[^{separator}]")

@@ -10,11 +10,12 @@ from rillwork.functions.times import MINUTE_MS
 from rillwork.jobs.ticks import KeyedWindowSumJob, SlidingSumJob, SourceAccountJob
 from rillwork.operators.windows import reduce_windows
 from rillwork.reports.totals import recency_score, tick_median, tick_rollup
+from rillwork.schemas import TICK_SCHEMA
 from rillwork.scratch import output_folder
 from rillwork.session import parallelism
 from rillwork.sinks.tables import publish
 from rillwork.sources.parallel import RecordedSource, stream_from
-from rillwork.sources.tables import TICK_SCHEMA, read_table, stream_table
+from rillwork.sources.tables import read_table, stream_table
 from rillwork.streaming.rules import WindowRuleJob
 
 

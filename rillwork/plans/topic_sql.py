@@ -39,10 +39,14 @@ TOPIC_DEDUP_STREAM = """
 SELECT DISTINCT topic_partition, topic_offset, epoch_ms(arrived_at) AS arrived_ms, payload FROM topic_messages"""
 
 TOPIC_CONSUMER_LAG = """
-WITH headed AS (
-    SELECT *, (SELECT max(topic_offset) + 1 FROM topic_messages m
-               WHERE m.topic_partition = c.topic_partition AND m.arrived_at <= c.committed_at) AS head_offset
-    FROM topic_commits c
+WITH heads AS (
+    SELECT DISTINCT topic_partition, arrived_at,
+           max(topic_offset) OVER (PARTITION BY topic_partition ORDER BY arrived_at) + 1 AS head_offset
+    FROM topic_messages
+),
+headed AS (
+    SELECT c.*, head_offset FROM topic_commits c
+    ASOF LEFT JOIN heads h ON h.topic_partition = c.topic_partition AND h.arrived_at <= c.committed_at
 )
 SELECT commit_id, group_name, topic_partition, head_offset,
        CASE WHEN head_offset IS NOT NULL THEN greatest(head_offset - next_offset, 0) END AS offset_lag,

@@ -2,33 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import or_zero, saturating_difference, sum_where
 from rillwork.operators.aggregates import named
+from rillwork.operators.feed import FEED_ORDER, delivery_delay, valid_lines, window_totals
 from rillwork.operators.lateness import DEFAULT_WINDOWS, EventWindows
 from rillwork.operators.ordered import max_before, running_max, scan
-from rillwork.operators.parsing import accepted, parse_feed
 from rillwork.operators.windows import DEFAULT_WINDOW_MS
 
-FEED_ORDER = ("arrived_at", "line_id")
 CANDIDATE_DELAYS_MS = (0, 1000, 5000, 30_000, 600_000, 3_600_000)
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    return accepted(parse_feed(lines))
-
-
-def delivery_delay() -> Column:
-    """Arrival minus event time; negative if the sender's clock is ahead."""
-    return saturating_difference(F.unix_millis("arrived_at"), F.col("event_ms"))
-
-
-def window_totals() -> dict[str, Column]:
-    return {"line_count": F.count("*"), "total": F.sum("value_number")}
-
-
 def on_time_sums(lines: DataFrame, windows: EventWindows = DEFAULT_WINDOWS) -> DataFrame:
     """What the event-time job would have published for recorded `lines`."""
     on_time = windows.mark_late(valid_lines(lines), FEED_ORDER, {"late": 0}).where(~F.col("late"))

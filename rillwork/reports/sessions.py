@@ -183,51 +183,43 @@ def parameter_sweep(
     least_count: int = DEFAULT_RULES.least_count,
 ) -> DataFrame:
     """The sessions that each threshold would give with each gap, from one scan and one sort for all of them."""
-    in_order = Window.partitionBy(*SESSION_KEYS, "threshold").orderBy("start_ms")
+    in_order = Window.partitionBy(*SESSION_KEYS).orderBy("slice_ms")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = _pieces_per_threshold(messages, thresholds, min(gaps_ms)).withColumns(
-        {
-            "through": F.sum("kept").over(so_far),
-            "pause_before": F.col("start_ms") - F.lag("last_ms").over(in_order),
-            "pause_after": F.lead("start_ms").over(in_order) - F.col("last_ms"),
-        }
-    )
-
-    def size_at_session_end(gap_ms: int) -> Column:
-        opens, closes = (F.coalesce(F.col(pause) > gap_ms, F.lit(True)) for pause in ("pause_before", "pause_after"))
-        before_session = F.max(F.when(opens, F.col("through") - F.col("kept"))).over(so_far)
-        return F.when(closes, F.col("through") - before_session)
-
-    def outcome(threshold: int, gap_ms: int) -> Column:
-        applies = F.col("threshold") == threshold
-        size = F.when(applies, F.col(f"size_{gap_ms}"))
-        return F.struct(
-            F.lit(threshold).cast("bigint").alias("threshold"),
-            F.lit(gap_ms).cast("bigint").alias("gap_ms"),
-            sum_where(applies, "kept").alias("kept_readings"),
-            F.count(size).alias("sessions"),
-            F.count_if(size >= least_count).alias("reported_sessions"),
-            or_zero(F.max(size)).alias("largest_session"),
-        )
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    running, sizes, outcomes = {}, {}, []
+    for no, threshold in enumerate(thresholds):
+        kept, through = F.col(f"kept_{no}"), F.col(f"through_{no}")
+        running[f"through_{no}"] = F.sum(kept).over(so_far)
+        running[f"pause_{no}"] = F.col(f"start_{no}") - F.max(f"last_{no}").over(earlier)
+        for gap_ms in gaps_ms:
+            opens = F.coalesce(F.col(f"pause_{no}") > gap_ms, kept > 0)
+            sizes[f"size_{no}_{gap_ms}"] = through - F.max(F.when(opens, through - kept)).over(so_far)
+            outcomes.append(_sweep_outcome(threshold, gap_ms, kept, F.col(f"size_{no}_{gap_ms}"), least_count))
+    sized = _slices_by_threshold(messages, thresholds, min(gaps_ms)).withColumns(running).withColumns(sizes)
+    return sized.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _slices_by_threshold(messages: DataFrame, thresholds: Sequence[int], slice_ms: int) -> DataFrame:
+    """Per key and slice of time: the count, first and last time of the readings above the n-th threshold."""
+    pieces = {}
+    for no, threshold in enumerate(thresholds):
+        kept_ms = F.when(F.col("intensity") > threshold, F.col("arrived_ms"))
+        pieces |= {f"kept_{no}": F.count(kept_ms), f"start_{no}": F.min(kept_ms), f"last_{no}": F.max(kept_ms)}
+    kept = strong_readings(messages, SessionRules(threshold=min(thresholds)))
+    return kept.groupBy(*SESSION_KEYS, window_start("arrived_ms", slice_ms).alias("slice_ms")).agg(*named(pieces))
 
-    sized = placed.withColumns({f"size_{gap_ms}": size_at_session_end(gap_ms) for gap_ms in gaps_ms})
-    outcomes = F.array(*(outcome(threshold, gap_ms) for threshold in thresholds for gap_ms in gaps_ms))
-    return sized.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
 
+def _sweep_outcome(threshold: int, gap_ms: int, kept: Column, size: Column, least_count: int) -> Column:
+    """Aggregate: one row of the sweep, from each slice's `kept` readings and its session's `size` so far."""
 
-def _pieces_per_threshold(messages: DataFrame, thresholds: Sequence[int], slice_ms: int) -> DataFrame:
-    def piece(threshold: int) -> Column:
-        kept_ms = F.when(F.col("intensity") > threshold, F.col("arrived_ms"))
-        return F.struct(
-            F.lit(threshold).cast("bigint").alias("threshold"),
-            F.count(kept_ms).alias("kept"),
-            F.min(kept_ms).alias("start_ms"),
-            F.max(kept_ms).alias("last_ms"),
-        )
+    def sessions_reaching(count: int) -> Column:
+        return F.count_if((size - kept < count) & (size >= count))
 
-    slices = (
-        strong_readings(messages, SessionRules(threshold=min(thresholds)))
-        .groupBy(*SESSION_KEYS, window_start("arrived_ms", slice_ms))
-        .agg(F.array(*map(piece, thresholds)).alias("pieces"))
+    return F.struct(
+        F.lit(threshold).cast("bigint").alias("threshold"),
+        F.lit(gap_ms).cast("bigint").alias("gap_ms"),
+        or_zero(F.sum(kept)).alias("kept_readings"),
+        sessions_reaching(1).alias("sessions"),
+        sessions_reaching(max(least_count, 1)).alias("reported_sessions"),
+        or_zero(F.max(size)).alias("largest_session"),
     )
-    return slices.select(*SESSION_KEYS, F.inline("pieces")).where(F.col("kept") > 0)

@@ -2,15 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import integer_quotient
-from rillwork.functions.text import tuple_text
 from rillwork.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, window_start
-from rillwork.operators.count_windows import CountWindows
 from rillwork.operators.medians import lower_medians, value_counts
 from rillwork.operators.ordered import running_count, running_sum, scan
+from rillwork.operators.pairs import complete_pairs, pair_windows, window_average
 from rillwork.operators.windows import DEFAULT_WINDOW_MS, aggregate_windows
 
 RESOLUTIONS_MS = (DEFAULT_WINDOW_MS, MINUTE_MS, HOUR_MS, DAY_MS)
@@ -19,24 +17,13 @@ RESOLUTIONS_MS = (DEFAULT_WINDOW_MS, MINUTE_MS, HOUR_MS, DAY_MS)
 def running_pair_totals(pairs: DataFrame) -> DataFrame:
     """The key's count and sum after every pair, in order of arrival. Pairs with a null are skipped."""
     totals = {"running_count": running_count(), "running_sum": running_sum("pair_value")}
-    running = scan(_complete(pairs), ["pair_key"], ["arrived_at", "pair_id"], totals)
+    running = scan(complete_pairs(pairs), ["pair_key"], ["arrived_at", "pair_id"], totals)
     return running.select("pair_id", "pair_key", *totals)
 
 
-def pair_windows(size: int) -> CountWindows:
-    """Windows of `size` successive values of a key, for pairs that have `arrived_ms`."""
-    return CountWindows(["pair_key"], "arrived_ms", "pair_id", "pair_value", size)
-
-
-def window_average() -> dict[str, Column]:
-    """A count window's truncated `average`, and `printed`, the text `(count,average)`."""
-    average = integer_quotient("value_sum", "value_count")
-    return {"average": average, "printed": tuple_text("value_count", average)}
-
-
 def pair_averages(pairs: DataFrame, size: int) -> DataFrame:
     """The average of every `size` successive values of a key in bounded input. Values left over give no row."""
-    windows = pair_windows(size).numbered(_complete(pairs).withColumn("arrived_ms", F.unix_millis("arrived_at")))
+    windows = pair_windows(size).numbered(complete_pairs(pairs))
     full = windows.where(F.col("value_count") == size).withColumns(window_average())
     return full.select("pair_key", "window_no", "average", "printed")
 
@@ -71,7 +58,3 @@ def tick_median(ticks: DataFrame, group: list[str]) -> DataFrame:
     """A rule for whole windows: the count and the lower median of the ticks' values."""
     medians = lower_medians(value_counts(ticks, group, "tick_value"), group, "tick_value")
     return medians.select(*group, F.col("row_count").alias("tick_count"), F.col("median").alias("median_value"))
-
-
-def _complete(pairs: DataFrame) -> DataFrame:
-    return pairs.where(F.isnotnull("pair_key") & F.isnotnull("pair_value"))

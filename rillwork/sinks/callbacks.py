@@ -27,7 +27,12 @@ def row_sink(handle: Callable[[Row], None]) -> BatchSink:
 
 def print_sink(column: str) -> BatchSink:
     """Print `column` of every row to the log of the executor that holds it."""
-    return lambda batch, number: batch.select(column).foreach(lambda row: print(row[0], flush=True))
+
+    def print_line(row: Row) -> None:
+        # Tasks share the log, so a line and its ending must be one write.
+        print(f"{row[0]}\n", end="", flush=True)
+
+    return lambda batch, number: batch.select(column).foreach(print_line)
 
 
 def tee(*sinks: BatchSink) -> BatchSink:

@@ -89,3 +89,14 @@ class Commits:
         """Discard the commits that this very object wrote, but for `keep`. Those of other runs stay."""
         for number in self._written.keys() - set(keep):
             self._written.pop(number).discard()
+
+
+def pin_settings(folder: SharedPath, **settings: int | bool) -> None:
+    """Record the settings under which the state in `folder` is built, and refuse to go on under others.
+
+    Windows that were opened with one length or gap cannot be continued with another.
+    """
+    record = Commits(folder.spark, folder / "_settings")
+    record.add(0, None, settings)
+    if (recorded := record.latest_note()) != settings:
+        raise ValueError(f"{folder} was started with {recorded}; {settings} needs a new folder")

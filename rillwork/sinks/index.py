@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import as_column, or_zero
 from rillwork.paths import PathLike, SharedPath
+from rillwork.schemas import INDEX_SCHEMA
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sinks.tables import SnapshotTable, UpsertTable
 
 DEFAULT_INDEX_NAME = "messages"
-INDEX_SCHEMA = "doc_id string, doc_source struct<data: string>, doc_version bigint, indexed_at timestamp"
 
 
 def document_source(text: Column | str) -> Column:
@@ -73,13 +73,16 @@ class StoredIndex:
         if not parts:
             return self._initial.read()
         if len(parts) == 1:
-            return apply_writes(self._initial.read(), parts[0].read())
-        writes = _gathered(reduce(DataFrame.unionByName, (part.changes() for part in parts)))
-        return apply_writes(self._initial.read(), writes)
+            writes = _with_source(parts[0].read())
+        else:
+            writes = _gathered(reduce(DataFrame.unionByName, (part.changes() for part in parts)))
+        return apply_writes(self._initial.read(), writes) if self._initial.exists() else writes
 
     def _part(self, name: str) -> UpsertTable:
+        """One writer's documents. Their bodies only repeat their ids, so they are not stored."""
+        schema = "doc_id string, doc_version bigint, indexed_at timestamp"
         merge = {"doc_version": F.sum, "indexed_at": F.max}
-        return UpsertTable(self.spark, self._writers / name, INDEX_SCHEMA, ["doc_id"], merge)
+        return UpsertTable(self.spark, self._writers / name, schema, ["doc_id"], merge)
 
 
 class ClusterIndex:
@@ -112,7 +115,9 @@ Index = StoredIndex | ClusterIndex
 
 
 def _gathered(writes: DataFrame) -> DataFrame:
-    totals = writes.groupBy("doc_id").agg(
-        F.sum("doc_version").alias("doc_version"), F.max("indexed_at").alias("indexed_at")
-    )
-    return totals.select("doc_id", document_source("doc_id").alias("doc_source"), "doc_version", "indexed_at")
+    totals = (F.sum("doc_version").alias("doc_version"), F.max("indexed_at").alias("indexed_at"))
+    return _with_source(writes.groupBy("doc_id").agg(*totals))
+
+
+def _with_source(writes: DataFrame) -> DataFrame:
+    return writes.select("doc_id", document_source("doc_id").alias("doc_source"), "doc_version", "indexed_at")

@@ -1,35 +1,10 @@
-"""Recorded inputs as Parquet tables, read in one go or as streams. Schemas are declared, never inferred."""
+"""Recorded inputs as Parquet tables, read in one go or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rillwork.paths import PathLike, SharedPath
-from rillwork.sinks.index import INDEX_SCHEMA
-
-MESSAGE_SCHEMA = (
-    "topic_partition bigint, topic_offset bigint, msg_key string, sent_at timestamp, arrived_at timestamp, "
-    "payload string"
-)
-COMMIT_SCHEMA = (
-    "commit_id bigint, group_name string, topic_partition bigint, next_offset bigint, committed_at timestamp"
-)
-FEED_SCHEMA = "line_id bigint, conn_id bigint, arrived_at timestamp, line_text string"
-LOG_SCHEMA = "file_path string, found_at timestamp, line_no bigint, line_text string"
-TEXT_SCHEMA = "line_id bigint, arrived_at timestamp, line_text string"
-PAIR_SCHEMA = "pair_id bigint, arrived_at timestamp, pair_key bigint, pair_value bigint"
-TICK_SCHEMA = "tick_id bigint, source_id bigint, arrived_at timestamp, tick_key string, tick_value int"
-
-SCHEMAS = {
-    "topic_messages": MESSAGE_SCHEMA,
-    "topic_commits": COMMIT_SCHEMA,
-    "index_docs": INDEX_SCHEMA,
-    "feed_lines": FEED_SCHEMA,
-    "log_lines": LOG_SCHEMA,
-    "text_lines": TEXT_SCHEMA,
-    "keyed_pairs": PAIR_SCHEMA,
-    "keyed_ticks": TICK_SCHEMA,
-    "documents": "doc_id bigint, text string",
-}
+from rillwork.schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, tables: PathLike, name: str) -> DataFrame:
@@ -38,6 +13,7 @@ def read_table(spark: SparkSession, tables: PathLike, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables: PathLike, name: str) -> DataFrame:
+    """Like `read_table`, as a stream."""
     return stream_parquet(spark, f"{tables}/{name}.parquet", SCHEMAS[name])
 
 

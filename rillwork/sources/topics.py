@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.paths import PathLike, SharedPath
+from rillwork.schemas import MESSAGE_SCHEMA
 from rillwork.sinks.tables import SnapshotTable
-from rillwork.sources.tables import MESSAGE_SCHEMA, stream_parquet
+from rillwork.sources.tables import stream_parquet
 
 EARLIEST = "earliest"
 LATEST = "latest"

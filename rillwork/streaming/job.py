@@ -18,7 +18,7 @@ from rillwork.paths import PathLike, SharedPath
 from rillwork.scratch import scratch_scope
 from rillwork.session import parallelism, temporary_settings
 from rillwork.sinks.callbacks import BatchSink, line_sink
-from rillwork.sinks.commits import Commits
+from rillwork.sinks.commits import Commits, pin_settings
 from rillwork.sinks.tables import AppendTable, SnapshotTable, UpsertTable
 from rillwork.streaming.clock import Clock
 from rillwork.streaming.deliveries import Delivery, OutOfOrderInput, deliver_to, merge_inputs
@@ -35,6 +35,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Counting the rows in the state store costs a lookup per write, which a run through a backlog can do without.
+BACKLOG_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 # On a mounted file system the default manager starts several processes per rename. This one renames directly.
 MOUNTED_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -59,16 +61,19 @@ class StreamJob:
     """One or more streaming queries whose checkpoints, state and outputs all lie below `folder`.
 
     A subclass declares its queries when it is built. A job built again on the same folder goes on
-    where the last one stopped or failed, without losing or doubling output.
+    where the last one stopped or failed, without losing or doubling output. `pinned` are the settings
+    that shape the job's state, and so must be the same each time.
 
     - `start` runs it in the background until `stop`; `wait` blocks meanwhile.
     - `catch_up` processes the input that is there and returns, keeping open windows.
     - `finish` does the same, then ends the input, which closes all windows for good.
     """
 
-    def __init__(self, spark: SparkSession, folder: PathLike, *, wall_clock: bool = False):
+    def __init__(self, spark: SparkSession, folder: PathLike, *, wall_clock: bool = False, **pinned: int):
         self.spark = spark
         self.folder = SharedPath(spark, folder)
+        if pinned:
+            pin_settings(self.folder, wall_clock=wall_clock, **pinned)
         self.clock = Clock(self.folder / "signals", wall_clock)
         self._clocks = [self.clock]
         self._routes: list[_Route] = []
@@ -205,6 +210,8 @@ class StreamJob:
         if self._running:
             raise RuntimeError(f"the job in {self.folder} is already running")
         defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+        if trigger.get("availableNow"):
+            defaults |= BACKLOG_SETTINGS
         if self.folder.is_mounted():
             defaults |= MOUNTED_SETTINGS
         unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}

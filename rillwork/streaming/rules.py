@@ -38,7 +38,7 @@ class WindowRuleJob(StreamJob):
         result_schema: str,
         window_ms: int = DEFAULT_WINDOW_MS,
     ):
-        super().__init__(stream.sparkSession, folder)
+        super().__init__(stream.sparkSession, folder, window_ms=window_ms)
         self._keys, self._time, self._rule, self._window_ms = list(keys), time, rule, window_ms
         self.open_rows = self.state_table("open_rows", stream.schema.toNullable().toDDL())
         self.windows = self.append_table("windows", result_schema)

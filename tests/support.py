@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rillwork.plans.catalog import all_plans
-from rillwork.sources.tables import SCHEMAS, stream_parquet
+from rillwork.schemas import SCHEMAS
+from rillwork.sources.tables import stream_parquet
 
 # 2024-03-04 00:00 UTC.
 MONDAY_MS = 1_709_510_400_000

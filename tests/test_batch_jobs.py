@@ -19,10 +19,9 @@ from rillwork.models.summaries import DistinctUsers, IndexMembership
 from rillwork.operators.parsing import MalformedInput
 from rillwork.operators.readings import readings
 from rillwork.reports.feed import on_time_sums
-from rillwork.sinks.index import INDEX_SCHEMA
+from rillwork.schemas import COMMIT_SCHEMA, FEED_SCHEMA, INDEX_SCHEMA, MESSAGE_SCHEMA
 from rillwork.sinks.tables import SnapshotTable
 from rillwork.sources.lines import literal_lines
-from rillwork.sources.tables import COMMIT_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA
 from tests.support import frame, messages, rows_of, text_lines
 
 pytestmark = pytest.mark.side_by_side

@@ -17,7 +17,7 @@ from rillwork.operators.readings import sensor_sessions
 from rillwork.operators.sketches import frequent_items, quantile_sketch, quantiles
 from rillwork.operators.windows import process_windows
 from rillwork.reports.totals import recency_score
-from rillwork.sources.tables import MESSAGE_SCHEMA
+from rillwork.schemas import MESSAGE_SCHEMA
 from tests import brute
 from tests.support import frame, messages, rows_of
 
@@ -179,6 +179,12 @@ def test_reach_follows_contacts_in_time_order(spark, tiny_blocks, seed):
     assert dict(reached.collect()) == brute.earliest_reach(stays, origin)
 
 
+def test_a_user_reached_during_a_stay_passes_it_on_only_at_the_next_entry(spark):
+    stays = [(0, "a", 50, 60), (1, "a", 40, 55), (1, "b", 10, 90), (2, "b", 0, 90), (3, "b", 0, 65), (4, "b", 70, 80)]
+    reached = overlaps.earliest_reach(frame(spark, STAY_SCHEMA, stays), frame(spark, "user_id bigint", [(0,)]))
+    assert dict(reached.collect()) == brute.earliest_reach(stays, 0) == {1: 50, 2: 70, 4: 70}
+
+
 def test_reach_crosses_a_chain_of_thousands_of_contacts(spark):
     stays = [(user, "hall", 10 * user, 10 * user + 11) for user in range(3000)]
     reached = overlaps.earliest_reach(frame(spark, STAY_SCHEMA, stays), frame(spark, "user_id bigint", [(5,)]))

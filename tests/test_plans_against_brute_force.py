@@ -12,10 +12,12 @@ import pytest
 from rillwork.functions.times import DAY_MS, HOUR_MS
 from rillwork.plans import feed_sql, logs_sql, text_sql
 from rillwork.plans.catalog import all_plans
-from rillwork.plans.common_sql import READINGS, SESSIONS, day_of
+from rillwork.plans.common_sql import READINGS, SESSIONS, day_of, floor_to
 from tests import brute
-from tests.hostile import write_hostile_tables
-from tests.support import expected_sql, query
+from tests.hostile import hostile_tables, write_hostile_tables
+from tests.support import expected_sql, query, write_tables
+
+ARRIVAL_HOUR_MS = floor_to("epoch_ms(arrived_at)", HOUR_MS)
 
 
 def stays(tables):
@@ -54,7 +56,7 @@ def location_rank(rows, tables):
 
 
 def topic_load_forecast(rows, tables):
-    arrivals = query(tables, f"SELECT topic_partition, epoch_ms(arrived_at) // {HOUR_MS} FROM topic_messages")
+    arrivals = query(tables, f"SELECT topic_partition, {ARRIVAL_HOUR_MS} // {HOUR_MS} FROM topic_messages")
     volumes = Counter(arrivals.fetchall())
     hours = range(min(hour for _, hour in volumes), max(hour for _, hour in volumes) + 1)
     t = np.arange(len(hours) + 24)
@@ -133,7 +135,7 @@ def approx_intensity_quantiles(rows, tables):
 
 def approx_feed_delay_quantiles(rows, tables):
     delays = f"""
-        SELECT epoch_ms(arrived_at) // {HOUR_MS} * {HOUR_MS}, list(epoch_ms(arrived_at) - event_ms)
+        SELECT {ARRIVAL_HOUR_MS}, list(epoch_ms(arrived_at) - event_ms)
         FROM ({feed_sql.FEED_LATE_LINE_AUDIT}) JOIN feed_lines USING (line_id) GROUP BY 1"""
     exact = dict(query(tables, delays).fetchall())
     assert len(rows) == len(exact)
@@ -231,5 +233,12 @@ def test_on_hostile_tables_in_another_time_zone(spark, tmp_path, tiny_blocks, ch
     check([tuple(row) for row in all_plans()[check.__name__](spark, tables).collect()], tables)
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("check", [topic_load_forecast, approx_feed_delay_quantiles, approx_distinct_users])
+def test_on_both_sides_of_1970(spark, tmp_path, tiny_blocks, check):
+    tables = write_tables(tmp_path, hostile_tables(seed=2, start_ms=-2 * DAY_MS))
+    check([tuple(row) for row in all_plans()[check.__name__](spark, tables).collect()], tables)
+
+
 def test_every_plan_has_either_sql_or_a_check():
     assert {check.__name__ for check in CHECKS} == {name for name in all_plans() if not expected_sql(name)}

@@ -17,8 +17,8 @@ from rillwork.jobs.text import RunningWordCountJob, WordCountTableJob
 from rillwork.jobs.ticks import KeyedWindowSumJob, SlidingSumJob, SourceAccountJob
 from rillwork.jobs.topic import ArchiveJob, DedupJob
 from rillwork.reports.totals import tick_median
+from rillwork.schemas import SCHEMAS
 from rillwork.sinks.index import StoredIndex
-from rillwork.sources.tables import SCHEMAS
 from rillwork.streaming.job import StreamJob
 from rillwork.streaming.rules import WindowRuleJob
 from tests.hostile import hostile_tables

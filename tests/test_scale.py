@@ -15,8 +15,10 @@ from rillwork.operators.basics import join_splittable
 from rillwork.operators.lateness import EventWindows
 from rillwork.operators.readings import readings
 from rillwork.plans.sessions import sessions_open_at_stop
+from rillwork.schemas import SCHEMAS
 from rillwork.scratch import checkpoint_root, materialize, scratch_scope
-from rillwork.sources.tables import SCHEMAS, read_table, stream_table
+from rillwork.sinks.index import StoredIndex, documents
+from rillwork.sources.tables import read_table, stream_table
 from tests.hostile import write_hostile_tables
 from tests.support import assert_matches_sql, expected_sql, frame, query, rows_of
 
@@ -62,6 +64,12 @@ def test_open_sessions_never_shuffle_single_readings(spark, recorded, capsys):
     assert steps[steps.index("Generate") - 1] == "HashAggregate"
 
 
+def test_an_index_that_started_empty_is_read_without_a_join(spark, tmp_path, capsys):
+    index = StoredIndex(spark, tmp_path)
+    index.writer("only")(documents(frame(spark, "text string, at timestamp", [("m", 0)]), "text", "at"), 0)
+    assert "Join" not in plan_of(index.read(), capsys)
+
+
 @pytest.mark.parametrize("windows", [EventWindows(10, 0), EventWindows(7, 18)], ids=str)
 def test_late_rows_are_found_without_sorting_them(spark, tiny_blocks, windows):
     draw, graces = random.Random(4), {"late": 0, "later": 3, "latest": 40}

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from rillwork.schemas import INDEX_SCHEMA
 from rillwork.sinks.callbacks import line_sink, row_sink, tee
-from rillwork.sinks.index import INDEX_SCHEMA, ClusterIndex, StoredIndex, documents
+from rillwork.sinks.index import ClusterIndex, StoredIndex, documents
 from rillwork.sinks.tables import AppendTable, SnapshotTable, UpsertTable
 from tests.support import frame, rows_of, text_lines
 

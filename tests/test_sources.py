@@ -12,10 +12,10 @@ from rillwork.jobs.ticks import KeyedWindowSumJob, SourceAccountJob
 from rillwork.jobs.topic import ConsumeJob
 from rillwork.operators.parsing import parse_feed
 from rillwork.reports.totals import running_pair_totals
+from rillwork.schemas import MESSAGE_SCHEMA, TICK_SCHEMA
 from rillwork.sources.generators import fixed_counter, generated_feed, generated_ticks, live_counter
 from rillwork.sources.lines import feed_from_folder, literal_pairs
 from rillwork.sources.parallel import stream_from
-from rillwork.sources.tables import MESSAGE_SCHEMA, TICK_SCHEMA
 from rillwork.sources.topics import Subscription, broker_messages
 from tests.support import Inbox, frame, messages, rows_of, text_lines
 

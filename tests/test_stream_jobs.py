@@ -16,9 +16,9 @@ from rillwork.jobs.ticks import KeyedWindowSumJob
 from rillwork.jobs.topic import ArchiveJob, DedupJob
 from rillwork.operators.folds import reduce_in_order
 from rillwork.reports.totals import recency_score
+from rillwork.schemas import FEED_SCHEMA, LOG_SCHEMA, MESSAGE_SCHEMA, PAIR_SCHEMA, TICK_SCHEMA
 from rillwork.sinks.index import StoredIndex
 from rillwork.sources.replay import Replay
-from rillwork.sources.tables import FEED_SCHEMA, LOG_SCHEMA, MESSAGE_SCHEMA, PAIR_SCHEMA, TICK_SCHEMA
 from rillwork.streaming.deliveries import OutOfOrderInput
 from rillwork.streaming.rules import KeyedRuleJob, WindowRuleJob
 from tests.support import Inbox, frame, messages, rows_of, text_lines
@@ -104,6 +104,15 @@ def test_a_supplied_reduce_gets_a_window_whole_though_it_spans_deliveries(spark,
     assert rows_of(job.open_rows.read(), "pair_value") == [(7,)]
 
 
+def test_a_job_refuses_to_continue_its_state_under_other_settings(spark, tmp_path):
+    stream = Inbox(spark, tmp_path / "in", TICK_SCHEMA).stream
+    for _ in range(2):
+        KeyedWindowSumJob(stream, tmp_path / "job", window_ms=7000)
+    for changed in ({"window_ms": 5000}, {"window_ms": 7000, "wall_clock": True}):
+        with pytest.raises(ValueError, match="needs a new folder"):
+            KeyedWindowSumJob(stream, tmp_path / "job", **changed)
+
+
 def test_a_delivery_that_goes_back_in_time_fails_before_it_is_written(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", PAIR_SCHEMA, pairs(1, first=10))
     job = CountAverageJob(inbox.stream, tmp_path / "job").catch_up()
