@@ -12,6 +12,7 @@ from rillwork.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each leaves its function in `run`."""
     parser = argparse.ArgumentParser(prog="rillwork", description=rillwork.__doc__)
     parser.add_argument("--master", help="Spark master URL; by default spark-submit decides")
     parser.add_argument("--log-level", choices=["DEBUG", "INFO", "WARNING"], default="INFO", help="of the job's log")
@@ -32,6 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command that `arguments` name, in `spark` or else in a session with the library's defaults."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(rillwork.__name__).setLevel(options.log_level)

@@ -21,11 +21,13 @@ class Command(NamedTuple):
 
 
 def option(flag: str, purpose: str, **details: Any) -> Option:
+    """An argument for `argparse`. Its help shows `purpose` and any default."""
     shown = f"{purpose} (default: %(default)s)" if "default" in details else purpose
     return lambda parser: parser.add_argument(flag, help=shown, **details)
 
 
 def one_of(*alternatives: Option) -> Option:
+    """Alternatives of which exactly one must be given."""
     def add_to(parser: ArgumentParser) -> None:
         group = parser.add_mutually_exclusive_group(required=True)
         for alternative in alternatives:
@@ -45,4 +47,5 @@ SESSION_RULES = (
 
 
 def session_rules(options: Namespace) -> SessionRules:
+    """The rules that the options in `SESSION_RULES` give."""
     return SessionRules(options.threshold, options.gap_ms, options.least_count)

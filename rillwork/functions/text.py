@@ -29,4 +29,5 @@ def tuple_text(*fields: Column | str) -> Column:
 
 
 def window_count_text(start_ms: Column | str, length_ms: int, count: Column | str) -> Column:
+    """The line that reports a window's count, with its bounds in epoch milliseconds."""
     return F.format_string(WINDOW_COUNT_FORMAT, start_ms, as_column(start_ms) + length_ms, count)

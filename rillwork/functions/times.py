@@ -20,6 +20,7 @@ def window_start(time_ms: Column | str, length_ms: int) -> Column:
 
 
 def utc_day(time_ms: Column | str) -> Column:
+    """The UTC date of `time_ms`."""
     return F.date_from_unix_date(integer_quotient(window_start(time_ms, DAY_MS), F.lit(DAY_MS)).cast("int"))
 
 

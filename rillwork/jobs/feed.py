@@ -190,6 +190,7 @@ def audit_late_lines(lines: DataFrame, folder: PathLike, windows: EventWindows =
 
 
 def window_sum_table(spark: SparkSession, path: PathLike) -> UpsertTable:
+    """Published window sums that `repair_window_sums` can correct."""
     return UpsertTable(spark, path, SUM_SCHEMA, ["window_start_ms"])
 
 

@@ -44,6 +44,7 @@ class Quarantine:
         return accepted(batch)
 
     def read(self) -> DataFrame:
+        """All rows set aside so far."""
         return self._table.read()
 
 
@@ -54,6 +55,7 @@ class Loaded(NamedTuple):
     quarantine: DataFrame
 
     def all_rows(self) -> DataFrame:
+        """Both tables as one, with `status`. Columns that one of them lacks are null in its rows."""
         return self.accepted.withColumn("status", F.lit(OK)).unionByName(self.quarantine, allowMissingColumns=True)
 
 
@@ -64,6 +66,7 @@ def load_readings(messages: DataFrame, folder: PathLike, strict: bool = False) -
 
 
 def load_feed(lines: DataFrame, folder: PathLike, strict: bool = False) -> Loaded:
+    """Parse feed lines. A line with a bad value keeps its time and spelling in the quarantine."""
     typed = ["line_id", "conn_id", "arrived_at", "event_ms", "value_text", "value_number"]
     return _load(parse_feed(lines), typed, [*FEED_TRACE, "event_ms", "value_text"], folder, strict)
 

@@ -16,6 +16,7 @@ DEFAULT_SLIDING_MS = 30_000
 
 
 def tick_totals() -> Aggregate:
+    """The `tick_count`, `total` and truncated `average` of ticks."""
     return Aggregate(
         summarise={"tick_count": F.count("*"), "total": F.sum("tick_value")},
         merge={"tick_count": F.sum("tick_count"), "total": F.sum("total")},

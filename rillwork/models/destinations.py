@@ -19,6 +19,7 @@ class DestinationModel:
         self.accuracy = SnapshotTable(spark, f"{folder}/accuracy")
 
     def train(self, moves: DataFrame) -> None:
+        """Learn both tables from `moves`, replacing what was learned before."""
         self.personal.replace(_commonest(moves, ["user_id", "from_location"], "personal_choice"))
         self.general.replace(_commonest(moves, ["from_location"], "general_choice"))
 

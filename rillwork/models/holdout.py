@@ -13,5 +13,6 @@ def newest_day_start(messages: DataFrame) -> int:
 
 
 def split_off_newest_day(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages from before the newest day, and those of that day."""
     is_earlier = F.col("arrived_at") < F.timestamp_millis(F.lit(newest_day_start(messages)))
     return messages.where(is_earlier), messages.where(~is_earlier)

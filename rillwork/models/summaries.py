@@ -21,11 +21,13 @@ class DistinctUsers:
         self.summaries = SnapshotTable(spark, path)
 
     def build(self, readings: DataFrame) -> None:
+        """Replace the stored sketches with those of `readings`."""
         days = readings.groupBy("location", utc_day("arrived_ms").alias("day"))
         sketch = F.hll_sketch_agg("user_id", DISTINCT_SKETCH_BITS)
         self.summaries.replace(days.agg(F.count("*").alias("reading_count"), sketch.alias("sketch")))
 
     def by_day(self) -> DataFrame:
+        """Per location and `day`: the exact `reading_count` and the estimated `users`."""
         return self.summaries.read().select("location", "day", "reading_count", _users(F.col("sketch")))
 
     def between(self, first: datetime.date | None = None, last: datetime.date | None = None) -> DataFrame:
@@ -46,6 +48,7 @@ class IndexMembership:
         self.summary = SnapshotTable(spark, path)
 
     def build(self, index: DataFrame) -> None:
+        """Replace the stored filter with one that is sized for `index`."""
         words = filter_words(index.count())
         self.summary.replace(membership_filter(index, "doc_id", words), words=words)
 

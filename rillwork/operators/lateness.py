@@ -37,6 +37,7 @@ class EventWindows:
             raise ValueError(f"the window must be positive and the delay not negative, unlike in {self}")
 
     def start(self) -> Column:
+        """The start of the window that holds the row's `event_ms`."""
         return window_start("event_ms", self.window_ms)
 
     def is_closed(self, newest_ms: Column | str, grace_ms: int = 0) -> Column:

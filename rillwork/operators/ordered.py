@@ -21,6 +21,8 @@ IS_CUT = "_is_cut"
 # At most this many cuts are made whatever the table's size, which bounds all that is broadcast here.
 MAX_CUTS = 65_536
 CUTS_PER_TASK = 16
+# Cutting takes a second pass. That pays only if some key holds a whole task's share of the rows, or this share.
+SHARE_WORTH_CUTTING = 1 / 8
 # A key that draws fewer cuts holds well under one task's share and stays whole.
 MIN_CUTS_PER_KEY = 4
 # One row in this many is a candidate for a cut, so blocks are on average no smaller.
@@ -45,6 +47,7 @@ class Total:
 
 
 def running_sum(value: Column | str) -> Total:
+    """The sum up to and including each row. Nulls are skipped, as in all totals."""
     return Total(as_column(value), F.sum, _add, _THROUGH_ROW)
 
 
@@ -99,7 +102,7 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     chosen = _choose_cuts(rows, keys, order)
     fixed = chosen.toArrow()
     cut_count = len(fixed["cuts"][0])
-    if cut_count == 0:
+    if cut_count == 0 or fixed["top_share"][0].as_py() < min(1 / parallelism(rows.sparkSession), SHARE_WORTH_CUTTING):
         return _uncut(rows, keys), False
 
     key_hashes = ", ".join(f"{key_hash}L" for key_hash in fixed["key_hashes"][0].as_py())
@@ -127,7 +130,10 @@ def _uncut(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row: the sorted positions of randomly drawn rows, so a key is cut in proportion to its size."""
+    """One row: the sorted `cuts`, the `key_hashes` of the keys that they cut, and the largest key's `top_share`.
+
+    Cuts are the positions of randomly drawn rows, so a key is cut in proportion to its size.
+    """
     tasks = parallelism(rows.sparkSession)
     lot = F.xxhash64(*keys, *order)
     drawn = (
@@ -138,9 +144,11 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .limit(min(CUTS_PER_TASK * tasks, MAX_CUTS))
     )
     per_key = drawn.groupBy(*keys).agg(F.collect_list(F.struct(*keys, *order)).alias("cuts"))
-    return per_key.where(F.size("cuts") >= MIN_CUTS_PER_KEY).agg(
-        F.sort_array(F.flatten(F.collect_list("cuts"))).alias("cuts"),
-        F.collect_list(_key_hash(keys)).alias("key_hashes"),
+    is_heavy = F.size("cuts") >= MIN_CUTS_PER_KEY
+    return per_key.agg(
+        F.sort_array(F.flatten(F.collect_list(F.when(is_heavy, F.col("cuts"))))).alias("cuts"),
+        F.collect_list(F.when(is_heavy, _key_hash(keys))).alias("key_hashes"),
+        F.try_divide(F.max(F.size("cuts")), F.sum(F.size("cuts"))).alias("top_share"),
     )
 
 

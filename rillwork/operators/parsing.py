@@ -82,10 +82,12 @@ def is_ok() -> Column:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
+    """The well-formed rows of a parser's result, without `status`."""
     return parsed.where(is_ok()).drop("status")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The malformed rows of a parser's result, with the reason in `status`."""
     return parsed.where(~is_ok())
 
 

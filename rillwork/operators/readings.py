@@ -35,6 +35,7 @@ class SessionRules:
         return F.col("reading_count") >= self.least_count
 
     def sessions(self, aggregate: Aggregate | None = None) -> Sessions:
+        """Sessions per user and location, summarised by `aggregate` or else by `intensity_average`."""
         return Sessions(SESSION_KEYS, self.gap_ms, aggregate or intensity_average())
 
 
@@ -42,6 +43,7 @@ DEFAULT_RULES = SessionRules()
 
 
 def intensity_average() -> Aggregate:
+    """A session's `reading_count`, `intensity_sum` and truncated `average_intensity`."""
     return integer_average("intensity", count="reading_count", total="intensity_sum", average="average_intensity")
 
 
@@ -56,6 +58,7 @@ def readings(messages: DataFrame) -> DataFrame:
 
 
 def strong_readings(messages: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    """The `readings` that can open or extend a session."""
     return readings(messages).where(rules.is_strong())
 
 

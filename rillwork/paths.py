@@ -83,6 +83,7 @@ class OwnFolder(SharedPath):
     """A folder that this process created with `new_folder`: the only kind the library moves or removes."""
 
     def part(self, name: str) -> OwnFolder:
+        """A subfolder, which belongs to this process as well."""
         return OwnFolder(self.spark, self / name)
 
     def move_to(self, target: SharedPath) -> OwnFolder:
@@ -98,6 +99,7 @@ class OwnFolder(SharedPath):
         self._system.delete(self._path, True)
 
     def discard_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
         self._system.deleteOnExit(self._path)
 
 

@@ -1,6 +1,6 @@
 """Ready-made runs of every job, report and model over a folder of recorded tables.
 
-A plan takes a session and the folder that `sources.tables` describes, and returns a DataFrame.
+A plan takes a session and a folder of the tables in `rillwork.schemas`, and returns a DataFrame.
 Plans that write also take `output`; without it they write to a scratch folder that lasts as long
 as the application. Each `*_sql` module states the results of its neighbour in DuckDB SQL, as an
 independent check.

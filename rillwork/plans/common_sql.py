@@ -2,10 +2,12 @@
 
 
 def number(text: str, data_type: str = "bigint") -> str:
+    """`text` as an integer, or null unless it is exactly one that fits."""
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {data_type}) END"
 
 
 def floor_to(time_ms: str, length_ms: int | str) -> str:
+    """Rounds down also before 1970, where DuckDB's integer division would round up."""
     return f"({time_ms} - ({time_ms} % {length_ms} + {length_ms}) % {length_ms})"
 
 

@@ -8,6 +8,7 @@ from rillwork.operators.basics import with_columns_once
 
 
 def deliveries_per_payload(messages: DataFrame) -> DataFrame:
+    """Each distinct non-null `payload` with its number of `deliveries`."""
     return messages.dropna(subset="payload").groupBy("payload").agg(F.count("*").alias("deliveries"))
 
 

@@ -1,9 +1,10 @@
 """The health of a topic and of its consumers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import or_zero
+from rillwork.functions.times import MINUTE_MS, window_start
 from rillwork.operators.basics import join_splittable
 from rillwork.operators.ordered import max_before, running_max, scan
 from rillwork.operators.parsing import parse_readings, rejected
@@ -72,33 +73,39 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per commit: the partition's head at that moment, the lag behind it, and whether the group went back.
-
-    Commits are set into the partition's timeline, after messages of the same instant, and pick up
-    the running maximum of its offsets; a range join would pair each with all earlier messages.
-    """
+    """Per commit: the partition's head at that moment, the lag behind it, and whether the group went back."""
     commit_order = ["committed_at", "commit_id"]
     previous = {"previous": max_before(F.struct(*commit_order, "next_offset"))}
-    rewound = F.coalesce(F.col("next_offset") < F.col("previous.next_offset"), F.lit(False))
-    traced = scan(commits, ["group_name", "topic_partition"], commit_order, previous).select(
-        "commit_id",
-        "group_name",
-        "topic_partition",
-        "next_offset",
-        F.unix_millis("committed_at").alias("at_ms"),
-        rewound.alias("rewound"),
-    )
-    arrivals = messages.groupBy("topic_partition", F.unix_millis("arrived_at").alias("at_ms")).agg(
-        F.max("topic_offset").alias("topic_offset")
-    )
-    timeline = materialize(traced.unionByName(arrivals, allowMissingColumns=True), "partition-timeline")
-    placed = scan(timeline, ["topic_partition"], ["at_ms", "commit_id"], {"newest": running_max("topic_offset")})
+    traced = scan(commits, ["group_name", "topic_partition"], commit_order, previous)
     head, consumed = F.col("newest") + 1, F.col("next_offset")
-    return placed.where(F.isnotnull("commit_id")).select(
+    return join_splittable(traced, _newest_offsets(messages, commits), ["topic_partition", "committed_at"]).select(
         "commit_id",
         "group_name",
         "topic_partition",
         head.alias("head_offset"),
         F.when(head <= consumed, 0).otherwise(head - consumed).alias("offset_lag"),
-        "rewound",
+        F.coalesce(consumed < F.col("previous.next_offset"), F.lit(False)).alias("rewound"),
+    )
+
+
+def _newest_offsets(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per partition and `committed_at`: the `newest` offset that had arrived by then.
+
+    A range join would pair each commit with all earlier messages. Instead, commits are set into the
+    partition's timeline and pick up its running maximum: first within each minute, which has a bounded
+    number of instants, and then across minutes, of which only the last instant still matters.
+    """
+    arrivals = messages.select("topic_partition", F.col("arrived_at").alias("at"), "topic_offset")
+    saves = commits.select("topic_partition", F.col("committed_at").alias("at"), F.lit(True).alias("has_commit"))
+    instants = (
+        arrivals.unionByName(saves, allowMissingColumns=True)
+        .groupBy("topic_partition", "at")
+        .agg(F.max("topic_offset").alias("newest"), F.bool_or("has_commit").alias("has_commit"))
+        .withColumn("minute_ms", window_start(F.unix_millis("at"), MINUTE_MS))
     )
+    in_minute = Window.partitionBy("minute_ms", "topic_partition").orderBy("at")
+    so_far = in_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = instants.withColumns({"newest": F.max("newest").over(so_far), "next_at": F.lead("at").over(in_minute)})
+    marks = materialize(swept.where(F.col("has_commit") | F.isnull("next_at")).drop("minute_ms", "next_at"), "marks")
+    placed = scan(marks, ["topic_partition"], ["at"], {"newest": running_max("newest")})
+    return placed.where("has_commit").select("topic_partition", F.col("at").alias("committed_at"), "newest")

@@ -38,6 +38,7 @@ class Commits:
         return self.folder(number).exists()
 
     def numbers(self, before: int | None = None) -> list[int]:
+        """The numbers of the complete commits, ascending."""
         found = (int(name.removeprefix(PREFIX)) for name in self.path.names() if name.startswith(PREFIX))
         return sorted(number for number in found if before is None or number < before)
 
@@ -48,6 +49,7 @@ class Commits:
         return max(self.numbers(), default=-1) + 1
 
     def latest_note(self, before: int | None = None) -> dict[str, Any]:
+        """The note of the newest commit; empty if there is no commit."""
         number = self.latest(before)
         return {} if number is None else json.loads((self.folder(number) / NOTE_FILE).read_text())
 
@@ -80,6 +82,7 @@ class Commits:
             logger.info("%d rows appended in %s", written.get["rows"], self.folder(number))
 
     def read(self, numbers: Iterable[int], schema: StructType) -> DataFrame:
+        """The rows of the given commits, as one table."""
         folders = [str(self.folder(number)) for number in numbers]
         if not folders:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -42,6 +42,7 @@ class AppendTable:
         return self.commits.read([number] if number in self.commits else [], self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
+        """All rows appended so far."""
         return self.commits.read(self.commits.numbers(before), self.schema)
 
     def stream(self) -> DataFrame:
@@ -78,6 +79,7 @@ class SnapshotTable:
         return self.commits.latest(before) is not None
 
     def note(self, before: int | None = None) -> dict[str, Any]:
+        """What was stored beside the newest version."""
         return self.commits.latest_note(before)
 
     def current_folder(self) -> SharedPath:

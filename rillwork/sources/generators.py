@@ -14,10 +14,12 @@ FEED_VALUES = 100
 
 
 def live_counter(spark: SparkSession, rows_per_second: int) -> DataFrame:
+    """An endless counter on the real clock, as a stream."""
     return spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
 
 
 def fixed_counter(spark: SparkSession, rows: int, step_ms: int, start_ms: int = 0) -> DataFrame:
+    """A table of `rows` counts, `step_ms` apart."""
     counter = spark.range(rows).withColumnRenamed("id", "value")
     return counter.withColumn("timestamp", F.timestamp_millis(F.col("value") * step_ms + start_ms))
 

@@ -114,11 +114,15 @@ class StreamJob:
             _check_none_dropped(route, query)
 
     def catch_up(self) -> Self:
+        """Process the input that is there now, then stop. Open windows stay in the state."""
         self._launch({"availableNow": True})
         return self.wait()
 
     def finish(self, one_delivery: bool = False) -> Self:
-        """`one_delivery` saves a micro-batch if the source hands over all that remains at once."""
+        """Process the remaining input, then close all windows. The job cannot take new input afterwards.
+
+        `one_delivery` saves a micro-batch. Use it only if the source hands over all that remains at once.
+        """
         if not one_delivery:
             self.catch_up()
         for clock in self._clocks:

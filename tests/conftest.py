@@ -48,6 +48,7 @@ def tiny_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     """Cut keys of a few rows into blocks, as happens to keys of many thousands."""
     monkeypatch.setattr("rillwork.operators.ordered.MIN_BLOCK_ROWS", 2)
     monkeypatch.setattr("rillwork.operators.ordered.MAX_UNCUT_BYTES", 0)
+    monkeypatch.setattr("rillwork.operators.ordered.SHARE_WORTH_CUTTING", 0)
 
 
 @pytest.hookimpl(tryfirst=True)

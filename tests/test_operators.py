@@ -74,6 +74,17 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark):
     assert any_cut and largest < count / 10
 
 
+def test_evenly_spread_keys_are_not_cut(spark):
+    rows = spark.range(1_500_000).withColumn("key", F.col("id") % 5000)
+    assert not cut_into_blocks(rows, ["key"], ["id"])[1]
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_a_table_that_looks_large_may_turn_out_empty(spark, tiny_blocks, keys):
+    none_left = frame(spark, SCHEMA, skewed_rows(1)).repartition(2).where(F.rand(1) + F.col("value") > 99)
+    assert scan(none_left, keys, ["place"], {"sum": running_sum("value")}).collect() == []
+
+
 def test_a_running_sum_beyond_64_bits_fails_instead_of_wrapping(spark):
     rows = frame(spark, SCHEMA, [("a", 1, 2**63 - 1), ("a", 2, 1)])
     with pytest.raises(ArithmeticException):
