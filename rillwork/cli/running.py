@@ -9,6 +9,12 @@ from rillwork.streaming.job import DEFAULT_POLL_MS, StreamJob
 
 STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
 
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 RUN = (
     OUTPUT,
     option(
@@ -18,6 +24,14 @@ RUN = (
         default="stopped",
     ),
     option("--poll-ms", "how often to look for input", type=int, default=DEFAULT_POLL_MS),
+    option(
+        "--source-option",
+        "for Spark's reader of a Parquet input or a topic, such as maxBytesPerTrigger=50g; may be repeated",
+        type=_key_and_value,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+    ),
 )
 WALL_CLOCK = option("--wall-clock", "follow the real clock instead of recorded arrival times", action="store_true")
 

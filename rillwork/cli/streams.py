@@ -23,19 +23,19 @@ from rillwork.sources.tables import stream_parquet
 
 def running_word_count(spark: SparkSession, options: Namespace) -> None:
     """Emit a word's new count at each of its occurrences in a stream of text."""
-    lines = stream_parquet(spark, options.input, TEXT_SCHEMA)
+    lines = _input(spark, options, TEXT_SCHEMA)
     run_job(RunningWordCountJob(lines, options.output, sink=_printer(options)), options)
 
 
 def word_count_table(spark: SparkSession, options: Namespace) -> None:
     """Keep a table of word counts current while text arrives."""
-    run_job(WordCountTableJob(stream_parquet(spark, options.input, TEXT_SCHEMA), options.output), options)
+    run_job(WordCountTableJob(_input(spark, options, TEXT_SCHEMA), options.output), options)
 
 
 def count_average(spark: SparkSession, options: Namespace) -> None:
     """Average every few successive values of a key, and export the values still held at the stop."""
     job = CountAverageJob(
-        stream_parquet(spark, options.input, PAIR_SCHEMA),
+        _input(spark, options, PAIR_SCHEMA),
         options.output,
         size=options.size,
         initial_state=SnapshotTable(spark, options.initial_state).read() if options.initial_state else None,
@@ -47,7 +47,7 @@ def count_average(spark: SparkSession, options: Namespace) -> None:
 
 def count_timeout(spark: SparkSession, options: Namespace) -> None:
     """Average every few values of a key, flushing a partial window when the key goes idle."""
-    pairs = stream_parquet(spark, options.input, PAIR_SCHEMA)
+    pairs = _input(spark, options, PAIR_SCHEMA)
     run_job(CountTimeoutJob(pairs, options.output, size=options.size, idle_ms=options.idle_ms), options)
 
 
@@ -114,10 +114,14 @@ def log_window_count(spark: SparkSession, options: Namespace) -> None:
 
 def log_ingest(spark: SparkSession, options: Namespace) -> None:
     """Load log files into a raw table, each visible file once."""
-    polled = watch_folder(spark, options.watch) if options.watch else stream_parquet(spark, options.input, LOG_SCHEMA)
+    polled = watch_folder(spark, options.watch) if options.watch else _input(spark, options, LOG_SCHEMA)
     run_job(FolderIngestJob(polled, options.output), options)
 
 
+def _input(spark: SparkSession, options: Namespace, schema: str) -> DataFrame:
+    return stream_parquet(spark, options.input, schema, **dict(options.source_option))
+
+
 def _printer(options: Namespace, column: str = "printed") -> BatchSink | None:
     return print_sink(column) if options.print else None
 
@@ -128,13 +132,13 @@ def _windows(options: Namespace) -> EventWindows:
 
 def _ticks(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.input:
-        return stream_parquet(spark, options.input, TICK_SCHEMA)
+        return _input(spark, options, TICK_SCHEMA)
     return generated_ticks(live_counter(spark, options.generate))
 
 
 def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.input:
-        return stream_parquet(spark, options.input, FEED_SCHEMA)
+        return _input(spark, options, FEED_SCHEMA)
     if options.spool:
         return feed_from_folder(spark, options.spool)
     if options.socket:

@@ -88,7 +88,8 @@ def sensor_feed_join(spark: SparkSession, options: Namespace) -> None:
 
 
 def _subscription(options: Namespace) -> Subscription:
-    return Subscription(options.topic, options.group, options.start, options.servers, options.tables)
+    reader_options = dict(options.source_option)
+    return Subscription(options.topic, options.group, options.start, options.servers, options.tables, reader_options)
 
 
 def _messages_and_folder(spark: SparkSession, options: Namespace) -> tuple[DataFrame, SharedPath]:

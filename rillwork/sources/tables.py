@@ -17,17 +17,15 @@ def stream_table(spark: SparkSession, tables: PathLike, name: str) -> DataFrame:
     return stream_parquet(spark, f"{tables}/{name}.parquet", SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: PathLike, schema: str, max_bytes: int | None = None) -> DataFrame:
-    """Follow a Parquet folder, or read a single file as a stream.
+def stream_parquet(spark: SparkSession, path: PathLike, schema: str, **options: str) -> DataFrame:
+    """Follow a Parquet folder, or read a single file as a stream. `options` go to Spark's file source.
 
     Each micro-batch takes all files that are new, so the order of rows across a backlog's files
-    does not matter. `max_bytes` limits a micro-batch instead; for jobs that depend on arrival
+    does not matter. `maxBytesPerTrigger` limits a micro-batch instead; for jobs that depend on arrival
     order, use it only if files were written in that order, or else see `sources.replay`.
     """
     location = SharedPath(spark, path)
-    reader = spark.readStream.schema(schema)
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    reader = spark.readStream.schema(schema).options(**options)
     # Spark streams only from folders and patterns, so a single file is named by a pattern that matches it alone.
     source = location.parent / f"{{{location.name}}}" if location.is_file() else location
     return reader.parquet(str(source)).select(*StructType.fromDDL(schema).names)

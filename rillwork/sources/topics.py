@@ -1,6 +1,7 @@
 """Message topics as streams in `MESSAGE_SCHEMA`, from a broker or from a stored copy."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,8 @@ class Subscription:
     `start` applies only while the group has no saved position. It is `earliest`, `latest`, or a
     time in epoch milliseconds, meaning the latest offsets as of that time. Give `servers` for a
     Kafka broker, which needs Spark's Kafka connector, or `tables` for the folder that holds the
-    topic as `<topic>.parquet`.
+    topic as `<topic>.parquet`. `options` go to Spark's reader, such as a limit per micro-batch or
+    the broker's security settings.
     """
 
     topic: str
@@ -31,6 +33,7 @@ class Subscription:
     start: str | int = LATEST
     servers: str | None = None
     tables: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         if (self.servers is None) == (self.tables is None):
@@ -52,7 +55,7 @@ class Subscription:
             skipped.clear(0)
         elif not skipped.exists():
             skipped.replace(self._skipped_offsets(spark.read.schema(MESSAGE_SCHEMA).parquet(path)), 0, start=self.start)
-        messages = stream_parquet(spark, path, MESSAGE_SCHEMA)
+        messages = stream_parquet(spark, path, MESSAGE_SCHEMA, **self.options)
         if skipped.note().get("start", EARLIEST) == EARLIEST:
             return messages
         placed = messages.join(skipped.read(), "topic_partition", "left")
@@ -65,10 +68,12 @@ class Subscription:
         The group only prefixes the id that the broker sees. A job may read its stream with several
         queries, and under one id the broker would give each of them only some of the partitions.
         """
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "groupIdPrefix": self.group}
+        topic = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "groupIdPrefix": self.group}
         if isinstance(self.start, str):
-            return {**options, "startingOffsets": self.start}
-        return {**options, "startingTimestamp": str(self.start + 1), "startingOffsetsByTimestampStrategy": LATEST}
+            start = {"startingOffsets": self.start}
+        else:
+            start = {"startingTimestamp": str(self.start + 1), "startingOffsetsByTimestampStrategy": LATEST}
+        return {**topic, **start, **self.options}
 
     def _skipped_offsets(self, stored: DataFrame) -> DataFrame:
         if isinstance(self.start, int):

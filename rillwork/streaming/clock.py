@@ -1,7 +1,7 @@
 """What moves a stream's time when no row does.
 
 A watermark advances only with input, so the last windows of a quiet or finished stream would stay
-open. A `Clock` merges *beats* into the stream: rows that carry nothing but a time. One beat marks
+open. A `Clock` merges *beats* into the stream: rows that carry nothing but a time. A beat marks
 the end of input, and on the wall clock there is also one every second.
 """
 
@@ -37,9 +37,8 @@ class Clock:
         return rows.unionByName(beats.withColumn(IS_BEAT, F.lit(True)), allowMissingColumns=True)
 
     def has_ended(self) -> bool:
-        return (self._signals / "end").exists()
+        return bool(self._signals.names())
 
     def end(self) -> None:
-        """Signal the end of input. The job must not be running, or it could see the file half written."""
-        if not self.has_ended():
-            (self._signals / "end").write_text("end of input\n")
+        """Send a beat that marks the end of input. The job must not be running, or it could see it half written."""
+        (self._signals / f"end-{len(self._signals.names())}").write_text("end of input\n")

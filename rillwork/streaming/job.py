@@ -125,9 +125,9 @@ class StreamJob:
         """
         if not one_delivery:
             self.catch_up()
-        for clock in self._clocks:
-            clock.end()
-        return self.catch_up()
+        if any(map(_awaits_watermark, self._run_to_end())):
+            self._run_to_end()
+        return self
 
     def drain(self) -> Self:
         """Stop a started job once it has caught up and, on the wall clock, its last window has closed."""
@@ -210,6 +210,15 @@ class StreamJob:
         """The default sink of jobs that print: `column` as text lines in the subfolder `printed`."""
         return line_sink(self.spark, self.folder / "printed", column)
 
+    def _run_to_end(self) -> list[StreamingQuery]:
+        """Signal the end of input, process it, and return the queries that did so."""
+        for clock in self._clocks:
+            clock.end()
+        self._launch({"availableNow": True})
+        queries = [query for _, query in self._running]
+        self.wait()
+        return queries
+
     def _launch(self, trigger: Mapping[str, object], after_batch: Callable[[], object] | None = None) -> None:
         if self._running:
             raise RuntimeError(f"the job in {self.folder} is already running")
@@ -263,6 +272,16 @@ def _last_batch(query: StreamingQuery) -> int | None:
     return progress.batchId if progress else None
 
 
+def _awaits_watermark(query: StreamingQuery) -> bool:
+    """Whether a query's last micro-batch read input, whose watermark takes effect only in the next one.
+
+    Spark usually runs that one by itself, but stops after a single micro-batch if a source, such as the
+    wall clock or a supplied one, cannot fix in advance where it will end.
+    """
+    progress = query.lastProgress
+    return progress is not None and "watermark" in progress.eventTime and progress.numInputRows > 0
+
+
 def _is_settled(query: StreamingQuery) -> bool:
     """Whether a query holds no state and has nothing but heartbeats left to read."""
     progress = query.lastProgress

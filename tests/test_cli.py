@@ -5,9 +5,10 @@ import pytest
 from rillwork.cli import main
 from rillwork.jobs.sessions import SessionTable
 from rillwork.operators.parsing import MalformedInput
+from rillwork.schemas import MESSAGE_SCHEMA
 from rillwork.sinks.index import StoredIndex
 from rillwork.sinks.tables import SnapshotTable
-from tests.support import messages, rows_of, text_lines, write_tables
+from tests.support import Inbox, messages, rows_of, text_lines, write_tables
 
 pytestmark = pytest.mark.side_by_side
 
@@ -94,6 +95,30 @@ def test_commands_that_keep_a_table(spark, tmp_path, command, table, column, val
     assert rows_of(spark.read.parquet(str(out / table)), column) == [(value,) for value in values]
 
 
+def test_a_backlog_is_taken_in_steps_on_request(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "backlog.parquet", MESSAGE_SCHEMA)
+    for row in TABLES["topic_messages"]:
+        inbox.deliver([row])
+    source = f"--tables {tmp_path} --topic backlog --group g --start earliest --source-option maxFilesPerTrigger=2"
+    consumed = spark.read.parquet(str(run(spark, tmp_path, f"consume {source} --until end") / "backlog/g/messages"))
+    assert rows_of(consumed.groupBy("commit").count()) == [(0, 2), (1, 1)]
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "column", "values"),
+    [
+        ("log-ingest --watch", "lines", "line_text", ["1 up", "2 up", "5,7"]),
+        ("log-window-count --watch", "windows", "line_count", [2]),
+        ("corrected-sum --spool", "sums", "total", [7]),
+    ],
+)
+def test_commands_that_read_text_files(spark, tmp_path, command, table, column, values):
+    (tmp_path / "in/nested").mkdir(parents=True)
+    (tmp_path / "in/nested/a.txt").write_text("1 up\n2 up\n5,7\n")
+    out = run(spark, tmp_path, f"{command} {tmp_path}/in --until end")
+    assert rows_of(spark.read.parquet(str(out / table)), column) == [(value,) for value in values]
+
+
 def test_echo(spark, tmp_path):
     out = run(spark, tmp_path, "echo --lines uno dos tres")
     assert rows_of(spark.read.json(str(out / "lines")), "line_id", "printed") == [(0, "uno"), (1, "dos"), (2, "tres")]

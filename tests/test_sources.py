@@ -15,7 +15,7 @@ from rillwork.reports.totals import running_pair_totals
 from rillwork.schemas import MESSAGE_SCHEMA, TICK_SCHEMA
 from rillwork.sources.generators import fixed_counter, generated_feed, generated_ticks, live_counter
 from rillwork.sources.lines import feed_from_folder, literal_pairs
-from rillwork.sources.parallel import stream_from
+from rillwork.sources.parallel import RecordedSource, stream_from
 from rillwork.sources.topics import Subscription, broker_messages
 from tests.support import Inbox, frame, messages, rows_of, text_lines
 
@@ -88,6 +88,8 @@ def test_broker_options_and_records(spark):
         "groupIdPrefix": "audit",
         "startingOffsets": "latest",
     }
+    limited = Subscription("readings", "audit", 99, "broker.invalid:9092", options={"maxOffsetsPerTrigger": "5"})
+    assert limited.broker_options().items() >= {("startingTimestamp", "100"), ("maxOffsetsPerTrigger", "5")}
     with pytest.raises(ValueError, match="either servers or tables"):
         Subscription("readings", "audit")
 
@@ -114,6 +116,14 @@ def test_a_supplied_source_resumes_from_its_saved_positions(spark, tmp_path):
     assert rows_of(job.accounts.read(), "source_id", "tick_count", "total") == [(0, 5, 10), (1, 5, 10)]
 
 
+def test_finishing_closes_the_windows_of_a_supplied_source_once(spark, tmp_path):
+    ticks = frame(spark, TICK_SCHEMA, [(1, 0, 0, "K0", 3), (2, 1, 4999, "K0", 4), (3, 0, 5000, "K0", 5)])
+    source = RecordedSource.record(ticks, ["tick_id"], tmp_path / "recording")
+    for _ in range(2):
+        job = KeyedWindowSumJob(stream_from(spark, source, TICK_SCHEMA, readers=2), tmp_path / "job").finish()
+        assert rows_of(job.windows.read(), "window_start_ms", "total") == [(0, 7), (5000, 5)]
+
+
 def test_generated_rows_are_repeatable_and_cover_their_ranges(spark):
     counter = fixed_counter(spark, 3000, step_ms=50)
     ticks = generated_ticks(counter)

@@ -130,7 +130,7 @@ def test_event_time_sum_emits_a_window_as_it_closes_and_keeps_a_single_spelling(
     assert rows_of(job.quarantine.read(), "line_text", "status") == [("x", "too_few_fields")]
 
     inbox.deliver(feed("4500,1000", "12000,+05", first=6))
-    job.finish()
+    job.finish().finish()
     single, *summed = sorted(text_lines(tmp_path / "job/printed"))
     assert single == "(12000,+05)"
     (first_ms, first_total), (second_ms, second_total) = map(literal_eval, summed)
