@@ -8,8 +8,11 @@ added afterwards. The table is shuffled once, and results do not depend on where
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from rillwork.functions.numbers import as_column
 from rillwork.operators.basics import estimated_bytes, join_null_safe, with_columns_once
@@ -21,6 +24,8 @@ IS_CUT = "_is_cut"
 # At most this many cuts are made whatever the table's size, which bounds all that is broadcast here.
 MAX_CUTS = 65_536
 CUTS_PER_TASK = 16
+# Random rows lie unevenly. Drawing more and keeping every few in order gives blocks of similar size.
+DRAWS_PER_CUT = 8
 # Cutting takes a second pass. That pays only if some key holds a whole task's share of the rows, or this share.
 SHARE_WORTH_CUTTING = 1 / 8
 # A key that draws fewer cuts holds well under one task's share and stays whole.
@@ -99,16 +104,16 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """Add `BLOCK`, which rises with `order` within a key, and `IS_CUT`; also tell whether any key was cut."""
     if is_small(rows):
         return _uncut(rows, keys), False
-    chosen = _choose_cuts(rows, keys, order)
-    fixed = chosen.toArrow()
-    cut_count = len(fixed["cuts"][0])
-    if cut_count == 0 or fixed["top_share"][0].as_py() < min(1 / parallelism(rows.sparkSession), SHARE_WORTH_CUTTING):
+    cuts = _choose_cuts(rows, keys, order)
+    if not len(cuts):
         return _uncut(rows, keys), False
 
-    key_hashes = ", ".join(f"{key_hash}L" for key_hash in fixed["key_hashes"][0].as_py())
+    key_hashes = ", ".join(f"{key_hash}L" for key_hash in cuts["key_hash"].unique().to_pylist())
     marked = rows.withColumn(IS_CUT, _key_hash(keys)).withColumn(IS_CUT, F.expr(f"{IS_CUT} IN ({key_hashes})"))
-    cuts = rows.sparkSession.createDataFrame(fixed, chosen.schema).select("cuts").scalar()
-    return _with_block(marked, F.when(F.col(IS_CUT), F.struct(*keys, *order)), cuts, cut_count), True
+    one_row = pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts["position"].combine_chunks())})
+    schema = StructType().add("cuts", ArrayType(rows.select(*keys, *order).schema))
+    positions = rows.sparkSession.createDataFrame(one_row, schema).scalar()
+    return _with_block(marked, F.when(F.col(IS_CUT), F.struct(*keys, *order)), positions, len(cuts)), True
 
 
 def _with_block(rows: DataFrame, position: Column, cuts: Column, cut_count: int) -> DataFrame:
@@ -129,26 +134,31 @@ def _uncut(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumns(constants) if keys else with_columns_once(rows, **constants)
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row: the sorted `cuts`, the `key_hashes` of the keys that they cut, and the largest key's `top_share`.
-
-    Cuts are the positions of randomly drawn rows, so a key is cut in proportion to its size.
-    """
+def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table:
+    """Evenly spaced rows of `_draw_positions` for the heavy keys; none if no key is worth cutting."""
     tasks = parallelism(rows.sparkSession)
+    wanted = CUTS_PER_TASK * tasks
+    drawn = _draw_positions(rows, keys, order, min(DRAWS_PER_CUT * wanted, MAX_CUTS))
+    stride = max(1, len(drawn) // wanted)
+    cuts = drawn.take(np.arange(stride // 2, len(drawn), stride))
+    _, key_of_cut, cuts_per_key = np.unique(cuts["key_hash"].to_numpy(), return_inverse=True, return_counts=True)
+    if cuts_per_key.max(initial=0) < len(cuts) * min(1 / tasks, SHARE_WORTH_CUTTING):
+        return cuts.slice(0, 0)
+    return cuts.filter(cuts_per_key[key_of_cut] >= MIN_CUTS_PER_KEY)
+
+
+def _draw_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> pa.Table:
+    """The `position` and `key_hash` of at most `count` random rows, sorted. A key is drawn as often as it is large."""
     lot = F.xxhash64(*keys, *order)
-    drawn = (
+    return (
         rows.select(*keys, *order)
-        .sample(1 / MIN_BLOCK_ROWS, seed=1)
-        .repartition(min(tasks, MAX_CANDIDATE_TASKS), lot)
+        .sample(fraction=1 / MIN_BLOCK_ROWS, seed=1)
+        .repartition(min(parallelism(rows.sparkSession), MAX_CANDIDATE_TASKS), lot)
         .orderBy(lot)
-        .limit(min(CUTS_PER_TASK * tasks, MAX_CUTS))
-    )
-    per_key = drawn.groupBy(*keys).agg(F.collect_list(F.struct(*keys, *order)).alias("cuts"))
-    is_heavy = F.size("cuts") >= MIN_CUTS_PER_KEY
-    return per_key.agg(
-        F.sort_array(F.flatten(F.collect_list(F.when(is_heavy, F.col("cuts"))))).alias("cuts"),
-        F.collect_list(F.when(is_heavy, _key_hash(keys))).alias("key_hashes"),
-        F.try_divide(F.max(F.size("cuts")), F.sum(F.size("cuts"))).alias("top_share"),
+        .limit(count)
+        .select(F.struct(*keys, *order).alias("position"), _key_hash(keys).alias("key_hash"))
+        .orderBy("position")
+        .toArrow()
     )
 
 

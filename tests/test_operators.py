@@ -74,6 +74,12 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark):
     assert any_cut and largest < count / 10
 
 
+def test_cuts_are_repeatable(spark):
+    rows = spark.range(1_500_000)
+    first, second = (rows_of(cut_into_blocks(rows, [], ["id"])[0].groupBy(BLOCK).count()) for _ in range(2))
+    assert first == second and len(first) > 1
+
+
 def test_evenly_spread_keys_are_not_cut(spark):
     rows = spark.range(1_500_000).withColumn("key", F.col("id") % 5000)
     assert not cut_into_blocks(rows, ["key"], ["id"])[1]
