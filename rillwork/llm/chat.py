@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.llm.documents import let, unused_name
+from rillwork.llm.documents import in_steps, unused_name
 from rillwork.llm.words import offsets_of
 from rillwork.paths import PathLike, SharedPath
 
@@ -59,7 +59,7 @@ class TranscriptModel:
         each transcript as one turn of the first role.
         """
         states = 2 * len(roles)
-        lines = labelled.select(F.inline(_labelled_lines(F.col("turns"), roles)))
+        lines = _labelled_lines(labelled, roles)
         # A transition is counted like a further feature, whose symbol is the state before.
         events = lines.select("state", F.posexplode(F.array_append("symbols", F.col("previous")))).dropna()
         state, feature, symbol, count = events.groupBy(events.columns).count().toArrow().columns
@@ -88,11 +88,12 @@ class TranscriptModel:
             observed = symbols.flatten().flatten().to_numpy().reshape(-1, FEATURES)
             return pa.ListArray.from_arrays(offsets, self.best_states(observed, offsets))
 
-        lines, states = unused_name(transcripts, "_lines"), unused_name(transcripts, "_states")
-        split = transcripts.withColumn(lines, _split_lines(F.col("text")))
-        decoded = split.withColumn(states, viterbi(let(F.col(lines), _observe)["symbols"]))
-        turns = let(F.struct(lines, states), lambda row: self._turns(row[lines], row[states]))
-        return decoded.withColumn("turns", turns).drop(lines, states)
+        lines, work = unused_name(transcripts, "_lines"), unused_name(transcripts, "_work")
+        observed = _observe(in_steps(transcripts, lines, _split_lines(F.col("text"))), lines, work)
+        decoded = F.arrays_zip(F.col(work)["number"], viterbi(F.col(work)["symbols"]))
+        openings = F.filter(work, lambda line: line["state"] % 2 == 0)
+        opened = in_steps(observed, work, decoded.cast("array<struct<number: int, state: int>>"), openings)
+        return opened.withColumn("turns", self._turns(F.col(lines), F.col(work))).drop(lines, work)
 
     def best_states(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Viterbi for transcripts whose lines are laid end to end. All advance together, a line at a time."""
@@ -116,19 +117,15 @@ class TranscriptModel:
             states[lines - 1] = came_from[lines, states[lines]]
         return states
 
-    def _turns(self, lines: Column, states: Column) -> Column:
-        def between(openings: Column) -> Column:
-            def turn(opening: Column, at: Column) -> Column:
-                end = F.coalesce(F.get(openings, at + 1)["number"], F.size(lines))
-                own = F.transform(F.sequence(opening["number"], end - 1), lambda number: F.get(lines, number))
-                unmarked = F.transform(own, lambda line, n: F.when(n == 0, _without_marker(line)).otherwise(line))
-                role = F.get(F.lit(list(self.roles)), F.shiftright(opening["state"], 1))
-                return F.struct(role.alias("role"), _trimmed(F.array_join(unmarked, "\n")).alias("content"))
+    def _turns(self, lines: Column, openings: Column) -> Column:
+        def turn(opening: Column, at: Column) -> Column:
+            end = F.coalesce(F.get(openings, at + 1)["number"], F.size(lines))
+            own = F.transform(F.sequence(opening["number"], end - 1), lambda number: F.get(lines, number))
+            unmarked = F.transform(own, lambda line, n: F.when(n == 0, _without_marker(line)).otherwise(line))
+            role = F.get(F.lit(list(self.roles)), F.shiftright(opening["state"], 1))
+            return F.struct(role.alias("role"), _trimmed(F.array_join(unmarked, "\n")).alias("content"))
 
-            return F.transform(openings, turn)
-
-        placed = F.arrays_zip(_filled_lines(lines), states).cast("array<struct<number: int, state: int>>")
-        return let(F.filter(placed, lambda line: line["state"] % 2 == 0), between)
+        return F.transform(openings, turn)
 
 
 def render_chat(turns: Column) -> Column:
@@ -160,56 +157,52 @@ def _filled_lines(lines: Column) -> Column:
     return F.array_compact(F.transform(lines, lambda line, number: F.when(_trimmed(line) != "", number)))
 
 
-def _observe(lines: Column) -> Column:
-    """The `number` of each line that is not blank, and its `symbols`, one per feature."""
-
-    def read_marker(number: Column) -> Column:
-        def describe(marker: Column) -> Column:
-            return F.struct(
-                number.alias("number"),
-                F.lower(F.regexp_extract(marker, NAME, 0)).alias("speaker"),
-                F.regexp_replace(marker, rf"{NAME}|[\d\s]", "").alias("style"),
-                _trimmed(F.substr(F.get(lines, number), F.length(marker) + 1)).alias("body"),
-            )
+def _observe(transcripts: DataFrame, lines: str, observed: str) -> DataFrame:
+    """Add `observed`: the `number` of each line that is not blank, and its `symbols`, one per feature."""
 
-        return let(F.regexp_extract(F.get(lines, number), MARKER, 0), describe)
+    def split_off_marker(number: Column) -> Column:
+        return F.struct(number.alias("number"), F.regexp_extract(F.get(lines, number), MARKER, 0).alias("marker"))
 
-    def with_symbols(marked: Column) -> Column:
-        def observe(line: Column, at: Column) -> Column:
-            first, is_marked = F.get(marked, 0), line["style"] != ""
-            follows_blank = F.get(marked, at - 1)["number"] < line["number"] - 1
-            ending = F.regexp_extract(F.right(line["body"], F.lit(1)), r"\p{Punct}", 0)
-            features = [
-                F.hash(line["style"], line["style"] == first["style"], follows_blank),
-                F.when(is_marked, F.hash(line["speaker"])),
-                F.when(is_marked & (at > 0), F.hash(line["speaker"] == first["speaker"])),
-                F.hash(F.floor(F.log2(F.length(line["body"]) + 1))),
-                F.hash(ending),
-            ]
-            symbols = (F.coalesce(F.pmod(feature, F.lit(SYMBOLS)), F.lit(SYMBOLS)) for feature in features)
-            return F.struct(line["number"].alias("number"), F.array(*symbols).alias("symbols"))
+    def read_marker(line: Column) -> Column:
+        return F.struct(
+            line["number"].alias("number"),
+            F.lower(F.regexp_extract(line["marker"], NAME, 0)).alias("speaker"),
+            F.regexp_replace(line["marker"], rf"{NAME}|[\d\s]", "").alias("style"),
+            _trimmed(F.substr(F.get(lines, line["number"]), F.length(line["marker"]) + 1)).alias("body"),
+        )
 
-        return F.transform(marked, observe)
+    def to_symbols(line: Column, at: Column) -> Column:
+        first, is_marked = F.get(observed, 0), line["style"] != ""
+        follows_blank = F.get(observed, at - 1)["number"] < line["number"] - 1
+        features = [
+            F.hash(line["style"], line["style"] == first["style"], follows_blank),
+            F.when(is_marked, F.hash(line["speaker"])),
+            F.when(is_marked & (at > 0), F.hash(line["speaker"] == first["speaker"])),
+            F.hash(F.floor(F.log2(F.length(line["body"]) + 1))),
+            F.hash(F.regexp_extract(F.right(line["body"], F.lit(1)), r"\p{Punct}", 0)),
+        ]
+        symbols = (F.coalesce(F.pmod(feature, F.lit(SYMBOLS)), F.lit(SYMBOLS)) for feature in features)
+        return F.struct(line["number"].alias("number"), F.array(*symbols).alias("symbols"))
 
-    return let(F.transform(_filled_lines(lines), read_marker), with_symbols)
+    marked = F.transform(F.transform(_filled_lines(F.col(lines)), split_off_marker), read_marker)
+    return in_steps(transcripts, observed, marked, F.transform(observed, to_symbols))
 
 
-def _labelled_lines(turns: Column, roles: Sequence[str]) -> Column:
+def _labelled_lines(labelled: DataFrame, roles: Sequence[str]) -> DataFrame:
     """The `symbols`, `state` and `previous` state of each line that is not blank."""
 
     def states_of(turn: Column) -> Column:
-        opening = (2 * F.nullif(F.array_position(F.lit(list(roles)), turn["role"]), F.lit(0)) - 2).cast("int")
+        role = F.array_position(F.lit(list(roles)), turn["role"]).cast("int") - 1
         filled = _filled_lines(_split_lines(turn["text"]))
-        return F.transform(filled, lambda _, at: opening + F.least(at, F.lit(1)))
-
-    def label(states: Column) -> Column:
-        def labelled(line: Column, at: Column) -> Column:
-            previous = F.when(at == 0, 2 * len(roles)).otherwise(F.get(states, at - 1)).alias("previous")
-            return F.struct(line["symbols"].alias("symbols"), F.get(states, at).alias("state"), previous)
+        return F.transform(filled, lambda _, at: F.when(role >= 0, 2 * role + F.least(at, F.lit(1))))
 
-        return F.transform(let(_split_lines(F.array_join(turns["text"], "\n")), _observe), labelled)
+    def label(line: Column, at: Column) -> Column:
+        previous = F.when(at == 0, 2 * len(roles)).otherwise(F.get("states", at - 1)).alias("previous")
+        return F.struct(line["symbols"].alias("symbols"), F.get("states", at).alias("state"), previous)
 
-    return let(F.flatten(F.transform(turns, states_of)), label)
+    stated = in_steps(labelled.select("turns"), "states", F.flatten(F.transform("turns", states_of)))
+    split = in_steps(stated, "lines", _split_lines(F.array_join("turns.text", "\n")))
+    return _observe(split, "lines", "observed").select(F.inline(F.transform("observed", label)))
 
 
 def _transitions(counts: np.ndarray) -> np.ndarray:

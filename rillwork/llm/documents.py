@@ -18,6 +18,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def in_steps(rows: DataFrame, name: str, *values: Column) -> DataFrame:
+    """Set the column `name` to each value in turn. A one-row generator keeps Catalyst from copying it into its uses."""
+    for value in values:
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that `rows` does not have, in any letter case."""
     taken = {column.lower() for column in rows.columns}
