@@ -15,7 +15,7 @@ ALPHABET = 256
 
 @dataclass(frozen=True)
 class DoubleArrayTrie:
-    """Byte `b` leads from node `n` to `base[n] + b` if `check` there is `n`. `value` is that of the key ending there."""
+    """Byte `b` leads from node `n` to `base[n] + b` if `check` there is `n`. A key's last node has its `value`."""
 
     base: np.ndarray
     check: np.ndarray

@@ -90,7 +90,7 @@ class NeighbourIndex:
         return self._nearest(queries, k, partial(Graph.search, beam=max(beam, k + 1)))
 
     def recall(self, queries: DataFrame, k: int = 10, beam: int = DEFAULT_BEAM) -> float:
-        """The share of true neighbours that `search` finds; 1 if there are none. It compares all vectors with each query."""
+        """The share of true neighbours that `search` finds, by comparing all vectors; 1 if there are none."""
         truth = self._nearest(queries, k, partial(_scan_all, count=max(beam, k + 1)))
         found = self.search(queries, k, beam).select("query_id", "vec_id", F.lit(1).alias("found"))
         (share,) = truth.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("found", F.lit(0)))).first()

@@ -84,7 +84,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, order: Sequence[s
 
 
 def place_rows(numbered: DataFrame, permutation: FeistelPermutation, shards: int) -> DataFrame:
-    """Add `shard` and `slot` to the result of `number_rows`. Its row at `slot * shards + shard` is `backward` of that."""
+    """Add `shard` and `slot` to the result of `number_rows`. A row's position is `slot * shards + shard`."""
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
     position = unused_name(numbered, "_position")

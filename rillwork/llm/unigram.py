@@ -157,7 +157,7 @@ class UnigramTokenizer:
         return pa.ListArray.from_arrays(_list_offsets(solved)[np.searchsorted(cuts, offsets)], solved.flatten())
 
     def _viterbi(self, segments: Texts) -> pa.ListArray:
-        """The best pieces of each segment; on a tie, those with the longer last piece. All segments advance together."""
+        """The best pieces of each segment; on a tie, the longer last piece wins. All segments advance together."""
         owners, places = spread(np.diff(segments.offsets))
         matches = self.trie.matches(np.frombuffer(segments.data, np.uint8), segments.offsets[1:][owners])
         starts, pieces = map(np.concatenate, zip(*matches))
