@@ -5,7 +5,7 @@ state, and Spark averages what the shards changed: iterative parameter mixing (M
 Only the state, whose size the feature hashing fixes, is ever broadcast or collected.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -24,6 +24,9 @@ DEFAULT_MAX_EXAMPLES = 20_000
 EXAMPLES_PER_SHARD = 2048
 # The labels of a sample are broadcast up to this many rows, a few tens of MB, and shuffled beyond it.
 MAX_BROADCAST_LABELS = 500_000
+FEATURES_PER_BLOCK = 2**14
+
+_PACKED_SCHEMA = "block int, features binary, amounts binary"
 
 # Turns stored examples into features and a column of targets per model. A model skips those that are NaN.
 Lesson = Callable[[pa.RecordBatch], tuple[SparseRows, np.ndarray]]
@@ -90,17 +93,19 @@ class Ftrl:
 
     def fit(self, examples: Examples, lesson: Lesson, features: int, models: int = 1) -> np.ndarray:
         """The weights, a row per model, of `models` regressions that are trained side by side."""
-        sums, squares = state = np.zeros((2, features, models), np.float32)
-        names = [f"{part}_{model}" for part in ("sum", "square") for model in range(models)]
-        schema = ", ".join(["feature int", *(f"{name} float" for name in names)])
+        shape, shards = (2, features, models), examples.shards
+
+        def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _pack(_apply(np.zeros(shape), batches, 1 / shards))
+
+        state, tasks = np.zeros(shape, np.float32), min(shards, -(-features // FEATURES_PER_BLOCK))
         for _ in range(self.passes):
-            shared = examples.rows.sparkSession.sparkContext.broadcast(state)
-            changes = examples.rows.mapInArrow(partial(self._learn_shards, shared, lesson, names), schema)
-            mean = changes.groupBy("feature").agg(*((F.sum(name) / examples.shards).cast("float") for name in names))
-            touched, *columns = (column.to_numpy() for column in mean.toArrow().columns)
+            shared = examples.rows.sparkSession.sparkContext.broadcast(_pack(state))
+            changes = examples.rows.mapInArrow(partial(self._learn_shards, shared, shape, lesson), _PACKED_SCHEMA)
+            means = changes.repartitionById(tasks, "block").mapInArrow(average, _PACKED_SCHEMA)
+            _apply(state, means.toArrow().to_batches())
             shared.destroy()
-            sums[touched] += np.column_stack(columns[:models])
-            squares[touched] += np.column_stack(columns[models:])
+        sums, squares = state
         return np.ascontiguousarray(self.weights(sums, np.sqrt(squares)).T)
 
     def weights(self, sums: np.ndarray, roots: np.ndarray) -> np.ndarray:
@@ -121,15 +126,36 @@ class Ftrl:
             all_squares[indices] = squares
 
     def _learn_shards(
-        self, shared: Broadcast, lesson: Lesson, names: Sequence[str], batches: Iterator[pa.RecordBatch]
+        self, shared: Broadcast, shape: tuple[int, ...], lesson: Lesson, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         for _, pieces in groupby(_cut_between_shards(batches), lambda piece: piece["shard"][0].as_py()):
-            state = shared.value.copy()
+            state = _apply(np.zeros(shape, np.float32), [shared.value])
             for piece in pieces:
                 self.learn(state, *lesson(piece))
-            state -= shared.value
-            touched = np.flatnonzero(state.any(axis=0).any(axis=1)).astype(np.int32)
-            yield pa.record_batch([touched, *np.hstack(state[:, touched]).T], ["feature", *names])
+            yield _pack(_apply(state, [shared.value], -1))
+
+
+def _pack(state: np.ndarray) -> pa.RecordBatch:
+    """A row for each block of a state, or of a change to it, with those of its features that are not zero."""
+    is_used = np.zeros(state.shape[1], bool)
+    is_used[np.flatnonzero(state != 0) // state.shape[2] % state.shape[1]] = True
+    used = np.flatnonzero(is_used).astype("<i4")
+    blocks = np.split(used, np.searchsorted(used, range(FEATURES_PER_BLOCK, len(is_used), FEATURES_PER_BLOCK)))
+    return pa.record_batch(
+        {
+            "block": np.arange(len(blocks), dtype=np.int32),
+            "features": [block.tobytes() for block in blocks],
+            "amounts": [state.take(block, 1).astype("<f4").tobytes() for block in blocks],
+        }
+    )
+
+
+def _apply(state: np.ndarray, packed: Iterable[pa.RecordBatch], factor: float = 1) -> np.ndarray:
+    """Add `factor` times the results of `_pack` to `state`, in place."""
+    for row in (row for batch in packed for row in batch.to_pylist()):
+        used = np.frombuffer(row["features"], "<i4")
+        state[:, used] += factor * np.frombuffer(row["amounts"], "<f4").reshape(2, len(used), state.shape[2])
+    return state
 
 
 def _cut_between_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

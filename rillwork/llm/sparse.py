@@ -15,7 +15,8 @@ from rillwork.paths import PathLike
 
 HASH_BITS = 20
 HASHED_FEATURES = 2**HASH_BITS
-SPARSE_SCHEMA = "struct<indices: array<int>, values: array<float>>"
+# Packed 32-bit numbers, which Spark moves in one piece where it would copy an array element by element.
+SPARSE_SCHEMA = "struct<indices: binary, values: binary>"
 
 
 @dataclass(frozen=True)
@@ -35,14 +36,13 @@ class SparseRows:
 
     @staticmethod
     def from_arrow(rows: pa.StructArray) -> SparseRows:
-        indices, values = rows.flatten()
-        offsets = offsets_of(indices.value_lengths().to_numpy())
-        return SparseRows(offsets, indices.flatten().to_numpy(), values.flatten().to_numpy())
+        indices, values = (field.to_pylist() for field in rows.flatten())
+        offsets = offsets_of([len(packed) // 4 for packed in indices])
+        return SparseRows(offsets, np.frombuffer(b"".join(indices), "<i4"), np.frombuffer(b"".join(values), "<f4"))
 
     def to_arrow(self) -> pa.StructArray:
-        fields = (self.indices.astype(np.int32), self.values.astype(np.float32))
-        lists = [pa.ListArray.from_arrays(self.offsets, field) for field in fields]
-        return pa.StructArray.from_arrays(lists, ["indices", "values"])
+        packed = [(indices.astype("<i4").tobytes(), values.astype("<f4").tobytes()) for indices, values in self]
+        return pa.array(packed, pa.struct({"indices": pa.binary(), "values": pa.binary()}))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
