@@ -81,7 +81,7 @@ def test_the_chain_is_accurate_on_unseen_texts_and_uses_earlier_categories(spark
 
 
 @side_by_side
-def test_a_link_does_not_trust_a_category_that_was_only_memorised(spark, tmp_path):
+def test_a_link_does_not_trust_a_category_that_was_only_memorised(spark):
     rng = random.Random(3)
     rows = [(n, " ".join(f"{rng.getrandbits(40):x}" for _ in range(5)), rng.randrange(2)) for n in range(1500)]
     labelled = spark.createDataFrame(rows, "doc_id bigint, text string, noise int").withColumn("same", F.col("noise"))
@@ -91,7 +91,7 @@ def test_a_link_does_not_trust_a_category_that_was_only_memorised(spark, tmp_pat
 
 
 @side_by_side
-def test_the_sample_is_bounded_and_counts_a_repeated_document_once(spark, tmp_path):
+def test_the_sample_is_bounded_and_counts_a_repeated_document_once(spark):
     docs = corpus.frame(spark, [(n % 50, "text") for n in range(100)])
     labels = spark.range(200).selectExpr("id % 50 AS doc_id", "int(id < 50) AS quality")
     for bound, count in ((20, 20), (None, 50)):
@@ -101,7 +101,7 @@ def test_the_sample_is_bounded_and_counts_a_repeated_document_once(spark, tmp_pa
 
 @side_by_side
 @pytest.mark.parametrize("docs", [corpus.odd_docs(), []], ids=["odd", "empty"])
-def test_odd_rows_and_labels_and_clashing_columns(spark, tmp_path, docs):
+def test_odd_rows_and_labels_and_clashing_columns(spark, docs):
     rows = corpus.with_clashing_columns(corpus.frame(spark, docs)).withColumn("score", F.lit("replaced"))
     marks = [(-1, 0), (-4, 1), (-7, 1), (-7, 0), (-8, None), (None, 1), (404, 0)]
     labels = spark.createDataFrame(marks, "doc_id bigint, quality int").withColumn("text", F.lit("ignored"))
@@ -115,11 +115,12 @@ def test_odd_rows_and_labels_and_clashing_columns(spark, tmp_path, docs):
 
 
 @side_by_side
-def test_without_labels_every_text_gets_one_half(spark, tmp_path):
+def test_without_labels_every_text_gets_one_half(spark):
     docs, labels = corpus.frame(spark, [(1, "a b"), (2, None)]), spark.createDataFrame([], "doc_id bigint, quality int")
     assert [row[2:] for row in QualityModel.fit(docs, labels).score(docs).collect()] == [(0.5, 1)] * 2
 
 
+@side_by_side
 def test_the_plan_is_accurate_on_held_out_documents_whose_labels_it_ignores(spark, recorded, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{recorded}/documents.parquet")
     inverted = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))

@@ -85,6 +85,7 @@ def test_an_empty_side(spark, docs, items):
     corpus.assert_same_rows(found.collect(), brute_force(docs, items))
 
 
+@side_by_side
 def test_the_plan_equals_brute_force(spark, recorded):
     def summary(doc_id, n_words, hit, item_ids):
         digest = hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()

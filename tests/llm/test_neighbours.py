@@ -51,7 +51,7 @@ def test_recall_where_many_vectors_are_copies_or_near_copies(spark, tmp_path):
 
 
 @side_by_side
-def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark, tmp_path):
+def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     usable = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [0.0, -1.0], 4: [1.0, 0.0], 5: [1e30, 1.0], 6: [1.0], 7: [3.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     others = [*enumerate(unusable, 10), (None, [1.0, 1.0]), (1, [1.0, 0.0]), (2, [9.0, 9.0])]
@@ -61,11 +61,12 @@ def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark, tmp_path):
 
 
 @side_by_side
-def test_an_empty_index_and_no_queries(spark, tmp_path):
+def test_an_empty_index_and_no_queries(spark):
     none, one = spark.createDataFrame([], SCHEMA), spark.createDataFrame([(1, [1.0])], SCHEMA)
     assert NeighbourIndex.build(none).search(one).collect() == NeighbourIndex.build(one).search(none).collect() == []
 
 
+@side_by_side
 def test_the_plan_equals_brute_force(spark, recorded):
     vectors = dict(corpus.read_rows(recorded, "embeddings", "vec_id", "embedding"))
     expected = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0])

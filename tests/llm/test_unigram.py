@@ -68,6 +68,7 @@ def test_odd_rows_survive_the_round_trip(spark, docs):
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in rows)
 
 
+@side_by_side
 def test_the_plan_agrees_with_the_sentencepiece_library_run_as_a_unigram_model(spark, recorded):
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     proto = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
