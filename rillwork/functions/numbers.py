@@ -42,3 +42,8 @@ def or_zero(value: Column | str) -> Column:
 def sum_where(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum of `value` over the rows that meet `condition`, 0 if there are none."""
     return or_zero(F.sum(F.when(condition, as_column(value))))
+
+
+def greatest_known(*values: int | None) -> int | None:
+    """The greatest of some plain numbers, leaving out None as SQL leaves out null."""
+    return max((value for value in values if value is not None), default=None)

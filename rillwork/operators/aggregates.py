@@ -39,3 +39,33 @@ def integer_average(value: str, *, count: str, total: str, average: str) -> Aggr
         merge={count: F.sum(count), total: F.sum(total)},
         finish={average: integer_quotient(total, count)},
     )
+
+
+def integer_moments(value: str, *, count: str, mean: str, stddev: str) -> Aggregate:
+    """The count, mean and population standard deviation of a 64-bit `value`, rounded only in the last step.
+
+    Doubles would lose the spread of large values that lie close together, and no decimal holds their
+    squares. So a value is split into two digits of base 2^32, whose sums and products are added up exactly.
+    """
+    base = 2**32
+    high, low = widened(F.shiftright(value, 32)), widened(F.col(value).bitwiseAND(base - 1))
+    terms = {"h": high, "l": low, "hh": high * high, "hl": high * low, "ll": low * low}
+    names = {term: f"_{value}_{term}" for term in terms}
+
+    def centred(first: str, second: str) -> Column:
+        return F.col(count) * F.col(names[first + second]) - F.col(names[first]) * F.col(names[second])
+
+    def carry_of(digit: Column) -> Column:
+        return ((digit - F.pmod(digit, F.lit(base))) / base).cast(EXACT_SUM_TYPE)
+
+    # The digits of count^2 times the variance. After the carries none is negative, so nothing cancels in doubles.
+    last = centred("l", "l")
+    middle = 2 * centred("h", "l") + carry_of(last)
+    digits = [F.pmod(last, F.lit(base)), F.pmod(middle, F.lit(base)), centred("h", "h") + carry_of(middle)]
+    scaled_variance = sum(digit.cast("double") * float(base**place) for place, digit in enumerate(digits))
+    total = F.col(names["h"]) * base + F.col(names["l"])
+    return Aggregate(
+        summarise={count: F.count("*"), **{names[term]: F.sum(product) for term, product in terms.items()}},
+        merge={name: F.sum(name) for name in (count, *names.values())},
+        finish={mean: total.cast("double") / F.col(count), stddev: F.sqrt(scaled_variance) / F.col(count)},
+    )

@@ -34,11 +34,6 @@ def join_splittable(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return join_null_safe(left, right, keys, how)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that the planner expects, as it uses it to choose broadcast joins; huge if it has no idea."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def spread_if_narrow(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores. Larger scans are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

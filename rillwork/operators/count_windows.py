@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import integer_quotient, or_zero
-from rillwork.operators.ordered import key_sum, max_before, running_max, running_sum, scan
+from rillwork.operators.ordered import key_count, max_before, running_count, running_max, scan
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class CountWindows:
         step = F.col("value_count")
         if held is not None:
             step += or_zero("windows_done") * self.size
-        totals = {"_place": running_sum(step), "_last_place": key_sum(step)}
+        totals = {"_place": running_count(step), "_last_place": key_count(step)}
         placed = scan(self._parts(rows, held), self.keys, self._order, totals)
         window_no = integer_quotient(F.col("_place") - 1, F.lit(self.size)) + 1
         return (
@@ -63,7 +63,7 @@ class CountWindows:
             self._parts(rows, held),
             self.keys,
             self._order,
-            {"_place": running_sum("value_count"), "_previous_ms": max_before(self.time_ms)},
+            {"_place": running_count("value_count"), "_previous_ms": max_before(self.time_ms)},
             {"_before_burst": running_max(F.when(after_pause, F.col("_place") - F.col("value_count")))},
         )
         window_in_burst = integer_quotient(F.col("_place") - F.col("_before_burst") - 1, F.lit(self.size))

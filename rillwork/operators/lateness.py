@@ -14,11 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import saturating_difference
+from rillwork.functions.numbers import LONG_MIN, saturating_difference
 from rillwork.functions.times import has_passed, window_start
 from rillwork.operators.aggregates import named
 from rillwork.operators.basics import join_splittable
-from rillwork.operators.ordered import is_small, max_before, running_min, scan
+from rillwork.operators.ordered import max_before, min_before, running_min, scan
 from rillwork.scratch import materialize
 
 
@@ -65,13 +65,9 @@ class EventWindows:
 
         A grace of 0 flags every late row. `newest_so_far` is the greatest event time of input before `rows`.
         """
-        if is_small(rows):
-            placed = self.audit(rows, order)
-            missed = {name: self.is_closed("newest_ms", grace_ms) for name, grace_ms in graces_ms.items()}
-        else:
-            windowed = rows.withColumn("window_start_ms", self.start())
-            placed = join_splittable(windowed, self.closing_rows(rows, order, graces_ms), ["window_start_ms"], "left")
-            missed = {name: F.coalesce(F.col(name) < F.struct(*order), F.lit(False)) for name in graces_ms}
+        windowed = rows.withColumn("window_start_ms", self.start())
+        placed = join_splittable(windowed, self.closing_rows(rows, order, graces_ms), ["window_start_ms"], "left")
+        missed = {name: F.coalesce(F.col(name) < F.struct(*order), F.lit(False)) for name in graces_ms}
         earlier = F.lit(newest_so_far).cast("bigint")
         flags = {name: missed[name] | self.is_closed(earlier, grace_ms) for name, grace_ms in graces_ms.items()}
         return placed.select(*rows.columns, "window_start_ms", *named(flags))
@@ -83,11 +79,7 @@ class EventWindows:
         all windows up to some start. So only the first row per such start matters, and a running
         minimum from the latest start backwards gives every window its own.
         """
-        closes_up_to = {
-            name: window_start(F.try_subtract("event_ms", F.lit(self._open_for(grace_ms))), self.window_ms)
-            for name, grace_ms in graces_ms.items()
-        }
-        starts = {"_own": self.start(), **closes_up_to}
+        starts = {"_own": self.start(), **{name: self._closes_up_to(grace_ms) for name, grace_ms in graces_ms.items()}}
         firsts = rows.groupBy(*named(starts)).agg(F.min(F.struct(*order)).alias("first"))
         candidates = {name: F.min(F.when(F.col("role") == name, F.col("first"))) for name in graces_ms}
         per_start = (
@@ -101,6 +93,36 @@ class EventWindows:
         closed = scan(materialize(per_start, "window-starts"), [], ["backwards"], earliest)
         return closed.where("has_rows").select("window_start_ms", *graces_ms)
 
+    def on_time_for_slowest(self, rows: DataFrame, order: Sequence[str], source: str, progress: DataFrame) -> DataFrame:
+        """The rows, with `window_start_ms`, that come before every `source` has moved past their window.
+
+        `progress` lists all sources, each with the greatest `event_ms` that it sent before `rows`, or null.
+        A source that has passed the windows up to some start holds up all later ones until its next step
+        forward. A window closes with the last such step, so windows and sources are never paired.
+        """
+        # A step that was taken before these rows has a null position, which sorts first.
+        steps = rows.select(source, "event_ms", F.struct(*order).alias("position"))
+        steps = steps.unionByName(progress, allowMissingColumns=True)
+        steps = steps.unionByName(progress.select(source), allowMissingColumns=True)
+        passed = F.coalesce(self._closes_up_to(0), F.lit(LONG_MIN)).alias("window_start_ms")
+        levels = steps.groupBy(source, passed).agg(F.min(F.struct("position")).alias("first"))
+        levels = materialize(levels.withColumn("backwards", F.bitwise_not("window_start_ms")), "source-levels")
+        stepped = scan(levels, [source], ["backwards"], {"next": min_before("first")})
+
+        held_until = F.struct(F.isnull("next").alias("never"), "next.position").alias("held_until")
+        starts = rows.select(self.start().alias("window_start_ms"))
+        holds = stepped.select("window_start_ms", held_until).unionByName(starts, allowMissingColumns=True)
+        holds = materialize(holds.groupBy("window_start_ms").agg(F.max("held_until").alias("held_until")), "holds")
+        closings = scan(holds, [], ["window_start_ms"], {"closing": max_before("held_until")})
+
+        placed = join_splittable(rows.withColumn("window_start_ms", self.start()), closings, ["window_start_ms"])
+        is_on_time = F.col("closing.never") | (F.struct(*order) <= F.col("closing.position"))
+        return placed.where(is_on_time).select(*rows.columns, "window_start_ms")
+
+    def _closes_up_to(self, grace_ms: int) -> Column:
+        """The start of the latest window whose grace the row's `event_ms` ends."""
+        return window_start(F.try_subtract("event_ms", F.lit(self._open_for(grace_ms))), self.window_ms)
+
     def _open_for(self, grace_ms: int) -> int:
         """How far event time gets past a window's start before its grace ends."""
         return self.window_ms + self.delay_ms + grace_ms

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillwork.operators.ordered import key_sum, running_sum, scan
+from rillwork.operators.ordered import key_count, running_count, scan
 from rillwork.scratch import materialize
 
 
@@ -22,9 +22,9 @@ def lower_medians(counts: DataFrame, keys: Sequence[str], value: str) -> DataFra
     the histogram instead, in blocks, and keeps 64-bit values exact.
     """
     totals = {
-        "_through": running_sum("occurrences"),
-        "row_count": key_sum("occurrences"),
-        "distinct_values": key_sum(F.lit(1)),
+        "_through": running_count("occurrences"),
+        "row_count": key_count("occurrences"),
+        "distinct_values": key_count(),
     }
     through, before = F.col("_through"), F.col("_through") - F.col("occurrences")
     holds_middle = (2 * before < F.col("row_count")) & (2 * through >= F.col("row_count"))

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rillwork.functions.numbers import as_column
-from rillwork.operators.basics import estimated_bytes, join_null_safe, with_columns_once
+from rillwork.functions.numbers import as_column, widened
+from rillwork.operators.basics import join_null_safe, with_columns_once
 from rillwork.session import parallelism
 
 BLOCK = "_block"
@@ -33,8 +33,6 @@ MIN_CUTS_PER_KEY = 4
 # One row in this many is a candidate for a cut, so blocks are on average no smaller.
 MIN_BLOCK_ROWS = 4096
 MAX_CANDIDATE_TASKS = 256
-# A table up to this size is a small fraction of one task's usual input, so no key of it needs cutting.
-MAX_UNCUT_BYTES = 8 * 2**20
 
 _THROUGH_ROW = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_ROW = (Window.unboundedPreceding, -1)
@@ -49,15 +47,20 @@ class Total:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     frame: tuple[int, int]
+    finish: Callable[[Column], Column] = lambda total: total
 
 
-def running_sum(value: Column | str) -> Total:
-    """The sum up to and including each row. Nulls are skipped, as in all totals."""
-    return Total(as_column(value), F.sum, _add, _THROUGH_ROW)
+def running_sum(value: Column | str, data_type: str = "bigint") -> Total:
+    """The sum of 64-bit values up to and including each row. Nulls are skipped, as in all totals.
+
+    Only that sum has to fit `data_type`. The sums of blocks are wider, so where the cuts fall cannot fail a job.
+    """
+    return Total(widened(value), F.sum, _add, _THROUGH_ROW, lambda total: total.cast(data_type))
 
 
-def running_count() -> Total:
-    return running_sum(F.lit(1))
+def running_count(step: Column | str | None = None) -> Total:
+    """The count up to and including each row, where a row counts `step` times. Cheaper than `running_sum`."""
+    return Total(F.lit(1) if step is None else as_column(step), F.sum, _add, _THROUGH_ROW)
 
 
 def running_max(value: Column | str) -> Total:
@@ -73,9 +76,13 @@ def max_before(value: Column | str) -> Total:
     return Total(as_column(value), F.max, F.greatest, _BEFORE_ROW)
 
 
-def key_sum(value: Column | str) -> Total:
-    """The sum over all rows of the key, later ones too."""
-    return Total(as_column(value), F.sum, F.coalesce, _WHOLE_KEY)
+def min_before(value: Column | str) -> Total:
+    return Total(as_column(value), F.min, F.least, _BEFORE_ROW)
+
+
+def key_count(step: Column | str | None = None) -> Total:
+    """Like `running_count`, over all rows of the key, later ones too."""
+    return Total(running_count(step).value, F.sum, F.coalesce, _WHOLE_KEY)
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Mapping[str, Total]) -> DataFrame:
@@ -92,18 +99,12 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Map
             {name: t.aggregate(t.value).over(in_block.rowsBetween(*t.frame)) for name, t in totals.items()}
         )
         blocks = _add_other_blocks(scanned, blocks, keys, totals) if any_cut else scanned
+        blocks = blocks.withColumns({name: t.finish(F.col(name)) for name, t in totals.items()})
     return blocks.drop(BLOCK, IS_CUT)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` is known to be so small that sorting it in one piece is quicker than any preparation."""
-    return estimated_bytes(rows) <= MAX_UNCUT_BYTES
-
-
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
     """Add `BLOCK`, which rises with `order` within a key, and `IS_CUT`; also tell whether any key was cut."""
-    if is_small(rows):
-        return _uncut(rows, keys), False
     cuts = _choose_cuts(rows, keys, order)
     if not len(cuts):
         return _uncut(rows, keys), False

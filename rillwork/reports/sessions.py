@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import integer_quotient, or_zero, sum_where, widened
+from rillwork.functions.numbers import integer_quotient, or_zero, sum_where
 from rillwork.functions.times import DAY_MS, utc_day, window_start
-from rillwork.operators.aggregates import Aggregate, named
+from rillwork.operators.aggregates import EXACT_SUM_TYPE, Aggregate, integer_moments, named
 from rillwork.operators.ordered import max_before, running_count, running_max, running_sum, scan
 from rillwork.operators.parsing import parse_readings
 from rillwork.operators.readings import (
@@ -30,6 +30,17 @@ CANDIDATE_GAPS_MS = (1000, 5000, 30_000, 300_000)
 INTENSITY_LEVELS = {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
+def intensity_profile() -> Aggregate:
+    """An aggregate for sessions: the count, the intensity's mean and spread, and its peak with the first time of it."""
+    moments = integer_moments("intensity", count="reading_count", mean="mean_intensity", stddev="stddev_intensity")
+    peak = F.struct("intensity", (-F.col("arrived_ms")).alias("earliness"))
+    return Aggregate(
+        summarise={**moments.summarise, "peak": F.max(peak)},
+        merge={**moments.merge, "peak": F.max("peak")},
+        finish={**moments.finish, "peak_intensity": F.col("peak.intensity"), "peak_ms": -F.col("peak.earliness")},
+    )
+
+
 def intensity_range() -> Aggregate:
     """An aggregate for `sensor_sessions`: the count, and the least, greatest, first and last intensity."""
     reading = F.struct(*READING_ORDER, "intensity")
@@ -81,7 +92,11 @@ def labelled_readings(messages: DataFrame, rules: SessionRules = DEFAULT_RULES)
         strong,
         SESSION_KEYS,
         [*READING_ORDER, "copy_no"],
-        {"place": running_count(), "total": running_sum(widened("intensity")), "previous_ms": max_before("arrived_ms")},
+        {
+            "place": running_count(),
+            "total": running_sum("intensity", EXACT_SUM_TYPE),
+            "previous_ms": max_before("arrived_ms"),
+        },
         {"opening": running_max(F.when(opens, opening))},
     )
     reading_no = F.col("place") - F.col("opening.place") + 1
