@@ -13,8 +13,8 @@ from rillwork.functions.numbers import LONG_MIN, sum_where
 from rillwork.functions.times import window_start
 from rillwork.operators.basics import join_splittable
 from rillwork.operators.graphs import connected_components
-from rillwork.operators.ordered import max_before, running_max, running_sum, scan
-from rillwork.scratch import materialize, materialize_and_measure
+from rillwork.operators.ordered import max_before, running_count, running_max, scan
+from rillwork.scratch import Revisions, materialize
 from rillwork.session import parallelism
 
 CELL = ["location", "cell_ms"]
@@ -32,7 +32,7 @@ def peak_occupancy(stays: DataFrame) -> DataFrame:
         .groupBy("location", "at_ms")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("entries"))
     )
-    totals = {"present": running_sum("change"), "previous_ms": max_before("at_ms")}
+    totals = {"present": running_count("change"), "previous_ms": max_before("at_ms")}
     levels = scan(materialize(moments, "occupancy-changes"), ["location"], ["at_ms"], totals)
     was_occupied = F.col("present") > F.col("change")
     peak = F.min(F.struct((-F.col("present")).alias("rank"), "at_ms"))
@@ -92,17 +92,20 @@ def earliest_reach(stays: DataFrame, origins: DataFrame) -> DataFrame:
     A *gathering* is a stretch of time in which a location is never empty. Whoever enters meets all
     who are there, so once an entry involves a reached user, those present are reached at that
     moment and all later visitors as they enter. An iteration therefore crosses whole gatherings,
-    however many contacts that takes, starting from the users whose time has just improved.
+    however many contacts that takes, starting from the users whose time has just improved. It reads
+    only the visits that last until the earliest of those times, and its table replaces the one before.
     """
     visits = _gatherings(stays)
     reached = origins.select("user_id", F.lit(LONG_MIN).alias("reached_ms"), F.lit(True).alias("improved"))
+    revisions = Revisions("reached")
     while True:
-        reached, totals = materialize_and_measure(reached, "reached", improved=F.count_if("improved"))
-        if totals["improved"] == 0:
+        reached, totals = revisions.store(reached, earliest_ms=F.min(F.when(F.col("improved"), F.col("reached_ms"))))
+        if totals["earliest_ms"] is None:
             return reached.where(F.col("reached_ms") > LONG_MIN).drop("improved")
+        ahead = visits.where(F.col("last_entry_ms") >= totals["earliest_ms"])
         known, offered = F.min("reached_ms"), F.min("contact_ms")
         reached = (
-            reached.unionByName(_first_contacts(visits, reached.where("improved")), allowMissingColumns=True)
+            reached.unionByName(_first_contacts(ahead, reached.where("improved")), allowMissingColumns=True)
             .groupBy("user_id")
             .agg(F.least(known, offered).alias("reached_ms"), (known.isNull() | (offered < known)).alias("improved"))
         )
@@ -118,14 +121,16 @@ def _gatherings(stays: DataFrame) -> DataFrame:
         events,
         ["location"],
         ["at_ms", "change", "user_id"],
-        {"present": running_sum("change")},
+        {"present": running_count("change")},
         {
             "gathering_ms": running_max(F.when(F.col("present") == 1, entry_ms)),
             "last_entry_ms": running_max(F.when(F.col("present") > 1, entry_ms)),
         },
     )
     in_company = swept.where((F.col("change") < 0) & (F.col("last_entry_ms") >= F.col("start_ms")))
-    return materialize(in_company.select(*GATHERING, "user_id", "start_ms", "last_entry_ms"), "gatherings")
+    visits = in_company.select(*GATHERING, "user_id", "start_ms", "last_entry_ms")
+    # Sorted files let a reader skip the visits that are over.
+    return materialize(visits.sortWithinPartitions("last_entry_ms"), "gatherings")
 
 
 def _first_contacts(visits: DataFrame, carriers: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ only while it is small and shuffles it otherwise.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -62,16 +62,28 @@ def output_folder(spark: SparkSession, output: PathLike | None) -> SharedPath:
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute `rows` once and return them as a stored table."""
-    path = str(scratch_folder(rows.sparkSession, name) / "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize_and_measure(rows, name)[0]
 
 
 def materialize_and_measure(rows: DataFrame, name: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate whole-table aggregates in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(label) for label, measure in measures.items()))
-    return materialize(observed, name), observation.get
+    return _store(rows, scratch_folder(rows.sparkSession, name), measures)
+
+
+class Revisions:
+    """A table that an iteration rewrites. Storing a version discards the one before, which must not be read again."""
+
+    def __init__(self, name: str):
+        self._name = name
+        self._current: OwnFolder | None = None
+
+    def store(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like `materialize_and_measure`."""
+        superseded, self._current = self._current, scratch_folder(rows.sparkSession, self._name)
+        stored = _store(rows, self._current, measures)
+        if superseded:
+            superseded.discard()
+        return stored
 
 
 @contextmanager
@@ -82,3 +94,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _store(rows: DataFrame, folder: OwnFolder, measures: Mapping[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    path, observation = str(folder / "rows"), Observation()
+    if measures:
+        rows = rows.observe(observation, *(measure.alias(label) for label, measure in measures.items()))
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get if measures else {}
