@@ -1,42 +1,89 @@
-"""Python rules over a key's values in order, for logic that no built-in aggregate expresses.
+"""Rules over a key's values in order, for logic that no built-in aggregate expresses.
 
-Spark shuffles and sorts; the rule sees the values as an iterator fed from Arrow batches, so a
-group is never held in memory.
+A rule is written on Columns and runs in the JVM, or in plain Python and is fed from Arrow batches.
+A heavy key is cut into blocks that are folded side by side. Each block is then folded again, starting from
+the result of the block before it, until no start changes. Rules that forget old values settle at once. For
+others, one task's share of the key is folded after another. The result is exact either way.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rillwork.operators.basics import join_null_safe
-from rillwork.operators.ordered import BLOCK, IS_CUT, cut_into_blocks
-from rillwork.scratch import materialize
+from rillwork.functions.numbers import integer_quotient
+from rillwork.operators.basics import join_null_safe, with_columns_once
+from rillwork.operators.ordered import BLOCK, CUTS_PER_TASK, IS_CUT, cut_into_blocks
+from rillwork.scratch import Revisions, materialize
 
-GroupRule = Callable[[dict[str, Any], Iterator[Any]], Iterable[Mapping[str, Any]]]
+Record = Mapping[str, Any]
+GroupRule = Callable[[dict[str, Any], Iterator[Any]], Iterable[Record]]
 PairRule = Callable[[Any, Any], Any]
+StateRule = Callable[[Record | None, Record], tuple[Record | None, Iterable[Record]]]
+# Turns the rows of each group of the given keys into one row of those keys, its `_start` and its `result`.
+Fold = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 RESULT_BATCH_ROWS = 10_000
 SPECULATIVE_PASSES = 3
+# Appending to an array copies it, so what a rule emits is gathered over this many rows before it joins the rest.
+ROWS_PER_GATHERING = 1024
+
+
+@dataclass(frozen=True)
+class ColumnRule:
+    """Marks a rule that takes and returns Columns where its Python form would have values. Use it as a decorator."""
+
+    apply: Callable[[Column, Column], Any]
+
+
+@dataclass(frozen=True)
+class StateMachine:
+    """`rule(state, row)` returns a key's new state, or null to clear it, and any number of results.
+
+    A key without a state passes `default`. A `ColumnRule` works on structs and returns its results as an
+    array, or null for none. A Python rule works on dicts.
+    """
+
+    rule: StateRule | ColumnRule
+    state_schema: str
+    result_schema: str
+    default: Record | None = None
+
+    @property
+    def state_type(self) -> str:
+        return StructType.fromDDL(self.state_schema).simpleString()
+
+    @property
+    def results_type(self) -> str:
+        return f"array<{StructType.fromDDL(self.result_schema).simpleString()}>"
 
 
 def map_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, rule: GroupRule, schema: StructType | str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    rule: GroupRule,
+    schema: StructType | str,
+    constants: Sequence[str] = (),
 ) -> DataFrame:
     """Call `rule(key, values)` once per key; every mapping it yields becomes a row of the keys and `schema`.
 
-    `key` maps the key columns to their values. A struct `value` arrives as a dict. One task walks
-    a whole key, so prefer `reduce_in_order` or `ordered.scan` where they can express the rule.
+    `key` maps the key columns to their values, and also the `constants`, which must not vary within a key.
+    A struct `value` arrives as a dict. A key is never held in memory, but one task walks all of it, so
+    prefer `reduce_in_order`, `walk_in_order` or `ordered.scan` where they can express the rule.
     """
     results = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    output = StructType([StructField(f.name, f.dataType) for f in [*rows.select(*keys).schema, *results]])
+    output = StructType([StructField(f.name, f.dataType) for f in [*rows.select(*keys, *constants).schema, *results]])
     arrow_output = to_arrow_schema(output)
 
     def apply_rule(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,81 +95,167 @@ def map_in_order(
         while chunk := list(islice(produced, RESULT_BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_output)
 
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return ordered.select(*keys, value).mapInArrow(apply_rule, output)
+    ordered = rows.repartition(*keys, *constants).sortWithinPartitions(*keys, *order)
+    return ordered.select(*keys, *constants, value).mapInArrow(apply_rule, output)
 
 
 def reduce_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, rule: PairRule, associative: bool = False
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    rule: PairRule | ColumnRule,
+    associative: bool = False,
 ) -> DataFrame:
     """Reduce each key's non-null values with `rule(result, value)`; returns the keys, `value_count` and `result`.
 
-    A single value passes unchanged. The rule must be deterministic and never return None.
-    A heavy key is cut into blocks that are reduced side by side. If the rule is `associative`, the
-    blocks' results are then reduced in turn. Otherwise each block is reduced again, starting from
-    the result of the block before it, until no start changes. Rules that let old values fade settle
-    at once; a key that does not settle is walked from end to end, so the result is always exact.
+    A single value passes unchanged. The rule must be deterministic and never return null. If it is
+    `associative`, the results of a key's blocks are simply reduced in turn.
     """
     present = rows.where(F.col(value).isNotNull()).select(*keys, *order, F.col(value).alias("result"))
-    values = present.withColumn("_start", F.lit(None).cast(present.schema["result"].dataType))
+    values = present.withColumn("_start", F.lit(None).cast(present.schema.toNullable()["result"].dataType))
+    fold = partial(_reduce, order, rule)
     blocks, any_cut = cut_into_blocks(values, keys, order)
     if not any_cut:
-        return _reduce(values, keys, order, rule).drop("_start")
+        return fold(values, keys).drop("_start")
 
-    reduced = materialize(_reduce(blocks, [*keys, BLOCK, IS_CUT], order, rule), "reduced-blocks")
+    reduced = materialize(fold(blocks, [*keys, BLOCK, IS_CUT]), "reduced-blocks")
+    of_cut, count = reduced.where(IS_CUT).drop(IS_CUT), F.sum("value_count").alias("value_count")
     if associative:
-        cut_keys = _combine_blocks(reduced.where(IS_CUT), keys, rule)
+        results = _reduce([BLOCK], rule, of_cut, keys).select(*keys, "result")
+        cut_keys = join_null_safe(of_cut.groupBy(*keys).agg(count), results, keys)
     else:
-        cut_keys = _chain_blocks(reduced.where(IS_CUT), blocks.where(IS_CUT), keys, order, rule)
+        chained, _ = _chain_blocks(of_cut, blocks.where(IS_CUT), keys, fold)
+        cut_keys = chained.groupBy(*keys).agg(count, F.max_by("result", BLOCK).alias("result"))
     return reduced.where(~F.col(IS_CUT)).select(*keys, "value_count", "result").unionByName(cut_keys)
 
 
-def _combine_blocks(reduced: DataFrame, keys: Sequence[str], rule: PairRule) -> DataFrame:
-    counts = reduced.groupBy(*keys).agg(F.sum("value_count").alias("value_count"))
-    return join_null_safe(counts, _reduce(reduced, keys, [BLOCK], rule).select(*keys, "result"), keys)
+def walk_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], machine: StateMachine, held: DataFrame
+) -> DataFrame:
+    """Run a deterministic `machine` over each key's rows, starting from the `state` that `held` has for the key.
 
+    Returns a row per block: the keys, `BLOCK`, the `results` in order, and the `state` after it.
+    """
+    # A held state has no place in the order, so it sorts before the key's rows.
+    steps = rows.select(*keys, *order, F.struct("*").alias("row"))
+    steps = steps.unionByName(held.select(*keys, "state"), allowMissingColumns=True)
+    no_start = F.lit(None).cast(machine.state_type).alias("_start")
+    steps = steps.select(*keys, *order, F.struct("state", "row").alias("step"), no_start)
 
-def _chain_blocks(
-    reduced: DataFrame, blocks: DataFrame, keys: Sequence[str], order: Sequence[str], rule: PairRule
-) -> DataFrame:
-    """`reduced` has one row per block of a cut key, at most 2 * MAX_CUTS, so its parts can be broadcast."""
-    block_keys = [*keys, BLOCK, IS_CUT]
-    for _ in range(SPECULATIVE_PASSES):
-        stale = _stale_blocks(reduced, keys)
-        if stale.isEmpty():
-            return _last_results(reduced, keys)
+    def end_states(part: DataFrame, block_keys: Sequence[str]) -> DataFrame:
+        return _walk(order, machine, part, block_keys).drop("results")
+
+    blocks, any_cut = cut_into_blocks(steps, keys, order)
+    if any_cut:
+        cut = materialize(blocks.where(IS_CUT), "cut-steps")
+        guessed = materialize(end_states(cut, [*keys, BLOCK]), "block-states")
+        chained, cut = _chain_blocks(guessed, cut, keys, end_states)
+        started = join_null_safe(cut.drop("_start"), F.broadcast(chained.drop("result")), [*keys, BLOCK])
+        blocks = blocks.where(~F.col(IS_CUT)).unionByName(started)
+    return _walk(order, machine, blocks, [*keys, BLOCK]).drop("_start").withColumnRenamed("result", "state")
+
+
+def _chain_blocks(folded: DataFrame, blocks: DataFrame, keys: Sequence[str], fold: Fold) -> tuple[DataFrame, DataFrame]:
+    """`folded` once every block starts from its predecessor's result, and the rows under the same block numbers.
+
+    `folded` has one row per block of a cut key, at most 2 * MAX_CUTS, so its parts can be broadcast.
+    """
+    block_keys, revisions = [*keys, BLOCK], Revisions("folded-blocks")
+
+    def refolded(stale: DataFrame) -> DataFrame:
         restarted = join_null_safe(blocks.drop("_start"), F.broadcast(stale), block_keys)
-        kept = join_null_safe(reduced, stale, block_keys, "left_anti")
-        reduced = materialize(kept.unionByName(_reduce(restarted, block_keys, order, rule)), "reduced-blocks")
+        kept = join_null_safe(folded, stale, block_keys, "left_anti")
+        return revisions.store(kept.unionByName(fold(restarted, block_keys)))[0]
 
-    unsettled = F.broadcast(_stale_blocks(reduced, keys).select(*keys))
-    walked = _reduce(join_null_safe(blocks, unsettled, keys, "left_semi"), keys, order, rule).drop("_start")
-    return _last_results(join_null_safe(reduced, unsettled, keys, "left_anti"), keys).unionByName(walked)
+    for _ in range(SPECULATIVE_PASSES):
+        if (stale := _stale_blocks(folded, keys)).isEmpty():
+            return folded, blocks
+        folded = refolded(stale)
 
+    # Only the first stale block of a key has the right start. Larger blocks make for fewer such steps.
+    blocks = blocks.withColumn(BLOCK, integer_quotient(BLOCK, F.lit(CUTS_PER_TASK)))
+    folded, _ = revisions.store(fold(blocks, block_keys))
+    while not (stale := _stale_blocks(folded, keys)).isEmpty():
+        firsts = stale.groupBy(*keys).agg(F.min(BLOCK).alias(BLOCK), F.min_by("_start", BLOCK).alias("_start"))
+        folded = refolded(firsts)
+    return folded, blocks
 
-def _stale_blocks(reduced: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def _stale_blocks(folded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The blocks that did not start from their predecessor's result, with that result as `_start`."""
-    linked = reduced.withColumn("_due", F.lag("result").over(Window.partitionBy(*keys).orderBy(BLOCK)))
+    linked = folded.withColumn("_due", F.lag("result").over(Window.partitionBy(*keys).orderBy(BLOCK)))
     stale = linked.where(~F.col("_due").eqNullSafe(F.col("_start")))
-    return stale.select(*keys, BLOCK, IS_CUT, F.col("_due").alias("_start"))
+    return stale.select(*keys, BLOCK, F.col("_due").alias("_start"))
 
 
-def _last_results(reduced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return reduced.groupBy(*keys).agg(
-        F.sum("value_count").alias("value_count"), F.max_by("result", BLOCK).alias("result")
-    )
+def _reduce(order: Sequence[str], rule: PairRule | ColumnRule, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    result_type = rows.schema["_start"].dataType
 
+    def combine(result: Column, value: Column) -> Column:
+        return F.when(result.isNull(), value).otherwise(rule.apply(result, value).cast(result_type))
 
-def _reduce(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: PairRule) -> DataFrame:
-    def reduce_group(key: dict[str, Any], values: Iterator[Any]) -> Iterator[dict[str, Any]]:
+    def reduce_group(key: dict[str, Any], values: Iterator[Any]) -> Iterator[Record]:
         result, count = (next(values), 1) if key["_start"] is None else (key["_start"], 0)
         for value in values:
             result = rule(result, value)
             count += 1
         yield {"value_count": count, "result": result}
 
-    schema = StructType([StructField("value_count", LongType()), rows.schema["result"]])
-    return map_in_order(rows, [*keys, "_start"], order, "result", reduce_group, schema)
+    if isinstance(rule, ColumnRule):
+        outcome = {"value_count": F.size("_values").cast("bigint"), "result": F.aggregate("_values", "_start", combine)}
+        return _sorted_values(rows, keys, order, "result").withColumns(outcome).drop("_values")
+    schema = StructType([StructField("value_count", LongType()), StructField("result", result_type)])
+    return map_in_order(rows, keys, order, "result", reduce_group, schema, constants=["_start"])
+
+
+def _walk(order: Sequence[str], machine: StateMachine, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A `Fold` whose `result` is the state at the end, beside the `results` that were emitted."""
+    rule, default = machine.rule, machine.default
+
+    def walk_group(key: dict[str, Any], values: Iterator[Record]) -> Iterator[Record]:
+        state, results = key["_start"], []
+        for step in values:
+            state, emitted = (step["state"], ()) if step["row"] is None else rule(state or default, step["row"])
+            results += emitted
+        yield {"result": state, "results": results}
+
+    if isinstance(rule, ColumnRule):
+        walked = with_columns_once(_sorted_values(steps, keys, order, "step"), _values=_walk_array(machine))
+        return walked.select(*keys, "_start", "_values.*")
+    schema = f"result {machine.state_type}, results {machine.results_type}"
+    return map_in_order(steps, keys, order, "step", walk_group, schema, constants=["_start"])
+
+
+def _walk_array(machine: StateMachine) -> Column:
+    names, nothing = StructType.fromDDL(machine.state_schema).names, F.array().cast(machine.results_type)
+    default = F.struct(*(F.lit(machine.default.get(name)) for name in names)) if machine.default else F.lit(None)
+
+    def progress(state: Column, results: Column) -> Column:
+        return F.struct(state.cast(machine.state_type).alias("result"), results.alias("results"))
+
+    def take_step(so_far: Column, place: Column) -> Column:
+        step = F.get("_values", place)
+        state, emitted = machine.rule.apply(F.coalesce(so_far["result"], default.cast(machine.state_type)), step["row"])
+        results = F.coalesce(F.concat(so_far["results"], emitted.cast(machine.results_type)), so_far["results"])
+        return F.when(step["row"].isNull(), progress(step["state"], nothing)).otherwise(progress(state, results))
+
+    def gather(so_far: Column, first: Column) -> Column:
+        return F.aggregate(
+            F.sequence(first, F.least(first + ROWS_PER_GATHERING, F.size("_values")) - 1),
+            progress(so_far["result"], nothing),
+            take_step,
+            lambda part: progress(part["result"], F.concat(so_far["results"], part["results"])),
+        )
+
+    firsts = F.sequence(F.lit(0), F.size("_values") - 1, F.lit(ROWS_PER_GATHERING))
+    return F.aggregate(firsts, progress(F.col("_start"), nothing), gather)
+
+
+def _sorted_values(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Each group's `_start` and, as one array, its `_values`. Keys are cut so that none exceeds a task's share."""
+    values = F.sort_array(F.collect_list(F.struct(*order, value)))[value]
+    return rows.repartition(*keys, "_start").groupBy(*keys, "_start").agg(values.alias("_values"))
 
 
 def _runs(batches: Iterator[pa.RecordBatch], keys: list[str], value: str) -> Iterator[tuple[dict[str, Any], list]]:
@@ -134,6 +267,6 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: list[str], value: str) -> Ite
             is_start[1:] |= codes[1:] != codes[:-1]
         starts = np.flatnonzero(is_start).tolist()
         values = batch[value].to_pylist()
-        run_keys = batch.select(keys).filter(is_start).to_pylist()
+        run_keys = batch.select(range(batch.num_columns - 1)).filter(is_start).to_pylist()
         for key, start, end in zip(run_keys, starts, [*starts[1:], batch.num_rows]):
             yield key, values[start:end]

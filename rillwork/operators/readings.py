@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.text import tuple_text
 from rillwork.operators.aggregates import EXACT_SUM_TYPE, Aggregate, integer_average
+from rillwork.operators.folds import ColumnRule
 from rillwork.operators.parsing import accepted, parse_readings
 from rillwork.operators.sessions import Sessions
 
+MESSAGE_ORDER = ("arrived_at", "topic_partition", "topic_offset")
 SESSION_KEYS = ("user_id", "location")
 SESSION_SCHEMA = (
     "user_id bigint, location string, start_ms bigint, last_ms bigint, "
@@ -52,6 +54,12 @@ def session_summary() -> Column:
     return tuple_text("user_id", "location", "average_intensity", "reading_count")
 
 
+@ColumnRule
+def stronger_reading(earlier: Column, later: Column) -> Column:
+    """An associative rule that keeps the reading of greater intensity, and the earlier one on a tie."""
+    return F.when(later["intensity"] > earlier["intensity"], later).otherwise(earlier)
+
+
 def readings(messages: DataFrame) -> DataFrame:
     """The well-formed messages with their typed fields and `arrived_ms`."""
     return accepted(parse_readings(messages)).withColumn("arrived_ms", F.unix_millis("arrived_at"))

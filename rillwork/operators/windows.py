@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import window_start
 from rillwork.operators.aggregates import named
-from rillwork.operators.folds import PairRule, reduce_in_order
+from rillwork.operators.folds import ColumnRule, PairRule, reduce_in_order
 
 DEFAULT_WINDOW_MS = 5000
 
@@ -36,7 +36,7 @@ def reduce_windows(
     time: str,
     row_id: str,
     value: str,
-    rule: PairRule,
+    rule: PairRule | ColumnRule,
     *,
     window_ms: int = DEFAULT_WINDOW_MS,
     associative: bool = False,

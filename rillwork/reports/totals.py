@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillwork.functions.numbers import integer_quotient
 from rillwork.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, window_start
+from rillwork.operators.folds import ColumnRule, StateMachine
 from rillwork.operators.medians import lower_medians, value_counts
 from rillwork.operators.ordered import running_count, running_sum, scan
 from rillwork.operators.pairs import complete_pairs, pair_windows, window_average
@@ -49,9 +51,25 @@ def tick_rollup(ticks: DataFrame, resolutions_ms: Sequence[int] = RESOLUTIONS_MS
     )
 
 
-def recency_score(score: int, value: int) -> int:
+@ColumnRule
+def recency_score(score: Column, value: Column) -> Column:
     """A rule for `reduce_windows` that favours recent values: half the score, truncated, plus the value."""
-    return (score // 2 if score >= 0 else -(-score // 2)) + value
+    return integer_quotient(score, F.lit(2)) + value
+
+
+def rising_runs(least_length: int = 3) -> StateMachine:
+    """A machine over keyed pairs that reports each run of rising values as it ends, if it is long enough."""
+
+    @ColumnRule
+    def step(run: Column, pair: Column) -> tuple[Column, Column]:
+        length, first, last, value = run["run_length"], run["first_value"], run["last_value"], pair["pair_value"]
+        rises = (length > 0) & (value > last)
+        following = F.struct(F.when(rises, length + 1).otherwise(1), F.when(rises, first).otherwise(value), value)
+        ended = F.array(F.struct(length, first, last, pair["pair_id"]))
+        return following, F.when(~rises & (length >= least_length), ended)
+
+    run_schema = "run_length bigint, first_value bigint, last_value bigint"
+    return StateMachine(step, run_schema, f"{run_schema}, ending_pair_id bigint", default={"run_length": 0})
 
 
 def tick_median(ticks: DataFrame, group: list[str]) -> DataFrame:

@@ -1,15 +1,19 @@
 import inspect
 import os
+import sys
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from rillwork.scratch import scratch_scope
 from rillwork.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
+# Rules that the tests supply travel with their tasks, as the library's own do.
+cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 SETTINGS = {
     # Tests are short, so the optimising compiler would only take cores away from them.
@@ -20,6 +24,7 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 CASES_AT_ONCE = min(6, os.cpu_count() or 1)
+HARMLESS_FIXTURES = {"recorded", "tmp_path", "tmp_path_factory"}
 OUTCOME = pytest.StashKey[Future]()
 
 
@@ -34,11 +39,13 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def recorded() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(autouse=True)
-def scratch_per_test() -> Iterator[None]:
+def scratch_per_test(request: pytest.FixtureRequest) -> Iterator[None]:
     with scratch_scope():
         yield
 
@@ -47,7 +54,6 @@ def scratch_per_test() -> Iterator[None]:
 def tiny_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
     """Cut keys of a few rows into blocks, as happens to keys of many thousands."""
     monkeypatch.setattr("rillwork.operators.ordered.MIN_BLOCK_ROWS", 2)
-    monkeypatch.setattr("rillwork.operators.ordered.MAX_UNCUT_BYTES", 0)
     monkeypatch.setattr("rillwork.operators.ordered.SHARE_WORTH_CUTTING", 0)
 
 
@@ -55,16 +61,19 @@ def tiny_blocks(monkeypatch: pytest.MonkeyPatch) -> None:
 def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
     """Run tests marked `side_by_side` together, as one alone leaves most cores idle.
 
-    When the first is due, all of its module that take the same fixtures run. Each then reports its own outcome.
+    When the first is due, all of its module run that take the same fixtures, harmless ones aside. Each then
+    reports its own outcome.
     """
     if not pyfuncitem.get_closest_marker("side_by_side"):
         return None
     if OUTCOME not in pyfuncitem.stash:
         marked = (item for item in pyfuncitem.session.items if item.get_closest_marker("side_by_side"))
         cases = [item for item in marked if _needs(item) == _needs(pyfuncitem)]
+        names = set(pyfuncitem.fixturenames).union(*(HARMLESS_FIXTURES & set(case.fixturenames) for case in cases))
+        fixtures = {name: pyfuncitem.funcargs["request"].getfixturevalue(name) for name in names}
         with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
             for number, case in enumerate(cases):
-                case.stash[OUTCOME] = pool.submit(_run_case, case, pyfuncitem.funcargs, number)
+                case.stash[OUTCOME] = pool.submit(_run_case, case, fixtures, number)
     pyfuncitem.stash[OUTCOME].result()
     return True
 
@@ -74,7 +83,7 @@ def _parameters(case: pytest.Function) -> dict:
 
 
 def _needs(case: pytest.Function) -> tuple:
-    return case.module, set(case.fixturenames) - set(_parameters(case))
+    return case.module, set(case.fixturenames) - set(_parameters(case)) - HARMLESS_FIXTURES
 
 
 def _run_case(case: pytest.Function, fixtures: dict, number: int) -> None:

@@ -1,6 +1,7 @@
 """Operators against brute force on random rows, with heavy keys cut into many blocks."""
 
 import random
+import statistics
 from collections import Counter, defaultdict
 from functools import reduce
 from itertools import accumulate, pairwise
@@ -10,9 +11,10 @@ from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from rillwork.operators import overlaps
-from rillwork.operators.folds import map_in_order, reduce_in_order
+from rillwork.operators.aggregates import integer_moments, named
+from rillwork.operators.folds import ColumnRule, StateMachine, map_in_order, reduce_in_order, walk_in_order
 from rillwork.operators.graphs import connected_components, page_rank
-from rillwork.operators.ordered import BLOCK, cut_into_blocks, key_sum, max_before, running_min, running_sum, scan
+from rillwork.operators.ordered import BLOCK, cut_into_blocks, key_count, max_before, running_min, running_sum, scan
 from rillwork.operators.readings import sensor_sessions
 from rillwork.operators.sketches import frequent_items, quantile_sketch, quantiles
 from rillwork.operators.windows import process_windows
@@ -56,7 +58,7 @@ def test_running_totals_do_not_depend_on_cuts(spark, tiny_blocks):
         "sum": running_sum("value"),
         "least": running_min("value"),
         "greatest_before": max_before("value"),
-        "whole": key_sum("value"),
+        "whole": key_count("value"),
     }
     found = defaultdict(list)
     for row in scan(frame(spark, SCHEMA, rows[::-1]), ["key"], ["place"], totals).orderBy("place").collect():
@@ -97,23 +99,82 @@ def test_a_running_sum_beyond_64_bits_fails_instead_of_wrapping(spark):
         scan(rows, ["key"], ["place"], {"sum": running_sum("value")}).collect()
 
 
+def test_a_running_sum_that_fits_does_not_fail_where_the_sum_of_a_block_would(spark, tiny_blocks):
+    values = [sign * 5 * 10**18 for sign in (-1, 1, 1, -1)] * 100
+    rows = frame(spark, SCHEMA, [("a", place, value) for place, value in enumerate(values)])
+    summed = scan(rows, ["key"], ["place"], {"sum": running_sum("value")})
+    assert rows_of(summed, "place", "sum") == list(enumerate(accumulate(values)))
+
+
+def fading(score, value):
+    return int(score / 2) + value
+
+
+def never_settling(result, value):
+    return (31 * result + value + 2000) % 1_000_003
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(
-    ("rule", "associative"),
+    ("rule", "in_python", "associative"),
     [
-        pytest.param(recency_score, False, id="fading"),
-        pytest.param(lambda result, value: (31 * result + value) % 1_000_003, False, id="never-settling"),
-        pytest.param(lambda result, value: result if abs(result) >= abs(value) else value, True, id="associative"),
+        pytest.param(fading, None, False, id="fading"),
+        pytest.param(recency_score, fading, False, id="fading-columns"),
+        pytest.param(never_settling, None, False, id="never-settling"),
+        pytest.param(ColumnRule(never_settling), never_settling, False, id="never-settling-columns"),
+        pytest.param(lambda result, value: max(result, value, key=abs), None, True, id="associative"),
     ],
 )
-def test_pairwise_rules_give_the_sequential_result(spark, tiny_blocks, rule, associative):
+def test_pairwise_rules_give_the_sequential_result(spark, tiny_blocks, rule, in_python, associative):
     rows = skewed_rows(2)
     with_null = frame(spark, SCHEMA, [*rows[::-1], ("hot", -1, None)])
     reduced = reduce_in_order(with_null, ["key"], ["place"], "value", rule, associative)
-    expected = {(key, len(values), reduce(rule, values)) for key, values in values_by_key(rows).items()}
+    expected = {(key, len(values), reduce(in_python or rule, values)) for key, values in values_by_key(rows).items()}
     assert Counter(rows_of(reduced)) == Counter(expected)
 
 
+def every_second(held, row):
+    return (None, [{"sum": held["first"] + row["value"]}]) if held else ({"first": row["value"]}, [])
+
+
+@ColumnRule
+def every_second_on_columns(held, row):
+    pair = F.array(F.struct(held["first"] + row["value"]))
+    return F.when(held.isNull(), F.struct(row["value"])), F.when(held.isNotNull(), pair)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("rule", [every_second, every_second_on_columns], ids=["python", "columns"])
+def test_a_machine_that_never_forgets_its_phase_gives_the_sequential_result(spark, tiny_blocks, rule):
+    rows, machine = skewed_rows(3), StateMachine(rule, "first bigint", "sum bigint")
+    held = frame(spark, "key string, state struct<first: bigint>", [("hot", {"first": 1000})])
+    found = defaultdict(list)
+    for block in walk_in_order(frame(spark, SCHEMA, rows), ["key"], ["place"], machine, held).orderBy(BLOCK).collect():
+        found[block.key] += [result.sum for result in block.results]
+    for key, values in values_by_key([("hot", -1, 1000), *rows]).items():
+        assert found[key] == [first + second for first, second in zip(values[::2], values[1::2])]
+
+
+def test_a_rule_on_columns_emits_across_a_long_block_without_python(spark, capsys):
+    rows = spark.range(3001).selectExpr("'a' AS key", "id AS value")
+    held = frame(spark, "key string, state struct<first: bigint>", [])
+    machine = StateMachine(every_second_on_columns, "first bigint", "sum bigint")
+    walked = walk_in_order(rows, ["key"], ["value"], machine, held)
+    (block,) = walked.collect()
+    assert ([result.sum for result in block.results], block.state.first) == (list(range(1, 6000, 4)), 3000)
+    walked.explain()
+    assert "Arrow" not in capsys.readouterr().out
+
+
+def test_the_spread_of_large_close_values_is_not_lost(spark):
+    groups = {"close": [2**53 - 1, 2**53 + 1, 2**53], "equal": [2**63 - 1] * 3, "wide": [-(2**63), 2**63 - 1, 7]}
+    rows = frame(spark, SCHEMA, [(key, 0, value) for key, values in groups.items() for value in values])
+    moments = integer_moments("value", count="count", mean="mean", stddev="stddev")
+    for row in rows.groupBy("key").agg(*named(moments.summarise)).withColumns(moments.finish).collect():
+        expected = statistics.mean(groups[row.key]), statistics.pstdev(groups[row.key])
+        assert (row.mean, row.stddev) == pytest.approx(expected, rel=1e-14, abs=0)
+
+
 def test_a_python_rule_gets_key_bounds_and_rows_across_arrow_batches(spark):
     def describe(key, values):
         yield {"text": f"{key['key']} {key['window_start_ms']}..{key['window_end_ms']} {list(values)}"}
