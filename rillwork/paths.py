@@ -39,6 +39,10 @@ class SharedPath:
     def parent(self) -> SharedPath:
         return SharedPath(self.spark, self._system.makeQualified(self._path).getParent().toString())
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, for readers other than Spark."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def depth(self) -> int:
         """The number of segments in the absolute path."""
         return self._system.makeQualified(self._path).depth()
@@ -72,6 +76,15 @@ class SharedPath:
         with closing(self._system.create(self._path, False)) as stream:
             stream.write(bytearray(text.encode()))
 
+    def hide(self) -> None:
+        """Put an underscore before the name, so that readers of the parent folder pass it over. Nothing is lost."""
+        if not self._system.rename(self._path, self.hidden()._path):
+            raise OSError(f"could not rename {self} to {self.hidden()}")
+
+    def hidden(self) -> SharedPath:
+        """Where `hide` leaves this path. Spark would still read a name with an equals sign, as a partition."""
+        return self.parent / f"_{self.name.replace('=', '-')}"
+
     def new_folder(self, prefix: str) -> OwnFolder:
         """Create a folder inside this one, under a name that nothing else can hold."""
         folder = OwnFolder(self.spark, self / f"{prefix}-{uuid.uuid4().hex}")
@@ -80,7 +93,7 @@ class SharedPath:
 
 
 class OwnFolder(SharedPath):
-    """A folder that this process created with `new_folder`: the only kind the library moves or removes."""
+    """A folder that this process created with `new_folder`: the only kind the library removes."""
 
     def part(self, name: str) -> OwnFolder:
         """A subfolder, which belongs to this process as well."""

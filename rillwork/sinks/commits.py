@@ -48,10 +48,13 @@ class Commits:
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
 
+    def note(self, number: int) -> dict[str, Any]:
+        return json.loads((self.folder(number) / NOTE_FILE).read_text())
+
     def latest_note(self, before: int | None = None) -> dict[str, Any]:
         """The note of the newest commit; empty if there is no commit."""
         number = self.latest(before)
-        return {} if number is None else json.loads((self.folder(number) / NOTE_FILE).read_text())
+        return {} if number is None else self.note(number)
 
     def add(
         self,
@@ -60,26 +63,26 @@ class Commits:
         note: Mapping[str, Any] | None = None,
         partition_by: Sequence[str] = (),
         skip_empty: bool = False,
+        counted: bool = False,
     ) -> None:
-        """Write commit `number` unless it exists. With `skip_empty`, no rows make no commit."""
+        """Write commit `number` unless it exists.
+
+        With `skip_empty`, no rows make no commit. If `counted`, the note also tells the number of `rows`.
+        """
         if number in self:
             logger.debug("%s is already there", self.folder(number))
             return
-        if skip_empty:
-            written = Observation()
-            rows = rows.observe(written, F.count("*").alias("rows"))
         attempt = self.path.new_folder("_attempt")
         try:
-            if rows is not None:
-                rows.write.format(self.file_format).mode("append").partitionBy(*partition_by).save(str(attempt))
+            count = 0 if rows is None else self._write(rows, attempt, partition_by, skip_empty or counted)
             if note is not None:
-                (attempt / NOTE_FILE).write_text(json.dumps(note))
-            if not skip_empty or written.get["rows"]:
+                (attempt / NOTE_FILE).write_text(json.dumps({**note, "rows": count} if counted else note))
+            if count or not skip_empty:
                 self._written[number] = attempt.move_to(self.folder(number))
         finally:
             attempt.discard()
-        if skip_empty and written.get["rows"]:
-            logger.info("%d rows appended in %s", written.get["rows"], self.folder(number))
+        if skip_empty and count:
+            logger.info("%d rows appended in %s", count, self.folder(number))
 
     def read(self, numbers: Iterable[int], schema: StructType) -> DataFrame:
         """The rows of the given commits, as one table."""
@@ -93,6 +96,20 @@ class Commits:
         for number in self._written.keys() - set(keep):
             self._written.pop(number).discard()
 
+    def hide_superseded(self) -> None:
+        """Leave only the newest commit visible. A folder without a note was not written here, and is left alone."""
+        for number in self.numbers()[:-1]:
+            if (self.folder(number) / NOTE_FILE).exists():
+                self.folder(number).hide()
+                if number in self._written:
+                    self._written[number] = OwnFolder(self.spark, self.folder(number).hidden())
+
+    def _write(self, rows: DataFrame, folder: OwnFolder, partition_by: Sequence[str], counted: bool) -> int | None:
+        written = Observation()
+        rows = rows.observe(written, F.count("*").alias("rows")) if counted else rows
+        rows.write.format(self.file_format).mode("append").partitionBy(*partition_by).save(str(folder))
+        return written.get["rows"] if counted else None
+
 
 def pin_settings(folder: SharedPath, **settings: int | bool) -> None:
     """Record the settings under which the state in `folder` is built, and refuse to go on under others.

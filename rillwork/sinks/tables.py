@@ -1,4 +1,4 @@
-"""Three ways to keep a table in plain files: by appending, by replacing and by upserting.
+"""Ways to keep a table in plain files: by appending, by replacing, by buffering and by upserting.
 
 Every write carries a number, usually that of its micro-batch, and repeating a number changes
 nothing. Reading `before` a number gives what that micro-batch saw the first time.
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from rillwork.operators.basics import fingerprint, join_null_safe
 from rillwork.paths import PathLike, SharedPath
+from rillwork.scratch import materialize
 from rillwork.sinks.commits import Commits
 
 LINE_SCHEMA = "value string"
@@ -22,6 +23,7 @@ LINE_SCHEMA = "value string"
 VERSIONS_KEPT = 8
 # An upsert table folds its parts whenever this many of one size have gathered.
 PARTS_PER_FOLD = 8
+MAX_LISTED_KEYS = 256
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -58,22 +60,38 @@ class SnapshotTable:
         self.schema = StructType.fromDDL(schema) if schema else None
         self.commits = Commits(spark, path, file_format)
 
-    def replace(self, rows: DataFrame, number: int | None = None, **note: Any) -> DataFrame:
-        """Store `rows` as the newest version, with `note` beside them, and return them as stored."""
-        number = self.commits.next_number() if number is None else number
+    def replace(
+        self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = (), **note: Any
+    ) -> DataFrame:
+        """Store `rows` as the newest version, with `note` beside them, and return them as stored.
+
+        A write without a `number` is not one of a stream, whose replays need earlier versions. It hides
+        them, so that any tool can read the table's folder.
+        """
+        is_rerun = number is None
+        number = self.commits.next_number() if is_rerun else number
         rows = conform(rows, self.schema) if self.schema else rows
-        self.commits.add(number, rows, {"schema": rows.schema.jsonValue(), **note})
-        self.commits.expire(keep=self.commits.numbers()[-VERSIONS_KEPT:])
+        self.commits.add(number, rows, {"schema": rows.schema.jsonValue(), **note}, partition_by, counted=not is_rerun)
+        if is_rerun:
+            self.commits.hide_superseded()
+        self.commits.expire(keep=(range(number + 1) if is_rerun else self.commits.numbers())[-VERSIONS_KEPT:])
         return self.commits.read([number], rows.schema)
 
     def replace_if_changed(self, rows: DataFrame) -> DataFrame:
         """Like `replace`, but a rerun with the same content writes no second copy."""
-        unchanged = self.exists() and fingerprint(self.read()) == fingerprint(rows)
-        return self.read() if unchanged else self.replace(rows)
+        if not self.exists() or fingerprint(self.read()) != fingerprint(rows):
+            return self.replace(rows)
+        self.commits.hide_superseded()
+        return self.read()
 
     def clear(self, number: int) -> None:
         """Store an empty version of a table with a declared schema, without running a Spark job."""
-        self.commits.add(number, None, {"schema": self.schema.jsonValue()})
+        self.commits.add(number, None, {"schema": self.schema.jsonValue()}, counted=True)
+
+    def is_empty(self, before: int | None = None) -> bool:
+        """Whether the table is known to have no rows, without running a Spark job."""
+        note = self.note(before)
+        return not note or note.get("rows") == 0
 
     def exists(self, before: int | None = None) -> bool:
         return self.commits.latest(before) is not None
@@ -99,6 +117,31 @@ def publish(rows: DataFrame, path: PathLike) -> DataFrame:
     return SnapshotTable(rows.sparkSession, path).replace(rows)
 
 
+class BufferTable(SnapshotTable):
+    """Rows that wait to be taken all at once. A row is written once, however long it waits."""
+
+    def extend(self, rows: DataFrame | None, number: int, afresh: bool, **note: Any) -> None:
+        """Add `rows`, if any, to those that wait; if `afresh`, put them in their place."""
+        earlier = self._parts(number)
+        rows = conform(rows, self.schema) if self.schema and rows is not None else rows
+        schema = self.note(number).get("schema") if rows is None else rows.schema.jsonValue()
+        self.commits.add(number, rows, {"schema": schema, "earlier": [] if afresh else earlier, **note}, counted=True)
+        self.commits.expire(keep=[*earlier, *self.commits.numbers()[-VERSIONS_KEPT:]])
+
+    def is_empty(self, before: int | None = None) -> bool:
+        return not self._parts(before)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The waiting rows. Without a declared schema there must have been some."""
+        return self.commits.read(self._parts(before), self.schema or StructType.fromJson(self.note(before)["schema"]))
+
+    def _parts(self, before: int | None) -> list[int]:
+        if (newest := self.commits.latest(before)) is None:
+            return []
+        note = self.commits.note(newest)
+        return note.get("earlier", []) + ([] if note.get("rows") == 0 else [newest])
+
+
 class UpsertTable:
     """A keyed table to which a write adds only its changed rows. They are merged when read.
 
@@ -161,9 +204,22 @@ class UpsertTable:
         return merged.where(~F.col("_removed")).select(*self.schema.names)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match one of `wanted`, which has some or all of the key columns."""
-        keys = wanted.distinct()
-        return self.read(before, lambda versions: join_null_safe(versions, keys, keys.columns, "left_semi"))
+        """The rows that match one of `wanted`, which has some or all of the key columns. They are fetched once.
+
+        If its first column has few values, these go down to the files as a filter, so that a small
+        micro-batch skips most of a large table. Otherwise the table is scanned.
+        """
+        if not self.exists(before):
+            return self.read(before)
+        keys, leading = wanted.distinct(), F.col(wanted.columns[0])
+        listed = [value for (value,) in wanted.select(leading).dropna().distinct().take(MAX_LISTED_KEYS + 1)]
+
+        def narrow(versions: DataFrame) -> DataFrame:
+            if len(listed) <= MAX_LISTED_KEYS and all(isinstance(value, int | str) for value in listed):
+                versions = versions.where(leading.isin(listed) | leading.isNull())
+            return join_null_safe(versions, keys, keys.columns, "left_semi")
+
+        return materialize(self.read(before, narrow), "looked-up")
 
     def changes(self) -> DataFrame:
         """The stored rows before merging, for readers that aggregate them anyway."""

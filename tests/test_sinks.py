@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from rillwork.schemas import INDEX_SCHEMA
 from rillwork.sinks.callbacks import line_sink, row_sink, tee
@@ -51,7 +52,7 @@ def test_a_run_discards_only_versions_that_it_wrote(spark, tmp_path, monkeypatch
     later_run = SnapshotTable(spark, str(tmp_path))
     later_run.replace(rows)
     later_run.replace(rows)
-    assert later_run.commits.numbers() == [0, 2]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_commit-0", "commit=2"]
 
 
 def test_upserts_and_removals_match_a_dictionary_across_folds(spark, tmp_path, monkeypatch):
@@ -88,10 +89,24 @@ def test_index_counts_the_writes_of_all_writers_once(spark, tmp_path):
     ]
 
 
-def test_cluster_index_writes_by_id(spark):
-    index = ClusterIndex("search.invalid:9200", "readings", connector="noop")
-    assert (index.options["es.resource"], index.options["es.mapping.id"]) == ("readings", "doc_id")
+def test_cluster_index_hands_its_connector_each_body_with_the_id_to_write_it_under(spark, tmp_path):
+    class Recording(DataSource, DataSourceWriter):
+        """Stands in for the connector: a file per document, named by the index and the mapped id."""
+
+        def writer(self, schema, overwrite):
+            return self
+
+        def write(self, rows):
+            for body in (row.asDict() for row in rows):
+                name = f"{self.options['es.resource']}-{body[self.options['es.mapping.id']]}"
+                del body[self.options["es.mapping.exclude"]]
+                (tmp_path / name).write_text(str(body))
+            return WriterCommitMessage()
+
+    spark.dataSource.register(Recording)
+    index = ClusterIndex("search.invalid:9200", "readings", connector="Recording")
     index.writer("any")(frame(spark, INDEX_SCHEMA, [("m", {"data": "m"}, 1, 0)]), 0)
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"readings-m": "{'data': 'm'}"}
 
 
 def test_tee_feeds_a_line_sink_and_a_row_sink(spark, tmp_path):
