@@ -96,7 +96,7 @@ def custom_parallel_source(spark: SparkSession, tables: str, output: str | None
     stalled.
     """
     folder = output_folder(spark, output)
-    order = ["source_id", "arrived_at", "tick_id"]
-    source = RecordedSource.record(read_table(spark, tables, "keyed_ticks"), order, folder / "recording")
-    job = SourceAccountJob(stream_from(spark, source, TICK_SCHEMA, readers=parallelism(spark)), folder)
+    ticks, readers = read_table(spark, tables, "keyed_ticks"), parallelism(spark)
+    source = RecordedSource.record(ticks, "source_id", ["arrived_at", "tick_id"], folder / "recording", readers)
+    job = SourceAccountJob(stream_from(spark, source, TICK_SCHEMA, readers), folder)
     return job.start(poll_ms=0).drain().accounts.read()

@@ -3,12 +3,13 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,28 +52,36 @@ def stream_from(spark: SparkSession, source: ParallelSource, schema: str, reader
 
 @dataclass(frozen=True)
 class RecordedSource:
-    """A `ParallelSource` that emits a table in order. A position counts files, which are dealt out in turn."""
+    """A `ParallelSource` that replays a table of several instances, each in order and through a single reader.
 
-    files: Sequence[str]
+    Instances are dealt to `lanes`, the subfolders of `folder`, and lanes to readers in turn. A position counts
+    a reader's lanes. It lists their files itself, so no task is told of any others.
+    """
+
+    folder: str
+    lanes: int
     schema: pa.Schema
 
     @classmethod
-    def record(cls, rows: DataFrame, order: Sequence[str], path: PathLike) -> "RecordedSource":
-        """Sort `rows` into files of even size at `path`, unless an earlier run has done so."""
-        recording = SnapshotTable(rows.sparkSession, path).replace(rows.orderBy(*order), 0)
-        # Files are numbered in sort order, and a longer name has a longer number.
-        files = sorted(recording.inputFiles(), key=lambda name: (len(name), name))
-        return cls(files, to_arrow_schema(recording.schema))
+    def record(cls, rows: DataFrame, instance: str, order: Sequence[str], path: PathLike, lanes: int) -> Self:
+        """Store `rows` at `path`, unless an earlier run has done so."""
+        dealt = rows.withColumn("lane", F.pmod(F.xxhash64(instance), F.lit(lanes)).cast("int"))
+        in_order = dealt.repartitionById(lanes, "lane").sortWithinPartitions("lane", instance, *order)
+        table = SnapshotTable(rows.sparkSession, path)
+        if not table.exists():
+            table.replace(in_order, partition_by=["lane"], lanes=lanes)
+        return cls(table.current_folder().uri(), table.note()["lanes"], to_arrow_schema(rows.schema))
 
     def available(self, reader: int, readers: int) -> int:
-        return len(self.files[reader::readers])
+        return len(range(reader, self.lanes, readers))
 
     def read(self, reader: int, readers: int, start: int, end: int) -> Iterator[pa.RecordBatch]:
-        for uri in self.files[reader::readers][start:end]:
-            file_system, path = FileSystem.from_uri(uri)
-            with pq.ParquetFile(path, filesystem=file_system, coerce_int96_timestamp_unit="us") as file:
-                for batch in file.iter_batches():
-                    yield batch.cast(self.schema)
+        file_system, root = FileSystem.from_uri(self.folder)
+        for lane in range(reader, self.lanes, readers)[start:end]:
+            listed = file_system.get_file_info(FileSelector(f"{root}/lane={lane}", allow_not_found=True))
+            for path in sorted(entry.path for entry in listed if entry.extension == "parquet"):
+                with pq.ParquetFile(path, filesystem=file_system, coerce_int96_timestamp_unit="us") as file:
+                    yield from (batch.cast(self.schema) for batch in file.iter_batches())
 
 
 class _Reader(DataSourceStreamReader):

@@ -118,12 +118,24 @@ def test_a_supplied_source_resumes_from_its_saved_positions(spark, tmp_path):
 
 def test_finishing_closes_the_windows_of_a_supplied_source_once(spark, tmp_path):
     ticks = frame(spark, TICK_SCHEMA, [(1, 0, 0, "K0", 3), (2, 1, 4999, "K0", 4), (3, 0, 5000, "K0", 5)])
-    source = RecordedSource.record(ticks, ["tick_id"], tmp_path / "recording")
+    source = RecordedSource.record(ticks, "source_id", ["tick_id"], tmp_path / "recording", lanes=3)
     for _ in range(2):
         job = KeyedWindowSumJob(stream_from(spark, source, TICK_SCHEMA, readers=2), tmp_path / "job").finish()
         assert rows_of(job.windows.read(), "window_start_ms", "total") == [(0, 7), (5000, 5)]
 
 
+def test_a_recording_uses_every_reader_and_keeps_an_instance_on_one_in_order(spark, tmp_path):
+    ticks = frame(spark, TICK_SCHEMA, [(-place, place % 40, 0, "K0", 1) for place in range(400)])
+    source = RecordedSource.record(ticks, "source_id", ["tick_id"], tmp_path / "a recording", lanes=4)
+    shares = [
+        [row for batch in source.read(reader, 4, 0, source.available(reader, 4)) for row in batch.to_pylist()]
+        for reader in range(4)
+    ]
+    read = [[(row["source_id"], row["tick_id"]) for row in share] for share in shares]
+    assert all(share and share == sorted(share) for share in read)
+    assert (sum(map(len, read)), sum(len(dict(share)) for share in read)) == (400, 40)
+
+
 def test_generated_rows_are_repeatable_and_cover_their_ranges(spark):
     counter = fixed_counter(spark, 3000, step_ms=50)
     ticks = generated_ticks(counter)
