@@ -6,7 +6,9 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
+from rillwork.operators.lateness import DEFAULT_WINDOWS
 from rillwork.operators.readings import DEFAULT_RULES, SessionRules
+from rillwork.operators.windows import DEFAULT_WINDOW_MS
 
 Option = Callable[[ArgumentParser], object]
 
@@ -38,6 +40,8 @@ def one_of(*alternatives: Option) -> Option:
 
 OUTPUT = option("--output", "shared folder for results, state and checkpoints", required=True)
 STRICT = option("--strict", "stop at a malformed line instead of quarantining it", action="store_true")
+WINDOW = option("--window-ms", "length of a window", type=int, default=DEFAULT_WINDOW_MS)
+DELAY = option("--delay-ms", "how far the watermark trails", type=int, default=DEFAULT_WINDOWS.delay_ms)
 THRESHOLD = option("--threshold", "readings above this intensity count", type=int, default=DEFAULT_RULES.threshold)
 SESSION_RULES = (
     THRESHOLD,

@@ -4,14 +4,14 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillwork.cli.options import STRICT, Command, one_of, option
+from rillwork.cli.options import DELAY, STRICT, WINDOW, Command, one_of, option
 from rillwork.cli.running import RUN, WALL_CLOCK, run_job
 from rillwork.jobs.feed import DEFAULT_LATENESS_MS, CorrectedSumJob, DelayMonitorJob, EventTimeSumJob, MicroBatchSumJob
 from rillwork.jobs.logs import FolderIngestJob, LogWindowCountJob
 from rillwork.jobs.pairs import DEFAULT_IDLE_MS, DEFAULT_SIZE, DEFAULT_TIMEOUT_SIZE, CountAverageJob, CountTimeoutJob
 from rillwork.jobs.text import RunningWordCountJob, WordCountTableJob
-from rillwork.jobs.ticks import DEFAULT_SLIDING_MS, KeyedWindowSumJob, SlidingSumJob
-from rillwork.operators.lateness import DEFAULT_WINDOWS, EventWindows
+from rillwork.jobs.ticks import DEFAULT_LAG_MS, DEFAULT_SLIDING_MS, KeyedWindowSumJob, SlidingSumJob
+from rillwork.operators.lateness import EventWindows
 from rillwork.operators.windows import DEFAULT_WINDOW_MS
 from rillwork.schemas import FEED_SCHEMA, LOG_SCHEMA, PAIR_SCHEMA, TEXT_SCHEMA, TICK_SCHEMA
 from rillwork.sinks.callbacks import BatchSink, print_sink
@@ -33,7 +33,7 @@ def word_count_table(spark: SparkSession, options: Namespace) -> None:
 
 
 def count_average(spark: SparkSession, options: Namespace) -> None:
-    """Average every few successive values of a key, and export the values still held at the stop."""
+    """Average every few successive values of a key, and at the end export the values still held."""
     job = CountAverageJob(
         _input(spark, options, PAIR_SCHEMA),
         options.output,
@@ -42,7 +42,8 @@ def count_average(spark: SparkSession, options: Namespace) -> None:
         sink=_printer(options),
     )
     run_job(job, options)
-    job.export_pending()
+    if options.until == "end":
+        job.export_pending()
 
 
 def count_timeout(spark: SparkSession, options: Namespace) -> None:
@@ -87,6 +88,7 @@ def keyed_window_sum(spark: SparkSession, options: Namespace) -> None:
         _ticks(spark, options),
         options.output,
         window_ms=options.window_ms,
+        lag_ms=options.lag_ms,
         wall_clock=options.wall_clock,
         sink=_printer(options, "total"),
     )
@@ -95,8 +97,8 @@ def keyed_window_sum(spark: SparkSession, options: Namespace) -> None:
 
 def sliding_sum(spark: SparkSession, options: Namespace) -> None:
     """Sum and average ticks per key in overlapping windows."""
-    job = SlidingSumJob(_ticks(spark, options), options.output, window_ms=options.window_ms, slide_ms=options.slide_ms)
-    run_job(job, options)
+    lengths = {"window_ms": options.window_ms, "slide_ms": options.slide_ms, "lag_ms": options.lag_ms}
+    run_job(SlidingSumJob(_ticks(spark, options), options.output, **lengths), options)
 
 
 def log_window_count(spark: SparkSession, options: Namespace) -> None:
@@ -148,8 +150,7 @@ def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 _PRINT = option("--print", "print results to the executors' logs instead of to text files", action="store_true")
-_WINDOW = option("--window-ms", "length of a window", type=int, default=DEFAULT_WINDOW_MS)
-_DELAY = option("--delay-ms", "how far the watermark trails", type=int, default=DEFAULT_WINDOWS.delay_ms)
+_LAG = option("--lag-ms", "how far one source may lag behind another", type=int, default=DEFAULT_LAG_MS)
 _GENERATE = option("--generate", "make up this many rows per second", type=int)
 _TEXT = option("--input", "Parquet folder of text lines", required=True)
 _PAIRS = option("--input", "Parquet folder of keyed pairs", required=True)
@@ -186,22 +187,22 @@ COMMANDS = (
             *RUN,
         ],
     ),
-    Command("event-time-sum", event_time_sum, [_FEED, _WINDOW, _DELAY, STRICT, _PRINT, *RUN]),
+    Command("event-time-sum", event_time_sum, [_FEED, WINDOW, DELAY, STRICT, _PRINT, *RUN]),
     Command(
         "corrected-sum",
         corrected_sum,
         [
             _FEED,
-            _WINDOW,
-            _DELAY,
+            WINDOW,
+            DELAY,
             option("--lateness-ms", "how long a sum can be corrected", type=int, default=DEFAULT_LATENESS_MS),
             STRICT,
             *RUN,
         ],
     ),
-    Command("micro-batch-sum", micro_batch_sum, [_FEED, _WINDOW, _DELAY, *RUN]),
+    Command("micro-batch-sum", micro_batch_sum, [_FEED, WINDOW, DELAY, *RUN]),
     Command("delay-monitor", delay_monitor, [_FEED, *RUN]),
-    Command("keyed-window-sum", keyed_window_sum, [_TICKS, _WINDOW, WALL_CLOCK, _PRINT, *RUN]),
+    Command("keyed-window-sum", keyed_window_sum, [_TICKS, WINDOW, _LAG, WALL_CLOCK, _PRINT, *RUN]),
     Command(
         "sliding-sum",
         sliding_sum,
@@ -209,13 +210,14 @@ COMMANDS = (
             _TICKS,
             option("--window-ms", "length of a window", type=int, default=DEFAULT_SLIDING_MS),
             option("--slide-ms", "step from one window to the next", type=int, default=DEFAULT_WINDOW_MS),
+            _LAG,
             *RUN,
         ],
     ),
     Command(
         "log-window-count",
         log_window_count,
-        [option("--watch", _WATCHED, required=True), _WINDOW, STRICT, _PRINT, *RUN],
+        [option("--watch", _WATCHED, required=True), WINDOW, STRICT, _PRINT, *RUN],
     ),
     Command(
         "log-ingest",

@@ -4,20 +4,23 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillwork.cli.options import SESSION_RULES, STRICT, THRESHOLD, Command, one_of, option, session_rules
+from rillwork.cli.options import DELAY, SESSION_RULES, STRICT, THRESHOLD, WINDOW, Command, one_of, option, session_rules
 from rillwork.cli.running import RUN, WALL_CLOCK, run_job
 from rillwork.jobs.index import SessionsToIndexJob, SharedIndexJob, TopicToIndexJob
 from rillwork.jobs.sensors import (
     DEFAULT_JOIN_WINDOW_MS,
     DEFAULT_SILENCE_MS,
     LatestStateJob,
+    PartitionWatermarkJob,
     SensorFeedJoinJob,
     SilenceAlertJob,
 )
-from rillwork.jobs.sessions import EventTimeSessionsJob
+from rillwork.jobs.sessions import EventTimeSessionsJob, SessionAggregateJob
 from rillwork.jobs.topic import ArchiveJob, ConsumeJob, DedupJob
+from rillwork.operators.lateness import EventWindows
 from rillwork.operators.readings import SessionRules
 from rillwork.paths import SharedPath
+from rillwork.reports.sessions import intensity_profile
 from rillwork.schemas import FEED_SCHEMA, INDEX_SCHEMA
 from rillwork.sinks.index import DEFAULT_INDEX_NAME, ClusterIndex, Index, StoredIndex
 from rillwork.sources.tables import stream_parquet
@@ -45,8 +48,8 @@ def sessions_to_index(spark: SparkSession, options: Namespace) -> None:
 
 def shared_index(spark: SparkSession, options: Namespace) -> None:
     """Run the message writer and the session writer together on one topic and one index."""
-    index, rules = _index(spark, options), session_rules(options)
-    run_job(SharedIndexJob.subscribe(spark, _subscription(options), options.output, index, rules=rules), options)
+    index, settings = _index(spark, options), {"rules": session_rules(options), "wall_clock": options.wall_clock}
+    run_job(SharedIndexJob.subscribe(spark, _subscription(options), options.output, index, **settings), options)
 
 
 def consume(spark: SparkSession, options: Namespace) -> None:
@@ -80,6 +83,26 @@ def event_time_sessions(spark: SparkSession, options: Namespace) -> None:
     run_job(EventTimeSessionsJob(*_messages_and_folder(spark, options), rules=session_rules(options)), options)
 
 
+def session_profiles(spark: SparkSession, options: Namespace) -> None:
+    """Publish the mean, spread and peak of each session's intensity as it closes."""
+    rules = session_rules(options)
+    job = SessionAggregateJob(
+        *_messages_and_folder(spark, options),
+        aggregate=intensity_profile(),
+        having=rules.is_reported(),
+        rules=rules,
+        wall_clock=options.wall_clock,
+    )
+    run_job(job, options)
+
+
+def location_windows(spark: SparkSession, options: Namespace) -> None:
+    """Total each location's readings in event-time windows that wait for the slowest partition."""
+    messages, folder = _messages_and_folder(spark, options)
+    windows = EventWindows(options.window_ms, options.delay_ms)
+    run_job(PartitionWatermarkJob(messages, folder, partitions=options.partitions, windows=windows), options)
+
+
 def sensor_feed_join(spark: SparkSession, options: Namespace) -> None:
     """Set each location's strong readings beside the feed's level in the same window."""
     messages, folder = _messages_and_folder(spark, options)
@@ -123,11 +146,12 @@ _INDEX = (
     option("--index-name", "name of the index", default=DEFAULT_INDEX_NAME),
     option("--existing", "Parquet table of documents from which a new stored index starts"),
 )
+_PARTITIONS = option("--partitions", "all partitions of the topic", type=int, nargs="+", required=True)
 
 COMMANDS = (
     Command("topic-to-index", topic_to_index, [*_TOPIC, *_INDEX, *RUN]),
     Command("sessions-to-index", sessions_to_index, [*_TOPIC, *_INDEX, *SESSION_RULES, STRICT, WALL_CLOCK, *RUN]),
-    Command("shared-index", shared_index, [*_TOPIC, *_INDEX, *SESSION_RULES, *RUN]),
+    Command("shared-index", shared_index, [*_TOPIC, *_INDEX, *SESSION_RULES, WALL_CLOCK, *RUN]),
     Command("consume", consume, [*_TOPIC, *RUN]),
     Command("archive", archive, [*_TOPIC, THRESHOLD, *RUN]),
     Command("dedup", dedup, [*_TOPIC, *RUN]),
@@ -143,6 +167,8 @@ COMMANDS = (
         ],
     ),
     Command("event-time-sessions", event_time_sessions, [*_TOPIC, *SESSION_RULES, *RUN]),
+    Command("session-profiles", session_profiles, [*_TOPIC, *SESSION_RULES, WALL_CLOCK, *RUN]),
+    Command("location-windows", location_windows, [*_TOPIC, _PARTITIONS, WINDOW, DELAY, *RUN]),
     Command(
         "sensor-feed-join",
         sensor_feed_join,

@@ -1,6 +1,6 @@
 """Time as epoch milliseconds, which keeps every result independent of the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import as_column, integer_quotient, saturating_difference
@@ -10,6 +10,18 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+_STAMPED = "stamped_as_read"
+
+
+def stamped_as_read(name: str) -> Column:
+    """The arrival time for a source that records none: the start of the micro-batch, marked as such."""
+    return F.current_timestamp().alias(name, metadata={_STAMPED: True})
+
+
+def is_stamped_as_read(stream: DataFrame, name: str) -> bool:
+    """Whether a column comes from `stamped_as_read`. Then no instant spans two micro-batches."""
+    return stream.schema[name].metadata.get(_STAMPED, False)
+
 
 def window_start(time_ms: Column | str, length_ms: int) -> Column:
     """The start of the epoch-aligned window that holds `time_ms`, also for times before 1970."""

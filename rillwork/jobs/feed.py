@@ -6,10 +6,11 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.functions.numbers import or_zero, sum_where
+from rillwork.functions.numbers import greatest_known, or_zero, sum_where
 from rillwork.functions.text import tuple_text
 from rillwork.functions.times import HOUR_MS, MINUTE_MS
-from rillwork.jobs.quarantine import FEED_TRACE, Quarantine
+from rillwork.jobs.quarantine import FEED_TRACE, Quarantine, count_rejected, only_if_rejected
+from rillwork.operators.aggregates import named
 from rillwork.operators.basics import in_few_files
 from rillwork.operators.feed import FEED_ORDER, delivery_delay, valid_lines, window_totals
 from rillwork.operators.lateness import DEFAULT_WINDOWS, EventWindows
@@ -20,9 +21,9 @@ from rillwork.paths import PathLike
 from rillwork.scratch import materialize, materialize_and_measure
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sinks.tables import UpsertTable, publish
-from rillwork.streaming.deliveries import Delivery
+from rillwork.streaming.clock import CLOCK_MS
+from rillwork.streaming.deliveries import READ_NO, Delivery, Intake
 from rillwork.streaming.job import StreamJob
-from rillwork.streaming.windows import tumbling, watermarked
 
 SUM_SCHEMA = "window_start_ms bigint, line_count bigint, total bigint"
 DEFAULT_LATENESS_MS = MINUTE_MS
@@ -32,15 +33,17 @@ DELAY_LEVELS = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 class _LineWatermarkJob(StreamJob, ABC):
     """Sums on-time lines under a watermark that moves with every line, however the stream is cut.
 
-    The state is the open windows. The newest event always lies in one of them.
+    The state is the open windows. The newest event always lies in one of them. `raw_text` is as much of
+    `line_text` as the job still needs after parsing.
     """
 
-    def __init__(self, lines: DataFrame, folder: PathLike, definition: EventWindows, strict: bool):
+    def __init__(self, lines: DataFrame, folder: PathLike, definition: EventWindows, strict: bool, raw_text: Column):
         super().__init__(lines.sparkSession, folder, **asdict(definition))
         self._definition = definition
         self.open_windows = self.state_table("open_windows", f"{SUM_SCHEMA}, value_text string, event_ms bigint")
         self.quarantine = Quarantine(self, lines, FEED_TRACE, strict)
-        self.route_in_order("windows", lines.select(*FEED_TRACE), "arrived_at", self._advance)
+        parsed = parse_feed(lines.select(*FEED_TRACE)).withColumn("line_text", raw_text)
+        self.route_in_order("windows", parsed, "arrived_at", self._advance, Intake(["line_id"], count_rejected()))
 
     @abstractmethod
     def _advance(self, delivery: Delivery) -> None:
@@ -48,11 +51,8 @@ class _LineWatermarkJob(StreamJob, ABC):
 
     def _mark_late(self, delivery: Delivery, **graces_ms: int) -> DataFrame:
         """The valid lines, each as a sum of one line and with the flags of `EventWindows.mark_late`."""
-        valid = self.quarantine.screen(parse_feed(delivery.rows), delivery.number)
-        as_read = valid.withColumns(
-            {"line_count": F.lit(1), "total": F.col("value_number"), "_read_no": F.monotonically_increasing_id()}
-        )
-        return self._definition.mark_late(as_read, [*FEED_ORDER, "_read_no"], graces_ms, self._newest_event(delivery))
+        sums = self.quarantine.admit(delivery).withColumns({"line_count": F.lit(1), "total": F.col("value_number")})
+        return self._definition.mark_late(sums, [*FEED_ORDER, READ_NO], graces_ms, self._newest_event(delivery))
 
     def _newest_event(self, delivery: Delivery) -> int | None:
         """The greatest event time of all earlier deliveries."""
@@ -87,7 +87,7 @@ class EventTimeSumJob(_LineWatermarkJob):
         strict: bool = False,
         sink: BatchSink | None = None,
     ):
-        super().__init__(lines, folder, windows, strict)
+        super().__init__(lines, folder, windows, strict, only_if_rejected("line_text"))
         self.windows = self.append_table("windows", f"{SUM_SCHEMA}, printed_value string, printed string")
         self._sink = sink or self.printed_lines("printed")
 
@@ -115,7 +115,7 @@ class CorrectedSumJob(_LineWatermarkJob):
         lateness_ms: int = DEFAULT_LATENESS_MS,
         strict: bool = False,
     ):
-        super().__init__(lines, folder, windows, strict)
+        super().__init__(lines, folder, windows, strict, F.col("line_text"))
         self._lateness_ms = lateness_ms
         self.dropped = self.append_table("dropped", lines.select(*FEED_TRACE).schema)
         self.sums = self.upsert_table(
@@ -128,7 +128,7 @@ class CorrectedSumJob(_LineWatermarkJob):
     def _advance(self, delivery: Delivery) -> None:
         # One pass serves all three outputs: lines to drop stay apart, the others are added up.
         marked = self._mark_late(delivery, late=0, too_late=self._lateness_ms)
-        raw = F.when(F.col("too_late"), F.struct(*FEED_TRACE, "_read_no")).alias("raw")
+        raw = F.when(F.col("too_late"), F.struct(*FEED_TRACE, READ_NO)).alias("raw")
         parts = materialize(_add_up(marked, "late", raw), "marked-sums")
         self.dropped.append(parts.where(F.isnotnull("raw")).select("raw.*"), delivery.number)
 
@@ -147,22 +147,36 @@ class CorrectedSumJob(_LineWatermarkJob):
 
 
 class MicroBatchSumJob(StreamJob):
-    """Event-time sums on Spark's own watermark, which moves only between micro-batches.
+    """Event-time sums under a watermark that moves only between micro-batches, exact over all 64-bit times.
 
-    Lines need no sorting, so this is the cheapest form; in return, what is late depends on the batches.
+    A micro-batch is read once and summed per window, so this is the cheapest form; in return, what is
+    late depends on the batches.
     """
 
     def __init__(self, lines: DataFrame, folder: PathLike, *, windows: EventWindows = DEFAULT_WINDOWS):
         super().__init__(lines.sparkSession, folder, **asdict(windows))
+        self._definition = windows
         self.windows = self.append_table("windows", SUM_SCHEMA)
-        timed = watermarked(self.clock.attach(valid_lines(lines), F.col("event_ms")), windows.delay_ms)
-        self.route_closed(
-            tumbling(timed, [], windows.window_ms, window_totals()),
-            self.windows,
-            # By default Spark judges lateness by a watermark that is one micro-batch older still.
-            settings={"spark.sql.streaming.statefulOperator.allowMultiple": "false"},
-            drops_late_rows=True,
-        )
+        self.open_windows = self.state_table("open_windows", SUM_SCHEMA)
+        values = valid_lines(lines).select("event_ms", "value_number")
+        self.route("sums", self.clock.attach(values, F.col("event_ms")), self._advance)
+
+    def _advance(self, batch: DataFrame, number: int) -> None:
+        earlier_ms = self.open_windows.note(before=number).get("newest_ms")
+        as_sum = {"window_start_ms": self._definition.start(), "line_count": F.lit(1), "total": F.col("value_number")}
+        lines = batch.dropna(subset=CLOCK_MS).withColumns(as_sum)
+        on_time = lines.where(~self._definition.is_closed(F.lit(earlier_ms)))
+        parts = on_time.unionByName(self.open_windows.read(before=number), allowMissingColumns=True)
+        added = {"line_count": F.sum("line_count"), "total": F.sum("total"), "event_ms": F.max("event_ms")}
+        # The end of input has no event time, and so no window.
+        is_end = F.isnull("window_start_ms")
+        measures = {"newest_ms": F.max("event_ms"), "ends": F.count_if(is_end)}
+        sums, totals = materialize_and_measure(parts.groupBy("window_start_ms").agg(*named(added)), "sums", **measures)
+
+        newest_ms = greatest_known(earlier_ms, totals["newest_ms"])
+        is_closed = F.lit(True) if totals["ends"] else self._definition.is_closed(F.lit(newest_ms))
+        self.windows.append(sums.where(~is_end & is_closed), number)
+        self.open_windows.replace(sums.where(~is_closed), number, newest_ms=newest_ms)
 
 
 class DelayMonitorJob(StreamJob):

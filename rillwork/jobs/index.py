@@ -6,26 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import or_zero
+from rillwork.functions.times import is_stamped_as_read
 from rillwork.jobs.quarantine import MESSAGE_TRACE, Quarantine
 from rillwork.operators.basics import fingerprint
-from rillwork.operators.parsing import OK, accepted, accepted_or_fail, parse_readings
-from rillwork.operators.readings import (
-    DEFAULT_RULES,
-    SESSION_KEYS,
-    SESSION_SCHEMA,
-    SessionRules,
-    intensity_average,
-    session_summary,
-)
+from rillwork.operators.offsets import BITMAP_SCHEMA, merge_words, offset_words, outside_bitmap
+from rillwork.operators.parsing import OK, parse_readings
+from rillwork.operators.readings import DEFAULT_RULES, SESSION_SCHEMA, SessionRules, session_summary, strong_readings
 from rillwork.paths import PathLike
 from rillwork.schemas import INDEX_SCHEMA
 from rillwork.scratch import materialize
 from rillwork.sinks.index import DEFAULT_INDEX_NAME, Index, bulk_requests, document_source, documents
-from rillwork.sinks.tables import LINE_SCHEMA, SnapshotTable
+from rillwork.sinks.tables import LINE_SCHEMA, SnapshotTable, publish
 from rillwork.sources.topics import Subscription
 from rillwork.streaming.deliveries import Delivery
 from rillwork.streaming.job import StreamJob
-from rillwork.streaming.windows import SESSION_SETTINGS, sessions, watermarked
+from rillwork.streaming.sessions import close_sessions
 
 RAW_COLUMNS = (*MESSAGE_TRACE, "arrived_at")
 
@@ -65,8 +60,11 @@ class SessionsToIndexJob(IndexJob):
 
     Every message is also copied to `raw`. If `strict`, a malformed message stops the job instead
     of being quarantined. Only sessions that are still open are kept as state, so a backlog of any
-    size passes through as a plain aggregation. With `wall_clock`, sessions follow the real clock
-    instead and close after the gap even if the topic falls silent.
+    size passes through as a plain aggregation.
+
+    With `wall_clock`, which a broker implies, sessions follow the real clock instead. They close after the
+    gap even if the topic falls silent, but never while their key keeps sending, however slowly the job
+    reads. As such a run cannot be repeated, every closed session is also logged in `sessions`.
     """
 
     def __init__(
@@ -79,38 +77,30 @@ class SessionsToIndexJob(IndexJob):
         strict: bool = False,
         wall_clock: bool = False,
     ):
+        wall_clock = wall_clock or is_stamped_as_read(messages, "arrived_at")
         super().__init__(messages, folder, index, wall_clock=wall_clock, gap_ms=rules.gap_ms)
         self._rules = rules
         raw = messages.select(*RAW_COLUMNS)
         self.raw = self.append_table("raw", raw.schema)
         self.quarantine = Quarantine(self, raw, MESSAGE_TRACE, strict)
-        if wall_clock:
-            self._declare_live_sessions(raw, strict)
-        else:
-            self.open_sessions = self.state_table("open_sessions", SESSION_SCHEMA)
-            self.route_in_order("sessions", raw, "arrived_at", self._advance)
-
-    def _declare_live_sessions(self, raw: DataFrame, strict: bool) -> None:
-        self.route("raw", raw, self._copy_and_screen)
-        parsed = parse_readings(raw)
-        valid = accepted_or_fail(parsed, MESSAGE_TRACE) if strict else accepted(parsed)
-        timed = watermarked(self.clock.attach(valid, F.unix_millis("arrived_at"), counts=self._rules.is_strong()))
-        closed = sessions(timed, SESSION_KEYS, self._rules.gap_ms, intensity_average())
-        self.route_closed(closed, self.append_table("sessions", closed.schema), self._index, settings=SESSION_SETTINGS)
+        self.open_sessions = self.state_table("open_sessions", SESSION_SCHEMA)
+        self.sessions = self.append_table("sessions", f"{SESSION_SCHEMA}, end_ms bigint, average_intensity bigint")
+        self.route_in_order("sessions", raw, "arrived_at", self._advance)
 
     def _advance(self, delivery: Delivery) -> None:
-        strong = self._copy_and_screen(delivery.rows, delivery.number).where(self._rules.is_strong())
-        definition = self._rules.sessions()
-        pieces = definition.pieces(strong.withColumn("arrived_ms", F.unix_millis("arrived_at")), "arrived_ms")
-        closed = delivery.close(
-            definition.merge(pieces.unionByName(self.open_sessions.read(before=delivery.number))),
-            self.open_sessions,
-            lambda merged: merged["last_ms"] + self._rules.gap_ms < delivery.clock_ms,
-        )
-        self._index(definition.finish(closed), delivery.number)
+        number = delivery.number
+        messages = delivery.rows if delivery.is_idle else self._copy_and_screen(delivery.rows, number)
+        strong = strong_readings(messages, self._rules)
+        closed = close_sessions(self._rules.sessions(), strong, delivery, self.open_sessions, self.clock.wall)
+        if self.clock.wall:
+            closed = self.sessions.append(closed, number)
+        if not self.clock.wall or number in self.sessions.commits:
+            self._index(closed, number)
 
     def _copy_and_screen(self, batch: DataFrame, number: int) -> DataFrame:
-        return self.quarantine.screen(parse_readings(self.raw.append(batch, number)), number)
+        stored = self.raw.append(batch, number)
+        self.quarantine.screen(parse_readings(stored), number)
+        return stored
 
     def _index(self, closed: DataFrame, number: int) -> None:
         reported = closed.where(self._rules.is_reported())
@@ -120,10 +110,20 @@ class SessionsToIndexJob(IndexJob):
 class SharedIndexJob(IndexJob):
     """Runs the raw-message writer and the session writer side by side on one topic and one index."""
 
-    def __init__(self, messages: DataFrame, folder: PathLike, index: Index, *, rules: SessionRules = DEFAULT_RULES):
-        super().__init__(messages, folder, index)
-        self.message_writer = TopicToIndexJob(messages, self.folder / "messages", index)
-        self.session_writer = SessionsToIndexJob(messages, self.folder / "sessions", index, rules=rules)
+    def __init__(
+        self,
+        messages: DataFrame,
+        folder: PathLike,
+        index: Index,
+        *,
+        rules: SessionRules = DEFAULT_RULES,
+        wall_clock: bool = False,
+    ):
+        self.message_writer = TopicToIndexJob(messages, f"{folder}/messages", index)
+        self.session_writer = SessionsToIndexJob(
+            messages, f"{folder}/sessions", index, rules=rules, wall_clock=wall_clock
+        )
+        super().__init__(messages, folder, index, wall_clock=self.session_writer.clock.wall)
         self.include(self.message_writer)
         self.include(self.session_writer)
 
@@ -131,8 +131,9 @@ class SharedIndexJob(IndexJob):
 def merge_backlog(existing: DataFrame, messages: DataFrame, folder: PathLike) -> DataFrame:
     """Merge `messages` into the table `folder`/index and return the documents created or updated.
 
-    The first merge starts from `existing`. A backlog is recognised by its content, so merging it
-    again only returns the same changes. The index is replaced in one step, or not at all.
+    The first merge starts from `existing`. Offsets that an earlier backlog held are passed over, so a topic
+    can be merged again as it grows. Merging the very same backlog again only returns the same changes.
+    The index is replaced in one step, or not at all.
     """
     spark = messages.sparkSession
     index = SnapshotTable(spark, f"{folder}/index", INDEX_SCHEMA)
@@ -142,6 +143,12 @@ def merge_backlog(existing: DataFrame, messages: DataFrame, folder: PathLike) ->
     if backlog in merged_backlogs:
         return change_log.read()
 
+    offsets = offset_words(messages)
+    if merged_backlogs:
+        earlier = SnapshotTable(spark, f"{folder}/offsets/{merged_backlogs[-1]}", BITMAP_SCHEMA).read()
+        messages, offsets = outside_bitmap(messages, earlier), offsets.union(earlier)
+    publish(merge_words(offsets), f"{folder}/offsets/{backlog}")
+
     current = index.read() if index.exists() else existing
     old = current.select("doc_id", "doc_source.data", "doc_version").toDF("doc_id", "old_data", "old_version")
     written = documents(messages, "payload", "arrived_at").join(old, "doc_id", "left")

@@ -1,28 +1,56 @@
 """Jobs over a watched folder of `number word` log files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import or_zero
 from rillwork.functions.text import is_hidden_path, window_count_text
-from rillwork.jobs.quarantine import LOG_TRACE, Quarantine
-from rillwork.operators.parsing import accepted, accepted_or_fail, parse_log
+from rillwork.functions.times import has_passed, is_stamped_as_read
+from rillwork.jobs.quarantine import LOG_TRACE, Quarantine, count_rejected, only_if_rejected
+from rillwork.operators.basics import join_splittable
+from rillwork.operators.parsing import parse_log
 from rillwork.operators.sightings import lines_read_once
-from rillwork.operators.windows import DEFAULT_WINDOW_MS
+from rillwork.operators.windows import DEFAULT_WINDOW_MS, WindowRule, with_window
 from rillwork.paths import PathLike
 from rillwork.schemas import LOG_SCHEMA
+from rillwork.scratch import materialize
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sources.lines import watch_folder
-from rillwork.streaming.deliveries import Delivery
+from rillwork.streaming.deliveries import READ_NO, Delivery, Intake
 from rillwork.streaming.job import DEFAULT_POLL_MS, StreamJob
-from rillwork.streaming.windows import tumbling, watermarked
+from rillwork.streaming.rules import WindowRuleJob
+
+COUNT_SCHEMA = "word string, window_start_ms bigint, line_count bigint"
+
+
+class _FirstSightings:
+    """Keeps a job from reading a file twice. A watched folder does that itself; recorded polls need a list of paths."""
+
+    def __init__(self, job: StreamJob, lines: DataFrame):
+        self._is_needed = not is_stamped_as_read(lines, "found_at")
+        self._files = job.upsert_table("state/files", "file_path string, sighted_at timestamp", ["file_path"])
+
+    def only(self, delivery: Delivery) -> Delivery:
+        """The delivery without the rows of files that an earlier poll has seen."""
+        if delivery.is_idle or not self._is_needed:
+            return delivery
+        sightings = delivery.rows.select("file_path", "sighted_at")
+        known = self._files.lookup(sightings.select("file_path"), before=delivery.number)
+        firsts = sightings.union(known).groupBy("file_path").agg(F.min("sighted_at").alias("sighted_at"))
+        firsts = materialize(firsts, "first-sightings")
+        self._files.upsert(firsts, delivery.number)
+        rows = join_splittable(delivery.rows, firsts, firsts.columns, "left_semi")
+        return replace(delivery, rows=rows, fresh=rows)
 
 
 class LogWindowCountJob(StreamJob):
     """Counts each word's lines in tumbling windows of `found_at`, or of the real clock if `wall_clock`.
 
-    Each closed window is appended to `windows` and its printed line goes to `sink`. If `strict`,
-    a malformed line stops the job instead of being quarantined.
+    Each visible file counts once, as first seen. A closed window is appended to `windows` and its printed
+    line goes to `sink`. If `strict`, a malformed line stops the job instead of being quarantined.
+    Lines are read and parsed once, and only their counts per file and word go on from there.
     """
 
     def __init__(
@@ -36,18 +64,59 @@ class LogWindowCountJob(StreamJob):
         sink: BatchSink | None = None,
     ):
         super().__init__(lines.sparkSession, folder, wall_clock=wall_clock, window_ms=window_ms)
-        self.windows = self.append_table(
-            "windows", "word string, window_start_ms bigint, line_count bigint, printed string"
+        self._window_ms, self._sink = window_ms, sink or self.printed_lines("printed")
+        self._sightings = _FirstSightings(self, lines)
+        self.windows = self.append_table("windows", f"{COUNT_SCHEMA}, printed string")
+        self.open_windows = self.state_table("open_windows", COUNT_SCHEMA)
+        self.quarantine = Quarantine(self, lines, LOG_TRACE, strict)
+        words = _parse_visible(lines).drop("log_number").withColumn("line_no", only_if_rejected("line_no"))
+        self.route_in_order("counts", words, "found_at", self._advance, Intake((), count_rejected(), _count_alike))
+
+    def _advance(self, delivery: Delivery) -> None:
+        held = self.open_windows.read(before=delivery.number)
+        added = with_window(self.quarantine.admit(self._sightings.only(delivery)), "found_at", self._window_ms)
+        parts = added.select(held.columns).union(held)
+        counts = parts.groupBy("word", "window_start_ms").agg(F.sum("line_count").alias("line_count"))
+        is_closed = has_passed(F.lit(delivery.clock_ms), "window_start_ms", self._window_ms)
+        closed = delivery.close(counts, self.open_windows, lambda _: is_closed)
+        printed = window_count_text("window_start_ms", self._window_ms, "line_count")
+        stored = self.windows.append(closed.withColumn("printed", printed), delivery.number)
+        if delivery.number in self.windows.commits:
+            self._sink(stored, delivery.number)
+
+
+class LogWindowRuleJob(WindowRuleJob):
+    """A `WindowRuleJob` per word over the well-formed lines of each visible file, as first seen.
+
+    The rule gets `file_path`, `line_no`, `found_at`, `word` and `log_number`. Malformed lines are quarantined.
+    """
+
+    def __init__(
+        self,
+        lines: DataFrame,
+        folder: PathLike,
+        *,
+        rule: WindowRule,
+        result_schema: str,
+        window_ms: int = DEFAULT_WINDOW_MS,
+        wall_clock: bool = False,
+    ):
+        super().__init__(
+            _parse_visible(lines),
+            folder,
+            keys=["word"],
+            time="found_at",
+            rule=rule,
+            result_schema=result_schema,
+            window_ms=window_ms,
+            wall_clock=wall_clock,
+            intake=Intake(measures=count_rejected()),
         )
-        parsed = parse_log(lines)
-        self.quarantine = Quarantine(self, parsed, LOG_TRACE)
-        if not strict:
-            self.route("quarantine", parsed.select(*LOG_TRACE, "status"), self.quarantine.screen)
-        entries = accepted_or_fail(parsed, LOG_TRACE) if strict else accepted(parsed)
-        timed = watermarked(self.clock.attach(entries, F.unix_millis("found_at")))
-        closed = tumbling(timed, ["word"], window_ms, {"line_count": F.count("*")})
-        printed = window_count_text("window_start_ms", window_ms, "line_count")
-        self.route_closed(closed.withColumn("printed", printed), self.windows, sink or self.printed_lines("printed"))
+        self._sightings = _FirstSightings(self, lines)
+        self.quarantine = Quarantine(self, lines, LOG_TRACE)
+
+    def _advance(self, delivery: Delivery) -> None:
+        super()._advance(replace(delivery, rows=self.quarantine.admit(self._sightings.only(delivery))))
 
 
 def watch_and_count(
@@ -110,3 +179,15 @@ class FolderIngestJob(StreamJob):
             )
         )
         self.sightings.upsert(accounts, delivery.number)
+
+
+def _parse_visible(lines: DataFrame) -> DataFrame:
+    """`sighted_at` keeps the time of the poll, since the wall clock replaces `found_at`."""
+    visible = lines.where(~is_hidden_path("file_path")).select(*LOG_TRACE, "found_at")
+    return parse_log(visible).withColumns({"line_text": only_if_rejected("line_text"), "sighted_at": F.col("found_at")})
+
+
+def _count_alike(lines: DataFrame) -> DataFrame:
+    """Well-formed lines that agree in all columns become one, with `line_count`. Malformed ones stay apart."""
+    distinguished = lines.withColumn(READ_NO, only_if_rejected(READ_NO))
+    return distinguished.groupBy(distinguished.columns).agg(F.count("*").alias("line_count"))

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import MINUTE_MS
-from rillwork.jobs.quarantine import Quarantine
+from rillwork.jobs.quarantine import Quarantine, count_rejected
 from rillwork.operators.pairs import pair_windows, window_average
 from rillwork.operators.parsing import OK
 from rillwork.paths import PathLike
 from rillwork.scratch import materialize
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sinks.tables import publish
-from rillwork.streaming.deliveries import Delivery
+from rillwork.streaming.deliveries import Delivery, Intake
 from rillwork.streaming.job import StreamJob
 
 PAIR_COLUMNS = ("arrived_at", "pair_id", "pair_key", "pair_value")
@@ -54,10 +54,15 @@ class CountAverageJob(StreamJob):
             self._held.upsert(self._as_held(initial_state), _BEFORE_FIRST_BATCH)
         checked = _checked(pairs)
         self.quarantine = Quarantine(self, checked, PAIR_COLUMNS)
-        self.route_in_order("windows", checked, "arrived_at", self._advance)
+        self.route_in_order("windows", checked, "arrived_at", self._advance, Intake(["pair_id"], count_rejected()))
 
     def export_pending(self) -> DataFrame:
-        """Write the values still held to the table `pending`: one row per key with an incomplete window."""
+        """Write the values still held to the table `pending`: one row per key with an incomplete window.
+
+        The job must be stopped. It is flushed first if need be, so that a successor misses no pair.
+        """
+        if self.has_waiting_rows():
+            self.flush()
         holding = self._held.read().where(F.col("value_count") > 0)
         pending = holding.select("pair_key", "value_count", "value_sum", "arrived_ms")
         named = pending.toDF("pair_key", "pending_count", "pending_sum", "pending_since_ms")
@@ -70,7 +75,7 @@ class CountAverageJob(StreamJob):
         return held.toDF(*self._held.schema.names)
 
     def _advance(self, delivery: Delivery) -> None:
-        pairs = self.quarantine.screen(delivery.rows, delivery.number)
+        pairs = self.quarantine.admit(delivery)
         held = self._held.lookup(pairs.select("pair_key"), before=delivery.number)
         complete = F.col("value_count") == self._definition.size
         left_over = {
@@ -101,10 +106,10 @@ class CountTimeoutJob(StreamJob):
         )
         checked = _checked(pairs)
         self.quarantine = Quarantine(self, checked, PAIR_COLUMNS)
-        self.route_in_order("windows", checked, "arrived_at", self._advance)
+        self.route_in_order("windows", checked, "arrived_at", self._advance, Intake(["pair_id"], count_rejected()))
 
     def _advance(self, delivery: Delivery) -> None:
-        pairs = self.quarantine.screen(delivery.rows, delivery.number)
+        pairs = self.quarantine.admit(delivery)
         held = self.open_windows.read(before=delivery.number)
         complete = F.col("value_count") == self._definition.size
         closed = delivery.close(

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.operators.basics import in_few_files
 from rillwork.operators.parsing import (
-    OK,
     accepted,
+    is_ok,
     parse_feed,
     parse_log,
     parse_readings,
@@ -18,7 +18,8 @@ from rillwork.operators.parsing import (
 )
 from rillwork.operators.sightings import lines_read_once
 from rillwork.paths import PathLike
-from rillwork.sinks.tables import publish
+from rillwork.sinks.tables import SnapshotTable
+from rillwork.streaming.deliveries import Delivery
 from rillwork.streaming.job import StreamJob
 
 # The columns that say where a rejected row came from and what it held.
@@ -27,6 +28,16 @@ FEED_TRACE = ("arrived_at", "line_id", "line_text")
 LOG_TRACE = ("file_path", "line_no", "line_text")
 
 
+def count_rejected() -> dict[str, Column]:
+    """The measures of an `Intake` that `Quarantine.admit` needs."""
+    return {"rejected": F.count_if(~is_ok())}
+
+
+def only_if_rejected(name: str) -> Column:
+    """A raw column that only the quarantine needs, so that well-formed rows do not carry it along."""
+    return F.when(~is_ok(), F.col(name)).alias(name)
+
+
 class Quarantine:
     """The subfolder `quarantine` of a stream job: the `trace` columns and `status` of rejected rows of `stream`."""
 
@@ -43,20 +54,27 @@ class Quarantine:
             self._table.append(in_few_files(rejected(batch)), number)
         return accepted(batch)
 
+    def admit(self, delivery: Delivery) -> DataFrame:
+        """Like `screen` for a delivery that was taken in with `count_rejected`. A clean one costs nothing."""
+        if delivery.totals["rejected"]:
+            self.screen(delivery.fresh, delivery.number)
+        return delivery.rows.where(is_ok())
+
     def read(self) -> DataFrame:
         """All rows set aside so far."""
         return self._table.read()
 
 
 class Loaded(NamedTuple):
-    """The two tables of a batch load. Every input row is in exactly one."""
+    """A batch load: every input row is in exactly one of `accepted` and `quarantine`.
+
+    They are the two partitions of the table `loaded`, so a rerun replaces both or neither. `all_rows` is
+    that table, with `status`. Columns that one of them lacks are null in its rows.
+    """
 
     accepted: DataFrame
     quarantine: DataFrame
-
-    def all_rows(self) -> DataFrame:
-        """Both tables as one, with `status`. Columns that one of them lacks are null in its rows."""
-        return self.accepted.withColumn("status", F.lit(OK)).unionByName(self.quarantine, allowMissingColumns=True)
+    all_rows: DataFrame
 
 
 def load_readings(messages: DataFrame, folder: PathLike, strict: bool = False) -> Loaded:
@@ -80,5 +98,8 @@ def load_log(lines: DataFrame, folder: PathLike, strict: bool = False) -> Loaded
 def _load(parsed: DataFrame, typed: Sequence[str], trace: Sequence[str], folder: PathLike, strict: bool) -> Loaded:
     if strict:
         require_well_formed(parsed, trace)
-    quarantine = publish(in_few_files(rejected(parsed).select(*trace, "status")), f"{folder}/quarantine")
-    return Loaded(publish(accepted(parsed).select(*typed), f"{folder}/accepted"), quarantine)
+    raw = (only_if_rejected(name) for name in trace if name not in typed)
+    outcome = F.when(is_ok(), "accepted").otherwise("quarantine").alias("outcome")
+    table = SnapshotTable(parsed.sparkSession, f"{folder}/loaded")
+    stored = table.replace(parsed.select(*typed, *raw, "status", outcome), partition_by=["outcome"]).drop("outcome")
+    return Loaded(accepted(stored).select(*typed), rejected(stored).select(*trace, "status"), stored)

@@ -1,4 +1,7 @@
-"""Jobs that watch the sensors: their latest state, their silences, and their readings beside the feed."""
+"""Jobs that watch the sensors: their latest state, their silences, and their readings window by window."""
+
+from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,13 +9,15 @@ from pyspark.sql import functions as F
 from rillwork.functions.numbers import integer_quotient, or_zero
 from rillwork.functions.times import HOUR_MS, MINUTE_MS, has_passed
 from rillwork.operators.aggregates import EXACT_SUM_TYPE, Aggregate
+from rillwork.operators.lateness import DEFAULT_WINDOWS, EventWindows
 from rillwork.operators.parsing import is_ok, parse_feed, parse_readings
-from rillwork.operators.readings import DEFAULT_RULES, SessionRules, readings
+from rillwork.operators.readings import DEFAULT_RULES, MESSAGE_ORDER, SessionRules, readings
 from rillwork.operators.windows import with_window
 from rillwork.paths import PathLike
-from rillwork.scratch import materialize
+from rillwork.scratch import materialize, materialize_and_measure
+from rillwork.sinks.tables import SnapshotTable
 from rillwork.streaming.clock import CLOCK_MS, END_OF_TIME_MS
-from rillwork.streaming.deliveries import Delivery
+from rillwork.streaming.deliveries import Delivery, Intake
 from rillwork.streaming.job import StreamJob
 from rillwork.streaming.windows import SESSION_SETTINGS, sessions, watermarked
 
@@ -56,6 +61,68 @@ class SilenceAlertJob(StreamJob):
         self.route_closed(alerts, self.alerts, settings=SESSION_SETTINGS)
 
 
+class PartitionWatermarkJob(StreamJob):
+    """Appends to `windows` each location's count and sum of readings by the devices' clocks.
+
+    A window closes once every one of the topic's `partitions`, a list or a table of one column, has delivered a
+    message sent after it. A partition that lags therefore loses nothing, and an idle one holds all windows open.
+    The watermark moves with every message, however the stream is cut. A restart may name more partitions;
+    a message from one that was never named stops the job.
+    """
+
+    def __init__(
+        self,
+        messages: DataFrame,
+        folder: PathLike,
+        *,
+        partitions: Sequence[int] | DataFrame,
+        windows: EventWindows = DEFAULT_WINDOWS,
+    ):
+        super().__init__(messages.sparkSession, folder, **asdict(windows))
+        if not isinstance(partitions, DataFrame):
+            partitions = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(partitions))))
+        self._partitions, self._definition = partitions.toDF("topic_partition"), windows
+        schema = "location string, window_start_ms bigint, reading_count bigint, intensity_sum"
+        self.windows = self.append_table("windows", f"{schema} bigint")
+        self.open_windows = self.state_table("open_windows", f"{schema} {EXACT_SUM_TYPE}")
+        self.progress = SnapshotTable(
+            self.spark, self.folder / "state" / "progress", "topic_partition bigint, event_ms bigint"
+        )
+        event_ms = F.unix_millis("sent_at").alias("event_ms")
+        events = parse_readings(messages).select(*MESSAGE_ORDER, event_ms, "location", "intensity")
+        timed = events.dropna(subset="event_ms")
+        self.route_in_order("windows", timed, "arrived_at", self._advance, Intake(MESSAGE_ORDER[1:]))
+
+    def _advance(self, delivery: Delivery) -> None:
+        known = self.progress.read(before=delivery.number).unionByName(self._partitions, allowMissingColumns=True)
+        slowest_ms = self._save_progress(known, delivery)
+        on_time = self._definition.on_time_for_slowest(delivery.rows, MESSAGE_ORDER, "topic_partition", known)
+        added = on_time.dropna(subset="intensity").select("location", "window_start_ms", F.lit(1), "intensity")
+        sums = (
+            self.open_windows.read(before=delivery.number)
+            .union(added)
+            .groupBy("location", "window_start_ms")
+            .agg(F.sum("reading_count").alias("reading_count"), F.sum("intensity_sum").alias("intensity_sum"))
+        )
+        is_closed = self._definition.is_closed(F.lit(slowest_ms))
+        self.windows.append(delivery.close(sums, self.open_windows, lambda _: is_closed), delivery.number)
+
+    def _save_progress(self, known: DataFrame, delivery: Delivery) -> int | None:
+        """Store each partition's greatest event time, and return the least of those; None while one has none."""
+        seen = delivery.rows.unionByName(known.withColumn("is_named", F.lit(True)), allowMissingColumns=True)
+        progress, totals = materialize_and_measure(
+            seen.groupBy("topic_partition").agg(*(F.max(name).alias(name) for name in ("event_ms", "is_named"))),
+            "progress",
+            slowest_ms=F.min("event_ms"),
+            silent=F.count_if(F.isnull("event_ms")),
+            unnamed=F.min(F.when(F.isnull("is_named"), F.col("topic_partition"))),
+        )
+        if totals["unnamed"] is not None:
+            raise ValueError(f"partition {totals['unnamed']} is not among those that the job was given")
+        self.progress.replace(progress, delivery.number)
+        return None if totals["silent"] else totals["slowest_ms"]
+
+
 class SensorFeedJoinJob(StreamJob):
     """Appends to `windows` each location's strong readings beside the feed's level in the same window.
 

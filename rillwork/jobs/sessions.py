@@ -1,4 +1,4 @@
-"""Keeping a table of sensor sessions: rebuilt whole, loaded day by day, or revised by late readings."""
+"""Keeping a table of sensor sessions: rebuilt whole, loaded by day, revised by late readings, or streamed."""
 
 import datetime
 from collections.abc import Callable
@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.functions.times import DAY_MS
+from rillwork.functions.times import DAY_MS, is_stamped_as_read
 from rillwork.jobs.quarantine import MESSAGE_TRACE, Quarantine
 from rillwork.operators.aggregates import Aggregate, named
 from rillwork.operators.parsing import is_ok, parse_readings
@@ -23,8 +23,10 @@ from rillwork.operators.readings import (
 from rillwork.paths import PathLike
 from rillwork.scratch import materialize_and_measure
 from rillwork.sinks.commits import pin_settings
-from rillwork.sinks.tables import UpsertTable, publish
+from rillwork.sinks.tables import SnapshotTable, UpsertTable
+from rillwork.streaming.deliveries import Delivery
 from rillwork.streaming.job import StreamJob
+from rillwork.streaming.sessions import close_sessions
 
 EPOCH = datetime.date(1970, 1, 1)
 
@@ -34,7 +36,7 @@ def backfill_sessions(messages: DataFrame, folder: PathLike, rules: SessionRules
     sessions = sensor_sessions(messages, rules).select(
         *SESSION_KEYS, "start_ms", "end_ms", "reading_count", "average_intensity", rules.is_reported().alias("reported")
     )
-    return publish(sessions, f"{folder}/sessions")
+    return SnapshotTable(messages.sparkSession, f"{folder}/sessions").replace_if_changed(sessions)
 
 
 class SessionTable:
@@ -120,3 +122,36 @@ class EventTimeSessionsJob(StreamJob):
     def _revise(self, batch: DataFrame, number: int) -> None:
         strong = self.quarantine.screen(batch, number).where(self.sessions.rules.is_strong())
         self.sessions.add(strong, "sent_ms", number)
+
+
+class SessionAggregateJob(StreamJob):
+    """Appends each session to `sessions` as it closes, summarised by `aggregate`, if `having` holds for the result.
+
+    The aggregate sees the strong readings with all their columns and `arrived_ms`. Only its partial results
+    for open sessions are kept as state. Malformed messages are skipped, but move the clock like any others.
+    `wall_clock`, which a broker implies, makes sessions follow the real clock.
+    """
+
+    def __init__(
+        self,
+        messages: DataFrame,
+        folder: PathLike,
+        *,
+        aggregate: Aggregate,
+        having: Column | None = None,
+        rules: SessionRules = DEFAULT_RULES,
+        wall_clock: bool = False,
+    ):
+        wall_clock = wall_clock or is_stamped_as_read(messages, "arrived_at")
+        super().__init__(messages.sparkSession, folder, wall_clock=wall_clock, gap_ms=rules.gap_ms)
+        self._rules, self._definition = rules, rules.sessions(aggregate)
+        self._having = F.lit(True) if having is None else having
+        merged = self._definition.merge_all(self._definition.pieces(strong_readings(messages, rules), "arrived_ms"))
+        self.open_sessions = self.state_table("open_sessions", merged.schema.toNullable().toDDL())
+        self.sessions = self.append_table("sessions", self._definition.finish(merged).schema)
+        self.route_in_order("sessions", messages, "arrived_at", self._advance)
+
+    def _advance(self, delivery: Delivery) -> None:
+        strong = strong_readings(delivery.rows, self._rules)
+        closed = close_sessions(self._definition, strong, delivery, self.open_sessions, self.clock.wall)
+        self.sessions.append(closed.where(self._having), delivery.number)

@@ -12,7 +12,7 @@ from rillwork.scratch import materialize
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sinks.tables import LINE_SCHEMA, SnapshotTable
 from rillwork.sources.lines import literal_lines
-from rillwork.streaming.deliveries import Delivery
+from rillwork.streaming.deliveries import Delivery, Intake
 from rillwork.streaming.job import StreamJob
 
 LINE_ORDER = ("arrived_at", "line_id")
@@ -45,7 +45,8 @@ class RunningWordCountJob(StreamJob):
         self.updates = self.append_table("updates", "line_id bigint, word_no int, word string, running_count bigint")
         self._counts = self.upsert_table("state/counts", "word string, word_count bigint", ["word"])
         self._sink = sink or self.printed_lines("printed")
-        self.route_in_order("updates", lines.select(*LINE_ORDER, "line_text"), "arrived_at", self._count)
+        texts = lines.select(*LINE_ORDER, "line_text")
+        self.route_in_order("updates", texts, "arrived_at", self._count, Intake(["line_id"]))
 
     def _count(self, delivery: Delivery) -> None:
         earlier = self._counts.lookup(word_occurrences(delivery.rows, "line_text").select("word"), delivery.number)

@@ -13,6 +13,7 @@ from rillwork.streaming.windows import sliding, tumbling, watermarked
 
 WINDOW_SCHEMA = "tick_key string, window_start_ms bigint, tick_count bigint, total bigint"
 DEFAULT_SLIDING_MS = 30_000
+DEFAULT_LAG_MS = 2000
 
 
 def tick_totals() -> Aggregate:
@@ -28,6 +29,8 @@ class KeyedWindowSumJob(StreamJob):
     """Sums ticks per key in tumbling windows of arrival time, or of the real clock if `wall_clock`.
 
     Each closed window is appended to `windows` and handed to `sink`, which by default prints the total alone.
+    Recorded windows stay open for `lag_ms` more, for sources that lag behind others. A tick that misses
+    even that is never skipped: it stops the job, also after a restart.
     """
 
     def __init__(
@@ -36,18 +39,22 @@ class KeyedWindowSumJob(StreamJob):
         folder: PathLike,
         *,
         window_ms: int = DEFAULT_WINDOW_MS,
+        lag_ms: int = DEFAULT_LAG_MS,
         wall_clock: bool = False,
         sink: BatchSink | None = None,
     ):
-        super().__init__(ticks.sparkSession, folder, wall_clock=wall_clock, window_ms=window_ms)
+        super().__init__(ticks.sparkSession, folder, wall_clock=wall_clock, window_ms=window_ms, lag_ms=lag_ms)
         self.windows = self.append_table("windows", WINDOW_SCHEMA)
-        timed = watermarked(self.clock.attach(ticks, F.unix_millis("arrived_at")))
+        timed = watermarked(self.clock.attach(ticks, F.unix_millis("arrived_at")), 0 if wall_clock else lag_ms)
         closed = tumbling(timed, ["tick_key"], window_ms, tick_totals().summarise)
         self.route_closed(closed, self.windows, sink or self.printed_lines("total"))
 
 
 class SlidingSumJob(StreamJob):
-    """Appends each key's count, sum and truncated average over the last `window_ms`, every `slide_ms`."""
+    """Appends each key's count, sum and truncated average over the last `window_ms`, every `slide_ms`.
+
+    `lag_ms` is as for `KeyedWindowSumJob`.
+    """
 
     def __init__(
         self,
@@ -56,10 +63,11 @@ class SlidingSumJob(StreamJob):
         *,
         window_ms: int = DEFAULT_SLIDING_MS,
         slide_ms: int = DEFAULT_WINDOW_MS,
+        lag_ms: int = DEFAULT_LAG_MS,
     ):
-        super().__init__(ticks.sparkSession, folder, window_ms=window_ms, slide_ms=slide_ms)
+        super().__init__(ticks.sparkSession, folder, window_ms=window_ms, slide_ms=slide_ms, lag_ms=lag_ms)
         self.windows = self.append_table("windows", f"{WINDOW_SCHEMA}, average bigint")
-        timed = watermarked(self.clock.attach(ticks, F.unix_millis("arrived_at")))
+        timed = watermarked(self.clock.attach(ticks, F.unix_millis("arrived_at")), lag_ms)
         self.route_closed(sliding(timed, ["tick_key"], window_ms, slide_ms, tick_totals()), self.windows)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from rillwork.functions.numbers import or_zero
 from rillwork.functions.times import utc_day
 from rillwork.operators.basics import join_splittable
+from rillwork.operators.offsets import BITMAP_SCHEMA, WORD, merge_words, offset_words, outside_bitmap
 from rillwork.operators.readings import DEFAULT_RULES, SessionRules, strong_readings
 from rillwork.paths import PathLike, SharedPath
 from rillwork.schemas import MESSAGE_SCHEMA
@@ -22,7 +23,6 @@ from rillwork.streaming.job import StreamJob
 
 POSITION = ["topic_partition", "topic_offset"]
 ASSIGNMENT = ["group_name", "topic_partition"]
-_WORD = ["topic_partition", "word_no"]
 # Redeliveries are looked for in at most this many ranges of offsets, which Parquet can skip to.
 OFFSET_RANGES = 64
 PARTITIONS_PER_SHARD = 10_000
@@ -76,19 +76,15 @@ class DedupJob(StreamJob):
     def __init__(self, messages: DataFrame, folder: PathLike):
         super().__init__(messages.sparkSession, folder)
         self.messages = self.append_table("messages", MESSAGE_SCHEMA)
-        self._seen = self.upsert_table(
-            "state/seen", "topic_partition bigint, word_no bigint, bits bigint", _WORD, merge={"bits": F.bit_or}
-        )
+        self._seen = self.upsert_table("state/seen", BITMAP_SCHEMA, WORD, merge={"bits": F.bit_or})
         self.route("messages", messages, self._append_new)
 
     def _append_new(self, batch: DataFrame, number: int) -> None:
-        fresh = _with_offset_bit(batch.distinct())
+        fresh = batch.distinct()
         if self._seen.exists(before=number):
-            in_range = _in_ranges_of(_with_offset_bit(batch))
-            seen = self._seen.read(before=number, narrow=lambda words: words.where(in_range))
-            fresh = fresh.join(seen, _WORD, "left").where(or_zero("bits").bitwiseAND(F.col("bit")) == 0)
-        stored = _with_offset_bit(self.messages.append(fresh, number))
-        self._seen.upsert(stored.groupBy(*_WORD).agg(F.bit_or("bit").alias("bits")), number)
+            in_range = _in_ranges_of(offset_words(batch))
+            fresh = outside_bitmap(fresh, self._seen.read(before=number, narrow=lambda words: words.where(in_range)))
+        self._seen.upsert(merge_words(offset_words(self.messages.append(fresh, number))), number)
 
 
 class GroupCatchUp:
@@ -148,13 +144,6 @@ class GroupCatchUp:
         )
 
 
-def _with_offset_bit(messages: DataFrame) -> DataFrame:
-    """Add `word_no` and `bit`, the place of a message's offset in a bitmap of 64-bit words."""
-    place = F.col("topic_offset").bitwiseAND(63).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    return messages.withColumns({"word_no": F.shiftright("topic_offset", 6), "bit": bit})
-
-
 def _in_ranges_of(words: DataFrame) -> Column:
     """A filter on `word_no` that all of `words` pass, made of at most `OFFSET_RANGES` ranges."""
     lanes = words.groupBy(F.pmod("topic_partition", F.lit(OFFSET_RANGES)))

@@ -99,12 +99,6 @@ def require_well_formed(parsed: DataFrame, shown: Sequence[str]) -> None:
         raise MalformedInput(f"malformed input: {details}")
 
 
-def accepted_or_fail(parsed: DataFrame, shown: Sequence[str]) -> DataFrame:
-    """Like `accepted`, but a rejected row fails the query. For streams, which cannot be checked first."""
-    message = F.concat(F.lit("malformed input: "), F.to_json(F.struct(*shown, "status")))
-    return parsed.where(F.when(is_ok(), True).otherwise(F.raise_error(message).cast("boolean"))).drop("status")
-
-
 def _with_fields(lines: DataFrame, text: str, separator: str, **columns: Column) -> DataFrame:
     split = lines.withColumn("_fields", F.split(text, separator, len(columns) + 1))
     return with_columns_once(split, **columns)

@@ -54,6 +54,11 @@ class Sessions:
             .agg(F.max("last_ms").alias("last_ms"), *named(self.aggregate.merge))
         )
 
+    def merge_all(self, pieces: DataFrame) -> DataFrame:
+        """Join each key's pieces into one session, whatever lies between them."""
+        bounds = {"start_ms": F.min("start_ms"), "last_ms": F.max("last_ms")}
+        return pieces.groupBy(*self.keys).agg(*named(bounds), *named(self.aggregate.merge))
+
     def finish(self, sessions: DataFrame) -> DataFrame:
         """Add `end_ms`, one gap after the last row, and the aggregate's derived columns."""
         return sessions.withColumns({"end_ms": F.col("last_ms") + self.gap_ms, **self.aggregate.finish})

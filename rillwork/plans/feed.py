@@ -47,10 +47,12 @@ def feed_micro_batch_sum(spark: SparkSession, tables: str, output: str | None =
     """The closed windows when the feed is delivered day by day and the watermark moves only in between.
 
     One row per `window_start_ms`. This drops fewer lines than `event_time_sum_job` and costs less, but
-    holds results back for longer: the newest windows are still open and do not appear.
+    holds results back for longer: the newest windows are still open and do not appear. A rerun on the same
+    `output` goes on with the days that have been added.
     """
-    replay = Replay(read_table(spark, tables, "feed_lines").select("arrived_at", "line_text"), "arrived_at")
-    job = MicroBatchSumJob(replay.stream, output_folder(spark, output))
+    folder = output_folder(spark, output)
+    replay = Replay(read_table(spark, tables, "feed_lines").select("arrived_at", "line_text"), "arrived_at", folder)
+    job = MicroBatchSumJob(replay.stream, folder)
     replay.feed(job)
     return job.windows.read()
 
@@ -58,11 +60,11 @@ def feed_micro_batch_sum(spark: SparkSession, tables: str, output: str | None =
 def feed_parse_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every feed line with its typed fields, or the reason why it was set aside.
 
-    One row per `line_id`, read back from the tables `accepted` and `quarantine`. `status` is `ok`,
+    One row per `line_id`, read back from the parts `accepted` and `quarantine`. `status` is `ok`,
     `too_few_fields`, `bad_time` or `bad_value`.
     """
     loaded = load_feed(read_table(spark, tables, "feed_lines"), output_folder(spark, output))
-    return loaded.all_rows().select("line_id", "status", "event_ms", "value_text", "value_number")
+    return loaded.all_rows.select("line_id", "status", "event_ms", "value_text", "value_number")
 
 
 def feed_late_line_audit(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.jobs.index import SessionsToIndexJob, SharedIndexJob, TopicToIndexJob, export_bulk_requests, merge_backlog
+from rillwork.jobs.repairs import RepairableIndex, normalise_fields
 from rillwork.models.summaries import IndexMembership
-from rillwork.reports.index import activity_by_location, deliveries_per_payload, reconcile
+from rillwork.reports.index import activity_by_location, deliveries_per_payload, reconcile, write_balance
 from rillwork.scratch import output_folder
 from rillwork.sinks.index import StoredIndex
 from rillwork.sources.tables import read_table
@@ -43,8 +44,8 @@ def sensor_sessions_to_index_job(spark: SparkSession, tables: str, output: str |
 def live_sensor_sessions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The index after sessions on the real clock have closed through silence alone.
 
-    One row per `doc_id`. Recorded arrival times play no part: readings that the job processes together
-    fall into one session.
+    One row per `doc_id`. Recorded arrival times play no part: a session lasts until the job has seen
+    nothing of its sender for five seconds.
     """
     folder = output_folder(spark, output)
     index = StoredIndex(spark, folder / "index")
@@ -66,11 +67,38 @@ def shared_index_job(spark: SparkSession, tables: str, output: str | None = None
     return _content(index)
 
 
+def live_shared_index_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Run both writers on the real clock until the last session has closed in silence, and balance their books.
+
+    One row per `kind` and `item`. Which sessions occur depends on the run, but these amounts do not. For a
+    `document`, it is the version that logged sessions do not explain: the old version plus the deliveries.
+    For a `sender`, it is the number of strong readings in all its logged sessions.
+    """
+    folder = output_folder(spark, output)
+    index, existing = StoredIndex(spark, folder / "index"), read_table(spark, tables, "index_docs")
+    index.load(existing)
+    job = SharedIndexJob.subscribe(spark, _whole_topic(tables), folder, index, wall_clock=True)
+    job.start(poll_ms=0).drain()
+    return write_balance(index.read(), existing, job.session_writer.sessions.read())
+
+
+def sensor_quarantine_replay_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Index the topic's sessions, repair and replay its quarantine, and list the summaries that this changed.
+
+    One row per `doc_id`, with the number of sessions that gave it before and after. The repair mends
+    semicolons and padded fields. A repaired reading may open, extend or join sessions.
+    """
+    index = RepairableIndex(spark, output_folder(spark, output))
+    index.load(read_table(spark, tables, "topic_messages"))
+    index.replay(normalise_fields)
+    return index.changes.read()
+
+
 def index_merge_changes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge the topic's backlog into the existing index, and list the documents created or overwritten.
 
     One row per written `doc_id`, with its old and new version. The merged index replaces the old one in a
-    single step, and the same backlog is never merged twice.
+    single step, and no offset is merged twice.
     """
     existing, backlog = read_table(spark, tables, "index_docs"), read_table(spark, tables, "topic_messages")
     return merge_backlog(existing, backlog, output_folder(spark, output))

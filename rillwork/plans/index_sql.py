@@ -1,6 +1,6 @@
 """Expected results of the index plans, in DuckDB SQL."""
 
-from rillwork.plans.common_sql import SUMMARIES, number
+from rillwork.plans.common_sql import READINGS, SUMMARIES, number
 
 _DELIVERED = """
 delivered AS (
@@ -51,3 +51,19 @@ typed AS (
 SELECT location, count(*) AS documents, count(DISTINCT user_id) AS users, sum(doc_version)::bigint AS sessions,
        sum(weight)::bigint AS readings, sum(weight * average) / nullif(sum(weight), 0) AS mean_intensity
 FROM typed WHERE user_id IS NOT NULL AND average IS NOT NULL AND weight IS NOT NULL GROUP BY location"""
+
+SENSOR_QUARANTINE_REPLAY_JOB = f"""
+WITH repaired AS (
+    WITH {READINGS}
+    SELECT sent_at, arrived_at, CASE WHEN user_id NOT NULL AND intensity NOT NULL THEN payload ELSE array_to_string(
+        [trim(field, ' ' || chr(13) || chr(65279)) FOR field IN string_split(replace(payload, ';', ','), ',')], ','
+    ) END AS payload
+    FROM fields
+),
+without_repairs AS (WITH {SUMMARIES} SELECT doc_id, count(*) AS version FROM summaries GROUP BY doc_id),
+with_repairs AS (
+    WITH {SUMMARIES.replace("topic_messages", "repaired")}
+    SELECT doc_id, count(*) AS version FROM summaries GROUP BY doc_id
+)
+SELECT doc_id, coalesce(without_repairs.version, 0) AS old_version, coalesce(with_repairs.version, 0) AS new_version
+FROM without_repairs FULL JOIN with_repairs USING (doc_id) WHERE old_version <> new_version"""

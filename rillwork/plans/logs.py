@@ -7,12 +7,11 @@ with a dot or an underscore are hidden. Windows follow `found_at`, the time of t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.jobs.logs import FolderIngestJob, LogWindowCountJob
+from rillwork.jobs.logs import FolderIngestJob, LogWindowCountJob, LogWindowRuleJob
 from rillwork.jobs.quarantine import load_log
 from rillwork.operators.sightings import log_entries
 from rillwork.operators.windows import process_windows
-from rillwork.paths import SharedPath
-from rillwork.reports.logs import number_profile, top_words, word_bursts
+from rillwork.reports.logs import label_with_profile, number_profile, top_words, word_bursts
 from rillwork.scratch import output_folder
 from rillwork.sources.tables import read_table, stream_table
 
@@ -23,7 +22,7 @@ def log_folder_ingest(spark: SparkSession, tables: str, output: str | None = Non
     One row per `file_path`. `lines_ignored` reveals hidden files and files that were seen again, often
     because they were still being written when first found.
     """
-    return _ingested(spark, tables, output_folder(spark, output)).files()
+    return FolderIngestJob(stream_table(spark, tables, "log_lines"), output_folder(spark, output)).catch_up().files()
 
 
 def log_window_count_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -32,8 +31,7 @@ def log_window_count_job(spark: SparkSession, tables: str, output: str | None =
     One row per `word` and `window_start_ms`, with the line `printed` for it. `jobs.logs.watch_and_count`
     runs the same job on a live folder.
     """
-    folder = output_folder(spark, output)
-    job = LogWindowCountJob(_ingested(spark, tables, folder).lines.stream(), folder / "counts")
+    job = LogWindowCountJob(stream_table(spark, tables, "log_lines"), output_folder(spark, output))
     return job.finish(one_delivery=True).windows.read()
 
 
@@ -43,8 +41,7 @@ def live_log_window_count(spark: SparkSession, tables: str, output: str | None =
     One row per `word`. `line_count` shows that nothing was lost; the number of `windows` depends on when
     the job ran.
     """
-    folder = output_folder(spark, output)
-    job = LogWindowCountJob(_ingested(spark, tables, folder).lines.stream(), folder / "counts", wall_clock=True)
+    job = LogWindowCountJob(stream_table(spark, tables, "log_lines"), output_folder(spark, output), wall_clock=True)
     written = job.start(poll_ms=0).drain().windows.read()
     return written.groupBy("word").agg(F.sum("line_count").alias("line_count"), F.count("*").alias("windows"))
 
@@ -52,11 +49,11 @@ def live_log_window_count(spark: SparkSession, tables: str, output: str | None =
 def log_parse_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every log line read with its number and word, or the reason why it was set aside.
 
-    One row per `file_path` and `line_no`, read back from the tables `accepted` and `quarantine`. `status`
+    One row per `file_path` and `line_no`, read back from the parts `accepted` and `quarantine`. `status`
     is `ok`, `too_few_fields` or `bad_number`.
     """
     loaded = load_log(read_table(spark, tables, "log_lines"), output_folder(spark, output))
-    return loaded.all_rows().select("file_path", "line_no", "status", "log_number", "word")
+    return loaded.all_rows.select("file_path", "line_no", "status", "log_number", "word")
 
 
 def log_top_words_per_window(spark: SparkSession, tables: str) -> DataFrame:
@@ -87,5 +84,18 @@ def window_custom_process(spark: SparkSession, tables: str) -> DataFrame:
     return process_windows(entries, ["word"], "found_at", number_profile).drop("window_end_ms")
 
 
-def _ingested(spark: SparkSession, tables: str, folder: SharedPath) -> FolderIngestJob:
-    return FolderIngestJob(stream_table(spark, tables, "log_lines"), folder / "ingest").catch_up()
+def live_window_rule_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every log line with the size and median number of its word's window on the real clock.
+
+    One row per `file_path` and `line_no`, so that a line can be judged against its neighbours. The labels come
+    from a supplied rule, which gets a window's whole content once the clock has passed its end.
+    """
+    job = LogWindowRuleJob(
+        stream_table(spark, tables, "log_lines"),
+        output_folder(spark, output),
+        rule=label_with_profile,
+        result_schema="file_path string, line_no bigint, word string, log_number bigint, "
+        "window_start_ms bigint, window_lines bigint, median_number bigint",
+        wall_clock=True,
+    )
+    return job.start(poll_ms=0).drain().windows.read()

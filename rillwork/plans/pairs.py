@@ -7,9 +7,10 @@ part. Averages are integers, truncated toward zero.
 from pyspark.sql import DataFrame, SparkSession
 
 from rillwork.jobs.pairs import CountAverageJob, CountTimeoutJob
-from rillwork.reports.totals import running_pair_totals
+from rillwork.reports.totals import rising_runs, running_pair_totals
 from rillwork.scratch import output_folder
 from rillwork.sources.tables import read_table, stream_table
+from rillwork.streaming.rules import KeyedRuleJob
 
 
 def keyed_running_sum(spark: SparkSession, tables: str) -> DataFrame:
@@ -27,7 +28,7 @@ def count_window_average_job(spark: SparkSession, tables: str, output: str | Non
     key's unpaired last value gives no row; it waits in the job's state.
     """
     job = CountAverageJob(stream_table(spark, tables, "keyed_pairs"), output_folder(spark, output))
-    return job.catch_up().windows.read()
+    return job.flush(one_delivery=True).windows.read()
 
 
 def count_window_pending_state(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -37,7 +38,7 @@ def count_window_pending_state(spark: SparkSession, tables: str, output: str | N
     `initial_state`.
     """
     job = CountAverageJob(stream_table(spark, tables, "keyed_pairs"), output_folder(spark, output))
-    return job.catch_up().export_pending()
+    return job.flush(one_delivery=True).export_pending()
 
 
 def count_window_timeout(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -48,3 +49,20 @@ def count_window_timeout(spark: SparkSession, tables: str, output: str | None =
     """
     job = CountTimeoutJob(stream_table(spark, tables, "keyed_pairs"), output_folder(spark, output))
     return job.finish(one_delivery=True).windows.read()
+
+
+def keyed_state_rule_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Runs of three or more rising values of a key, from a supplied rule with its own state.
+
+    One row per `pair_key` and `run_no`, emitted by the pair that ends the run. A key's last run may still
+    grow, so it stays in the job's state.
+    """
+    job = KeyedRuleJob(
+        stream_table(spark, tables, "keyed_pairs").dropna(subset=["pair_key", "pair_value"]),
+        output_folder(spark, output),
+        keys=["pair_key"],
+        order=["arrived_at", "pair_id"],
+        machine=rising_runs(),
+        number_as="run_no",
+    )
+    return job.flush(one_delivery=True).results.read()

@@ -36,3 +36,20 @@ bursts AS (
 SELECT pair_key, arg_min(pair_id, place) AS first_pair_id, count(*) AS value_count,
        (sum(pair_value) // count(*))::bigint AS average, if(count(*) = 5, 'count', 'idle') AS closed_by
 FROM bursts GROUP BY pair_key, opening, (place - opening) // 5"""
+
+KEYED_STATE_RULE_STREAM = """
+WITH stepped AS (
+    SELECT *, coalesce(pair_value <= lag(pair_value) OVER in_order, true) AS starts_run
+    FROM keyed_pairs WHERE pair_key NOT NULL AND pair_value NOT NULL
+    WINDOW in_order AS (PARTITION BY pair_key ORDER BY arrived_at, pair_id)
+),
+numbered AS (
+    SELECT *, sum(starts_run::int) OVER (PARTITION BY pair_key ORDER BY arrived_at, pair_id) AS run FROM stepped
+),
+runs AS (
+    SELECT pair_key, run, count(*) AS run_length, min(pair_value) AS first_value, max(pair_value) AS last_value,
+           lead(min(pair_id) FILTER (starts_run)) OVER (PARTITION BY pair_key ORDER BY run) AS ending_pair_id
+    FROM numbered GROUP BY pair_key, run
+)
+SELECT pair_key, row_number() OVER (PARTITION BY pair_key ORDER BY run) AS run_no, * EXCLUDE (pair_key, run)
+FROM runs WHERE run_length >= 3 AND ending_pair_id NOT NULL"""

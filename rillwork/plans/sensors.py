@@ -7,25 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.jobs.quarantine import load_readings
-from rillwork.jobs.sensors import LatestStateJob, SensorFeedJoinJob, SilenceAlertJob
+from rillwork.jobs.sensors import LatestStateJob, PartitionWatermarkJob, SensorFeedJoinJob, SilenceAlertJob
 from rillwork.models.anomaly import FIGURES, IntensityModel
 from rillwork.models.holdout import split_off_newest_day
 from rillwork.models.summaries import DistinctUsers
-from rillwork.operators.readings import readings
+from rillwork.operators.readings import MESSAGE_ORDER, readings, stronger_reading
 from rillwork.reports.sessions import intensity_quantiles
 from rillwork.reports.topic import strict_stops
-from rillwork.scratch import output_folder
+from rillwork.scratch import materialize, output_folder
 from rillwork.sources.tables import read_table, stream_table
+from rillwork.streaming.rules import EventTimeReduceJob
 
 
 def sensor_parse_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Every message as a typed reading, or with the reason why it was set aside.
 
-    One row per delivery, read back from the tables `accepted` and `quarantine`. `status` is `ok`,
+    One row per delivery, read back from the parts `accepted` and `quarantine`. `status` is `ok`,
     `null_payload`, `too_few_fields`, `bad_user` or `bad_intensity`.
     """
     loaded = load_readings(read_table(spark, tables, "topic_messages"), output_folder(spark, output))
-    return loaded.all_rows().select("topic_partition", "topic_offset", "status", "user_id", "location", "intensity")
+    return loaded.all_rows.select("topic_partition", "topic_offset", "status", "user_id", "location", "intensity")
 
 
 def sensor_strict_validation(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,6 +68,38 @@ def sensor_feed_window_join(spark: SparkSession, tables: str, output: str | None
     return SensorFeedJoinJob(messages, lines, output_folder(spark, output)).finish(one_delivery=True).windows.read()
 
 
+def topic_partition_watermark_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Each location's readings per five seconds of the devices' clocks, closed by the slowest partition.
+
+    One row per `location` and `window_start_ms`. A reading is dropped only if every partition had already
+    delivered a message sent a second or more after its window.
+    """
+    partitions = read_table(spark, tables, "topic_messages").select("topic_partition").distinct()
+    messages, folder = stream_table(spark, tables, "topic_messages"), output_folder(spark, output)
+    job = PartitionWatermarkJob(messages, folder, partitions=materialize(partitions, "partitions"))
+    return job.finish(one_delivery=True).windows.read()
+
+
+def event_time_reduce_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The strongest reading per five seconds of the devices' clocks, from a supplied parser, timestamp and rule.
+
+    One row per `window_start_ms`; `reading_count` tells how many readings came in time to compete. One
+    watermark trails the newest reading of the whole topic by a second.
+    """
+    sent_ms = F.unix_millis("sent_at").alias("sent_ms")
+    job = EventTimeReduceJob(
+        stream_table(spark, tables, "topic_messages"),
+        output_folder(spark, output),
+        order=MESSAGE_ORDER,
+        parse=readings,
+        event_ms=sent_ms,
+        values=["user_id", "location", "intensity", sent_ms],
+        rule=stronger_reading,
+        associative=True,
+    )
+    return job.finish(one_delivery=True).windows.read().withColumnRenamed("value_count", "reading_count")
+
+
 def approx_distinct_users(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Estimated distinct users per location, for each day and for the period `all`.
 

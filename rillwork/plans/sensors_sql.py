@@ -75,3 +75,36 @@ newest AS (
 )
 SELECT topic_partition, topic_offset, location, intensity, centre AS usual_intensity, spread::bigint AS usual_spread
 FROM newest JOIN figures USING (scope) WHERE abs(intensity::hugeint - centre) > 5 * spread"""
+
+_STREAM_ORDER = "arrived_at, topic_partition, topic_offset"
+_EARLIER_ROWS = "ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+TOPIC_PARTITION_WATERMARK_JOB = f"""
+WITH {READINGS},
+placed AS MATERIALIZED (SELECT *, row_number() OVER (ORDER BY {_STREAM_ORDER}) AS place FROM fields),
+progress AS (
+    SELECT place, max(CASE WHEN topic_partition = watched THEN sent_ms END)
+                  OVER (PARTITION BY watched {_EARLIER_ROWS}) AS progress_ms
+    FROM (SELECT *, unnest((SELECT list(DISTINCT topic_partition) FROM fields)) AS watched FROM placed)
+),
+watermarks AS (
+    SELECT place, CASE WHEN count(progress_ms) = count(*) THEN min(progress_ms) - 1000 END AS watermark_ms
+    FROM progress GROUP BY place
+)
+SELECT location, {floor_to("sent_ms", 5000)} AS window_start_ms,
+       count(*) AS reading_count, sum(intensity)::bigint AS intensity_sum
+FROM placed JOIN watermarks USING (place)
+WHERE user_id NOT NULL AND intensity NOT NULL AND sent_ms NOT NULL
+  AND coalesce(window_start_ms + 5000 > watermark_ms, true)
+GROUP BY ALL"""
+
+EVENT_TIME_REDUCE_STREAM = f"""
+WITH {READINGS},
+placed AS (SELECT *, row_number() OVER (ORDER BY {_STREAM_ORDER}) AS place FROM readings WHERE sent_ms NOT NULL),
+kept AS (
+    SELECT *, {floor_to("sent_ms", 5000)} AS window_start_ms FROM placed
+    QUALIFY coalesce(window_start_ms + 5000 > max(sent_ms) OVER ({_EARLIER_ROWS}) - 1000, true)
+)
+SELECT window_start_ms, count(*) OVER (PARTITION BY window_start_ms) AS reading_count,
+       user_id, location, intensity, sent_ms
+FROM kept QUALIFY row_number() OVER (PARTITION BY window_start_ms ORDER BY intensity DESC, place) = 1"""

@@ -9,7 +9,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillwork.jobs.sessions import EPOCH, EventTimeSessionsJob, SessionTable, backfill_sessions
+from rillwork.jobs.sessions import EPOCH, EventTimeSessionsJob, SessionAggregateJob, SessionTable, backfill_sessions
 from rillwork.models.clusters import SessionClusters, session_points
 from rillwork.models.holdout import newest_day_start
 from rillwork.models.repeats import FEATURES, RepeatClassifier, session_examples
@@ -17,6 +17,7 @@ from rillwork.operators.readings import DEFAULT_RULES, SESSION_KEYS, sensor_sess
 from rillwork.reports.sessions import (
     daily_activity,
     index_collisions,
+    intensity_profile,
     intensity_range,
     labelled_readings,
     open_at_stops,
@@ -82,6 +83,22 @@ def session_custom_aggregate(spark: SparkSession, tables: str) -> DataFrame:
     return sessions.select(*SESSION_KEYS, "start_ms", "reading_count", *intensities)
 
 
+def session_aggregate_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The mean, spread and peak of each reported session's intensity, published as the session closes.
+
+    One row per `user_id`, `location` and `start_ms`. The summary is a supplied aggregate, whose partial results
+    outlast a stop. `stddev_intensity` is that of the population, and `peak_ms` the first time of the peak.
+    """
+    job = SessionAggregateJob(
+        stream_table(spark, tables, "topic_messages").select("arrived_at", "payload"),
+        output_folder(spark, output),
+        aggregate=intensity_profile(),
+        having=DEFAULT_RULES.is_reported(),
+    )
+    profile = ["reading_count", "mean_intensity", "stddev_intensity", "peak_intensity", "peak_ms"]
+    return job.finish(one_delivery=True).sessions.read().select(*SESSION_KEYS, "start_ms", *profile)
+
+
 def sensor_session_labels(spark: SparkSession, tables: str) -> DataFrame:
     """Every strong reading with its session and the session's average so far.
 

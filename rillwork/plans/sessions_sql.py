@@ -79,3 +79,11 @@ WITH {SUMMARIES}
 SELECT doc_id, count(*) AS sessions, min(start_ms) AS first_start_ms, max(start_ms) AS last_start_ms,
        (sum(reading_count) - max(reading_count))::bigint AS hidden_readings
 FROM summaries GROUP BY doc_id HAVING count(*) > 1"""
+
+SESSION_AGGREGATE_STREAM = f"""
+WITH {SESSIONS},
+peaked AS (SELECT *, max(intensity) OVER (PARTITION BY user_id, location, start_ms) AS peak FROM labelled)
+SELECT user_id, location, start_ms, count(*) AS reading_count, avg(intensity) AS mean_intensity,
+       stddev_pop(peak - intensity) AS stddev_intensity, max(intensity) AS peak_intensity,
+       min(arrived_ms) FILTER (intensity = peak) AS peak_ms
+FROM peaked GROUP BY user_id, location, start_ms HAVING count(*) > 1"""

@@ -39,7 +39,7 @@ def word_count_running_stream(spark: SparkSession, tables: str, output: str | No
     Gives the rows of `word_count_job`, for text that keeps arriving.
     """
     job = RunningWordCountJob(stream_table(spark, tables, "text_lines"), output_folder(spark, output))
-    return job.catch_up().updates.read()
+    return job.flush(one_delivery=True).updates.read()
 
 
 def word_count_final(spark: SparkSession, tables: str) -> DataFrame:

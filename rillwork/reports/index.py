@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import or_zero, strict_integer, widened
 from rillwork.operators.basics import with_columns_once
+from rillwork.operators.readings import DEFAULT_RULES, SESSION_KEYS, SessionRules, session_summary
 
 
 def deliveries_per_payload(messages: DataFrame) -> DataFrame:
@@ -50,3 +51,23 @@ def activity_by_location(index: DataFrame) -> DataFrame:
         F.sum("readings").alias("readings"),
         F.try_divide(weighted.cast("double"), F.sum("readings")).alias("mean_intensity"),
     )
+
+
+def write_balance(
+    index: DataFrame, existing: DataFrame, session_log: DataFrame, rules: SessionRules = DEFAULT_RULES
+) -> DataFrame:
+    """`kind`, `item` and `amount`: what a run left in `index`, which began as `existing`, and in its `session_log`.
+
+    A `document` has its version less the writes of logged sessions; a new one that only they wrote is left
+    out. A `sender`, written `user,location`, has the readings of all its sessions.
+    """
+    no = F.lit(False)
+    entries = (
+        index.select(F.col("doc_id").alias("item"), F.col("doc_version").alias("amount"), no.alias("existed"))
+        .union(session_log.where(rules.is_reported()).select(session_summary(), F.lit(-1), no))
+        .union(existing.select("doc_id", F.lit(0), F.lit(True)))
+    )
+    totals = entries.groupBy("item").agg(F.sum("amount").alias("amount"), F.bool_or("existed").alias("existed"))
+    documents = totals.where(F.col("existed") | (F.col("amount") != 0)).drop("existed")
+    senders = session_log.groupBy(F.concat_ws(",", *SESSION_KEYS)).agg(F.sum("reading_count"))
+    return documents.select(F.lit("document").alias("kind"), "*").union(senders.select(F.lit("sender"), "*"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import or_zero
 from rillwork.functions.times import HOUR_MS, MINUTE_MS
+from rillwork.operators.basics import join_splittable
 from rillwork.operators.medians import lower_medians, value_counts
 from rillwork.operators.windows import DEFAULT_WINDOW_MS, aggregate_windows
 from rillwork.scratch import materialize
@@ -41,3 +42,9 @@ def number_profile(entries: DataFrame, group: list[str]) -> DataFrame:
         F.col("distinct_values").alias("distinct_numbers"),
         F.col("median").alias("median_number"),
     )
+
+
+def label_with_profile(entries: DataFrame, group: list[str]) -> DataFrame:
+    """A rule for whole windows: every entry, with its window's `window_lines` and `median_number`."""
+    profiles = number_profile(entries, group).withColumnRenamed("line_count", "window_lines")
+    return join_splittable(entries, profiles, group)

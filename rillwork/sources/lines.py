@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillwork.functions.text import is_hidden_path
+from rillwork.functions.times import stamped_as_read
 from rillwork.paths import PathLike, SharedPath
 
 # Spark ignores files that are much older than the newest it has seen, such as logs restored from a backup.
@@ -40,7 +41,7 @@ def watch_folder(spark: SparkSession, path: PathLike) -> DataFrame:
     encoded = F.regexp_replace("_metadata.file_path", above, "")
     found = lines.select(
         F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.current_timestamp().alias("found_at"),
+        stamped_as_read("found_at"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("value").alias("line_text"),
     )
@@ -67,4 +68,4 @@ def feed_from_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def _as_feed(lines: DataFrame) -> DataFrame:
-    return lines.select("line_id", F.current_timestamp().alias("arrived_at"), F.col("value").alias("line_text"))
+    return lines.select("line_id", stamped_as_read("arrived_at"), F.col("value").alias("line_text"))

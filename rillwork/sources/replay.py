@@ -1,42 +1,73 @@
 """Feeding a stored table to a stream job period by period, in arrival order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.times import DAY_MS, window_start
-from rillwork.paths import OwnFolder
+from rillwork.paths import OwnFolder, PathLike, SharedPath
 from rillwork.scratch import scratch_folder
+from rillwork.sinks.commits import pin_settings
+from rillwork.streaming.deliveries import OutOfOrderInput
 from rillwork.streaming.job import StreamJob
 
 _PERIOD = "period_ms"
 
 
-def split_by_period(rows: DataFrame, time: str, period_ms: int = DAY_MS) -> dict[int, OwnFolder]:
+def split_by_period(
+    rows: DataFrame, time: str, period_ms: int = DAY_MS, into: OwnFolder | None = None
+) -> dict[int, OwnFolder]:
     """Store `rows` in one pass, a scratch folder per period of `time`; returns them by start, earliest first."""
-    periods = scratch_folder(rows.sparkSession, "periods").part("rows")
-    rows.withColumn(_PERIOD, window_start(F.unix_millis(time), period_ms)).write.partitionBy(_PERIOD).parquet(
-        str(periods)
-    )
+    periods = (into or scratch_folder(rows.sparkSession, "periods")).part("rows")
+    rows.withColumn(_PERIOD, _period_start(time, period_ms)).write.partitionBy(_PERIOD).parquet(str(periods))
     starts = sorted(int(name.partition("=")[2]) for name in periods.names() if name.startswith(_PERIOD))
     return {start: periods.part(f"{_PERIOD}={start}") for start in starts}
 
 
 class Replay:
-    """`rows` as a `stream` with exactly one micro-batch per period, however many files a period has."""
+    """`rows` as a `stream` with exactly one micro-batch per period, however many files a period has.
 
-    def __init__(self, rows: DataFrame, time: str, period_ms: int = DAY_MS):
-        spark = rows.sparkSession
-        self._pending = iter(split_by_period(rows, time, period_ms).items())
-        self._inbox = scratch_folder(spark, "inbox")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    Delivered periods stay below `folder`, which should be the job's. A replay on the same folder goes on
+    after the last of them. If one of them has gained rows meanwhile, it raises `OutOfOrderInput`.
+    """
+
+    def __init__(self, rows: DataFrame, time: str, folder: PathLike, period_ms: int = DAY_MS):
+        self._rows, self._time, self._period_ms = rows, time, period_ms
+        self._folder = SharedPath(rows.sparkSession, folder) / "replay"
+        pin_settings(self._folder, period_ms=period_ms)
+        self._inbox = (self._folder / "inbox").make_folder()
+        reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(str(self._inbox))
 
     def feed(self, job: StreamJob) -> None:
         """Run `job`, which reads `stream` with a single query, through all periods. Open windows stay open."""
-        self._deliver_next()
-        job.start(poll_ms=0, after_batch=self._deliver_next).drain()
+        pending = self._rows
+        if delivered := list(map(int, self._inbox.names())):
+            # The last of them may be unread, and must not share a micro-batch with the next.
+            job.catch_up()
+            is_pending = _period_start(self._time, self._period_ms) > max(delivered)
+            self._require_delivered(pending.where(~is_pending))
+            pending = pending.where(is_pending)
+
+        waiting = self._folder.new_folder("_waiting")
+        try:
+            periods = iter(split_by_period(pending, self._time, self._period_ms, waiting).items())
+
+            def deliver_next() -> None:
+                if period := next(periods, None):
+                    start_ms, folder = period
+                    folder.move_to(self._inbox / str(start_ms))
+
+            deliver_next()
+            job.start(poll_ms=0, after_batch=deliver_next).drain()
+        finally:
+            waiting.discard()
+
+    def _require_delivered(self, rows: DataFrame) -> None:
+        delivered = rows.sparkSession.read.schema(rows.schema).parquet(str(self._inbox), recursiveFileLookup=True)
+        period = _period_start(self._time, self._period_ms)
+        if grown := rows.select(period).exceptAll(delivered.select(period)).first():
+            raise OutOfOrderInput(f"the period from {grown[0]} has gained rows since it was delivered")
+
 
-    def _deliver_next(self) -> None:
-        if period := next(self._pending, None):
-            start_ms, folder = period
-            folder.move_to(self._inbox / str(start_ms))
+def _period_start(time: str, period_ms: int) -> Column:
+    return window_start(F.unix_millis(time), period_ms)

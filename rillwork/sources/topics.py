@@ -7,6 +7,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillwork.functions.times import stamped_as_read
 from rillwork.paths import PathLike, SharedPath
 from rillwork.schemas import MESSAGE_SCHEMA
 from rillwork.sinks.tables import SnapshotTable
@@ -88,6 +89,6 @@ def broker_messages(records: DataFrame) -> DataFrame:
         F.col("offset").alias("topic_offset"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("timestamp").alias("sent_at"),
-        F.current_timestamp().alias("arrived_at"),
+        stamped_as_read("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )

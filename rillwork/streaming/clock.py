@@ -2,7 +2,7 @@
 
 A watermark advances only with input, so the last windows of a quiet or finished stream would stay
 open. A `Clock` merges *beats* into the stream: rows that carry nothing but a time. A beat marks
-the end of input, and on the wall clock there is also one every second.
+the end of input, one without a time asks for a flush, and on the wall clock there is one every second.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,8 @@ CLOCK_MS = "_clock_ms"
 IS_BEAT = "_is_beat"
 END_OF_TIME_MS = LONG_MAX
 
+_END, _FLUSH = "end", "flush"
+
 
 class Clock:
     """The clock of one job. With `wall`, a row's time is the moment its micro-batch starts."""
@@ -30,15 +32,24 @@ class Clock:
         rows = stream.withColumns({CLOCK_MS: now if self.wall else recorded_ms, IS_BEAT: is_beat})
 
         spark = stream.sparkSession
-        beats = spark.readStream.text(str(self._signals)).select(F.lit(END_OF_TIME_MS).alias(CLOCK_MS))
+        signal_ms = F.when(F.col("value").startswith(_END), END_OF_TIME_MS)
+        beats = spark.readStream.text(str(self._signals)).select(signal_ms.alias(CLOCK_MS))
         if self.wall:
             pulse = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
             beats = beats.union(pulse.select(now.alias(CLOCK_MS)))
         return rows.unionByName(beats.withColumn(IS_BEAT, F.lit(True)), allowMissingColumns=True)
 
     def has_ended(self) -> bool:
-        return bool(self._signals.names())
+        return any(name.startswith(_END) for name in self._signals.names())
 
     def end(self) -> None:
-        """Send a beat that marks the end of input. The job must not be running, or it could see it half written."""
-        (self._signals / f"end-{len(self._signals.names())}").write_text("end of input\n")
+        """Send a beat that marks the end of input."""
+        self._signal(_END)
+
+    def flush(self) -> None:
+        """Send a beat that lets rows go which wait for their instant to pass."""
+        self._signal(_FLUSH)
+
+    def _signal(self, kind: str) -> None:
+        """The job must not be running, or it could see the file half written."""
+        (self._signals / f"{kind}-{len(self._signals.names())}").write_text(f"{kind}\n")

@@ -4,20 +4,24 @@ Spark's stateful processors hand all rows of a key to one task. A job that inste
 state to each micro-batch as further rows can use the batch operators, which spread a busy key.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import LONG_MIN
-from rillwork.scratch import materialize
-from rillwork.sinks.callbacks import BatchSink
+from rillwork.operators.aggregates import named
+from rillwork.paths import SharedPath
+from rillwork.scratch import materialize, materialize_and_measure
 from rillwork.sinks.commits import Commits
-from rillwork.sinks.tables import VERSIONS_KEPT, SnapshotTable
+from rillwork.sinks.tables import VERSIONS_KEPT, BufferTable, SnapshotTable
 from rillwork.streaming.clock import CLOCK_MS, END_OF_TIME_MS, IS_BEAT
 
+# In a stored micro-batch, rises in the order in which each task read its rows.
+READ_NO = "_read_no"
 _INPUT_NO = "_input_no"
 
 
@@ -25,49 +29,126 @@ class OutOfOrderInput(RuntimeError):
     """Rows reached a job after its clock had passed their arrival time."""
 
 
+@dataclass(frozen=True)
+class Intake:
+    """For a job that passes over a micro-batch several times: it is read from the source once, and stored.
+
+    `condense` shrinks it first, and `measures` are taken as it is written. `ties` are the columns that order
+    the rows of one instant. If there are any, the rows of the newest instant wait until the clock has
+    passed it, since the next micro-batch may bring rows that belong before them.
+    """
+
+    ties: Sequence[str] = ()
+    measures: Mapping[str, Column] = field(default_factory=dict)
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
 @dataclass(frozen=True)
 class Delivery:
-    """One micro-batch. Its `rows` may be in any order, but no later row arrives before `clock_ms`."""
+    """The `rows` that are due in a micro-batch, in any order. No later row arrives before `clock_ms`.
+
+    `fresh` are the rows just read, which differ from `rows` by those that wait or have waited. `totals`
+    are their measures. `previous_ms` is the clock before this delivery, and an idle one has no rows at all.
+    """
 
     rows: DataFrame
+    fresh: DataFrame
+    totals: Mapping[str, Any]
     number: int
+    previous_ms: int
     clock_ms: int
+    is_idle: bool
+
+    @property
+    def is_last(self) -> bool:
+        return self.clock_ms == END_OF_TIME_MS
 
-    def close(self, windows: DataFrame, state: SnapshotTable, is_closed: Callable[[DataFrame], Column]) -> DataFrame:
+    def close(
+        self, windows: DataFrame, state: SnapshotTable, is_closed: Callable[[DataFrame], Column], **note: Any
+    ) -> DataFrame:
         """Return the `windows` that have closed and store the others as the new `state`. The end closes all."""
-        if self.clock_ms == END_OF_TIME_MS:
+        if self.is_last:
             state.clear(self.number)
             return windows
         stored = materialize(windows, "windows")
-        state.replace(stored.where(~is_closed(stored)), self.number)
+        state.replace(stored.where(~is_closed(stored)), self.number, **note)
         return stored.where(is_closed(stored))
 
 
-def merge_inputs(clocked: Sequence[DataFrame]) -> DataFrame:
-    """Streams from `Clock.attach` as one. Columns that an input lacks are null in its rows."""
-    numbered = (stream.withColumn(_INPUT_NO, F.lit(number)) for number, stream in enumerate(clocked))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), numbered)
-
-
-def deliver_to(step: Callable[[Delivery], object], clock_log: Commits, inputs: int) -> BatchSink:
-    """A sink for `merge_inputs` that calls `step` with each micro-batch and the clock of the slowest input.
+class Deliveries:
+    """A sink for `stream` that calls `step` with each micro-batch and the clock of the slowest input.
 
     A micro-batch that reaches back before an earlier one raises `OutOfOrderInput` before anything
-    of it is written. It is not cached: a backlog can be far larger than the executors' disks, and
-    reading a replayable source again costs less.
+    of it is written, and again after every restart.
     """
 
-    def deliver(batch: DataFrame, number: int) -> None:
-        spans = batch.groupBy(_INPUT_NO).agg(F.min(CLOCK_MS), F.max(CLOCK_MS)).collect()
-        if not spans:
-            return
-        clocks_ms = clock_log.latest_note(number).get("clocks_ms", [LONG_MIN] * inputs)
-        for input_no, first_ms, last_ms in spans:
-            if first_ms < clocks_ms[input_no]:
-                raise OutOfOrderInput(f"micro-batch {number} starts at {first_ms}, before {clocks_ms[input_no]}")
-            clocks_ms[input_no] = last_ms
-        step(Delivery(batch.where(~F.col(IS_BEAT)).drop(IS_BEAT, CLOCK_MS, _INPUT_NO), number, min(clocks_ms)))
-        clock_log.add(number, None, {"clocks_ms": clocks_ms})
-        clock_log.expire(keep=clock_log.numbers()[-VERSIONS_KEPT:])
-
-    return deliver
+    def __init__(
+        self,
+        clocked: Sequence[DataFrame],
+        state: SharedPath,
+        name: str,
+        step: Callable[[Delivery], object],
+        intake: Intake | None,
+    ):
+        """`clocked` are streams from `Clock.attach`. Columns that an input lacks are null in its rows."""
+        numbered = (stream.withColumn(_INPUT_NO, F.lit(number)) for number, stream in enumerate(clocked))
+        self.stream = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), numbered)
+        self._inputs, self._step, self._intake = range(len(clocked)), step, intake
+        self._clock_log = Commits(state.spark, state / f"{name}_clock")
+        self._waiting = BufferTable(state.spark, state / f"{name}_waiting")
+
+    def has_waiting_rows(self) -> bool:
+        return not self._waiting.is_empty()
+
+    def __call__(self, batch: DataFrame, number: int) -> None:
+        fresh, totals = self._read(batch)
+        note = self._clock_log.latest_note(number)
+        before_ms = note.get("clocks_ms", [LONG_MIN for _ in self._inputs])
+        clocks_ms = list(before_ms)
+        for input_no in self._inputs:
+            if (first_ms := totals[f"_first_{input_no}"]) is not None:
+                if first_ms < before_ms[input_no]:
+                    raise OutOfOrderInput(f"micro-batch {number} starts at {first_ms}, before {before_ms[input_no]}")
+                clocks_ms[input_no] = totals[f"_last_{input_no}"]
+
+        delivery = Delivery(fresh, fresh, totals, number, min(before_ms), min(clocks_ms), not totals["_rows"])
+        self._step(self._hold_ties(delivery) if self._intake and self._intake.ties else delivery)
+        self._clock_log.add(number, None, {"clocks_ms": clocks_ms})
+        self._clock_log.expire(keep=self._clock_log.numbers()[-VERSIONS_KEPT:])
+
+    def _read(self, batch: DataFrame) -> tuple[DataFrame, Mapping[str, Any]]:
+        measures = {"_rows": F.count_if(~F.col(IS_BEAT)), "_flushes": F.count_if(F.isnull(CLOCK_MS))}
+        for input_no in self._inputs:
+            clock_ms = F.when(F.col(_INPUT_NO) == input_no, F.col(CLOCK_MS))
+            measures |= {f"_first_{input_no}": F.min(clock_ms), f"_last_{input_no}": F.max(clock_ms)}
+        if self._intake is None:
+            totals = batch.agg(*named(measures)).first().asDict()
+        else:
+            as_read = self._intake.condense(batch.withColumn(READ_NO, F.monotonically_increasing_id()))
+            batch, totals = materialize_and_measure(as_read, "micro-batch", **measures, **self._intake.measures)
+        return batch.where(~F.col(IS_BEAT)).drop(IS_BEAT, _INPUT_NO), totals
+
+    def _hold_ties(self, delivery: Delivery) -> Delivery:
+        number, is_flush = delivery.number, bool(delivery.totals["_flushes"])
+        flushed = self._require_after_flush(delivery)
+        lets_all_go = delivery.is_last or is_flush
+        is_due = F.lit(True) if lets_all_go else F.col(CLOCK_MS) < delivery.clock_ms
+        ends_wait = lets_all_go or delivery.clock_ms > delivery.previous_ms
+
+        due = replace(delivery, rows=delivery.fresh.where(is_due))
+        if ends_wait and not self._waiting.is_empty(before=number):
+            due = replace(due, rows=due.rows.unionByName(self._waiting.read(before=number)), is_idle=False)
+        if is_flush and not due.is_idle:
+            (flushed,) = due.rows.agg(F.to_json(F.max(F.struct(CLOCK_MS, *self._intake.ties)))).first()
+        waiting = None if lets_all_go or delivery.is_idle else delivery.fresh.where(~is_due)
+        self._waiting.extend(waiting, number, afresh=ends_wait, flushed=flushed)
+        return due
+
+    def _require_after_flush(self, delivery: Delivery) -> str | None:
+        """Refuse rows that belong before the last flushed one. Returns its position for as long as that matters."""
+        flushed = self._waiting.note(before=delivery.number).get("flushed")
+        if flushed and delivery.totals["_first_0"] == delivery.previous_ms:
+            positions = delivery.fresh.select(CLOCK_MS, *self._intake.ties)
+            if not positions.where(F.struct("*") < F.from_json(F.lit(flushed), positions.schema)).isEmpty():
+                raise OutOfOrderInput(f"micro-batch {delivery.number} has a row before the flushed {flushed}")
+        return flushed if delivery.clock_ms == delivery.previous_ms else None

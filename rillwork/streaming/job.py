@@ -5,7 +5,8 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from concurrent.futures import Future
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Self
 
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rillwork.functions.times import is_stamped_as_read, stamped_as_read
 from rillwork.paths import PathLike, SharedPath
 from rillwork.scratch import scratch_scope
 from rillwork.session import parallelism, temporary_settings
 from rillwork.sinks.callbacks import BatchSink, line_sink
 from rillwork.sinks.commits import Commits, pin_settings
-from rillwork.sinks.tables import AppendTable, SnapshotTable, UpsertTable
+from rillwork.sinks.tables import AppendTable, BufferTable, SnapshotTable, UpsertTable
 from rillwork.streaming.clock import Clock
-from rillwork.streaming.deliveries import Delivery, OutOfOrderInput, deliver_to, merge_inputs
+from rillwork.streaming.deliveries import Deliveries, Delivery, Intake, OutOfOrderInput
 
 logger = logging.getLogger(__name__)
 
@@ -54,7 +56,7 @@ class _Route:
     checkpoint: SharedPath
     mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
-    drops_late_rows: bool = False
+    has_watermark: bool = False
 
 
 class StreamJob:
@@ -66,6 +68,7 @@ class StreamJob:
 
     - `start` runs it in the background until `stop`; `wait` blocks meanwhile.
     - `catch_up` processes the input that is there and returns, keeping open windows.
+    - `flush` does the same, and also lets the rows go that wait for their instant to pass.
     - `finish` does the same, then ends the input, which closes all windows for good.
     """
 
@@ -77,7 +80,9 @@ class StreamJob:
         self.clock = Clock(self.folder / "signals", wall_clock)
         self._clocks = [self.clock]
         self._routes: list[_Route] = []
-        self._running: list[tuple[_Route, StreamingQuery]] = []
+        self._deliveries: list[Deliveries] = []
+        self._open_state: list[SnapshotTable] = []
+        self._running: list[StreamingQuery] = []
 
     @cached_property
     def job_id(self) -> str:
@@ -103,21 +108,39 @@ class StreamJob:
         return self
 
     def stop(self) -> None:
-        """Let the micro-batches under way complete, then stop."""
-        running, self._running = self._running, []
-        for _, query in running:
+        """Let the micro-batches under way complete, then stop. Raises if a query has failed."""
+        running, self._running, failures = self._running, [], []
+        for query in running:
             completed = _last_batch(query)
             while query.isActive and query.status["isTriggerActive"] and _last_batch(query) == completed:
                 time.sleep(STATUS_POLL_SECONDS)
+            # Stopping may cancel a micro-batch that has just begun, which is no failure.
+            failures += filter(None, [query.exception()])
             query.stop()
-        for route, query in running:
-            _check_none_dropped(route, query)
+        if failures:
+            raise failures[0]
 
     def catch_up(self) -> Self:
         """Process the input that is there now, then stop. Open windows stay in the state."""
         self._launch({"availableNow": True})
         return self.wait()
 
+    def flush(self, one_delivery: bool = False) -> Self:
+        """Catch up, and emit what the rows of the newest instant give without waiting for more of that instant.
+
+        The job can go on afterwards, but raises `OutOfOrderInput` at a row that belongs before a flushed one.
+        `one_delivery` is as for `finish`.
+        """
+        if not one_delivery:
+            self.catch_up()
+        for clock in self._clocks:
+            clock.flush()
+        return self.catch_up()
+
+    def has_waiting_rows(self) -> bool:
+        """Whether `flush` has anything to let go."""
+        return any(deliveries.has_waiting_rows() for deliveries in self._deliveries)
+
     def finish(self, one_delivery: bool = False) -> Self:
         """Process the remaining input, then close all windows. The job cannot take new input afterwards.
 
@@ -132,9 +155,9 @@ class StreamJob:
     def drain(self) -> Self:
         """Stop a started job once it has caught up and, on the wall clock, its last window has closed."""
         if self.clock.wall:
-            return self.wait(until=lambda: all(_is_settled(query) for _, query in self._running))
+            return self.wait(until=lambda: all(map(_is_settled, self._running)) and not self._has_open_state())
         try:
-            for _, query in self._running:
+            for query in self._running:
                 query.processAllAvailable()
         finally:
             self.stop()
@@ -144,17 +167,43 @@ class StreamJob:
         """Declare a query without state in Spark that hands every micro-batch to `sink`."""
         self._routes.append(_Route(stream, sink, self.folder / "checkpoints" / name))
 
-    def route_in_order(self, name: str, stream: DataFrame, arrival: str, step: Callable[[Delivery], object]) -> None:
-        """Declare a query whose `step` keeps its own state and relies on micro-batches following `arrival`."""
-        self.route_together(name, {self.clock: stream}, arrival, step)
+    def route_in_order(
+        self,
+        name: str,
+        stream: DataFrame,
+        arrival: str,
+        step: Callable[[Delivery], object],
+        intake: Intake | None = None,
+    ) -> None:
+        """Declare a query whose `step` keeps its own state and relies on micro-batches following `arrival`.
+
+        On the wall clock, that column is set to the moment of processing. Without an `intake`, the source is
+        read once for the clock and once more by each pass of the step.
+        """
+        if self.clock.wall:
+            stream = stream.select(*(stamped_as_read(each) if each == arrival else each for each in stream.columns))
+        if intake and is_stamped_as_read(stream, arrival):
+            intake = replace(intake, ties=())
+        self.route_together(name, {self.clock: stream}, arrival, step, intake)
 
     def route_together(
-        self, name: str, inputs: Mapping[Clock, DataFrame], arrival: str, step: Callable[[Delivery], object]
+        self,
+        name: str,
+        inputs: Mapping[Clock, DataFrame],
+        arrival: str,
+        step: Callable[[Delivery], object],
+        intake: Intake | None = None,
     ) -> None:
         """Like `route_in_order` for several inputs. Unlike Spark's watermarks, each one's clock outlasts a restart."""
-        merged = merge_inputs([clock.attach(stream, F.unix_millis(arrival)) for clock, stream in inputs.items()])
-        clock_log = Commits(self.spark, self.folder / "state" / f"{name}_clock")
-        self.route(name, merged, deliver_to(step, clock_log, len(inputs)))
+
+        def step_unless_at_rest(delivery: Delivery) -> None:
+            if not delivery.is_idle or self._has_open_state(before=delivery.number):
+                step(delivery)
+
+        clocked = [clock.attach(stream, F.unix_millis(arrival)) for clock, stream in inputs.items()]
+        deliveries = Deliveries(clocked, self.folder / "state", name, step_unless_at_rest, intake)
+        self._deliveries.append(deliveries)
+        self.route(name, deliveries.stream, deliveries)
 
     def route_closed(
         self,
@@ -163,9 +212,11 @@ class StreamJob:
         sink: BatchSink | None = None,
         *,
         settings: Mapping[str, str] | None = None,
-        drops_late_rows: bool = False,
     ) -> None:
-        """Declare a windowed query. Windows are appended to `table` as they close, then handed to `sink`."""
+        """Declare a windowed query. Windows are appended to `table` as they close, then handed to `sink`.
+
+        A row for a window that has closed raises `OutOfOrderInput`, and again after every restart.
+        """
 
         def handle(batch: DataFrame, number: int) -> None:
             _recompute_if_stored(batch, number, table.commits)
@@ -174,7 +225,7 @@ class StreamJob:
                 sink(stored, number)
 
         checkpoint = self.folder / "checkpoints" / table.commits.path.name
-        self._routes.append(_Route(windows, handle, checkpoint, "append", settings or {}, drops_late_rows))
+        self._routes.append(_Route(windows, handle, checkpoint, "append", settings or {}, has_watermark=True))
 
     def route_updates(self, aggregated: DataFrame, table: UpsertTable) -> None:
         """Declare a running aggregation. The keys that a micro-batch changes are upserted into `table`."""
@@ -189,6 +240,8 @@ class StreamJob:
         """Start, stop and finish `job` together with this one."""
         self._routes += job._routes
         self._clocks += job._clocks
+        self._deliveries += job._deliveries
+        self._open_state += job._open_state
 
     def extra_clock(self, name: str) -> Clock:
         """The clock of a further input, which may end before the job does."""
@@ -204,7 +257,14 @@ class StreamJob:
         return UpsertTable(self.spark, self.folder / name, schema, keys, merge)
 
     def state_table(self, name: str, schema: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.folder / "state" / name, schema)
+        """A table of open windows. While it has rows, the job's steps also run when only time has passed."""
+        self._open_state.append(SnapshotTable(self.spark, self.folder / "state" / name, schema))
+        return self._open_state[-1]
+
+    def buffer_table(self, name: str, schema: str) -> BufferTable:
+        """Like `state_table`, for the rows of an open window."""
+        self._open_state.append(table := BufferTable(self.spark, self.folder / "state" / name, schema))
+        return table
 
     def printed_lines(self, column: str) -> BatchSink:
         """The default sink of jobs that print: `column` as text lines in the subfolder `printed`."""
@@ -215,7 +275,7 @@ class StreamJob:
         for clock in self._clocks:
             clock.end()
         self._launch({"availableNow": True})
-        queries = [query for _, query in self._running]
+        queries = list(self._running)
         self.wait()
         return queries
 
@@ -230,35 +290,38 @@ class StreamJob:
         unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         try:
             for route in self._routes:
-                writer = route.stream.writeStream.foreachBatch(self._handler(route, after_batch))
-                writer = writer.outputMode(route.mode).option("checkpointLocation", str(route.checkpoint))
-                with _starting, temporary_settings(self.spark, {**unset, **route.settings}):
-                    self._running.append((route, writer.trigger(**trigger).start()))
+                self._running.append(_start_query(route, trigger, unset, after_batch))
         except Exception:
             self.stop()
             raise
 
-    def _handler(self, route: _Route, after_batch: Callable[[], object] | None) -> BatchSink:
-        def handle(batch: DataFrame, number: int) -> None:
-            for other, query in self._running:
-                if other is route:
-                    _check_none_dropped(route, query, only_last=True)
-            started = time.monotonic()
-            with scratch_scope():
-                route.sink(batch, number)
-            logger.info("micro-batch %d of %s took %.1f s", number, route.checkpoint, time.monotonic() - started)
-            if after_batch:
-                after_batch()
-
-        return handle
+    def _has_open_state(self, before: int | None = None) -> bool:
+        return not all(table.is_empty(before) for table in self._open_state)
 
     def _any_active(self) -> bool:
-        queries = [query for _, query in self._running]
-        active = any(query.isActive for query in queries)
-        for query in queries:
-            if failure := query.exception():
-                raise failure
-        return active
+        active = any(query.isActive for query in self._running)
+        return active and not any(query.exception() for query in self._running)
+
+
+def _start_query(
+    route: _Route, trigger: Mapping[str, object], settings: Mapping[str, str], after_batch: Callable[[], object] | None
+) -> StreamingQuery:
+    own_query: Future[StreamingQuery] = Future()
+
+    def handle(batch: DataFrame, number: int) -> None:
+        started = time.monotonic()
+        with scratch_scope():
+            route.sink(batch, number)
+        if route.has_watermark and _rows_dropped(own_query.result()):
+            raise OutOfOrderInput(f"micro-batch {number} held rows for windows that had closed")
+        logger.info("micro-batch %d of %s took %.1f s", number, route.checkpoint, time.monotonic() - started)
+        if after_batch:
+            after_batch()
+
+    writer = route.stream.writeStream.foreachBatch(handle).outputMode(route.mode).trigger(**trigger)
+    with _starting, temporary_settings(route.stream.sparkSession, {**settings, **route.settings}):
+        own_query.set_result(writer.option("checkpointLocation", str(route.checkpoint)).start())
+    return own_query.result()
 
 
 def _recompute_if_stored(batch: DataFrame, number: int, commits: Commits) -> None:
@@ -294,10 +357,16 @@ def _is_settled(query: StreamingQuery) -> bool:
     return is_idle and not any(operator.numRowsTotal for operator in progress.stateOperators)
 
 
-def _check_none_dropped(route: _Route, query: StreamingQuery, only_last: bool = False) -> None:
-    """Spark drops rows behind the watermark silently. For windows over arrival time that is an error."""
-    if route.drops_late_rows:
-        return
-    for progress in filter(None, [query.lastProgress] if only_last else query.recentProgress):
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            raise OutOfOrderInput(f"micro-batch {progress.batchId} held rows for windows that had closed")
+def _rows_dropped(query: StreamingQuery) -> int:
+    """How many rows behind the watermark Spark has silently dropped from the micro-batch that it just computed.
+
+    The progress report tells this only once the micro-batch is committed, when a restart would skip those
+    rows. The metrics of its plan tell it before.
+    """
+    dropped, steps = 0, [query._jsq.streamingQuery().lastExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if (metric := step.metrics().get("numRowsDroppedByWatermark")).isDefined():
+            dropped += metric.get().value()
+        steps += map(step.children().apply, range(step.children().size()))
+    return dropped

@@ -1,30 +1,29 @@
 """Stream jobs around a caller's rule, for logic that no mergeable aggregate expresses."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from typing import Any
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from rillwork.functions.times import has_passed
-from rillwork.operators.folds import map_in_order
-from rillwork.operators.windows import DEFAULT_WINDOW_MS, WindowRule, process_windows, with_window
+from rillwork.functions.numbers import greatest_known, or_zero
+from rillwork.operators.folds import ColumnRule, PairRule, StateMachine, reduce_in_order, walk_in_order
+from rillwork.operators.lateness import DEFAULT_WINDOWS, EventWindows
+from rillwork.operators.ordered import BLOCK
+from rillwork.operators.windows import DEFAULT_WINDOW_MS, WindowRule, process_windows
 from rillwork.paths import PathLike
-from rillwork.scratch import materialize
-from rillwork.streaming.deliveries import Delivery
+from rillwork.scratch import materialize, materialize_and_measure
+from rillwork.streaming.clock import CLOCK_MS
+from rillwork.streaming.deliveries import Delivery, Intake
 from rillwork.streaming.job import StreamJob
 
-Record = Mapping[str, Any]
-StateRule = Callable[[Record | None, Record], tuple[Record | None, Iterable[Record]]]
-
 
 class WindowRuleJob(StreamJob):
     """Hands each tumbling window's whole content to `rule` once it closes, and appends the results to `windows`.
 
-    `time` is the column of arrival times. The rule is called as by `process_windows`, and may in turn
-    use `reduce_in_order` or `map_in_order`. Only the rows of the window that is still open are kept as state.
+    `time` is the column of arrival times. With `wall_clock` it is set to the moment of processing, and
+    windows also close in silence. The rule is called as by `process_windows`, and may in turn use
+    `reduce_in_order` or `map_in_order`. The rows of the open window are stored once, and read when it closes.
     """
 
     def __init__(
@@ -37,29 +36,80 @@ class WindowRuleJob(StreamJob):
         rule: WindowRule,
         result_schema: str,
         window_ms: int = DEFAULT_WINDOW_MS,
+        wall_clock: bool = False,
+        intake: Intake | None = None,
     ):
-        super().__init__(stream.sparkSession, folder, window_ms=window_ms)
+        super().__init__(stream.sparkSession, folder, wall_clock=wall_clock, window_ms=window_ms)
         self._keys, self._time, self._rule, self._window_ms = list(keys), time, rule, window_ms
-        self.open_rows = self.state_table("open_rows", stream.schema.toNullable().toDDL())
+        self._columns = stream.columns
+        self.open_rows = self.buffer_table("open_rows", stream.schema.toNullable().toDDL())
         self.windows = self.append_table("windows", result_schema)
-        self.route_in_order("windows", stream, time, self._advance)
+        self.route_in_order("windows", stream, time, self._advance, intake or Intake())
 
     def _advance(self, delivery: Delivery) -> None:
-        rows = delivery.rows.unionByName(self.open_rows.read(before=delivery.number))
-        rows = with_window(rows, self._time, self._window_ms)
-        is_closed = has_passed(F.lit(delivery.clock_ms), "window_start_ms", self._window_ms)
-        results = process_windows(rows.where(is_closed), self._keys, self._time, self._rule, self._window_ms)
-        self.windows.append(results, delivery.number)
-        self.open_rows.replace(rows.where(~is_closed), delivery.number)
+        rows, open_ms = delivery.rows, delivery.clock_ms - delivery.clock_ms % self._window_ms
+        is_open, has_moved_on = F.col(CLOCK_MS) >= open_ms, open_ms > delivery.previous_ms
+        if has_moved_on:
+            closed = rows.where(~is_open).select(self._columns).unionByName(self.open_rows.read(before=delivery.number))
+            results = process_windows(closed, self._keys, self._time, self._rule, self._window_ms)
+            self.windows.append(results, delivery.number)
+        staying = None if delivery.is_idle or delivery.is_last else rows.where(is_open)
+        self.open_rows.extend(staying, delivery.number, afresh=has_moved_on)
+
+
+class EventTimeReduceJob(StreamJob):
+    """Reduces each event-time window pairwise and appends it to `windows` once, when it closes.
+
+    `parse` turns the stream into typed rows and leaves out the others. It must keep the columns of `order`,
+    which starts with the arrival time. Rows without an `event_ms` are skipped, and so are late ones, by a
+    watermark that moves with every row. `rule` combines two structs of the columns `values`, as for
+    `reduce_in_order`. A window's row has `window_start_ms`, `value_count` and the result's fields.
+    """
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        folder: PathLike,
+        *,
+        order: Sequence[str],
+        parse: Callable[[DataFrame], DataFrame],
+        event_ms: Column,
+        values: Sequence[Column | str],
+        rule: PairRule | ColumnRule,
+        associative: bool = False,
+        windows: EventWindows = DEFAULT_WINDOWS,
+    ):
+        super().__init__(stream.sparkSession, folder, **asdict(windows))
+        self._order, self._rule, self._associative, self._definition = list(order), rule, associative, windows
+        events = parse(stream).select(*order, event_ms.alias("event_ms"), F.struct(*values).alias("result"))
+        result, counted = events.schema["result"].dataType.toNullable(), "window_start_ms bigint, value_count bigint"
+        self.open_windows = self.state_table("open_windows", f"{counted}, result {result.simpleString()}")
+        self.windows = self.append_table("windows", f"{counted}, {result.toDDL()}")
+        self.route_in_order("windows", events.dropna(subset="event_ms"), order[0], self._advance, Intake(order[1:]))
+
+    def _advance(self, delivery: Delivery) -> None:
+        held = self.open_windows.read(before=delivery.number).withColumnRenamed("value_count", "held_count")
+        earlier_ms = self.open_windows.note(before=delivery.number).get("newest_ms")
+        marked = self._definition.mark_late(delivery.rows, self._order, {"late": 0}, earlier_ms)
+        kept, totals = materialize_and_measure(marked.where(~F.col("late")), "on-time", newest_ms=F.max("event_ms"))
+        newest_ms = greatest_known(earlier_ms, totals["newest_ms"])
+
+        # A held result has no place in the order, so it sorts before its window's rows.
+        values = kept.unionByName(held, allowMissingColumns=True)
+        reduced = reduce_in_order(values, ["window_start_ms"], self._order, "result", self._rule, self._associative)
+        value_count = F.col("value_count") + or_zero(F.col("held_count") - 1)
+        windows = reduced.join(held.drop("result"), "window_start_ms", "left").withColumn("value_count", value_count)
+        is_closed = self._definition.is_closed(F.lit(newest_ms))
+        closed = delivery.close(windows, self.open_windows, lambda _: is_closed, newest_ms=newest_ms)
+        self.windows.append(closed.select("window_start_ms", "value_count", "result.*"), delivery.number)
 
 
 class KeyedRuleJob(StreamJob):
-    """Calls `rule(state, row)` for each key's rows in `order`, which starts with their arrival time.
+    """Runs a `machine` over each key's rows in `order`, which starts with their arrival time.
 
-    The rule returns the key's new state and any number of results, which are appended to
-    `results` beside the key. A state of None, as at first, takes no space. An arbitrary rule is
-    sequential, so one task walks a key's rows of a micro-batch, sorted by Spark and never held in
-    memory. The ready-made jobs spread a busy key and are the better choice where they fit.
+    What it emits is appended to `results` beside the key; with `number_as`, also its place among the key's
+    results, from 1. A cleared state takes no space beyond that count. A busy key is spread over tasks as
+    `walk_in_order` describes, which works best if the state holds no counter that never starts again.
     """
 
     def __init__(
@@ -69,37 +119,30 @@ class KeyedRuleJob(StreamJob):
         *,
         keys: Sequence[str],
         order: Sequence[str],
-        rule: StateRule,
-        state_schema: str,
-        result_schema: str,
+        machine: StateMachine,
+        number_as: str | None = None,
     ):
         super().__init__(stream.sparkSession, folder)
-        self._keys, self._order, self._rule = list(keys), list(order), rule
+        self._keys, self._order, self._machine, self._number_as = list(keys), list(order), machine, number_as
+        self._columns = stream.columns
         key_schema = stream.select(*keys).schema.toNullable().toDDL()
-        state, result = (StructType.fromDDL(schema).simpleString() for schema in (state_schema, result_schema))
-        self._step_schema = f"state {state}, result {result}"
-        self.states = self.upsert_table("state/keys", f"{key_schema}, state {state}", keys)
-        self.results = self.append_table("results", f"{key_schema}, {result_schema}")
-        self.route_in_order("results", stream, order[0], self._advance)
+        self.states = self.upsert_table("state/keys", f"{key_schema}, state {machine.state_type}, emitted bigint", keys)
+        numbering = [f"{number_as} bigint"] if number_as else []
+        self.results = self.append_table("results", ", ".join([key_schema, *numbering, machine.result_schema]))
+        self.route_in_order("results", stream, order[0], self._advance, Intake(order[1:]))
 
     def _advance(self, delivery: Delivery) -> None:
         held = self.states.lookup(delivery.rows.select(*self._keys), before=delivery.number)
-        rows = delivery.rows.select(*self._keys, *self._order, F.struct("*").alias("row"))
-        # A held state has no place in the order, so it sorts before the key's rows.
-        steps = rows.unionByName(held, allowMissingColumns=True).withColumn("step", F.struct("state", "row"))
-        walked = map_in_order(steps, self._keys, self._order, "step", partial(_walk, self._rule), self._step_schema)
-        walked = materialize(walked, "rule-steps")
-        self.results.append(walked.where(F.isnotnull("result")).select(*self._keys, "result.*"), delivery.number)
-        self.states.upsert(walked.where(F.isnull("result")), delivery.number, removed=F.isnull("state"))
-
-
-def _walk(rule: StateRule, key: Record, steps: Iterator[Record]) -> Iterator[Record]:
-    """A key's results, then its final state."""
-    state = None
-    for step in steps:
-        if step["row"] is None:
-            state = step["state"]
-        else:
-            state, results = rule(state, step["row"])
-            yield from ({"result": result} for result in results)
-    yield {"state": state}
+        blocks = walk_in_order(delivery.rows.select(self._columns), self._keys, self._order, self._machine, held)
+        # The held count has no block, so it sorts first.
+        counted = blocks.withColumn("emitted", F.size("results")).unionByName(held, allowMissingColumns=True)
+        in_order = Window.partitionBy(*self._keys).orderBy(BLOCK)
+        places = {"emitted": F.sum("emitted").over(in_order), "is_last": F.lead(BLOCK).over(in_order).isNull()}
+        walked = materialize(counted.withColumns(places), "rule-blocks")
+
+        each = walked.select("*", F.posexplode("results").alias("place", "result"))
+        number = F.col("emitted") - F.size("results") + F.col("place") + 1
+        numbering = [number.alias(self._number_as)] if self._number_as else []
+        self.results.append(each.select(*self._keys, *numbering, "result.*"), delivery.number)
+        has_count = (F.col("emitted") > 0) & bool(self._number_as)
+        self.states.upsert(walked.where("is_last"), delivery.number, removed=F.isnull("state") & ~has_count)

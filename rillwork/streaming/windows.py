@@ -1,4 +1,4 @@
-"""Tumbling, sliding and session windows on Spark's watermark and state store.
+"""Tumbling, sliding and session windows over arrival time, on Spark's watermark and state store.
 
 Each function takes a stream from `watermarked` and, in append mode, emits a window once, after
 the clock has passed it. Rows are combined per task before the shuffle, so a busy key costs the
@@ -16,7 +16,7 @@ from rillwork.operators.aggregates import Aggregate, named
 from rillwork.streaming.clock import CLOCK_MS, END_OF_TIME_MS, IS_BEAT
 
 # Spark's watermark starts in 1970 and would drop earlier times, so it runs 100,000 calendar years
-# ahead: progress reports show 2024 as +102024. Times further than that from 1970 are held at the limit.
+# ahead: progress reports show 2024 as +102024. An arrival time further than that from 1970 fails the job.
 SHIFT_MS = 250 * 146_097 * DAY_MS
 _SHIFTED_END_MS = 5 * SHIFT_MS // 2
 _TIME = "_shifted_time"
@@ -27,9 +27,13 @@ SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.p
 
 def watermarked(clocked: DataFrame, delay_ms: int = 0) -> DataFrame:
     """Put a watermark `delay_ms` behind the clock that `Clock.attach` added, and drop the beats."""
-    held = F.greatest(F.least(CLOCK_MS, F.lit(SHIFT_MS)), F.lit(1 - SHIFT_MS))
-    is_end = F.col(IS_BEAT) & (F.col(CLOCK_MS) == END_OF_TIME_MS)
-    timed = clocked.withColumn(_TIME, F.timestamp_millis(F.when(is_end, _SHIFTED_END_MS).otherwise(held + SHIFT_MS)))
+    shifted_ms = (
+        F.when(F.col(CLOCK_MS).between(1 - SHIFT_MS, SHIFT_MS), F.col(CLOCK_MS) + SHIFT_MS)
+        .when(F.col(CLOCK_MS) == END_OF_TIME_MS, _SHIFTED_END_MS)
+        .when(F.col(IS_BEAT), 1)
+        .otherwise(F.raise_error(F.format_string("the arrival time %d is out of range", CLOCK_MS)))
+    )
+    timed = clocked.withColumn(_TIME, F.timestamp_millis(shifted_ms))
     # Shifted times are positive. Naming the column keeps Catalyst from moving the filter below the watermark.
     is_beat = F.col(IS_BEAT) & (F.unix_millis(_TIME) > 0)
     return timed.withWatermark(_TIME, _duration(delay_ms)).where(~is_beat).drop(IS_BEAT)

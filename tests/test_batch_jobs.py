@@ -11,6 +11,7 @@ from rillwork.functions.times import DAY_MS
 from rillwork.jobs.feed import audit_late_lines, repair_window_sums, window_sum_table
 from rillwork.jobs.index import export_bulk_requests, merge_backlog
 from rillwork.jobs.quarantine import load_readings
+from rillwork.jobs.repairs import RepairableIndex, normalise_fields
 from rillwork.jobs.sessions import SessionTable, backfill_sessions
 from rillwork.jobs.text import echo_lines, write_word_count_updates
 from rillwork.jobs.topic import GroupCatchUp
@@ -48,6 +49,44 @@ def test_word_count_prints_every_update_once(spark, tmp_path):
     assert sorted(text_lines(tmp_path)) == ["(hola,1)", "(hola,2)", "(mundo,1)"]
 
 
+def test_after_a_rerun_on_other_input_a_plain_reader_sees_each_line_once_and_nothing_is_deleted(spark, tmp_path):
+    for lines in (["a", "b"], ["a", "b", "c"]):
+        echo_lines(spark, lines, tmp_path)
+        write_word_count_updates(literal_lines(spark, lines), tmp_path)
+        (tmp_path / "lines/_remarks").write_text("not the table's")
+    assert rows_of(spark.read.json(str(tmp_path / "lines")), "printed") == [("a",), ("b",), ("c",)]
+    assert rows_of(spark.read.text(str(tmp_path / "printed")), "value") == [("(a,1)",), ("(b,1)",), ("(c,1)",)]
+    assert sorted(path.name for path in (tmp_path / "lines").iterdir()) == ["_commit-0", "_remarks", "commit=1"]
+
+
+def test_a_load_replaces_its_readings_and_its_quarantine_together(spark, tmp_path):
+    loaded = load_readings(topic(spark, (0, "1,a,6"), (1, "1,a")), tmp_path)
+    with pytest.raises(PySparkException):
+        load_readings(topic(spark, (1, "2,b,7")).withColumn("sent_at", F.raise_error("payload").cast("int")), tmp_path)
+    assert rows_of(loaded.accepted, "user_id") == [(1,)]
+    assert rows_of(loaded.quarantine) == [(0, 1, "1,a", "too_few_fields")]
+    assert rows_of(spark.read.parquet(str(tmp_path / "loaded")), "outcome") == [("accepted",), ("quarantine",)]
+
+
+def test_a_repaired_message_joins_two_sessions_once_also_after_a_failure(spark, tmp_path):
+    def fail(*_):
+        raise OSError("lost the connection")
+
+    times_and_payloads = zip(range(0, 24_000, 4000), ["1,a,6", "1,a,6", "1; a;11\r", "1,a,8", "1,a,8", "1;a"])
+    broken = RepairableIndex(spark, tmp_path)
+    broken.load(topic(spark, *times_and_payloads))
+    broken.quarantine.replace = fail
+    with pytest.raises(OSError):
+        broken.replay(normalise_fields)
+
+    stored = RepairableIndex(spark, tmp_path)
+    assert rows_of(stored.replay(normalise_fields)) == [("(1,a,6,2)", 1, 0), ("(1,a,7,5)", 0, 1), ("(1,a,8,2)", 1, 0)]
+    assert rows_of(stored.replay(normalise_fields)) == []
+    assert rows_of(stored.index.read(), "doc_source.data", "doc_version") == [("(1,a,7,5)", 1)]
+    assert rows_of(stored.sessions.read(), "start_ms", "last_ms") == [(0, 16_000)]
+    assert rows_of(stored.quarantine.read(), "payload", "status") == [("1;a", "too_few_fields")]
+
+
 def test_a_strict_load_names_the_malformed_message_and_publishes_nothing(spark, tmp_path):
     with pytest.raises(MalformedInput, match="topic_partition=0, topic_offset=1"):
         load_readings(topic(spark, (0, "1,a,6"), (1, "1,a"), (2, None)), tmp_path, strict=True)
@@ -75,7 +114,8 @@ def test_a_backlog_is_merged_once_and_unwritten_documents_are_carried_over(spark
     backlog = topic(spark, (5, "m1"), (7, "m1"), (6, "m2"))
     expected = [("m1", "updated", "edited", 3, 5, 7), ("m2", "created", None, None, 1, 6)]
     assert rows_of(merge_backlog(existing, backlog, tmp_path)) == expected
-    assert rows_of(merge_backlog(existing, topic(spark, (9, "m2")), tmp_path)) == [("m2", "updated", "m2", 1, 2, 9)]
+    grown = topic(spark, (5, "m1"), (7, "m1"), (6, "m2"), (9, "m2"))
+    assert rows_of(merge_backlog(existing, grown, tmp_path)) == [("m2", "updated", "m2", 1, 2, 9)]
     assert rows_of(merge_backlog(existing, backlog, tmp_path)) == expected
     merged = SnapshotTable(spark, tmp_path / "index").read()
     assert rows_of(merged, "doc_id", "doc_source.data", "doc_version") == [
@@ -89,8 +129,7 @@ def test_bulk_files_pair_each_action_with_its_source_and_a_rerun_replaces_them(s
     texts = ['say "hi"\\', "two\r\nlines", ""]
     export_bulk_requests(topic(spark, (0, "earlier")), tmp_path)
     export_bulk_requests(topic(spark, *enumerate(texts * 2)), tmp_path, "readings")
-    newest = tmp_path / "requests" / SnapshotTable(spark, tmp_path / "requests").current_folder().name
-    lines = [json.loads(line) for line in text_lines(newest)]
+    lines = [json.loads(row.value) for row in spark.read.text(str(tmp_path / "requests")).collect()]
     assert sorted(source["data"] for source in lines[1::2]) == sorted(texts)
     assert lines[::2] == [{"index": {"_index": "readings", "_id": source["data"]}} for source in lines[1::2]]
 

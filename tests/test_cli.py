@@ -82,6 +82,8 @@ def test_commands_that_index(spark, tmp_path, command, documents):
         (f"latest-state {GROUP}", "topic_messages/g/users", "intensity", [8]),
         (f"silence-alerts {GROUP} --silence-ms 7000", "topic_messages/g/alerts", "alert_ms", [7000]),
         (f"event-time-sessions {GROUP} --threshold 3 --gap-ms 8000", "topic_messages/g/sessions", "reading_count", [2]),
+        (f"session-profiles {GROUP} --least-count 1", "topic_messages/g/sessions", "peak_ms", [8000]),
+        (f"location-windows {GROUP} --partitions 0 --window-ms 9000", "topic_messages/g/windows", "reading_count", [2]),
         (
             f"sensor-feed-join {GROUP} --feed {{tables}}/feed_lines.parquet --window-ms 9000",
             "topic_messages/g/windows",

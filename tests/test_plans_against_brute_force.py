@@ -199,10 +199,30 @@ def live_sensor_sessions(rows, tables):
     assert sorted(rows) == sorted((text, text, 1) for (text,) in query(tables, summaries).fetchall())
 
 
+def live_shared_index_job(rows, tables):
+    balance = f"""WITH {READINGS},
+        writes AS (SELECT doc_id, doc_version FROM index_docs UNION ALL SELECT payload, 1 FROM topic_messages)
+        SELECT 'document', doc_id, sum(doc_version) FROM writes WHERE doc_id NOT NULL GROUP BY 2
+        UNION ALL SELECT 'sender', user_id || ',' || location, count(*) FROM readings WHERE intensity > 5 GROUP BY 2"""
+    assert sorted(rows) == sorted(query(tables, balance).fetchall())
+
+
+def live_window_rule_stream(rows, tables):
+    entries = query(tables, f"WITH {logs_sql.LOG_ENTRIES} SELECT file_path, line_no, word, log_number FROM entries")
+    assert sorted(row[:4] for row in rows) == sorted(entries.fetchall())
+    numbers = defaultdict(list)
+    for _, _, word, number, start_ms, _, _ in sorted(rows, key=lambda row: row[3]):
+        numbers[word, start_ms].append(number)
+    for _, _, word, _, start_ms, count, median in rows:
+        assert (start_ms % 5000, count, median) == (0, len(own := numbers[word, start_ms]), own[(len(own) - 1) // 2])
+
+
 # Each check bears the name of its plan. The slowest come first.
 CHECKS = [
     location_rank,
     contact_spread,
+    live_shared_index_job,
+    live_window_rule_stream,
     live_sensor_sessions,
     live_log_window_count,
     live_keyed_window_sum,

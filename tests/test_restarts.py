@@ -1,26 +1,32 @@
 """A stream job that is cut into deliveries, stopped, crashed and restarted ends with the result of one pass."""
 
 from collections.abc import Callable
+from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rillwork.jobs.feed import CorrectedSumJob, EventTimeSumJob
 from rillwork.jobs.index import SessionsToIndexJob, SharedIndexJob, TopicToIndexJob
-from rillwork.jobs.logs import FolderIngestJob
+from rillwork.jobs.logs import FolderIngestJob, LogWindowCountJob
 from rillwork.jobs.pairs import CountAverageJob, CountTimeoutJob
-from rillwork.jobs.sensors import LatestStateJob, SilenceAlertJob
-from rillwork.jobs.sessions import EventTimeSessionsJob
+from rillwork.jobs.sensors import LatestStateJob, PartitionWatermarkJob, SilenceAlertJob
+from rillwork.jobs.sessions import EventTimeSessionsJob, SessionAggregateJob
 from rillwork.jobs.text import RunningWordCountJob, WordCountTableJob
 from rillwork.jobs.ticks import KeyedWindowSumJob, SlidingSumJob, SourceAccountJob
 from rillwork.jobs.topic import ArchiveJob, DedupJob
-from rillwork.reports.totals import tick_median
+from rillwork.operators.readings import MESSAGE_ORDER, readings, stronger_reading
+from rillwork.reports.sessions import intensity_profile
+from rillwork.reports.totals import rising_runs, tick_median
 from rillwork.schemas import SCHEMAS
 from rillwork.sinks.index import StoredIndex
 from rillwork.streaming.job import StreamJob
-from rillwork.streaming.rules import WindowRuleJob
+from rillwork.streaming.rules import EventTimeReduceJob, KeyedRuleJob, WindowRuleJob
 from tests.hostile import hostile_tables
 from tests.support import Inbox, assert_matches_sql, expected_sql, query, write_tables
 
@@ -46,6 +52,27 @@ def minute_medians(stream, folder):
     )
 
 
+def runs_of_pairs(stream, folder):
+    pairs, order = stream.dropna(), ["arrived_at", "pair_id"]
+    return KeyedRuleJob(pairs, folder, keys=["pair_key"], order=order, machine=rising_runs(), number_as="run_no")
+
+
+def strongest_readings(stream, folder):
+    sent_ms = F.unix_millis("sent_at").alias("sent_ms")
+    values = ["user_id", "location", "intensity", sent_ms]
+    return EventTimeReduceJob(
+        stream, folder, order=MESSAGE_ORDER, parse=readings, event_ms=sent_ms, values=values, rule=stronger_reading
+    )
+
+
+def session_profiles(stream, folder):
+    return SessionAggregateJob(stream, folder, aggregate=intensity_profile(), having=F.col("reading_count") > 1)
+
+
+def counted_readings(job):
+    return job.windows.read().withColumnRenamed("value_count", "reading_count")
+
+
 def windows(job):
     return job.windows.read()
 
@@ -58,7 +85,14 @@ def distinct_messages(job):
     return job.messages.read().selectExpr("*", "unix_millis(arrived_at) AS arrived_ms")
 
 
+by_slowest_partition = partial(PartitionWatermarkJob, partitions=[0, 1, 5])
+
 CASES = [
+    Case("keyed_state_rule_stream", "keyed_pairs", runs_of_pairs, lambda job: job.results.read(), ends=True),
+    Case("event_time_reduce_stream", "topic_messages", strongest_readings, counted_readings, ends=True),
+    Case("topic_partition_watermark_job", "topic_messages", by_slowest_partition, windows, ends=True),
+    Case("session_aggregate_stream", "topic_messages", session_profiles, lambda job: job.sessions.read(), ends=True),
+    Case("log_window_count_job", "log_lines", LogWindowCountJob, windows, ends=True),
     Case("shared_index_job", "topic_messages", with_index(SharedIndexJob), documents, ends=True),
     Case("feed_allowed_lateness", "feed_lines", CorrectedSumJob, lambda job: job.sums.read(), ends=True),
     Case("event_time_sum_job", "feed_lines", EventTimeSumJob, windows, ends=True),
@@ -82,6 +116,16 @@ CASES = [
 ]
 
 
+def with_ties_reversed(table):
+    """The rows by arrival, but backwards within an instant, and two cuts that each fall into a large tie."""
+    names = StructType.fromDDL(SCHEMAS[table]).names
+    arrival = itemgetter(names.index("found_at" if "found_at" in names else "arrived_at"))
+    rows = sorted(hostile_tables(seed=3)[table][::-1], key=arrival)
+    times = list(map(arrival, rows))
+    crowded = (max(half, key=times.count) for half in (times[: len(times) // 3], times[len(times) // 2 :]))
+    return rows, [times.index(instant) + times.count(instant) // 2 for instant in crowded]
+
+
 def crash():
     raise RuntimeError("crashed after writing, before Spark saved its position")
 
@@ -89,8 +133,7 @@ def crash():
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.plan)
 def test_result_survives_cuts_and_a_crash(spark, tmp_path, tiny_blocks, case):
-    rows = hostile_tables(seed=3)[case.table]
-    first_cut, second_cut = len(rows) // 5, len(rows) // 2
+    rows, (first_cut, second_cut) = with_ties_reversed(case.table)
     inbox = Inbox(spark, tmp_path / "inbox", SCHEMAS[case.table])
 
     def restarted():
@@ -102,7 +145,7 @@ def test_result_survives_cuts_and_a_crash(spark, tmp_path, tiny_blocks, case):
     with pytest.raises(StreamingQueryException, match="crashed after writing"):
         restarted().start(poll_ms=0, after_batch=crash).wait()
     inbox.deliver(rows[second_cut:][::-1])
-    job = restarted().finish() if case.ends else restarted().catch_up()
+    job = restarted().finish() if case.ends else restarted().flush()
 
     tables, sql = write_tables(tmp_path / "tables", {case.table: rows}), expected_sql(case.plan)
     assert_matches_sql(case.result(job).select(query(tables, sql).columns), tables, sql)

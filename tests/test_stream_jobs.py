@@ -2,26 +2,32 @@
 
 import time
 from ast import literal_eval
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rillwork.functions.times import DAY_MS
 from rillwork.jobs.feed import CorrectedSumJob, EventTimeSumJob, MicroBatchSumJob
-from rillwork.jobs.index import SessionsToIndexJob, TopicToIndexJob
-from rillwork.jobs.logs import LogWindowCountJob
+from rillwork.jobs.index import SessionsToIndexJob, SharedIndexJob, TopicToIndexJob
+from rillwork.jobs.logs import LogWindowCountJob, LogWindowRuleJob
 from rillwork.jobs.pairs import CountAverageJob, CountTimeoutJob
-from rillwork.jobs.sensors import SensorFeedJoinJob, SilenceAlertJob
+from rillwork.jobs.sensors import PartitionWatermarkJob, SensorFeedJoinJob, SilenceAlertJob
 from rillwork.jobs.sessions import EventTimeSessionsJob
-from rillwork.jobs.ticks import KeyedWindowSumJob
+from rillwork.jobs.text import RunningWordCountJob
+from rillwork.jobs.ticks import KeyedWindowSumJob, SlidingSumJob
 from rillwork.jobs.topic import ArchiveJob, DedupJob
-from rillwork.operators.folds import reduce_in_order
+from rillwork.operators.folds import StateMachine, reduce_in_order
+from rillwork.operators.readings import SessionRules
+from rillwork.plans.feed import feed_micro_batch_sum
+from rillwork.reports.logs import label_with_profile
 from rillwork.reports.totals import recency_score
-from rillwork.schemas import FEED_SCHEMA, LOG_SCHEMA, MESSAGE_SCHEMA, PAIR_SCHEMA, TICK_SCHEMA
+from rillwork.schemas import FEED_SCHEMA, LOG_SCHEMA, MESSAGE_SCHEMA, PAIR_SCHEMA, TEXT_SCHEMA, TICK_SCHEMA
 from rillwork.sinks.index import StoredIndex
 from rillwork.sources.replay import Replay
 from rillwork.streaming.deliveries import OutOfOrderInput
 from rillwork.streaming.rules import KeyedRuleJob, WindowRuleJob
-from tests.support import Inbox, frame, messages, rows_of, text_lines
+from tests.support import Inbox, frame, messages, rows_of, text_lines, write_tables
 
 pytestmark = pytest.mark.side_by_side
 
@@ -42,13 +48,13 @@ def test_count_average_prints_count_and_average_and_hands_over_the_rest(spark, t
     assert rows_of(job.quarantine.read(), "pair_id", "status") == [(2, "null_value")]
 
     later = Inbox(spark, tmp_path / "later", PAIR_SCHEMA, pairs(-9, first=6))
-    successor = CountAverageJob(later.stream, tmp_path / "successor", initial_state=job.export_pending()).catch_up()
+    successor = CountAverageJob(later.stream, tmp_path / "successor", initial_state=job.export_pending()).flush()
     assert rows_of(successor.windows.read(), "average") == [(-3,)]
     assert rows_of(successor.export_pending()) == []
 
 
 def test_count_average_fills_a_larger_window_over_several_deliveries(spark, tmp_path):
-    replay = Replay(frame(spark, PAIR_SCHEMA, pairs(1, 2, 3, 4, 10, 7)), "arrived_at", period_ms=2)
+    replay = Replay(frame(spark, PAIR_SCHEMA, pairs(1, 2, 3, 4, 10, 7)), "arrived_at", tmp_path, period_ms=2)
     job = CountAverageJob(replay.stream, tmp_path, size=5)
     replay.feed(job)
     assert rows_of(job.windows.read(), "printed") == [("(5,4)",)]
@@ -59,7 +65,7 @@ def test_count_timeout_flushes_an_idle_key_when_another_moves_the_clock(spark, t
     inbox = Inbox(spark, tmp_path / "in", PAIR_SCHEMA, [*pairs(4, 7), *pairs(9, key=2, first=60_002)])
     job = CountTimeoutJob(inbox.stream, tmp_path / "job").catch_up()
     assert rows_of(job.windows.read()) == [(1, 0, 2, 5, "idle")]
-    assert rows_of(job.open_windows.read(), "pair_key") == [(2,)]
+    assert rows_of(job.flush().open_windows.read(), "pair_key") == [(2,)]
 
 
 def test_a_supplied_rule_keeps_and_clears_state_per_key(spark, tmp_path):
@@ -76,10 +82,8 @@ def test_a_supplied_rule_keeps_and_clears_state_per_key(spark, tmp_path):
             tmp_path / "job",
             keys=["pair_key"],
             order=["arrived_at", "pair_id"],
-            rule=every_second,
-            state_schema="first bigint",
-            result_schema="difference bigint",
-        ).catch_up()
+            machine=StateMachine(every_second, "first bigint", "difference bigint"),
+        ).flush()
     assert rows_of(job.results.read()) == [(None, 8), (1, -3), (1, 2)]
     assert rows_of(job.states.read(), "pair_key", "state.first") == [(1, 2)]
 
@@ -142,11 +146,11 @@ def test_event_time_sum_emits_a_window_as_it_closes_and_keeps_a_single_spelling(
 
 def test_corrections_update_a_published_sum_and_later_lines_are_diverted(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", FEED_SCHEMA, feed("1000,1", "6000,2"))
-    job = CorrectedSumJob(inbox.stream, tmp_path / "job").catch_up()
+    job = CorrectedSumJob(inbox.stream, tmp_path / "job").flush()
     assert rows_of(job.sums.read()) == [(0, 1, 0, 1)]
 
     inbox.deliver(feed("65999,0", "2000,10", "66000,0", "3000,100", "3000,100", first=2))
-    assert rows_of(job.catch_up().sums.read()) == [(0, 1, 1, 11), (5000, 1, 0, 2)]
+    assert rows_of(job.flush().sums.read()) == [(0, 1, 1, 11), (5000, 1, 0, 2)]
     assert rows_of(job.dropped.read(), "line_text") == [("3000,100",)] * 2
 
 
@@ -163,14 +167,132 @@ def test_keyed_sums_reach_a_supplied_sink_only_once_closed(spark, tmp_path):
     ticks, received = [(1, 0, 0, "K0", 3), (2, 1, 6999, "K0", 4), (3, 0, 7000, "K1", 5)], []
     inbox = Inbox(spark, tmp_path / "in", TICK_SCHEMA, ticks)
     job = KeyedWindowSumJob(
-        inbox.stream, tmp_path / "job", window_ms=7000, sink=lambda closed, _: received.append(rows_of(closed))
+        inbox.stream, tmp_path / "job", window_ms=7000, lag_ms=0, sink=lambda rows, _: received.append(rows_of(rows))
     )
     job.catch_up()
     assert received == [[("K0", 0, 2, 7)]]
 
-    inbox.deliver([(4, 0, 1, "K0", 1)])
-    with pytest.raises((OutOfOrderInput, StreamingQueryException), match="windows that had closed"):
+
+@pytest.mark.parametrize("build", [KeyedWindowSumJob, partial(SlidingSumJob, window_ms=5000)], ids=["fixed", "sliding"])
+def test_a_lagging_source_counts_within_the_tolerance_and_beyond_it_fails_every_restart(spark, tmp_path, build):
+    inbox = Inbox(spark, tmp_path / "in", TICK_SCHEMA, [(1, 0, 1000, "K0", 3), (2, 0, 5000, "K0", 4)])
+    build(inbox.stream, tmp_path / "job").catch_up()
+    inbox.deliver([(3, 1, 4999, "K0", 9), (4, 0, 7000, "K0", 1)])
+    assert rows_of(build(inbox.stream, tmp_path / "job").catch_up().windows.read(), "total") == [(12,)]
+
+    inbox.deliver([(5, 2, 4999, "K0", 100)])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="windows that had closed"):
+            build(inbox.stream, tmp_path / "job").catch_up()
+
+
+def test_a_flushed_job_goes_on_within_the_instant_but_refuses_a_row_that_belongs_earlier(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", PAIR_SCHEMA, [(1, 0, 1, 2), (9, 10, 1, 100)])
+    job = CountAverageJob(inbox.stream, tmp_path / "job")
+    assert rows_of(job.catch_up().windows.read()) == []
+    assert rows_of(job.flush().windows.read(), "average") == [(51,)]
+    inbox.deliver([(11, 10, 1, 0)])
+    job.catch_up()
+    inbox.deliver([(3, 10, 1, 4)])
+    with pytest.raises(StreamingQueryException, match="before the flushed"):
+        job.catch_up()
+
+
+@pytest.mark.parametrize(
+    ("build", "schema", "row"),
+    [
+        (CountAverageJob, PAIR_SCHEMA, lambda place: (place, place, place % 3, None if place % 9 else 1)),
+        (EventTimeSumJob, FEED_SCHEMA, lambda place: (place, 1, place, f"{place}000,1")),
+        (CorrectedSumJob, FEED_SCHEMA, lambda place: (place, 1, place, f"{place % 70}000,1")),
+        (RunningWordCountJob, TEXT_SCHEMA, lambda place: (place, place, "up and up")),
+        (LogWindowCountJob, LOG_SCHEMA, lambda place: (str(place % 70), place, 1, "1 up" * (place % 9))),
+    ],
+    ids=["pairs", "feed", "corrections", "words", "logs"],
+)
+def test_a_micro_batch_is_read_from_its_source_once(spark, tmp_path, build, schema, row):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    inbox = Inbox(spark, tmp_path / "in", schema)
+    for first in (0, 50):
+        inbox.deliver(map(row, range(first, first + 50)))
+        build(inbox.stream.mapInArrow(counting, schema), tmp_path / "job").catch_up()
+        assert rows_read.value == first + 50
+
+
+def test_micro_batch_sum_closes_windows_at_any_distance_from_1970(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", FEED_SCHEMA, feed("1000,1", f"{17 * 10**17},2", f"{17 * 10**17 + 20_000},3"))
+    job = MicroBatchSumJob(inbox.stream, tmp_path / "job").catch_up()
+    assert rows_of(job.windows.read()) == [(0, 1, 1), (17 * 10**17, 1, 2)]
+
+
+def test_a_replay_on_the_same_output_goes_on_with_the_new_days(spark, tmp_path):
+    lines = [(1, 1, 0, "1000,1"), (2, 1, 1, "20000,5"), (3, 1, DAY_MS, "40000,7")]
+
+    def run(rows):
+        return rows_of(feed_micro_batch_sum(spark, write_tables(tmp_path, {"feed_lines": rows}), tmp_path / "job"))
+
+    assert run(lines[:2]) == [(0, 1, 1)]
+    assert run(lines) == run(lines) == [(0, 1, 1), (20_000, 1, 5)]
+    with pytest.raises(OutOfOrderInput, match="gained rows"):
+        run([*lines, (4, 1, 2, "40000,1")])
+
+
+def test_a_live_session_lasts_while_its_key_sends_however_slow_the_micro_batches(spark, tmp_path):
+    inbox, index = Inbox(spark, tmp_path / "in", MESSAGE_SCHEMA), StoredIndex(spark, tmp_path / "index")
+    job = SharedIndexJob(inbox.stream, tmp_path / "job", index, rules=SessionRules(gap_ms=1), wall_clock=True)
+    for payloads in (["1,a,9", "2,a,6"], ["1,a,9"], ["1,a,6", "2,a,6", "2,a,8"]):
+        inbox.deliver(messages(*((0, payload) for payload in payloads)))
         job.catch_up()
+    job.start(poll_ms=0).drain()
+    assert rows_of(job.session_writer.sessions.read(), "user_id", "reading_count") == [(1, 3), (2, 1), (2, 2)]
+    assert rows_of(index.read().where("doc_id LIKE '(%'"), "doc_id") == [("(1,a,8,3)",), ("(2,a,7,2)",)]
+
+
+def test_a_window_waits_for_the_slowest_partition_and_an_unknown_one_stops_the_job(spark, tmp_path):
+    def sent(at, partition, sent_ms):
+        return partition, at, None, sent_ms, at, "1,a,1"
+
+    inbox = Inbox(spark, tmp_path / "in", MESSAGE_SCHEMA, [sent(1, 0, 1000), sent(2, 0, 90_000)])
+    job = PartitionWatermarkJob(inbox.stream, tmp_path / "job", partitions=[0, 1])
+    assert rows_of(job.flush(one_delivery=True).windows.read()) == []
+    inbox.deliver([sent(3, 1, 2000), sent(4, 1, 6000), sent(5, 1, 3000)])
+    assert rows_of(job.flush(one_delivery=True).windows.read()) == [("a", 0, 2, 2)]
+    inbox.deliver([sent(6, 2, 0)])
+    with pytest.raises(StreamingQueryException, match="partition 2 is not among"):
+        job.flush(one_delivery=True)
+
+
+def test_a_real_clock_window_keeps_its_lines_across_a_crash_and_reads_a_file_once(spark, tmp_path):
+    def crash():
+        raise RuntimeError("crashed")
+
+    def restarted():
+        schema = "log_number bigint, window_lines bigint, median_number bigint"
+        options = {"rule": label_with_profile, "result_schema": schema, "window_ms": 2**62, "wall_clock": True}
+        return LogWindowRuleJob(inbox.stream, tmp_path / "job", **options)
+
+    inbox = Inbox(spark, tmp_path / "in", LOG_SCHEMA, [("a", 0, 1, "9 up"), ("a", 0, 2, "up"), ("a", 5, 1, "8 up")])
+    with pytest.raises(StreamingQueryException, match="crashed"):
+        restarted().start(poll_ms=0, after_batch=crash).wait()
+    inbox.deliver([("a", 9, 1, "7 up"), ("b", 9, 1, "2 up"), ("b", 9, 2, "4 up")])
+    job = restarted().finish()
+    assert rows_of(job.windows.read()) == [(2, 3, 4), (4, 3, 4), (9, 3, 4)]
+    assert rows_of(job.quarantine.read(), "line_text") == [("up",)]
+
+
+def test_the_rows_of_an_open_window_are_written_once(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", PAIR_SCHEMA)
+    options = {"keys": [], "time": "arrived_at", "rule": lambda rows, _: rows, "result_schema": "pair_value bigint"}
+    for place in range(3):
+        inbox.deliver(pairs(place, first=place))
+        job = WindowRuleJob(inbox.stream, tmp_path / "job", **options).catch_up()
+    assert spark.read.parquet(str(tmp_path / "job/state/open_rows")).count() == 3
+    assert rows_of(job.finish().windows.read()) == [(0,), (1,), (2,)]
 
 
 def test_log_counts_print_closed_windows_and_quarantine_the_rest(spark, tmp_path):
