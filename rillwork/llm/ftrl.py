@@ -25,6 +25,8 @@ EXAMPLES_PER_SHARD = 2048
 # The labels of a sample are broadcast up to this many rows, a few tens of MB, and shuffled beyond it.
 MAX_BROADCAST_LABELS = 500_000
 FEATURES_PER_BLOCK = 2**14
+# Most features are rare and barely move. A shard keeps changes to itself that are below this share of the L1 penalty.
+NEGLIGIBLE_SHARE = 0.01
 
 _PACKED_SCHEMA = "block int, features binary, amounts binary"
 
@@ -132,13 +134,13 @@ class Ftrl:
             state = _apply(np.zeros(shape, np.float32), [shared.value])
             for piece in pieces:
                 self.learn(state, *lesson(piece))
-            yield _pack(_apply(state, [shared.value], -1))
+            yield _pack(_apply(state, [shared.value], -1), NEGLIGIBLE_SHARE * self.l1)
 
 
-def _pack(state: np.ndarray) -> pa.RecordBatch:
-    """A row for each block of a state, or of a change to it, with those of its features that are not zero."""
+def _pack(state: np.ndarray, negligible: float = 0) -> pa.RecordBatch:
+    """A row for each block of a state, or of a change to it, with those of its features that exceed `negligible`."""
     is_used = np.zeros(state.shape[1], bool)
-    is_used[np.flatnonzero(state != 0) // state.shape[2] % state.shape[1]] = True
+    is_used[np.flatnonzero(np.abs(state) > negligible) // state.shape[2] % state.shape[1]] = True
     used = np.flatnonzero(is_used).astype("<i4")
     blocks = np.split(used, np.searchsorted(used, range(FEATURES_PER_BLOCK, len(is_used), FEATURES_PER_BLOCK)))
     return pa.record_batch(
