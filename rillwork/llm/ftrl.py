@@ -42,6 +42,22 @@ class Examples:
     shards: int
 
 
+def sample_labels(labels: DataFrame, targets: Sequence[str], max_examples: int | None) -> DataFrame:
+    """A row for each of at most `max_examples` ids, those of least hash; for all of them if that is None.
+
+    `labels` has `doc_id` and the `targets`, each 0, 1 or null for unknown. Labels of one id are averaged,
+    and those without an id are left out.
+    """
+    known = labels.dropna(subset="doc_id").dropna(how="all", subset=list(targets))
+    means = [F.avg(F.col(target).cast("double")).alias(target) for target in targets]
+    if max_examples is None:
+        return known.groupBy("doc_id").agg(*means)
+    # A generous threshold first thins the table where it lies, so that only a bounded number of rows is ranked.
+    lot, (ids,) = F.xxhash64("doc_id"), known.agg(F.approx_count_distinct("doc_id")).first()
+    thinned = known.where(lot / 2.0**64 + 0.5 <= (2 * max_examples + 100) / max(ids, 1))
+    return thinned.groupBy("doc_id").agg(*means).orderBy(lot, "doc_id").limit(max_examples)
+
+
 def draw_examples(
     docs: DataFrame,
     labels: DataFrame,
@@ -49,16 +65,9 @@ def draw_examples(
     featurise: Callable[[Texts], SparseRows],
     max_examples: int | None,
 ) -> Examples:
-    """The documents of at most `max_examples` labelled ids, chosen by a hash; of all of them if that is None.
-
-    `labels` has `doc_id` and the `targets`, each 0, 1 or null for unknown. Labels of one id are averaged.
-    Labels without an id or a document teach nothing, and a repeated document counts once.
-    """
-    known = labels.dropna(subset="doc_id").dropna(how="all", subset=list(targets))
-    means = (F.coalesce(F.avg(F.col(target).cast("double")), F.lit(np.nan)) for target in targets)
-    drawn = known.groupBy("doc_id").agg(F.array(*means).alias("targets"))
-    if max_examples is not None:
-        drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    """The documents of `sample_labels`. A repeated document counts once, and a label without one not at all."""
+    marks = F.array(*(F.coalesce(target, F.lit(np.nan)) for target in targets)).alias("targets")
+    drawn = sample_labels(labels, targets, max_examples).select("doc_id", marks)
     drawn, totals = materialize_and_measure(drawn, "labels", ids=F.count("*"))
     shards = max(1, -(-totals["ids"] // EXAMPLES_PER_SHARD))
 
