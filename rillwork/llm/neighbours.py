@@ -29,7 +29,9 @@ from rillwork.session import parallelism
 
 DEFAULT_SHARD_ROWS = 2**15
 MIN_SHARDS = 8
-BLOCK_QUERIES = 2048
+# A graph is sent once per block. Blocks of about its own size keep that cheap beside the searches.
+BLOCK_QUERIES = 2**15
+QUERIES_AT_ONCE = 2048
 DEFAULT_BEAM = 128
 
 # A row per shard and vector length. Node `n` stands for the `ids` from `id_offsets[n]` on, which share its vector.
@@ -109,7 +111,8 @@ class NeighbourIndex:
             found = [
                 _search_graph(graph, ids, matrix, k, find)
                 for graph in graphs.to_struct_array()
-                for ids, matrix in _by_length(block)
+                for first in range(0, len(block), QUERIES_AT_ONCE)
+                for ids, matrix in _by_length(block.slice(first, QUERIES_AT_ONCE))
                 if len(graph["vectors"]) == matrix.shape[1] * (len(graph["id_offsets"]) - 1)
             ]
             return pa.Table.from_batches(found, _FOUND_SCHEMA)
