@@ -9,6 +9,8 @@ table gives an empty one. Null texts count as empty and long ones are read whole
 null and repeated ids are treated.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from rillwork.llm.plans import read_corpus_table, training_labels
 from rillwork.llm.quality import QualityModel
 from rillwork.llm.simhash import SimHash
 from rillwork.llm.unigram import UnigramTokenizer, read_pieces
-from rillwork.scratch import materialize
+from rillwork.scratch import output_folder, scratch_scope
+from rillwork.session import build_session
+from rillwork.sinks.tables import SnapshotTable
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +62,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in `sf_dir`."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents` in `sf_dir`.
+
+    With `output`, each stage's result is kept there under its name, and a rerun skips the stages that are done.
+    """
+    folder, docs = output_folder(spark, output), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result = SnapshotTable(spark, folder / name)
+        if not result.exists():
+            with scratch_scope():
+                result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="shared folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables, options.output)

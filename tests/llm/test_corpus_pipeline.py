@@ -30,11 +30,12 @@ def tables(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_clean_documents_stay(spark, tables):
-    encoded = corpus_pipeline.run(spark, tables)
+def test_every_stage_takes_effect_and_clean_documents_stay(spark, tables, tmp_path):
+    encoded = corpus_pipeline.run(spark, tables, tmp_path)
     decoded = UnigramTokenizer.from_pieces(read_pieces()).decode(encoded).select("doc_id", "text", "n_chars")
     expected = CLEAN | {400: PLANTED[400], 401: corpus.prose(401, 30)}
     corpus.assert_same_rows(decoded.collect(), [(doc_id, text, len(text)) for doc_id, text in expected.items()])
+    assert corpus_pipeline.run(spark, tables, tmp_path).inputFiles() == encoded.inputFiles()
 
 
 @pytest.mark.parametrize("docs", [corpus.odd_docs(), []], ids=["odd", "empty"])
