@@ -59,6 +59,7 @@ _LOOSE_SECRET_NAMES = r"(?<![a-z])(?:pwd|pass|passphrase|pin|key|auth)"
 _IDENTIFIER_NAMES = r"(?<![a-z])(?:user(?:_?name)?|login|uid|account(?:_?s?id)?|(?:client|app|tenant|key)_?id)"
 _HOST_NAMES = r"(?<![a-z])(?:host(?:_?name)?|server|endpoint)"
 _URL = r"""(?<![A-Za-z0-9+])[A-Za-z][A-Za-z0-9+]{1,15}+://[^\s"'<>]+"""
+_URL_LOGIN = r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)"
 _MIXED_CASE_KEY = r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{30})(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])[A-Za-z0-9+/]++=*"
 _ASSIGNS = (":", "=")
 
@@ -68,6 +69,8 @@ DEFAULT_KINDS = (
     Kind(SECRET, "[0-9a-f]{32,}", "hex"),
     Kind(SECRET, _assignment(_LOOSE_SECRET_NAMES), weak="loose_assign", hints=_ASSIGNS),
     Kind(SECRET, _MIXED_CASE_KEY, weak="key"),
+    Kind(SECRET, _URL_LOGIN, weak="url_login", hints=["://"]),
+    Kind(IDENTIFIER, "ASIA[A-Z0-9]{16}", weak="temporary_access", hints=["ASIA"]),
     Kind(IDENTIFIER, _assignment(_IDENTIFIER_NAMES, r"[\w.@+-]+"), weak="identifier", hints=_ASSIGNS),
     Kind(ENDPOINT, _assignment(_HOST_NAMES, r"[\w.-]++(?!://)(?::[0-9]+)?"), weak="host", hints=_ASSIGNS),
     Kind(ENDPOINT, _URL, weak="url", hints=["://"]),

@@ -52,6 +52,7 @@ def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(spark):
         f"{ACCESS_ID}{' ' * 257}{MIXED_KEY}": "access:0:20",
         "user=ann https://db.invalid/x": "",
         "password=abc pwd=abc": "",
+        "sql://ann:abc@db.invalid": "url:0:24,url_login:6:13",
         "host=db.invalid:5432\nuser=ann\npassword=abc": "host:0:20,identifier:21:29,short_assign:30:42",
         f"TOKEN = '{HEX}'": "assign:0:41,hex:9:41",
         "token=secret: 12345678": "",
