@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterable
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,17 @@ def frame(spark: SparkSession, docs: Iterable[Doc]) -> DataFrame:
     return spark.createDataFrame(list(docs), "doc_id bigint, text string").coalesce(3)
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """`rows`, from tasks whose first attempt fails after it has passed them on."""
+
+    def fail_after_the_rows(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost the executor")
+
+    return rows.mapInArrow(fail_after_the_rows, rows.schema)
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in CLASHING}).withColumn("tags", F.expr("map('k', 1)"))
 

@@ -37,9 +37,9 @@ def test_a_trillion_rows_need_no_table(spark):
     assert all(0 <= row.there <= 10**12 and row.back == row.id for row in rows)
 
 
-def test_the_shuffle_depends_on_the_seed_and_not_on_the_partitioning(spark):
+def test_the_shuffle_depends_on_the_seed_and_not_on_partitioning_or_lost_tasks(spark):
     docs = corpus.frame(spark, [(3 * n, "same") for n in range(2000)])
-    runs = [(docs, 1), (docs.repartition(5), 1), (docs, 2)]
+    runs = [(docs, 1), (corpus.failing_once(docs.repartition(5)), 1), (docs, 2)]
     first, again, other = (sorted(assign_shards(rows, 7, seed).collect()) for rows, seed in runs)
     assert first == again and [row.row_number for row in first] == list(range(2000))
     correlations = np.corrcoef([range(2000), [row.slot for row in first], [row.slot for row in other]])

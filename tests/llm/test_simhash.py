@@ -76,10 +76,10 @@ def test_links_connect_what_all_pairs_would_also_where_buckets_are_split(spark,
 
 
 @side_by_side
-def test_near_copies_and_odd_rows_equal_brute_force(spark):
+def test_near_copies_and_odd_rows_equal_brute_force_though_tasks_fail(spark):
     edits = [(n, f"{corpus.prose(n % 3, 400).upper()}\t{corpus.prose(('tail', n), n // 4)}") for n in range(90)]
     docs = [*corpus.odd_docs(), *edits, (100, "a " * 70_000), (101, "a a a a")]
-    groups = SimHash().groups(corpus.with_clashing_columns(corpus.frame(spark, docs))).collect()
+    groups = SimHash().groups(corpus.with_clashing_columns(corpus.failing_once(corpus.frame(spark, docs)))).collect()
     corpus.assert_same_rows([(doc_id, value & ALL_BITS, least) for doc_id, value, least in groups], brute_force(docs))
 
 
