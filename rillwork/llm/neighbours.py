@@ -32,7 +32,8 @@ MIN_SHARDS = 8
 # A graph is sent once per block. Blocks of about its own size keep that cheap beside the searches.
 BLOCK_QUERIES = 2**15
 QUERIES_AT_ONCE = 2048
-DEFAULT_BEAM = 128
+# Finds some 95% of the true neighbours in a full shard of 64-dimensional vectors with hardly any structure.
+DEFAULT_BEAM = 256
 
 # A row per shard and vector length. Node `n` stands for the `ids` from `id_offsets[n]` on, which share its vector.
 GRAPH_SCHEMA = pa.schema(
