@@ -88,6 +88,7 @@ class LogWindowCountJob(StreamJob):
 class LogWindowRuleJob(WindowRuleJob):
     """A `WindowRuleJob` per word over the well-formed lines of each visible file, as first seen.
 
+    `lines` are recorded polls or come from `watch_folder`.
     The rule gets `file_path`, `line_no`, `found_at`, `word` and `log_number`. Malformed lines are quarantined.
     """
 

@@ -43,7 +43,7 @@ def run(spark, tmp_path, command):
             "event-time-sum --input {tables}/feed_lines.parquet --window-ms 1000 --delay-ms 200 --until end",
             ["(100,1)", "(1200,2)"],
         ),
-        ("keyed-window-sum --input {tables}/keyed_ticks.parquet --window-ms 1000 --until caught-up", ["7"]),
+        ("keyed-window-sum --input {tables}/keyed_ticks.parquet --window-ms 1000 --lag-ms 0 --until caught-up", ["7"]),
     ],
 )
 def test_commands_that_print(spark, tmp_path, command, printed):
