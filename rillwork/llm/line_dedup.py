@@ -37,7 +37,7 @@ class RunRule:
             raise ValueError(f"a run needs at least one line and one word, unlike in {self}")
 
     def is_long_enough(self, run: Sequence[Column]) -> Column:
-        """For up to `min_lines` lines, of which those beyond the text's ends are null; null if there are such."""
+        """Whether some consecutive lines make a run. Null if one of them is null, having left the text."""
         return sum(line["words"] for line in run) >= (self.min_words if len(run) < self.min_lines else 0)
 
 
@@ -47,7 +47,7 @@ DEFAULT_RULE = RunRule()
 def remove_repeated_lines(docs: DataFrame, rule: RunRule = DEFAULT_RULE, runs_column: str | None = "runs") -> DataFrame:
     """`docs` with every line of `repeated_runs` taken out of `text`, and those runs in `runs_column` if it is named.
 
-    All other lines stay as they are. A null text stays null, and a full copy of an earlier text becomes empty.
+    All other lines stay as they are. A null text stays null, and one that is a single repeated run becomes empty.
     """
 
     def cleaned(found: Column) -> dict[str, Column]:
