@@ -26,9 +26,8 @@ def in_steps(rows: DataFrame, name: str, *values: Column) -> DataFrame:
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that `rows` does not have, in any letter case."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
+    """A name for a working column that `rows` does not have, in any letter case or behind a prefix that a join adds."""
+    while any(column.lower().endswith(name) for column in rows.columns):
         name += "_"
     return name
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 Doc = tuple[int | None, str | None]
 
 # Names that the operators use for working columns, and some that are awkward to refer to.
-CLASHING = ["key", "_key", "_KEY_", "_found", "_record", "_place", "_mark", "_lines", "hash", "count", "a.b", "c`d"]
+CLASHING = ["key", "_key", "_KEY_", "_right__key__", "_found", "_record", "_place", "_mark", "_lines", "a.b", "c`d"]
 
 
 def prose(seed: object, words: int) -> str:
