@@ -71,7 +71,6 @@ def test_commands_that_index(spark, tmp_path, command, documents):
     [
         ("word-count-table --input {tables}/text_lines.parquet", "counts", "word_count", [1, 2]),
         ("count-timeout --input {tables}/keyed_pairs.parquet --size 3 --idle-ms 9", "windows", "average", [4, 5]),
-        (f"corrected-sum {FEED} --window-ms 1000 --delay-ms 200 --lateness-ms 1", "sums", "total", [2, 5]),
         (f"micro-batch-sum {FEED} --window-ms 1000", "windows", "total", [2, 5]),
         (f"delay-monitor {FEED}", "hours", "p50_ms", [-897]),
         (f"sliding-sum {TICKS} --window-ms 3 --slide-ms 2", "windows", "total", [3, 3, 5, 9]),
@@ -97,6 +96,12 @@ def test_commands_that_keep_a_table(spark, tmp_path, command, table, column, val
     assert rows_of(spark.read.parquet(str(out / table)), column) == [(value,) for value in values]
 
 
+def test_corrected_sum(spark, tmp_path):
+    out = run(spark, tmp_path, f"corrected-sum {FEED} --window-ms 1000 --delay-ms 200 --lateness-ms 1 --until end")
+    changes = spark.read.parquet(str(out / "sums"))
+    assert rows_of(changes.groupBy("window_start_ms").sum("total")) == [(0, 5), (1000, 2)]
+
+
 def test_a_backlog_is_taken_in_steps_on_request(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "backlog.parquet", MESSAGE_SCHEMA)
     for row in TABLES["topic_messages"]:
