@@ -85,27 +85,43 @@ def key_count(step: Column | str | None = None) -> Total:
     return Total(running_count(step).value, F.sum, F.coalesce, _WHOLE_KEY)
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *steps: Mapping[str, Total]) -> DataFrame:
+def scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *steps: Mapping[str, Total],
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """Add totals per key, taken in ascending `order`. Without keys the whole table is one sequence.
 
     Each step maps new column names to totals, and may use the columns of earlier steps.
     Rows that tie in `order` stay in one block, so it should end in a unique column. `rows` is read
-    more than once: it must be deterministic, and is best materialized if it is costly.
+    more than once: it must be deterministic, and is best materialized if it is costly. Cuts are chosen from
+    `sample`, by default `draw_sample(rows)`. Drawing it before a costly step saves a pass through that step.
     """
-    blocks, any_cut = cut_into_blocks(rows, keys, order)
+    blocks, any_cut = cut_into_blocks(rows, keys, order, sample)
     in_block = Window.partitionBy(*keys, BLOCK, IS_CUT).orderBy(*order)
+    # A fixed width keeps adaptive execution from putting the blocks together again.
+    dealt = blocks.repartition(parallelism(rows.sparkSession), *keys, BLOCK, IS_CUT) if any_cut else blocks
     for totals in steps:
-        scanned = blocks.withColumns(
+        scanned = dealt.withColumns(
             {name: t.aggregate(t.value).over(in_block.rowsBetween(*t.frame)) for name, t in totals.items()}
         )
         blocks = _add_other_blocks(scanned, blocks, keys, totals) if any_cut else scanned
-        blocks = blocks.withColumns({name: t.finish(F.col(name)) for name, t in totals.items()})
+        dealt = blocks = blocks.withColumns({name: t.finish(F.col(name)) for name, t in totals.items()})
     return blocks.drop(BLOCK, IS_CUT)
 
 
-def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
+def draw_sample(rows: DataFrame) -> DataFrame:
+    """The candidates for cuts."""
+    return rows.sample(fraction=1 / MIN_BLOCK_ROWS, seed=1)
+
+
+def cut_into_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame | None = None
+) -> tuple[DataFrame, bool]:
     """Add `BLOCK`, which rises with `order` within a key, and `IS_CUT`; also tell whether any key was cut."""
-    cuts = _choose_cuts(rows, keys, order)
+    cuts = _choose_cuts(draw_sample(rows) if sample is None else sample, keys, order)
     if not len(cuts):
         return _uncut(rows, keys), False
 
@@ -135,11 +151,11 @@ def _uncut(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumns(constants) if keys else with_columns_once(rows, **constants)
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table:
+def _choose_cuts(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table:
     """Evenly spaced rows of `_draw_positions` for the heavy keys; none if no key is worth cutting."""
-    tasks = parallelism(rows.sparkSession)
+    tasks = parallelism(sample.sparkSession)
     wanted = CUTS_PER_TASK * tasks
-    drawn = _draw_positions(rows, keys, order, min(DRAWS_PER_CUT * wanted, MAX_CUTS))
+    drawn = _draw_positions(sample, keys, order, min(DRAWS_PER_CUT * wanted, MAX_CUTS))
     stride = max(1, len(drawn) // wanted)
     cuts = drawn.take(np.arange(stride // 2, len(drawn), stride))
     _, key_of_cut, cuts_per_key = np.unique(cuts["key_hash"].to_numpy(), return_inverse=True, return_counts=True)
@@ -148,13 +164,12 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return cuts.filter(cuts_per_key[key_of_cut] >= MIN_CUTS_PER_KEY)
 
 
-def _draw_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> pa.Table:
+def _draw_positions(sample: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> pa.Table:
     """The `position` and `key_hash` of at most `count` random rows, sorted. A key is drawn as often as it is large."""
     lot = F.xxhash64(*keys, *order)
     return (
-        rows.select(*keys, *order)
-        .sample(fraction=1 / MIN_BLOCK_ROWS, seed=1)
-        .repartition(min(parallelism(rows.sparkSession), MAX_CANDIDATE_TASKS), lot)
+        sample.select(*keys, *order)
+        .repartition(min(parallelism(sample.sparkSession), MAX_CANDIDATE_TASKS), lot)
         .orderBy(lot)
         .limit(count)
         .select(F.struct(*keys, *order).alias("position"), _key_hash(keys).alias("key_hash"))

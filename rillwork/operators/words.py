@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.text import words
 from rillwork.operators.basics import spread_if_narrow
-from rillwork.operators.ordered import running_count, scan
+from rillwork.operators.ordered import draw_sample, running_count, scan
 
 
 def word_occurrences(lines: DataFrame, text: str, *kept: str) -> DataFrame:
@@ -33,5 +33,6 @@ def running_word_counts(
     if earlier is not None:
         # Earlier counts have no place in the order, so they sort first; a join would pile up on common words.
         steps = steps.unionByName(earlier, allowMissingColumns=True)
-    counted = scan(steps, ["word"], [*order, "word_no"], {"running_count": running_count("word_count")})
+    sample = word_occurrences(draw_sample(lines), text, *order)
+    counted = scan(steps, ["word"], [*order, "word_no"], {"running_count": running_count("word_count")}, sample=sample)
     return counted.where(F.col("word_no").isNotNull()).drop("word_count")
