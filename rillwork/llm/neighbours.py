@@ -11,6 +11,7 @@ once, with the least of its vectors. Only vectors of one length are compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rillwork.functions.numbers import or_zero
 from rillwork.llm.hnsw import MAX_NODES, NO_NODE, Graph
 from rillwork.llm.words import offsets_of, spread
 from rillwork.paths import PathLike
@@ -29,6 +31,8 @@ from rillwork.session import parallelism
 
 DEFAULT_SHARD_ROWS = 2**15
 MIN_SHARDS = 8
+# Long vectors make for smaller shards and blocks, so that neither has more components than this.
+MAX_COMPONENTS = 2**23
 # A graph is sent once per block. Blocks of about its own size keep that cheap beside the searches.
 BLOCK_QUERIES = 2**15
 QUERIES_AT_ONCE = 2048
@@ -67,7 +71,7 @@ class NeighbourIndex:
         if not (2 <= degree <= beam and 1 <= shard_rows <= MAX_NODES // 2):
             raise ValueError(f"the degree must lie between 2 and the beam, and a shard's rows below {MAX_NODES // 2}")
         rows = usable_vectors(vectors)
-        shards = max(MIN_SHARDS, -(-vectors.count() // shard_rows))
+        shards = max(MIN_SHARDS, _parts_needed(vectors, shard_rows))
         dealt = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
 
         def build_shard(shard: pa.Table) -> pa.Table:
@@ -101,7 +105,7 @@ class NeighbourIndex:
 
     def _nearest(self, queries: DataFrame, k: int, find: Finder) -> DataFrame:
         (shards,) = self.graphs.agg(F.coalesce(F.max("shard"), F.lit(0)) + 1).first()
-        blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
+        blocks = _parts_needed(queries, BLOCK_QUERIES)
         tasks = min(shards * blocks, max(shards, parallelism(queries.sparkSession)))
 
         def to_every(rows: DataFrame, name: str, count: int) -> GroupedData:
@@ -133,6 +137,11 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
 
 
+def _parts_needed(vectors: DataFrame, rows_per_part: int) -> int:
+    rows, components = vectors.agg(F.count("*"), or_zero(F.sum(F.array_size("embedding")))).first()
+    return max(1, math.ceil(rows / rows_per_part), math.ceil(components / MAX_COMPONENTS))
+
+
 def _by_length(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The ascending ids and the matrix of the vectors of each length."""
     rows = rows.sort_by("vec_id")
