@@ -21,7 +21,7 @@ from rillwork.paths import PathLike
 from rillwork.scratch import materialize, materialize_and_measure
 from rillwork.sinks.callbacks import BatchSink
 from rillwork.sinks.tables import UpsertTable, publish
-from rillwork.streaming.clock import CLOCK_MS
+from rillwork.streaming.clock import CLOCK_MS, END_OF_TIME_MS
 from rillwork.streaming.deliveries import READ_NO, Delivery, Intake
 from rillwork.streaming.job import StreamJob
 
@@ -173,7 +173,7 @@ class MicroBatchSumJob(StreamJob):
         measures = {"newest_ms": F.max("event_ms"), "ends": F.count_if(is_end)}
         sums, totals = materialize_and_measure(parts.groupBy("window_start_ms").agg(*named(added)), "sums", **measures)
 
-        newest_ms = greatest_known(earlier_ms, totals["newest_ms"])
+        newest_ms = END_OF_TIME_MS if totals["ends"] else greatest_known(earlier_ms, totals["newest_ms"])
         is_closed = F.lit(True) if totals["ends"] else self._definition.is_closed(F.lit(newest_ms))
         self.windows.append(sums.where(~is_end & is_closed), number)
         self.open_windows.replace(sums.where(~is_closed), number, newest_ms=newest_ms)

@@ -38,8 +38,9 @@ class _FirstSightings:
             return delivery
         sightings = delivery.rows.select("file_path", "sighted_at")
         known = self._files.lookup(sightings.select("file_path"), before=delivery.number)
-        firsts = sightings.union(known).groupBy("file_path").agg(F.min("sighted_at").alias("sighted_at"))
-        firsts = materialize(firsts, "first-sightings")
+        both = sightings.unionByName(known.withColumnRenamed("sighted_at", "read_at"), allowMissingColumns=True)
+        first = F.coalesce(F.min("read_at"), F.min("sighted_at")).alias("sighted_at")
+        firsts = materialize(both.groupBy("file_path").agg(first), "first-sightings")
         self._files.upsert(firsts, delivery.number)
         rows = join_splittable(delivery.rows, firsts, firsts.columns, "left_semi")
         return replace(delivery, rows=rows, fresh=rows)
@@ -70,7 +71,8 @@ class LogWindowCountJob(StreamJob):
         self.open_windows = self.state_table("open_windows", COUNT_SCHEMA)
         self.quarantine = Quarantine(self, lines, LOG_TRACE, strict)
         words = _parse_visible(lines).drop("log_number").withColumn("line_no", only_if_rejected("line_no"))
-        self.route_in_order("counts", words, "found_at", self._advance, Intake((), count_rejected(), _count_alike))
+        intake = Intake(measures=count_rejected(), condense=_count_alike)
+        self.route_in_order("counts", words, "found_at", self._advance, intake)
 
     def _advance(self, delivery: Delivery) -> None:
         held = self.open_windows.read(before=delivery.number)
@@ -88,8 +90,8 @@ class LogWindowCountJob(StreamJob):
 class LogWindowRuleJob(WindowRuleJob):
     """A `WindowRuleJob` per word over the well-formed lines of each visible file, as first seen.
 
-    `lines` are recorded polls or come from `watch_folder`.
-    The rule gets `file_path`, `line_no`, `found_at`, `word` and `log_number`. Malformed lines are quarantined.
+    `lines` are recorded polls or come from `watch_folder`. The rule gets `file_path`, `line_no`, `found_at`,
+    `word` and `log_number`. Malformed lines are quarantined.
     """
 
     def __init__(

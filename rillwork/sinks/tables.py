@@ -68,13 +68,13 @@ class SnapshotTable:
         A write without a `number` is not one of a stream, whose replays need earlier versions. It hides
         them, so that any tool can read the table's folder.
         """
-        is_rerun = number is None
-        number = self.commits.next_number() if is_rerun else number
+        is_streamed = number is not None
+        number = number if is_streamed else self.commits.next_number()
         rows = conform(rows, self.schema) if self.schema else rows
-        self.commits.add(number, rows, {"schema": rows.schema.jsonValue(), **note}, partition_by, counted=not is_rerun)
-        if is_rerun:
+        self.commits.add(number, rows, {"schema": rows.schema.jsonValue(), **note}, partition_by, counted=is_streamed)
+        if not is_streamed:
             self.commits.hide_superseded()
-        self.commits.expire(keep=(range(number + 1) if is_rerun else self.commits.numbers())[-VERSIONS_KEPT:])
+        self.commits.expire(keep=(self.commits.numbers() if is_streamed else range(number + 1))[-VERSIONS_KEPT:])
         return self.commits.read([number], rows.schema)
 
     def replace_if_changed(self, rows: DataFrame) -> DataFrame:
