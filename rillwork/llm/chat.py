@@ -79,7 +79,7 @@ class TranscriptModel:
         """Add `turns`, the `role` and `content` of each turn in `text`; none for a null or blank text.
 
         Only the markers of opening lines, carriage returns before line feeds and white space around a
-        turn are dropped. Among equally likely readings, continuing a turn wins, and then the earlier role.
+        turn are dropped. Among equally likely readings, the one with the earlier role wins.
         """
 
         @F.arrow_udf("array<int>")
