@@ -3,12 +3,14 @@ import random
 import re
 from collections import defaultdict
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from rillwork.llm.decontamination import benchmark_overlaps, keep_uncontaminated
 from rillwork.llm.plans import contamination_report
+from rillwork.llm.plans_sql import CONTAMINATION_REPORT
 from rillwork.llm.winnowing import Winnower
 from rillwork.llm.words import text_chunks
 from tests.llm import corpus
@@ -86,11 +88,17 @@ def test_an_empty_side(spark, docs, items):
 
 
 @side_by_side
-def test_the_plan_equals_brute_force(spark, recorded):
+def test_the_plan_equals_brute_force_and_its_sql(spark, recorded):
     def summary(doc_id, n_words, hit, item_ids):
         digest = hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
         return doc_id, n_words, len(hit), len(item_ids), digest, bool(hit)
 
     docs = corpus.read_rows(recorded, "documents", "doc_id", "text")
     expected = brute_force(docs, corpus.read_rows(recorded, "benchmark", "item_id", "text"))
-    corpus.assert_same_rows(contamination_report(spark, recorded).collect(), [summary(*row) for row in expected])
+    report = contamination_report(spark, recorded).collect()
+    corpus.assert_same_rows(report, [summary(*row) for row in expected])
+
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        connection.read_parquet(f"{recorded}/{name}.parquet").create_view(name)
+    corpus.assert_same_rows(report, connection.sql(CONTAMINATION_REPORT).fetchall())
