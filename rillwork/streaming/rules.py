@@ -14,7 +14,7 @@ from rillwork.operators.windows import DEFAULT_WINDOW_MS, WindowRule, process_wi
 from rillwork.paths import PathLike
 from rillwork.scratch import materialize, materialize_and_measure
 from rillwork.streaming.clock import CLOCK_MS
-from rillwork.streaming.deliveries import Delivery, Intake
+from rillwork.streaming.deliveries import READ_NO, Delivery, Intake
 from rillwork.streaming.job import StreamJob
 
 
@@ -80,7 +80,8 @@ class EventTimeReduceJob(StreamJob):
         windows: EventWindows = DEFAULT_WINDOWS,
     ):
         super().__init__(stream.sparkSession, folder, **asdict(windows))
-        self._order, self._rule, self._associative, self._definition = list(order), rule, associative, windows
+        # The order of reading settles ties, so that a heap of copies of one row can be cut like any other rows.
+        self._order, self._rule, self._associative, self._definition = [*order, READ_NO], rule, associative, windows
         events = parse(stream).select(*order, event_ms.alias("event_ms"), F.struct(*values).alias("result"))
         result, counted = events.schema["result"].dataType.toNullable(), "window_start_ms bigint, value_count bigint"
         self.open_windows = self.state_table("open_windows", f"{counted}, result {result.simpleString()}")
@@ -123,8 +124,8 @@ class KeyedRuleJob(StreamJob):
         number_as: str | None = None,
     ):
         super().__init__(stream.sparkSession, folder)
-        self._keys, self._order, self._machine, self._number_as = list(keys), list(order), machine, number_as
-        self._columns = stream.columns
+        self._keys, self._order, self._machine, self._number_as = list(keys), [*order, READ_NO], machine, number_as
+        self._columns = [*stream.columns, READ_NO]
         key_schema = stream.select(*keys).schema.toNullable().toDDL()
         self.states = self.upsert_table("state/keys", f"{key_schema}, state {machine.state_type}, emitted bigint", keys)
         numbering = [f"{number_as} bigint"] if number_as else []
