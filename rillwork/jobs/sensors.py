@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillwork.functions.numbers import integer_quotient, or_zero
-from rillwork.functions.times import HOUR_MS, MINUTE_MS, has_passed
+from rillwork.functions.times import HOUR_MS, MINUTE_MS, has_passed, is_stamped_as_read
 from rillwork.operators.aggregates import EXACT_SUM_TYPE, Aggregate
 from rillwork.operators.lateness import DEFAULT_WINDOWS, EventWindows
 from rillwork.operators.parsing import is_ok, parse_feed, parse_readings
 from rillwork.operators.readings import DEFAULT_RULES, MESSAGE_ORDER, SessionRules, readings
+from rillwork.operators.sessions import Sessions
 from rillwork.operators.windows import with_window
 from rillwork.paths import PathLike
 from rillwork.scratch import materialize, materialize_and_measure
@@ -19,6 +20,7 @@ from rillwork.sinks.tables import SnapshotTable
 from rillwork.streaming.clock import CLOCK_MS, END_OF_TIME_MS
 from rillwork.streaming.deliveries import Delivery, Intake
 from rillwork.streaming.job import StreamJob
+from rillwork.streaming.sessions import close_sessions
 from rillwork.streaming.windows import SESSION_SETTINGS, sessions, watermarked
 
 DEFAULT_SILENCE_MS = 6 * HOUR_MS
@@ -46,19 +48,46 @@ class SilenceAlertJob(StreamJob):
 
     A silence is the end of a session with that gap, so each raises one alert however long it lasts.
     Every message moves the clock, malformed ones too. The end of input does not: it proves no silence.
+
+    With `wall_clock`, which a broker implies, the real clock counts instead. A user is then silent only once
+    a micro-batch has come without them, so a job that reads slowly raises no false alerts.
     """
 
     def __init__(
         self, messages: DataFrame, folder: PathLike, *, silence_ms: int = DEFAULT_SILENCE_MS, wall_clock: bool = False
     ):
+        wall_clock = wall_clock or is_stamped_as_read(messages, "arrived_at")
         super().__init__(messages.sparkSession, folder, wall_clock=wall_clock, silence_ms=silence_ms)
+        self._silence_ms = silence_ms
         self.alerts = self.append_table("alerts", "user_id bigint, last_seen_ms bigint, alert_ms bigint")
+        if wall_clock:
+            self._follow_real_clock(messages)
+        else:
+            self._follow_recorded_clock(messages)
+
+    def _follow_recorded_clock(self, messages: DataFrame) -> None:
         clocked = self.clock.attach(parse_readings(messages), F.unix_millis("arrived_at"), counts=is_ok())
         clocked = clocked.where(F.col(CLOCK_MS) != END_OF_TIME_MS)
         # A reading exactly at the deadline is in time, so the clock must be 1 ms past it.
-        silences = sessions(watermarked(clocked, delay_ms=1), ["user_id"], silence_ms, Aggregate())
-        alerts = silences.select("user_id", F.col("last_ms").alias("last_seen_ms"), F.col("end_ms").alias("alert_ms"))
-        self.route_closed(alerts, self.alerts, settings=SESSION_SETTINGS)
+        ended = sessions(watermarked(clocked, delay_ms=1), ["user_id"], self._silence_ms, Aggregate())
+        self.route_closed(_as_alerts(ended), self.alerts, settings=SESSION_SETTINGS)
+
+    def _follow_real_clock(self, messages: DataFrame) -> None:
+        definition = Sessions(["user_id"], self._silence_ms)
+        active = self.state_table("active_users", "user_id bigint, start_ms bigint, last_ms bigint")
+
+        def advance(delivery: Delivery) -> None:
+            if not delivery.is_last:
+                seen = delivery.rows.withColumnRenamed(CLOCK_MS, "arrived_ms")
+                ended = close_sessions(definition, seen, delivery, active, wall_clock=True)
+                self.alerts.append(_as_alerts(ended), delivery.number)
+
+        senders = readings(messages).select("user_id", "arrived_at")
+        self.route_in_order("alerts", senders, "arrived_at", advance, Intake())
+
+
+def _as_alerts(ended: DataFrame) -> DataFrame:
+    return ended.select("user_id", F.col("last_ms").alias("last_seen_ms"), F.col("end_ms").alias("alert_ms"))
 
 
 class PartitionWatermarkJob(StreamJob):

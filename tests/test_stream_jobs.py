@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rillwork.functions.times import DAY_MS
+from rillwork.functions.times import DAY_MS, stamped_as_read
 from rillwork.jobs.feed import CorrectedSumJob, EventTimeSumJob, MicroBatchSumJob
 from rillwork.jobs.index import SessionsToIndexJob, SharedIndexJob, TopicToIndexJob
 from rillwork.jobs.logs import LogWindowCountJob, LogWindowRuleJob
@@ -364,6 +364,17 @@ def test_silence_is_raised_by_other_traffic_strictly_after_the_deadline(spark, t
     assert rows_of(job.catch_up().alerts.read()) == [(1, 0, 100)]
 
 
+@pytest.mark.parametrize("from_broker", [False, True], ids=["wall-clock", "broker"])
+def test_a_steady_sender_raises_no_live_alert_however_slow_the_micro_batches(spark, tmp_path, from_broker):
+    inbox = Inbox(spark, tmp_path / "in", MESSAGE_SCHEMA)
+    stream = inbox.stream.select("payload", stamped_as_read("arrived_at")) if from_broker else inbox.stream
+    for payloads in (["1,a,1", "2,a,1"], ["1,a,1", "broken"], ["1,b,1"]):
+        inbox.deliver(messages(*((0, payload) for payload in payloads)))
+        job = SilenceAlertJob(stream, tmp_path / "job", silence_ms=1, wall_clock=not from_broker).catch_up()
+    assert rows_of(job.alerts.read().selectExpr("user_id", "alert_ms - last_seen_ms")) == [(2, 1)]
+    assert rows_of(job.finish(one_delivery=True).alerts.read(), "user_id") == [(2,)]
+
+
 def test_a_joined_window_waits_for_the_slower_stream(spark, tmp_path):
     topic = Inbox(spark, tmp_path / "topic", MESSAGE_SCHEMA, messages((1, "1,a,6"), (12, "1,a,9"), (25, None)))
     lines = Inbox(spark, tmp_path / "feed", FEED_SCHEMA, feed("0,4"))
