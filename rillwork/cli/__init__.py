@@ -1,40 +1,16 @@
 """The `rillwork` command."""
 
-import argparse
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 import rillwork
 from rillwork.cli import batch, streams, topic
-from rillwork.session import build_session
+from rillwork.cli.program import Program
 
-
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. Each leaves its function in `run`."""
-    parser = argparse.ArgumentParser(prog="rillwork", description=rillwork.__doc__)
-    parser.add_argument("--master", help="Spark master URL; by default spark-submit decides")
-    parser.add_argument("--log-level", choices=["DEBUG", "INFO", "WARNING"], default="INFO", help="of the job's log")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*streams.COMMANDS, *topic.COMMANDS, *batch.COMMANDS):
-        summary = command.run.__doc__
-        subparser = commands.add_parser(
-            command.name,
-            help=summary,
-            description=summary,
-            epilog=command.epilog,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        subparser.set_defaults(run=command.run)
-        for add_to in command.options:
-            add_to(subparser)
-    return parser
+PROGRAM = Program("rillwork", rillwork.__doc__, (*streams.COMMANDS, *topic.COMMANDS, *batch.COMMANDS))
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the command that `arguments` name, in `spark` or else in a session with the library's defaults."""
-    options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger(rillwork.__name__).setLevel(options.log_level)
-    options.run(spark or build_session(master=options.master), options)
+    """The entry point of the installed command."""
+    PROGRAM.run(arguments, spark)
