@@ -5,6 +5,8 @@ import threading
 from argparse import Namespace
 
 from rillwork.cli.options import OUTPUT, option
+from rillwork.sinks.commits import pin_settings
+from rillwork.sources.replay import Replay
 from rillwork.streaming.job import DEFAULT_POLL_MS, StreamJob
 
 STOP_SIGNALS = (signal.SIGINT, signal.SIGTERM)
@@ -32,12 +34,22 @@ RUN = (
         default=[],
         metavar="KEY=VALUE",
     ),
+    option("--period-ms", "take a recorded input in steps of this much arrival time, each of them saved", type=int),
 )
 WALL_CLOCK = option("--wall-clock", "follow the real clock instead of recorded arrival times", action="store_true")
 
 
-def run_job(job: StreamJob, options: Namespace) -> None:
-    """Run `job` for as long as the options in `RUN` say. A stop signal lets the current micro-batch complete."""
+def run_job(job: StreamJob, options: Namespace, backlog: Replay | None = None) -> None:
+    """Run `job` for as long as the options in `RUN` say. A stop signal lets the current micro-batch complete.
+
+    `backlog` is the replay that the job reads if the options ask for periods.
+    """
+    if options.period_ms is not None and (backlog is None or job.clock.wall or options.until == "stopped"):
+        raise SystemExit("--period-ms must be positive, and needs recorded arrival times and --until caught-up or end")
+    # Periods are copies of the input, so a job that switched to or from them would read all rows again.
+    pin_settings(job.folder / "input", in_periods=backlog is not None)
+    if backlog:
+        backlog.feed(job)
     if options.until == "end":
         job.finish()
     elif options.until == "caught-up":

@@ -1,6 +1,7 @@
 """Commands for the stream jobs over text, keyed numbers, ticks, the feed and log files."""
 
 from argparse import Namespace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,109 +19,93 @@ from rillwork.sinks.callbacks import BatchSink, print_sink
 from rillwork.sinks.tables import SnapshotTable
 from rillwork.sources.generators import generated_feed, generated_ticks, live_counter
 from rillwork.sources.lines import feed_from_folder, feed_from_socket, watch_folder
+from rillwork.sources.replay import Replay
 from rillwork.sources.tables import stream_parquet
+from rillwork.streaming.job import StreamJob
+
+Source = DataFrame | Replay
 
 
 def running_word_count(spark: SparkSession, options: Namespace) -> None:
     """Emit a word's new count at each of its occurrences in a stream of text."""
-    lines = _input(spark, options, TEXT_SCHEMA)
-    run_job(RunningWordCountJob(lines, options.output, sink=_printer(options)), options)
+    _run(RunningWordCountJob, _input(spark, options, TEXT_SCHEMA), options, sink=_printer(options))
 
 
 def word_count_table(spark: SparkSession, options: Namespace) -> None:
     """Keep a table of word counts current while text arrives."""
-    run_job(WordCountTableJob(_input(spark, options, TEXT_SCHEMA), options.output), options)
+    _run(WordCountTableJob, _input(spark, options, TEXT_SCHEMA), options)
 
 
 def count_average(spark: SparkSession, options: Namespace) -> None:
     """Average every few successive values of a key, and at the end export the values still held."""
-    job = CountAverageJob(
-        _input(spark, options, PAIR_SCHEMA),
-        options.output,
-        size=options.size,
-        initial_state=SnapshotTable(spark, options.initial_state).read() if options.initial_state else None,
-        sink=_printer(options),
-    )
-    run_job(job, options)
+    pairs = _input(spark, options, PAIR_SCHEMA)
+    held = SnapshotTable(spark, options.initial_state).read() if options.initial_state else None
+    job = _run(CountAverageJob, pairs, options, size=options.size, initial_state=held, sink=_printer(options))
     if options.until == "end":
         job.export_pending()
 
 
 def count_timeout(spark: SparkSession, options: Namespace) -> None:
     """Average every few values of a key, flushing a partial window when the key goes idle."""
-    pairs = _input(spark, options, PAIR_SCHEMA)
-    run_job(CountTimeoutJob(pairs, options.output, size=options.size, idle_ms=options.idle_ms), options)
+    _run(CountTimeoutJob, _input(spark, options, PAIR_SCHEMA), options, size=options.size, idle_ms=options.idle_ms)
 
 
 def event_time_sum(spark: SparkSession, options: Namespace) -> None:
     """Sum a feed of timestamped values in event-time windows, dropping late lines."""
-    job = EventTimeSumJob(
-        _feed(spark, options), options.output, windows=_windows(options), strict=options.strict, sink=_printer(options)
-    )
-    run_job(job, options)
+    lines = _feed(spark, options)
+    _run(EventTimeSumJob, lines, options, windows=_windows(options), strict=options.strict, sink=_printer(options))
 
 
 def corrected_sum(spark: SparkSession, options: Namespace) -> None:
     """Sum the feed in event-time windows and correct published sums with lines that are not too late."""
-    job = CorrectedSumJob(
-        _feed(spark, options),
-        options.output,
-        windows=_windows(options),
-        lateness_ms=options.lateness_ms,
-        strict=options.strict,
-    )
-    run_job(job, options)
+    lines, windows = _feed(spark, options), _windows(options)
+    _run(CorrectedSumJob, lines, options, windows=windows, lateness_ms=options.lateness_ms, strict=options.strict)
 
 
 def micro_batch_sum(spark: SparkSession, options: Namespace) -> None:
     """Sum the feed in event-time windows under a watermark that moves only between micro-batches."""
-    run_job(MicroBatchSumJob(_feed(spark, options), options.output, windows=_windows(options)), options)
+    _run(MicroBatchSumJob, _feed(spark, options), options, windows=_windows(options))
 
 
 def delay_monitor(spark: SparkSession, options: Namespace) -> None:
     """Keep hourly quantiles of the feed's delivery delay."""
-    run_job(DelayMonitorJob(_feed(spark, options), options.output), options)
+    _run(DelayMonitorJob, _feed(spark, options), options)
 
 
 def keyed_window_sum(spark: SparkSession, options: Namespace) -> None:
     """Sum ticks per key in tumbling windows."""
-    job = KeyedWindowSumJob(
-        _ticks(spark, options),
-        options.output,
-        window_ms=options.window_ms,
-        lag_ms=options.lag_ms,
-        wall_clock=options.wall_clock,
-        sink=_printer(options, "total"),
-    )
-    run_job(job, options)
+    timing = {"window_ms": options.window_ms, "lag_ms": options.lag_ms, "wall_clock": options.wall_clock}
+    _run(KeyedWindowSumJob, _ticks(spark, options), options, **timing, sink=_printer(options, "total"))
 
 
 def sliding_sum(spark: SparkSession, options: Namespace) -> None:
     """Sum and average ticks per key in overlapping windows."""
     lengths = {"window_ms": options.window_ms, "slide_ms": options.slide_ms, "lag_ms": options.lag_ms}
-    run_job(SlidingSumJob(_ticks(spark, options), options.output, **lengths), options)
+    _run(SlidingSumJob, _ticks(spark, options), options, **lengths)
 
 
 def log_window_count(spark: SparkSession, options: Namespace) -> None:
     """Watch a folder of log files and count each word per window of the real clock."""
-    job = LogWindowCountJob(
-        watch_folder(spark, options.watch),
-        options.output,
-        window_ms=options.window_ms,
-        wall_clock=True,
-        strict=options.strict,
-        sink=_printer(options),
-    )
-    run_job(job, options)
+    polled, timing = watch_folder(spark, options.watch), {"window_ms": options.window_ms, "wall_clock": True}
+    _run(LogWindowCountJob, polled, options, **timing, strict=options.strict, sink=_printer(options))
 
 
 def log_ingest(spark: SparkSession, options: Namespace) -> None:
     """Load log files into a raw table, each visible file once."""
-    polled = watch_folder(spark, options.watch) if options.watch else _input(spark, options, LOG_SCHEMA)
-    run_job(FolderIngestJob(polled, options.output), options)
+    polled = watch_folder(spark, options.watch) if options.watch else _input(spark, options, LOG_SCHEMA, "found_at")
+    _run(FolderIngestJob, polled, options)
+
+
+def _run[Job: StreamJob](kind: type[Job], source: Source, options: Namespace, **settings: Any) -> Job:
+    backlog = source if isinstance(source, Replay) else None
+    job = kind(backlog.stream if backlog else source, options.output, **settings)
+    run_job(job, options, backlog)
+    return job
 
 
-def _input(spark: SparkSession, options: Namespace, schema: str) -> DataFrame:
+def _input(spark: SparkSession, options: Namespace, schema: str, arrival: str = "arrived_at") -> Source:
+    if options.period_ms:
+        return Replay(spark.read.schema(schema).parquet(options.input), arrival, options.output, options.period_ms)
     return stream_parquet(spark, options.input, schema, **dict(options.source_option))
 
 
@@ -132,13 +117,13 @@ def _windows(options: Namespace) -> EventWindows:
     return EventWindows(options.window_ms, options.delay_ms)
 
 
-def _ticks(spark: SparkSession, options: Namespace) -> DataFrame:
+def _ticks(spark: SparkSession, options: Namespace) -> Source:
     if options.input:
         return _input(spark, options, TICK_SCHEMA)
     return generated_ticks(live_counter(spark, options.generate))
 
 
-def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
+def _feed(spark: SparkSession, options: Namespace) -> Source:
     if options.input:
         return _input(spark, options, FEED_SCHEMA)
     if options.spool:

@@ -25,11 +25,12 @@ from rillwork.schemas import FEED_SCHEMA, INDEX_SCHEMA
 from rillwork.sinks.index import DEFAULT_INDEX_NAME, ClusterIndex, Index, StoredIndex
 from rillwork.sources.tables import stream_parquet
 from rillwork.sources.topics import EARLIEST, LATEST, Subscription
+from rillwork.streaming.job import StreamJob
 
 
 def topic_to_index(spark: SparkSession, options: Namespace) -> None:
     """Upsert every message of a topic into a search index."""
-    run_job(TopicToIndexJob.subscribe(spark, _subscription(options), options.output, _index(spark, options)), options)
+    _run(TopicToIndexJob.subscribe(spark, _subscription(options), options.output, _index(spark, options)), options)
 
 
 def sessions_to_index(spark: SparkSession, options: Namespace) -> None:
@@ -43,44 +44,44 @@ def sessions_to_index(spark: SparkSession, options: Namespace) -> None:
         strict=options.strict,
         wall_clock=options.wall_clock,
     )
-    run_job(job, options)
+    _run(job, options)
 
 
 def shared_index(spark: SparkSession, options: Namespace) -> None:
     """Run the message writer and the session writer together on one topic and one index."""
     index, settings = _index(spark, options), {"rules": session_rules(options), "wall_clock": options.wall_clock}
-    run_job(SharedIndexJob.subscribe(spark, _subscription(options), options.output, index, **settings), options)
+    _run(SharedIndexJob.subscribe(spark, _subscription(options), options.output, index, **settings), options)
 
 
 def consume(spark: SparkSession, options: Namespace) -> None:
     """Append what a consumer group reads to a table."""
-    run_job(ConsumeJob(spark, _subscription(options), options.output), options)
+    _run(ConsumeJob(spark, _subscription(options), options.output), options)
 
 
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Feed a raw archive and a table of strong readings from one reading of the topic."""
-    run_job(ArchiveJob(*_messages_and_folder(spark, options), rules=SessionRules(options.threshold)), options)
+    _run(ArchiveJob(*_messages_and_folder(spark, options), rules=SessionRules(options.threshold)), options)
 
 
 def dedup(spark: SparkSession, options: Namespace) -> None:
     """Keep each message exactly once, however often it is delivered."""
-    run_job(DedupJob(*_messages_and_folder(spark, options)), options)
+    _run(DedupJob(*_messages_and_folder(spark, options)), options)
 
 
 def latest_state(spark: SparkSession, options: Namespace) -> None:
     """Keep each user's latest location and intensity."""
-    run_job(LatestStateJob(*_messages_and_folder(spark, options)), options)
+    _run(LatestStateJob(*_messages_and_folder(spark, options)), options)
 
 
 def silence_alerts(spark: SparkSession, options: Namespace) -> None:
     """Raise an alert when a user's device falls silent."""
     messages, folder = _messages_and_folder(spark, options)
-    run_job(SilenceAlertJob(messages, folder, silence_ms=options.silence_ms, wall_clock=options.wall_clock), options)
+    _run(SilenceAlertJob(messages, folder, silence_ms=options.silence_ms, wall_clock=options.wall_clock), options)
 
 
 def event_time_sessions(spark: SparkSession, options: Namespace) -> None:
     """Keep sessions by the devices' own clocks, revising them as late readings arrive."""
-    run_job(EventTimeSessionsJob(*_messages_and_folder(spark, options), rules=session_rules(options)), options)
+    _run(EventTimeSessionsJob(*_messages_and_folder(spark, options), rules=session_rules(options)), options)
 
 
 def session_profiles(spark: SparkSession, options: Namespace) -> None:
@@ -93,26 +94,30 @@ def session_profiles(spark: SparkSession, options: Namespace) -> None:
         rules=rules,
         wall_clock=options.wall_clock,
     )
-    run_job(job, options)
+    _run(job, options)
 
 
 def location_windows(spark: SparkSession, options: Namespace) -> None:
     """Total each location's readings in event-time windows that wait for the slowest partition."""
     messages, folder = _messages_and_folder(spark, options)
     windows = EventWindows(options.window_ms, options.delay_ms)
-    run_job(PartitionWatermarkJob(messages, folder, partitions=options.partitions, windows=windows), options)
+    _run(PartitionWatermarkJob(messages, folder, partitions=options.partitions, windows=windows), options)
 
 
 def sensor_feed_join(spark: SparkSession, options: Namespace) -> None:
     """Set each location's strong readings beside the feed's level in the same window."""
     messages, folder = _messages_and_folder(spark, options)
     lines, rules = stream_parquet(spark, options.feed, FEED_SCHEMA), SessionRules(options.threshold)
-    run_job(SensorFeedJoinJob(messages, lines, folder, window_ms=options.window_ms, rules=rules), options)
+    _run(SensorFeedJoinJob(messages, lines, folder, window_ms=options.window_ms, rules=rules), options)
+
+
+def _run(job: StreamJob, options: Namespace) -> None:
+    run_job(job, options, _subscription(options).replay(job.spark, options.output))
 
 
 def _subscription(options: Namespace) -> Subscription:
-    reader_options = dict(options.source_option)
-    return Subscription(options.topic, options.group, options.start, options.servers, options.tables, reader_options)
+    reading = {"options": dict(options.source_option), "period_ms": options.period_ms}
+    return Subscription(options.topic, options.group, options.start, options.servers, options.tables, **reading)
 
 
 def _messages_and_folder(spark: SparkSession, options: Namespace) -> tuple[DataFrame, SharedPath]:

@@ -1,5 +1,7 @@
 """Feeding a stored table to a stream job period by period, in arrival order."""
 
+import threading
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,10 @@ class Replay:
         self.stream = reader.parquet(str(self._inbox))
 
     def feed(self, job: StreamJob) -> None:
-        """Run `job`, which reads `stream` with a single query, through all periods. Open windows stay open."""
+        """Run `job`, which reads `stream`, through all periods. Open windows stay open.
+
+        Of several queries the fastest sets the pace, so the others may get more than one period at once.
+        """
         pending = self._rows
         if delivered := list(map(int, self._inbox.names())):
             # The last of them may be unread, and must not share a micro-batch with the next.
@@ -50,18 +55,22 @@ class Replay:
 
         waiting = self._folder.new_folder("_waiting")
         try:
-            periods = iter(split_by_period(pending, self._time, self._period_ms, waiting).items())
-
-            def deliver_next() -> None:
-                if period := next(periods, None):
-                    start_ms, folder = period
-                    folder.move_to(self._inbox / str(start_ms))
-
-            deliver_next()
-            job.start(poll_ms=0, after_batch=deliver_next).drain()
+            if periods := split_by_period(pending, self._time, self._period_ms, waiting):
+                self._deliver(periods, job)
         finally:
             waiting.discard()
 
+    def _deliver(self, periods: dict[int, OwnFolder], job: StreamJob) -> None:
+        starts, in_order = iter(periods), threading.Lock()
+
+        def deliver_next() -> None:
+            with in_order:
+                if (start_ms := next(starts, None)) is not None:
+                    periods[start_ms].move_to(self._inbox / str(start_ms))
+
+        deliver_next()
+        job.start(poll_ms=0, after_batch=deliver_next).drain()
+
     def _require_delivered(self, rows: DataFrame) -> None:
         delivered = rows.sparkSession.read.schema(rows.schema).parquet(str(self._inbox), recursiveFileLookup=True)
         period = _period_start(self._time, self._period_ms)

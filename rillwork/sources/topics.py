@@ -11,6 +11,7 @@ from rillwork.functions.times import stamped_as_read
 from rillwork.paths import PathLike, SharedPath
 from rillwork.schemas import MESSAGE_SCHEMA
 from rillwork.sinks.tables import SnapshotTable
+from rillwork.sources.replay import Replay
 from rillwork.sources.tables import stream_parquet
 
 EARLIEST = "earliest"
@@ -26,7 +27,7 @@ class Subscription:
     time in epoch milliseconds, meaning the latest offsets as of that time. Give `servers` for a
     Kafka broker, which needs Spark's Kafka connector, or `tables` for the folder that holds the
     topic as `<topic>.parquet`. `options` go to Spark's reader, such as a limit per micro-batch or
-    the broker's security settings.
+    the broker's security settings. With `period_ms`, a stored topic is instead delivered by its `replay`.
     """
 
     topic: str
@@ -35,6 +36,7 @@ class Subscription:
     servers: str | None = None
     tables: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    period_ms: int | None = None
 
     def __post_init__(self) -> None:
         if (self.servers is None) == (self.tables is None):
@@ -50,19 +52,25 @@ class Subscription:
         """The group's stream. For a stored topic, the first call fixes the start positions below `root`."""
         if self.servers is not None:
             return broker_messages(spark.readStream.format("kafka").options(**self.broker_options()).load())
-        path = f"{self.tables}/{self.topic}.parquet"
         skipped = SnapshotTable(spark, self.folder(spark, root) / "start_positions", START_SCHEMA)
         if self.start == EARLIEST:
             skipped.clear(0)
         elif not skipped.exists():
-            skipped.replace(self._skipped_offsets(spark.read.schema(MESSAGE_SCHEMA).parquet(path)), 0, start=self.start)
-        messages = stream_parquet(spark, path, MESSAGE_SCHEMA, **self.options)
+            skipped.replace(self._skipped_offsets(self._stored(spark)), 0, start=self.start)
+        replay = self.replay(spark, root)
+        messages = replay.stream if replay else stream_parquet(spark, self._path(), MESSAGE_SCHEMA, **self.options)
         if skipped.note().get("start", EARLIEST) == EARLIEST:
             return messages
         placed = messages.join(skipped.read(), "topic_partition", "left")
         is_new = F.coalesce(F.col("topic_offset") > F.col("after_offset"), F.lit(True))
         return placed.where(is_new).drop("after_offset")
 
+    def replay(self, spark: SparkSession, root: PathLike) -> Replay | None:
+        """What feeds the group's job period by period; None for a broker or without `period_ms`."""
+        if self.tables is None or not self.period_ms:
+            return None
+        return Replay(self._stored(spark), "arrived_at", self.folder(spark, root), self.period_ms)
+
     def broker_options(self) -> dict[str, str]:
         """The connector's options.
 
@@ -76,6 +84,12 @@ class Subscription:
             start = {"startingTimestamp": str(self.start + 1), "startingOffsetsByTimestampStrategy": LATEST}
         return {**topic, **start, **self.options}
 
+    def _path(self) -> str:
+        return f"{self.tables}/{self.topic}.parquet"
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self._path())
+
     def _skipped_offsets(self, stored: DataFrame) -> DataFrame:
         if isinstance(self.start, int):
             stored = stored.where(F.col("arrived_at") < F.timestamp_millis(F.lit(self.start + 1)))

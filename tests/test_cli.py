@@ -55,6 +55,7 @@ def test_commands_that_print(spark, tmp_path, command, printed):
     [
         ("topic-to-index", [("1,a,4", 1), ("1,a,8", 1)]),
         ("sessions-to-index --threshold 3 --gap-ms 8000", [("(1,a,6,2)", 1)]),
+        ("shared-index --threshold 3 --gap-ms 8000 --period-ms 1000", [("(1,a,6,2)", 1), ("1,a,4", 1), ("1,a,8", 1)]),
         (
             "shared-index --least-count 1 --existing {tables}/index_docs.parquet",
             [("(1,a,8,1)", 1), ("1,a,4", 3), ("1,a,8", 1)],
@@ -75,6 +76,9 @@ def test_commands_that_index(spark, tmp_path, command, documents):
         (f"delay-monitor {FEED}", "hours", "p50_ms", [-897]),
         (f"sliding-sum {TICKS} --window-ms 3 --slide-ms 2", "windows", "total", [3, 3, 5, 9]),
         ("log-ingest --input {tables}/log_lines.parquet", "lines", "line_text", ["1 up"]),
+        ("log-ingest --input {tables}/log_lines.parquet --period-ms 1000", "lines", "line_text", ["1 up"]),
+        (f"keyed-window-sum {TICKS} --window-ms 1000 --period-ms 600", "windows", "total", [5, 7]),
+        (f"consume {GROUP} --period-ms 5000", "topic_messages/g/messages", "commit", [0, 1, 1]),
         (f"consume {GROUP}", "topic_messages/g/messages", "topic_offset", [0, 1, 2]),
         (f"dedup {GROUP}", "topic_messages/g/messages", "topic_offset", [0, 1, 2]),
         (f"archive {GROUP} --threshold 3", "topic_messages/g/strong", "intensity", [4, 8]),
@@ -102,6 +106,21 @@ def test_corrected_sum(spark, tmp_path):
     assert rows_of(changes.groupBy("window_start_ms").sum("total")) == [(0, 5), (1000, 2)]
 
 
+def test_periods_are_saved_one_by_one_and_no_rerun_reads_them_again(spark, tmp_path):
+    command = "count-average --input {tables}/keyed_pairs.parquet --until end"
+    for _ in range(2):
+        windows = spark.read.parquet(str(run(spark, tmp_path, f"{command} --period-ms 2") / "windows"))
+        assert rows_of(windows, "commit", "average") == [(1, 4), (2, 5)]
+    with pytest.raises(ValueError, match="needs a new folder"):
+        run(spark, tmp_path, command)
+
+
+@pytest.mark.parametrize("source", ["--generate 1 --until end", f"{TICKS} --wall-clock --until end", TICKS])
+def test_periods_need_recorded_times_and_an_end(spark, tmp_path, source):
+    with pytest.raises(SystemExit, match="--period-ms"):
+        run(spark, tmp_path, f"keyed-window-sum {source} --period-ms 1000")
+
+
 def test_a_backlog_is_taken_in_steps_on_request(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "backlog.parquet", MESSAGE_SCHEMA)
     for row in TABLES["topic_messages"]:
