@@ -111,7 +111,7 @@ class Commits:
         return written.get["rows"] if counted else None
 
 
-def pin_settings(folder: SharedPath, **settings: int | bool) -> None:
+def pin_settings(folder: SharedPath, **settings: int | bool | str) -> None:
     """Record the settings under which the state in `folder` is built, and refuse to go on under others.
 
     Windows that were opened with one length or gap cannot be continued with another.
