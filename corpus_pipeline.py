@@ -20,10 +20,14 @@ from rillwork.llm.plans import read_corpus_table, training_labels
 from rillwork.llm.quality import QualityModel
 from rillwork.llm.simhash import SimHash
 from rillwork.llm.unigram import UnigramTokenizer, read_pieces
+from rillwork.operators.basics import fingerprint
 from rillwork.scratch import output_folder, scratch_scope
 from rillwork.session import build_session
+from rillwork.sinks.commits import pin_settings
 from rillwork.sinks.tables import SnapshotTable
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents and drop those that the model rejects. Without labels all stay."""
@@ -66,8 +70,10 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the table `documents` in `sf_dir`.
 
     With `output`, each stage's result is kept there under its name, and a rerun skips the stages that are done.
+    It raises `ValueError` if a file of the input tables has come, gone or changed, as those results would be stale.
     """
     folder, docs = output_folder(spark, output), read_corpus_table(spark, sf_dir, "documents")
+    pin_settings(folder, input_files=_input_digest(spark, sf_dir))
     for name, stage in STAGES:
         result = SnapshotTable(spark, folder / name)
         if not result.exists():
@@ -77,6 +83,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _input_digest(spark: SparkSession, sf_dir: str) -> str:
+    """Covers each input file's path, length and time of change. No content is read."""
+    paths = [f"{sf_dir}/{table}.parquet" for table in INPUT_TABLES]
+    return fingerprint(spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content"))
+
+
 if __name__ == "__main__":
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--tables", required=True, help="folder of the tables documents, labels and benchmark")

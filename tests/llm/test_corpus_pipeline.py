@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,12 +32,18 @@ def tables(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_clean_documents_stay(spark, tables, tmp_path):
-    encoded = corpus_pipeline.run(spark, tables, tmp_path)
+def test_every_stage_takes_effect_and_is_reused_only_for_the_same_input(spark, tables, tmp_path):
+    growing, output = str(shutil.copytree(tables, tmp_path / "tables")), tmp_path / "output"
+    encoded = corpus_pipeline.run(spark, growing, output)
     decoded = UnigramTokenizer.from_pieces(read_pieces()).decode(encoded).select("doc_id", "text", "n_chars")
     expected = CLEAN | {400: PLANTED[400], 401: corpus.prose(401, 30)}
     corpus.assert_same_rows(decoded.collect(), [(doc_id, text, len(text)) for doc_id, text in expected.items()])
-    assert corpus_pipeline.run(spark, tables, tmp_path).inputFiles() == encoded.inputFiles()
+    assert corpus_pipeline.run(spark, growing, output).inputFiles() == encoded.inputFiles()
+
+    item = spark.createDataFrame([(2, CLEAN[0])], "item_id bigint, text string")
+    item.write.mode("append").parquet(f"{growing}/benchmark.parquet")
+    with pytest.raises(ValueError, match="needs a new folder"):
+        corpus_pipeline.run(spark, growing, output)
 
 
 @pytest.mark.parametrize("docs", [corpus.odd_docs(), []], ids=["odd", "empty"])
