@@ -61,9 +61,11 @@ class SimHash:
         """Exactly one row of each group, unchanged: that of its first document, the least as text if it has several."""
         key, place = unused_name(docs, "_key"), unused_name(docs, "_place")
         leaders = self._with_leaders(docs).select(F.col("leader").alias(key)).distinct()
+        # Stored keys have nullable fields. Left to the join, the cast would cost the texts a second shuffle.
+        as_stored = document_key().cast(leaders.schema[key].dataType)
         among_repeats = Window.partitionBy(key).orderBy(place)
         single = (
-            docs.withColumns({key: document_key(), place: F.struct("*").dropFields("text").cast("string")})
+            docs.withColumns({key: as_stored, place: F.struct("*").dropFields("text").cast("string")})
             .withColumn(place, F.row_number().over(among_repeats))
             .where(F.col(place) == 1)
         )

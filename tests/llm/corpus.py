@@ -74,6 +74,16 @@ def assert_runs_in_the_jvm(rows: DataFrame) -> None:
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
 
 
+def shuffles_of(rows: DataFrame, column: str) -> int:
+    """How many shuffles in the plan of `rows` carry `column`."""
+
+    def count(step) -> int:
+        carries = step.nodeName() == "Exchange" and column in step.schema().fieldNames()
+        return carries + sum(count(step.children().apply(place)) for place in range(step.children().size()))
+
+    return count(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
 def read_rows(tables: str, name: str, *columns: str) -> list[tuple]:
     table = pq.read_table(f"{tables}/{name}.parquet", columns=list(columns))
     return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -93,6 +93,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     corpus.assert_clashing_columns_kept(rows)
 
 
+@side_by_side
+def test_texts_are_shuffled_once_where_the_kept_keys_are_too_many_to_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert corpus.shuffles_of(SimHash().keep_first(corpus.frame(spark, corpus.odd_docs())), "text") == 1
+
+
 @side_by_side
 def test_an_empty_table(spark):
     assert SimHash().groups(corpus.frame(spark, [])).collect() == []
