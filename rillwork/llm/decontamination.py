@@ -4,7 +4,8 @@ Both sides are reduced to fingerprints by winnowing, and these are joined. Each
 windows that it may stand for, which are compared with the benchmark's word by word.
 
 The benchmark may be of any size. Only a Bloom filter of its fingerprints is broadcast, which has a fixed
-bound and keeps clean text out of the shuffle. Its false positives fall out of the join.
+bound and keeps clean text out of the shuffle. Its false positives fall out of the join. A window that many
+items share, such as one of a prompt template, joins as a single row.
 
 Words are runs of ASCII letters and digits and of all non-ASCII characters, with A to Z in lower case. A benchmark
 has `item_id` and `text`. An item shorter than a window is one window, and one without words matches nothing.
@@ -34,6 +35,7 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_FILTER_CELLS = 2**22
 
 _PROBE_SHIFTS = (46, 52, 58)
+_WINDOW = ["window", "length"]
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, winnower: Winnower = DEFAULT_WINNOWER) -> DataFrame:
@@ -41,8 +43,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, winnower: Winnower
 
     `hit_words` are the places, from 0, of the words inside any occurrence of an item's window.
     """
-    scanned, found = _search(docs, benchmark, winnower)
-    per_row = join_splittable(scanned.select("key", "n_words"), found, ["key"], "left")
+    scanned, candidates, windows = _search(docs, benchmark, winnower)
+    per_row = join_splittable(scanned.select("key", "n_words"), _overlaps(candidates, windows), ["key"], "left")
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids"))
     return per_row.select(F.col("key.id").alias("doc_id"), "n_words", *lists)
 
@@ -50,9 +52,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, winnower: Winnower
 def keep_uncontaminated(docs: DataFrame, benchmark: DataFrame, winnower: Winnower = DEFAULT_WINNOWER) -> DataFrame:
     """The rows in which no window of any item occurs, unchanged."""
     key = unused_name(docs, "_key")
-    _, found = _search(docs, benchmark, winnower)
+    _, candidates, windows = _search(docs, benchmark, winnower)
+    found = join_splittable(candidates, windows.select(_WINDOW).distinct(), _WINDOW, "left_semi")
     # Stored keys have a known size. While they are few, the planner broadcasts them and the texts stay in place.
-    tainted = materialize(in_few_files(found.select(F.col("key").alias(key))), "contaminated")
+    tainted = materialize(in_few_files(found.select(F.col("key").alias(key)).distinct()), "contaminated")
     return join_splittable(docs.withColumn(key, document_key()), tainted, [key], "left_anti").drop(key)
 
 
@@ -77,8 +80,8 @@ class BloomFilter:
         return np.logical_and.reduce([cells >> (hashes >> shift & 63) & 1 == 1 for shift in _PROBE_SHIFTS])
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, winnower: Winnower) -> tuple[DataFrame, DataFrame]:
-    """Each row's `key` and `n_words`, and the `hit_words` and `item_ids` of the keys that have any."""
+def _search(docs: DataFrame, benchmark: DataFrame, winnower: Winnower) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's `key` and `n_words`, the documents' windows that may be an item's, and the items' windows."""
     measures = {"windows": F.count("*"), "lengths": F.collect_set("length")}
     windows, totals = materialize_and_measure(_item_windows(benchmark, winnower), "benchmark-windows", **measures)
     sieve = BloomFilter.of(windows, totals["windows"])
@@ -87,15 +90,33 @@ def _search(docs: DataFrame, benchmark: DataFrame, winnower: Winnower) -> tuple[
     # A fingerprint has few places in a window, however many items share it, so this join cannot blow up.
     shapes = windows.select("fingerprint", F.col("before").alias("back"), "length").distinct()
     hits = join_splittable(scanned.select("key", F.inline("excerpts")), shapes, ["fingerprint"])
-    items = windows.select("window", "length", "item_id").distinct()
-    confirmed = join_splittable(_extend(hits), items, ["window", "length"])
+    return scanned, _extend(hits), windows
 
+
+def _overlaps(candidates: DataFrame, windows: DataFrame) -> DataFrame:
+    """The `hit_words` and `item_ids` of each `key` that has a candidate among the items' `windows`."""
+    holders, members = _item_sets(windows)
+    confirmed = join_splittable(candidates, holders, _WINDOW)
     covered = F.flatten(F.transform("starts", lambda first: F.sequence(first, first + F.col("length") - 1)))
     found = confirmed.groupBy("key").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.array_distinct(covered))))).alias("hit_words"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.collect_set("item_set").alias("item_sets"),
     )
-    return scanned, found
+    found = materialize(found, "overlaps")
+    met = join_splittable(found.select("key", F.explode("item_sets").alias("item_set")), members, ["item_set"])
+    item_ids = met.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return found.select("key", "hit_words").join(item_ids, "key")
+
+
+def _item_sets(windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct window with `item_set`, a 128-bit digest of the items that hold it, and each set's `item_id`s.
+
+    The windows of a shared passage have one set, so a document meets its items once and not once per window.
+    """
+    held = windows.select(*_WINDOW, "item_id").distinct()
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low"))
+    holders = materialize(held.groupBy(_WINDOW).agg(F.struct(*halves).alias("item_set")), "item-sets")
+    return holders, join_splittable(held, holders, _WINDOW).select("item_set", "item_id").distinct()
 
 
 def _item_windows(benchmark: DataFrame, winnower: Winnower) -> DataFrame:

@@ -66,6 +66,27 @@ def test_a_benchmark_that_saturates_the_filter_gives_the_same(spark, monkeypatch
     corpus.assert_same_rows(found.collect(), brute_force(docs, items))
 
 
+def with_a_shared_prompt(count):
+    """Documents of which every third quotes a prompt, and as many items that all begin with it."""
+    prompt = corpus.prose("prompt", 20)
+    docs = [(n, f"own{n} {prompt} item{n}" if n % 3 == 0 else f"own{n}") for n in range(count)]
+    return docs, [(n, f"{prompt} item{n}") for n in range(count)]
+
+
+@side_by_side
+def test_items_that_share_a_prompt_are_all_reported(spark):
+    docs, items = with_a_shared_prompt(200)
+    found = benchmark_overlaps(corpus.frame(spark, docs), spark.createDataFrame(items, ITEM_SCHEMA))
+    corpus.assert_same_rows(found.collect(), brute_force(docs, items))
+
+
+@side_by_side
+def test_the_filter_copes_with_a_prompt_that_would_give_billions_of_pairs(spark):
+    docs, items = with_a_shared_prompt(30_000)
+    kept = keep_uncontaminated(corpus.frame(spark, docs), spark.createDataFrame(items, ITEM_SCHEMA))
+    corpus.assert_same_rows(kept.collect(), [doc for doc in docs if doc[0] % 3])
+
+
 @side_by_side
 def test_odd_rows_on_both_sides(spark):
     items = [(1, None), (2, "..."), (3, "ONE!"), (3, "ONE!"), (3, corpus.prose("twice", 12)), (None, "çödé 😀")]
