@@ -65,7 +65,10 @@ def draw_examples(
     featurise: Callable[[Texts], SparseRows],
     max_examples: int | None,
 ) -> Examples:
-    """The documents of `sample_labels`. A repeated document counts once, and a label without one not at all."""
+    """An example for each id of `sample_labels` that has a document, so never more than `max_examples`.
+
+    Where several documents share an id, its label is taken to be about the first.
+    """
     marks = F.array(*(F.coalesce(target, F.lit(np.nan)) for target in targets)).alias("targets")
     drawn = sample_labels(labels, targets, max_examples).select("doc_id", marks)
     drawn, totals = materialize_and_measure(drawn, "labels", ids=F.count("*"))
@@ -78,7 +81,8 @@ def draw_examples(
     rows = (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn) if totals["ids"] <= MAX_BROADCAST_LABELS else drawn, "doc_id")
-        .distinct()
+        .groupBy("doc_id")
+        .agg(F.min_by("text", F.xxhash64("text")).alias("text"), F.any_value("targets").alias("targets"))
         .withColumn("lot", F.xxhash64("text", "doc_id"))
         .withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
         .repartitionById(shards, "shard")

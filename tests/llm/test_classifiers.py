@@ -99,6 +99,16 @@ def test_the_sample_is_bounded_and_counts_a_repeated_document_once(spark):
         assert [row.targets for row in examples.rows.collect()] == [[0.25]] * count
 
 
+@side_by_side
+def test_an_id_that_many_texts_share_gives_one_example_whatever_the_partitioning(spark):
+    docs = corpus.frame(spark, [(n if n < 9 else 9, corpus.prose(n, 5)) for n in range(500)])
+    labels = spark.range(10).selectExpr("id AS doc_id", "1 AS quality")
+    first_digests = docs.groupBy("doc_id").agg(F.min(F.xxhash64("text"))).drop("doc_id").collect()
+    for rows in (docs, docs.repartition(7)):
+        examples = draw_examples(rows, labels, ["quality"], gram_features, max_examples=10)
+        corpus.assert_same_rows(examples.rows.select("digest").collect(), first_digests)
+
+
 @side_by_side
 @pytest.mark.parametrize("docs", [corpus.odd_docs(), []], ids=["odd", "empty"])
 def test_odd_rows_and_labels_and_clashing_columns(spark, docs):
