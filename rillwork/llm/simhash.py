@@ -35,6 +35,10 @@ class SimHash:
     max_distance: int = 4
     max_bucket: int = MAX_BUCKET
 
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1:
+            raise ValueError(f"a shingle needs at least one word, unlike in {self}")
+
     def fingerprint(self, text: Column | str) -> Column:
         """A bigint with each bit that is set in over half the XXH64 hashes of the text's shingles, repeats included.
 

@@ -99,6 +99,11 @@ def test_texts_are_shuffled_once_where_the_kept_keys_are_too_many_to_broadcast(s
     assert corpus.shuffles_of(SimHash().keep_first(corpus.frame(spark, corpus.odd_docs())), "text") == 1
 
 
+def test_shingles_without_words_are_refused_as_they_would_link_all_documents():
+    with pytest.raises(ValueError, match="at least one word"):
+        SimHash(shingle_words=0)
+
+
 @side_by_side
 def test_an_empty_table(spark):
     assert SimHash().groups(corpus.frame(spark, [])).collect() == []
