@@ -72,6 +72,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     With `output`, each stage's result is kept there under its name, and a rerun skips the stages that are done.
     It raises `ValueError` if a file of the input tables has come, gone or changed, as those results would be stale.
     """
+    # Only the last stage uses the vocabulary, but a missing one should stop the run before the first.
+    read_pieces()
     folder, docs = output_folder(spark, output), read_corpus_table(spark, sf_dir, "documents")
     pin_settings(folder, input_files=_input_digest(spark, sf_dir))
     for name, stage in STAGES:

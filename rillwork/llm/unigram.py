@@ -66,6 +66,8 @@ def read_pieces(model_file: str | None = None) -> list[Piece]:
     pieces get the log probabilities that Zipf's law gives their order. Its ids keep their meaning, but a
     text may be split otherwise than by its merges.
     """
+    if not model_file and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a model file, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL_FILE}")
     model = SentencePieceProcessor(model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE))
     tests = [(model.is_byte, Kind.BYTE), (model.is_unknown, Kind.UNKNOWN)]
     tests += [(model.is_control, Kind.CONTROL), (model.is_unused, Kind.CONTROL)]

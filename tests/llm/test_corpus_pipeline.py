@@ -46,6 +46,13 @@ def test_every_stage_takes_effect_and_is_reused_only_for_the_same_input(spark, t
         corpus_pipeline.run(spark, growing, output)
 
 
+def test_a_missing_vocabulary_stops_the_run_before_any_stage(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, tables, tmp_path)
+    assert list(tmp_path.iterdir()) == []
+
+
 @pytest.mark.parametrize("docs", [corpus.odd_docs(), []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_keeps_the_columns_of_odd_rows(spark, tables, name, docs):
