@@ -57,7 +57,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         raise ValueError(f"the damping must lie in [0, 1), not at {damping}")
     outflow = links.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = (damping * F.col("weight") / F.col("outflow")).alias("share")
-    shares = join_splittable(links, outflow, ["source"]).select("source", "target", share)
+    shares = _join_on_source(links, outflow).select("source", "target", share)
     # A link to itself without a share carries a node's own columns through a step.
     loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
     shares = materialize(shares.unionByName(loops, allowMissingColumns=True), "link-shares")
@@ -78,7 +78,7 @@ def _reduce_residual(ranks: DataFrame, shares: DataFrame, extrapolate: bool) ->
     for last, following in pairwise(_FLOWS):
         kept = (F.expr(f"sum(if(share IS NULL, {name}, 0)) AS {name}") for name in flows.columns[1:])
         inflow = or_zero(F.sum(F.col(last) * F.col("share"))).alias(following)
-        followed = join_splittable(shares, flows.withColumnRenamed("node", "source"), ["source"])
+        followed = _join_on_source(shares, flows.withColumnRenamed("node", "source"))
         flows = followed.groupBy(F.col("target").alias("node")).agg(*kept, inflow)
     flows = materialize(flows, "rank-flows")
 
@@ -89,6 +89,15 @@ def _reduce_residual(ranks: DataFrame, shares: DataFrame, extrapolate: bool) ->
     return flows.select("node", score.alias("score"), _weighted_flows(left).alias("residual"))
 
 
+def _join_on_source(links: DataFrame, per_source: DataFrame) -> DataFrame:
+    """Give each link the columns of its `source`, always by a shuffle.
+
+    Spark judges a broadcast by the size of one join. It would collect all nodes or all links in the
+    submitting process anew for step after step, which adds up to many times the size it allows.
+    """
+    return join_splittable(links, per_source.hint("merge"), ["source"])
+
+
 def _best_weights(flows: DataFrame) -> np.ndarray:
     """The weights that leave the least squared residual: reduced rank extrapolation (Eddy, 1979)."""
     upper = np.triu_indices(len(_FLOWS))

@@ -12,6 +12,7 @@ from rillwork.jobs.feed import EventTimeSumJob
 from rillwork.jobs.pairs import CountAverageJob
 from rillwork.jobs.ticks import SlidingSumJob
 from rillwork.operators.basics import join_splittable
+from rillwork.operators.graphs import page_rank
 from rillwork.operators.lateness import EventWindows
 from rillwork.operators.readings import readings
 from rillwork.plans.sessions import sessions_open_at_stop
@@ -19,6 +20,7 @@ from rillwork.schemas import SCHEMAS
 from rillwork.scratch import checkpoint_root, materialize, scratch_scope
 from rillwork.sinks.index import StoredIndex, documents
 from rillwork.sources.tables import read_table, stream_table
+from tests import brute
 from tests.hostile import write_hostile_tables
 from tests.support import assert_matches_sql, expected_sql, frame, query, rows_of
 
@@ -58,6 +60,15 @@ def test_a_busy_join_key_is_split_between_two_aggregations_on_that_key(spark, ca
     assert "skew=true" in plan_of(spans, capsys)
 
 
+def test_page_rank_broadcasts_neither_links_nor_scores(spark):
+    # Spark still chooses to broadcast small tables in this session, and fails if it does.
+    session = session_with(spark, maxBroadcastTableSize=1)
+    nodes, links = range(6), [(0, 1), (0, 2), (0, 3), (1, 2), (2, 0), (3, 4)]
+    weighted = frame(session, "source bigint, target bigint", links).withColumn("weight", F.lit(1))
+    scores = page_rank(session.range(len(nodes)).toDF("node"), weighted)
+    assert dict(scores.collect()) == pytest.approx(brute.page_rank(nodes, links), rel=1e-9, abs=0)
+
+
 def test_open_sessions_never_shuffle_single_readings(spark, recorded, capsys):
     plan = plan_of(sessions_open_at_stop(session_with(spark, autoBroadcastJoinThreshold=-1), recorded), capsys)
     steps = re.findall("Exchange|HashAggregate|Generate", plan)
