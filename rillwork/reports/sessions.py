Shuffle most readings once in the session parameter sweep

Symptom: session_parameter_sweep wrote and read 147 MB of shuffle for 42 MB of input.
Evidence: Grouping by second merged little (2.02 million messages, 1.72 million slices), and the wide slices were shuffled twice: 73 MB by slice, then 74 MB by user and location.
Fix: Shuffle the narrow readings once by user and location and add the threshold columns after the sort. Heavy keys and dense inputs, told from a sample, are still combined per second first. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 377 -> 432 s, shuffle 1.58 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.63 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 302 -> 84 MB; at 6 GB of input CPU 1435 -> 1136 s, shuffle 9.61 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 3.78 GB, longest task 24 -> 9 s, peak JVM execution memory of a task 570 -> 117 MB; with hot keys, at 1 GB of input CPU 405 -> 421 s, shuffle 1.58 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.63 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 302 -> 84 MB.

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from rillwork.functions.numbers import integer_quotient, or_zero, sum_where
 from rillwork.functions.times import DAY_MS, utc_day, window_start
 from rillwork.operators.aggregates import EXACT_SUM_TYPE, Aggregate, integer_moments, named
-from rillwork.operators.ordered import max_before, running_count, running_max, running_sum, scan
+from rillwork.operators.ordered import (
+    draw_split_sample,
+    max_before,
+    running_count,
+    running_max,
+    running_sum,
+    scan,
+    split_heavy_keys,
+)
 from rillwork.operators.parsing import parse_readings
 from rillwork.operators.readings import (
     DEFAULT_RULES,
@@ -21,6 +29,7 @@ from rillwork.operators.readings import (
 )
 from rillwork.operators.sketches import quantile_sketch, quantiles
 from rillwork.scratch import materialize
+from rillwork.session import parallelism
 
 READING_ORDER = ("arrived_ms", "topic_partition", "topic_offset")
 # The fields of a summary. Grouping by them rather than by its text keeps the sessions' partitioning.
@@ -197,7 +206,7 @@ def parameter_sweep(
     gaps_ms: Sequence[int] = CANDIDATE_GAPS_MS,
     least_count: int = DEFAULT_RULES.least_count,
 ) -> DataFrame:
-    """The sessions that each threshold would give with each gap, from one scan and one sort for all of them."""
+    """The sessions that each threshold would give with each gap. A key is sorted once for all of them."""
     in_order = Window.partitionBy(*SESSION_KEYS).orderBy("slice_ms")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -210,18 +219,32 @@ def parameter_sweep(
             opens = F.coalesce(F.col(f"pause_{no}") > gap_ms, kept > 0)
             sizes[f"size_{no}_{gap_ms}"] = through - F.max(F.when(opens, through - kept)).over(so_far)
             outcomes.append(_sweep_outcome(threshold, gap_ms, kept, F.col(f"size_{no}_{gap_ms}"), least_count))
-    sized = _slices_by_threshold(messages, thresholds, min(gaps_ms)).withColumns(running).withColumns(sizes)
-    return sized.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    slices = _slices_by_threshold(messages, thresholds, min(gaps_ms))
+    ordinary, heavy = (side.withColumns(running).withColumns(sizes) for side in slices)
+    return ordinary.unionByName(heavy).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
 
+def _slices_by_threshold(messages: DataFrame, thresholds: Sequence[int], slice_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Per key and slice of time: the count, first and last time of the readings above the n-th threshold.
 
-def _slices_by_threshold(messages: DataFrame, thresholds: Sequence[int], slice_ms: int) -> DataFrame:
-    """Per key and slice of time: the count, first and last time of the readings above the n-th threshold."""
-    pieces = {}
+    The first table has the ordinary keys. Each of their readings is a slice of its own, as combining them
+    would take a second shuffle. The second has the heavy keys, which are combined so that each fits into a task.
+    """
+    singles, pieces = {}, {}
     for no, threshold in enumerate(thresholds):
         kept_ms = F.when(F.col("intensity") > threshold, F.col("arrived_ms"))
+        singles |= {f"kept_{no}": F.isnotnull(kept_ms).cast("bigint"), f"start_{no}": kept_ms, f"last_{no}": kept_ms}
         pieces |= {f"kept_{no}": F.count(kept_ms), f"start_{no}": F.min(kept_ms), f"last_{no}": F.max(kept_ms)}
-    kept = strong_readings(messages, SessionRules(threshold=min(thresholds)))
-    return kept.groupBy(*SESSION_KEYS, window_start("arrived_ms", slice_ms).alias("slice_ms")).agg(*named(pieces))
+    rules, time_slice = SessionRules(threshold=min(thresholds)), window_start("arrived_ms", slice_ms)
+    sample = strong_readings(draw_split_sample(messages), rules)
+    ordinary, heavy = split_heavy_keys(strong_readings(messages, rules), SESSION_KEYS, time_slice, sample)
+    # Readings are shuffled and sorted while they are narrow, before each threshold adds its columns.
+    dealt = ordinary.repartition(parallelism(messages.sparkSession), *SESSION_KEYS)
+    in_order = dealt.sortWithinPartitions(*SESSION_KEYS, "arrived_ms")
+    return (
+        in_order.select(*SESSION_KEYS, F.col("arrived_ms").alias("slice_ms"), *named(singles)),
+        heavy.groupBy(*SESSION_KEYS, time_slice.alias("slice_ms")).agg(*named(pieces)),
+    )
 
 
 def _sweep_outcome(threshold: int, gap_ms: int, kept: Column, size: Column, least_count: int) -> Column:
