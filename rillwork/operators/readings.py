Shuffle most readings once for a supplied session aggregate

Symptom: session_custom_aggregate wrote and read 109 MB of shuffle for 42 MB of input.
Evidence: Its 770,000 partial results each carry a first and a last reading, and all were shuffled twice: 56 MB by slice, then 52 MB by user and location.
Fix: sensor_sessions gains shuffle_once, which this plan uses. Readings are shuffled once by user and location and each session is summarised whole. Heavy keys and dense inputs are still combined into pieces first and merged. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 416 -> 439 s, shuffle 1.14 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.76 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1165 -> 1020 s, shuffle 7.06 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 4.57 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 403 -> 268 MB; with hot keys, at 1 GB of input CPU 415 -> 487 s, shuffle 1.14 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.76 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rillwork.functions.text import tuple_text
 from rillwork.operators.aggregates import EXACT_SUM_TYPE, Aggregate, integer_average
 from rillwork.operators.folds import ColumnRule
+from rillwork.operators.ordered import draw_split_sample
 from rillwork.operators.parsing import accepted, parse_readings
 from rillwork.operators.sessions import Sessions
 
@@ -75,10 +76,14 @@ def sensor_sessions(
     rules: SessionRules = DEFAULT_RULES,
     aggregate: Aggregate | None = None,
     having: Column | None = None,
+    shuffle_once: bool = False,
 ) -> DataFrame:
     """Sessions by arrival, per user and location.
 
     `aggregate` replaces the default count, sum and average of intensity; `having` filters its result.
+    `shuffle_once` moves the readings of ordinary keys once instead of their partial results twice, for up to
+    two more passes through `messages`. It pays where a partial result is about as large as the readings in it.
     """
-    sessions = rules.sessions(aggregate).of(strong_readings(messages, rules), "arrived_ms")
+    sample = strong_readings(draw_split_sample(messages), rules) if shuffle_once else None
+    sessions = rules.sessions(aggregate).of(strong_readings(messages, rules), "arrived_ms", sample)
     return sessions if having is None else sessions.where(having)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from rillwork.functions.times import window_start
 from rillwork.operators.aggregates import Aggregate, named
+from rillwork.operators.ordered import split_heavy_keys
+from rillwork.session import parallelism
 
 
 @dataclass(frozen=True)
@@ -24,9 +26,23 @@ class Sessions:
     gap_ms: int
     aggregate: Aggregate = field(default_factory=Aggregate)
 
-    def of(self, rows: DataFrame, time_ms: str) -> DataFrame:
-        """The finished sessions of `rows`."""
-        return self.finish(self.merge(self.pieces(rows, time_ms)))
+    def of(self, rows: DataFrame, time_ms: str, sample: DataFrame | None = None) -> DataFrame:
+        """The finished sessions of `rows`.
+
+        Pieces are shuffled twice, by slice and by key. Given a `sample` for `split_heavy_keys`, only those of
+        heavy keys are. The rows of other keys are shuffled once, and each of their sessions is summarised whole.
+        """
+        if sample is None:
+            return self.finish(self.merge(self.pieces(rows, time_ms)))
+        ordinary, heavy = split_heavy_keys(rows, self.keys, window_start(time_ms, self.gap_ms), sample)
+        # A task may hold these rows twice, sorted by time and by session, so it gets half the usual share.
+        dealt = ordinary.repartition(2 * parallelism(rows.sparkSession), *self.keys)
+        sessions = (
+            self.label(dealt, start_ms=time_ms, last_ms=time_ms)
+            .groupBy(*self.keys, F.col("session_ms").alias("start_ms"))
+            .agg(F.max(time_ms).alias("last_ms"), *named(self.aggregate.summarise))
+        )
+        return self.finish(sessions.unionByName(self.merge(self.pieces(heavy, time_ms))))
 
     def pieces(self, rows: DataFrame, time_ms: str, *kept_apart: Column) -> DataFrame:
         """Partial sessions. Rows that differ in a `kept_apart` column never share one."""
@@ -37,13 +53,13 @@ class Sessions:
             .drop("_slice")
         )
 
-    def label(self, pieces: DataFrame) -> DataFrame:
+    def label(self, pieces: DataFrame, start_ms: str = "start_ms", last_ms: str = "last_ms") -> DataFrame:
         """Add `session_ms`, the start of each piece's session. Pieces may overlap."""
-        in_order = Window.partitionBy(*self.keys).orderBy("start_ms")
-        reach = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens = F.coalesce(F.col("start_ms") - reach > self.gap_ms, F.lit(True))
+        in_order = Window.partitionBy(*self.keys).orderBy(start_ms)
+        reach = F.max(last_ms).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.coalesce(F.col(start_ms) - reach > self.gap_ms, F.lit(True))
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        openings = pieces.withColumn("session_ms", F.when(opens, F.col("start_ms")))
+        openings = pieces.withColumn("session_ms", F.when(opens, F.col(start_ms)))
         return openings.withColumn("session_ms", F.max("session_ms").over(so_far))
 
     def merge(self, pieces: DataFrame) -> DataFrame:

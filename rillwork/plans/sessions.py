@@ -78,7 +78,9 @@ def session_custom_aggregate(spark: SparkSession, tables: str) -> DataFrame:
     One row per session of several readings. It shows how an `Aggregate` of your own replaces the average.
     """
     messages = read_table(spark, tables, "topic_messages")
-    sessions = sensor_sessions(messages, aggregate=intensity_range(), having=F.col("reading_count") > 1)
+    sessions = sensor_sessions(
+        messages, aggregate=intensity_range(), having=F.col("reading_count") > 1, shuffle_once=True
+    )
     intensities = ["min_intensity", "max_intensity", "first_intensity", "last_intensity"]
     return sessions.select(*SESSION_KEYS, "start_ms", "reading_count", *intensities)
 

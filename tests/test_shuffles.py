@@ -3,9 +3,12 @@
 import pytest
 
 from rillwork.operators.ordered import split_heavy_keys
-from rillwork.reports.sessions import parameter_sweep
+from rillwork.operators.readings import sensor_sessions
+from rillwork.plans.sessions import session_custom_aggregate
+from rillwork.reports.sessions import intensity_profile, parameter_sweep
 from rillwork.schemas import MESSAGE_SCHEMA
-from tests.support import frame, messages, rows_of
+from tests.hostile import hostile_tables
+from tests.support import frame, messages, rows_of, write_tables
 
 SPARSE = messages(*((no * 7000, f"{no % 200},hall,9") for no in range(600)))
 FLOOD = messages(*((no % 3, "777,hall,9") for no in range(600)), first_offset=600)
@@ -81,3 +84,26 @@ def test_the_sweep_counts_odd_readings_alike_on_either_side(spark, either_side):
         (50, 1000, 0, 0, 0, 0),
         (50, 5000, 0, 0, 0, 0),
     ]
+
+
+def test_a_supplied_aggregate_shuffles_ordinary_readings_once_and_combines_a_flood(spark, tmp_path, tiny_blocks):
+    tables = write_tables(tmp_path, {"topic_messages": SPARSE + FLOOD})
+    assert len(SPARSE) <= rows_shuffled(session_custom_aggregate(spark, tables)) < 750
+
+
+def test_a_supplied_aggregate_combines_all_keys_where_readings_are_dense(spark, tmp_path, tiny_blocks):
+    assert 0 < rows_shuffled(session_custom_aggregate(spark, write_tables(tmp_path, {"topic_messages": DENSE}))) < 250
+
+
+def test_a_supplied_aggregate_sums_up_odd_readings_alike_on_either_side(spark, tmp_path, either_side):
+    tables = write_tables(tmp_path, {"topic_messages": ODD_READINGS})
+    assert rows_of(session_custom_aggregate(spark, tables)) == [
+        (-1, "", None, 2, 20, 30, 20, 30),
+        (-1, "", 0, 5, 6, 12, 7, 6),
+    ]
+
+
+def test_sessions_are_the_same_when_shuffled_once(spark, tiny_blocks):
+    topic = frame(spark, MESSAGE_SCHEMA, hostile_tables(seed=2)["topic_messages"] + FLOOD)
+    once, twice = (sensor_sessions(topic, aggregate=intensity_profile(), shuffle_once=flag) for flag in (True, False))
+    assert (once.dtypes, rows_of(once)) == (twice.dtypes, rows_of(twice))
