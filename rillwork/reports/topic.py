Shuffle messages once, not twice, for consumer lag

Symptom: topic_consumer_lag wrote and read 63 MB of shuffle for 43 MB of input.
Evidence: Grouping by partition and instant merged almost nothing (2.06 million rows to 2.03 million) and cost 28 MB; the same rows were then shuffled again by minute, 31 MB.
Fix: Shuffle messages and commits once by partition and minute, and settle ties in the sort that follows. Crowded minutes and topics with many messages per instant are still reduced to instants first. No broadcast is added, and results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 480 -> 432 s, shuffle 0.72 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.32 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 201 -> 72 MB; at 6 GB of input CPU 1272 -> 774 s, shuffle 4.50 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.91 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 570 -> 84 MB; with hot keys, at 1 GB of input CPU 472 -> 393 s, shuffle 0.72 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.32 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 201 -> 72 MB.

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from rillwork.functions.numbers import or_zero
 from rillwork.functions.times import MINUTE_MS, window_start
 from rillwork.operators.basics import join_splittable
-from rillwork.operators.ordered import max_before, running_max, scan
+from rillwork.operators.ordered import max_before, running_max, scan, split_heavy_keys
 from rillwork.operators.parsing import parse_readings, rejected
 from rillwork.scratch import materialize
+from rillwork.session import parallelism
 
 
 def strict_stops(messages: DataFrame) -> DataFrame:
@@ -92,20 +93,26 @@ def _newest_offsets(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per partition and `committed_at`: the `newest` offset that had arrived by then.
 
     A range join would pair each commit with all earlier messages. Instead, commits are set into the
-    partition's timeline and pick up its running maximum: first within each minute, which has a bounded
-    number of instants, and then across minutes, of which only the last instant still matters.
+    partition's timeline and pick up its running maximum: first within each minute, and then across minutes,
+    of which only the last row still matters. Messages are shuffled once, by minute. A minute is first reduced to its
+    instants, whose number is bounded, only if it would crowd a task or if messages arrive many at a time.
     """
     arrivals = messages.select("topic_partition", F.col("arrived_at").alias("at"), "topic_offset")
     saves = commits.select("topic_partition", F.col("committed_at").alias("at"), F.lit(True).alias("has_commit"))
-    instants = (
-        arrivals.unionByName(saves, allowMissingColumns=True)
-        .groupBy("topic_partition", "at")
-        .agg(F.max("topic_offset").alias("newest"), F.bool_or("has_commit").alias("has_commit"))
-        .withColumn("minute_ms", window_start(F.unix_millis("at"), MINUTE_MS))
+    minute, minute_ms = ["minute_ms", "topic_partition"], window_start(F.unix_millis("at"), MINUTE_MS)
+    timeline = arrivals.unionByName(saves, allowMissingColumns=True).withColumn("minute_ms", minute_ms)
+    # An instant is no wider than a message, so three messages in it already make up for its two shuffles.
+    ordinary, crowded = split_heavy_keys(timeline, minute, F.col("at"), worth_combining=3)
+    instants = crowded.groupBy(*minute, "at").agg(
+        F.max("topic_offset").alias("topic_offset"), F.bool_or("has_commit").alias("has_commit")
     )
-    in_minute = Window.partitionBy("minute_ms", "topic_partition").orderBy("at")
+    dealt = ordinary.unionByName(instants).repartition(parallelism(messages.sparkSession), *minute)
+    # Commits follow the messages of their instant, and the last of them stands for all.
+    in_minute = Window.partitionBy(*minute).orderBy("at", F.asc_nulls_first("has_commit"))
     so_far = in_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = instants.withColumns({"newest": F.max("newest").over(so_far), "next_at": F.lead("at").over(in_minute)})
-    marks = materialize(swept.where(F.col("has_commit") | F.isnull("next_at")).drop("minute_ms", "next_at"), "marks")
+    is_last_commit = F.col("has_commit") & (F.lead("at").over(in_minute) > F.col("at"))
+    ends_minute = F.lead(F.lit(False), default=True).over(in_minute)
+    swept = dealt.withColumns({"newest": F.max("topic_offset").over(so_far), "is_mark": is_last_commit | ends_minute})
+    marks = materialize(swept.where("is_mark").select("topic_partition", "at", "newest", "has_commit"), "marks")
     placed = scan(marks, ["topic_partition"], ["at"], {"newest": running_max("newest")})
     return placed.where("has_commit").select("topic_partition", F.col("at").alias("committed_at"), "newest")

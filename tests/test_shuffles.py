@@ -1,12 +1,15 @@
 """Reports that shuffle an ordinary row once, and combine the rows of a heavy key first. All messages are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillwork.operators.ordered import split_heavy_keys
 from rillwork.operators.readings import sensor_sessions
 from rillwork.plans.sessions import session_custom_aggregate
 from rillwork.reports.sessions import intensity_profile, parameter_sweep
-from rillwork.schemas import MESSAGE_SCHEMA
+from rillwork.reports.topic import consumer_lag
+from rillwork.schemas import COMMIT_SCHEMA, MESSAGE_SCHEMA
+from rillwork.scratch import materialize
 from tests.hostile import hostile_tables
 from tests.support import frame, messages, rows_of, write_tables
 
@@ -107,3 +110,52 @@ def test_sessions_are_the_same_when_shuffled_once(spark, tiny_blocks):
     topic = frame(spark, MESSAGE_SCHEMA, hostile_tables(seed=2)["topic_messages"] + FLOOD)
     once, twice = (sensor_sessions(topic, aggregate=intensity_profile(), shuffle_once=flag) for flag in (True, False))
     assert (once.dtypes, rows_of(once)) == (twice.dtypes, rows_of(twice))
+
+
+@pytest.mark.parametrize(("topic", "most"), [(SPARSE + FLOOD, 750), (DENSE, 250)], ids=["flood", "dense"])
+def test_consumer_lag_shuffles_ordinary_messages_once_and_combines_crowds(spark, monkeypatch, tiny_blocks, topic, most):
+    shuffled = []
+
+    def count_and_store(rows, name):
+        shuffled.append(rows_shuffled(rows))
+        return materialize(rows, name)
+
+    monkeypatch.setattr("rillwork.reports.topic.materialize", count_and_store)
+    commits = frame(spark, COMMIT_SCHEMA, [(1, "a", 0, 5, 70_000)])
+    consumer_lag(frame(spark, MESSAGE_SCHEMA, topic).coalesce(2), commits)
+    instants = {arrived_at for *_, arrived_at, _ in topic}
+    assert len(instants) <= sum(shuffled) < most
+
+
+def test_consumer_lag_places_odd_commits_alike_on_either_side(spark, either_side):
+    # Made up for the test: ties, copies, offsets out of order, and nulls in place of partition, offset and time.
+    arrivals = [(0, 5, -1), (0, 9, 10), (0, 9, 10), (0, 7, 20), (0, None, 30), (0, 12, 59_999), (0, 20, 60_000)]
+    arrivals += [(None, 3, 0), (1, 2, None), (1, 1, None)]
+    topic = [(partition, offset, None, None, at, None) for partition, offset, at in arrivals]
+    commits = [
+        (1, "a", 0, 0, -2),
+        (2, "a", 0, 8, 10),
+        (2, "a", 0, 8, 10),
+        (3, None, 0, 50, 10),
+        (4, "a", 0, 6, 30),
+        (5, "a", 0, 13, 60_000),
+        (6, "a", 0, None, 600_000),
+        (7, "a", None, 1, 5),
+        (8, "a", 1, 0, None),
+        (9, "b", 1, 1, None),
+        (10, "a", 2, 4, 0),
+    ]
+    lag = consumer_lag(frame(spark, MESSAGE_SCHEMA, topic), frame(spark, COMMIT_SCHEMA, commits))
+    assert rows_of(lag, "commit_id", "head_offset", "offset_lag", "rewound") == [
+        (1, None, None, False),
+        (2, 10, 2, False),
+        (2, 10, 2, False),
+        (3, 10, 0, False),
+        (4, 10, 4, True),
+        (5, 21, 8, False),
+        (6, 21, None, False),
+        (7, 4, 3, False),
+        (8, 3, 3, False),
+        (9, 3, 2, False),
+        (10, None, None, False),
+    ]
